@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracemend.operators.frames import small_table
 from tracemend.sources.archive import SCHEMAS
 from tracemend.sources.topics import MESSAGE_SCHEMA
+from tracemend.streaming.job import StreamJob
 
 ORIGIN = datetime(2025, 3, 10, tzinfo=UTC)
 
@@ -83,3 +84,11 @@ def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
     return tuple(value) if isinstance(value, list) else value
+
+
+def forget_last_commit(job: StreamJob) -> None:
+    """Leave the checkpoint as a crash would that came just after the last batch was written."""
+    commits = Path(job.checkpoint.path, "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

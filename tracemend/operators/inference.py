@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from tracemend.functions.prompts import excerpt, model_fix, prompt, usable_answer
 from tracemend.language_models import Completer, Generation, LanguageModel
-from tracemend.operators.diagnosis import FROM_DEFAULT, FROM_MODEL, rule_misses
+from tracemend.operators.diagnosis import FROM_DEFAULT, FROM_MODEL, diagnose, rule_misses
 from tracemend.operators.frames import look_up
 from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.shipping import ship_package
+from tracemend.sources.folders import materialize
 
 
 class Fallback(Protocol):
@@ -93,6 +94,18 @@ def apply_fallback(diagnoses: DataFrame, fallback: Fallback) -> DataFrame:
     return together.drop("excerpt", "answer", "answer_source")
 
 
+def diagnose_with_fallback(
+    rows: DataFrame, fallback: Fallback, rules: Rules = BUILTIN_RULES, text: str = "error"
+) -> DataFrame:
+    """The whole cascade on a table: a rule, else the fallback, else the default fix.
+
+    The column ``text`` is replaced by those of ``diagnose`` and model_error. The rules run once,
+    now, and their results are stored without the texts.
+    """
+    first_tier = with_open_excerpt(diagnose(rows, rules, text), text).drop(text)
+    return apply_fallback(materialize(first_tier), fallback)
+
+
 @lru_cache(maxsize=1)
 def _loaded(model: LanguageModel) -> Completer:
     """The model of this Python process, which Spark reuses across tasks and micro-batches."""

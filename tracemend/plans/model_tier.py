@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tracemend.functions.text import strip
 from tracemend.language_models import GgufModel, LanguageModel, StandInModel
 from tracemend.operators import answer_cache
-from tracemend.operators.diagnosis import diagnose
-from tracemend.operators.inference import (
-    ModelFallback,
-    apply_fallback,
-    prompts_for_misses,
-    with_open_excerpt,
-)
+from tracemend.operators.inference import ModelFallback, diagnose_with_fallback, prompts_for_misses
 from tracemend.reports import model_tier
 from tracemend.reports.measures import request_count
 from tracemend.sources.archive import read_table, read_texts
@@ -116,9 +110,8 @@ def _backfill(
 ) -> DataFrame:
     """Run the cascade over the archive, store the diagnoses and report the model's main fault."""
     requests = read_texts(spark, archive).select("request_offset", "request_id", "error")
-    first_tier = materialize(with_open_excerpt(diagnose(requests)).drop("error"))
     table = VersionedTable(output_folder(spark, output))
-    diagnoses = table.replace(apply_fallback(first_tier, ModelFallback(model)))
+    diagnoses = table.replace(diagnose_with_fallback(requests, ModelFallback(model)))
     faults = diagnoses.where(F.col("model_error").isNotNull()).groupBy("model_error").count()
     if (fault := faults.orderBy(F.desc("count")).first()) is not None:
         log.warning("the model failed for %d request(s): %s", fault["count"], fault["model_error"])

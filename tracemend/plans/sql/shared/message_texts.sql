@@ -1,7 +1,7 @@
 -- The request messages, decoded, as texts to diagnose.
 request_objects AS (
-    SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS body
-    FROM request_topic
+    SELECT *, if(encode(raw) = value AND json_valid(raw) AND raw ~ '(?s)\s*\{.*', raw, NULL) AS body
+    FROM (SELECT *, decode(value, 'replace') AS raw FROM request_topic)
 ),
 inputs AS (
     SELECT

@@ -1,7 +1,7 @@
 -- The response messages, decoded.
 response_objects AS (
-    SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS body
-    FROM response_topic
+    SELECT *, if(encode(raw) = value AND json_valid(raw) AND raw ~ '(?s)\s*\{.*', raw, NULL) AS body
+    FROM (SELECT *, decode(value, 'replace') AS raw FROM response_topic)
 ),
 response_messages AS (
     SELECT
