@@ -1,6 +1,8 @@
 -- The request messages, decoded, as texts to diagnose.
 request_objects AS (
-    SELECT *, if(encode(raw) = value AND json_valid(raw) AND raw ~ '(?s)\s*\{.*', raw, NULL) AS body
+    SELECT *, CASE
+        WHEN encode(raw) = value AND json_valid(raw) AND regexp_matches(raw, '^\s*\{') THEN raw
+    END AS body
     FROM (SELECT *, decode(value, 'replace') AS raw FROM request_topic)
 ),
 inputs AS (
