@@ -28,7 +28,7 @@ _TEXTS = [case.text for case in ALL_CASES] + [
     "x" * 599 + "\nLateError: past the prompt",
     "😀" * 590 + " StraddlingError " + "z" * 3000,
     "KeyError then KeyError, ValueErrorFooException, ENOENT and KeyError",
-    "Traceback:\n" + _FRAME.format("a", 7, "run") * 3 + _FRAME.format("b", "007", "<module> ") + "E",
+    f"Traceback:\n{_FRAME.format('a', 7, 'run') * 3}{_FRAME.format('b', '007', '<module> ')}E",
     _FRAME.format("b", 7, "<module>").replace("\n", "\r\n") + 'x File "c.py", line 1, in no',
     'File "d.py", line 1234567890, in long\nFile "d.py", line 0, in  zero\nFile "e", line 2, in ',
     "ModuleNotFoundError: No module named '-e x; reboot'",
@@ -44,7 +44,8 @@ _HOT_ID = "00000000-0000-4000-8000-000000000000"
 _IDS = [None, "", "unknown", "ID", "id", "id ", _HOT_ID + "\n", _HOT_ID] + [
     f"{number:08x}-0000-4000-8000-00000000000a" for number in range(150)
 ]
-_PAUSES = [0, 0, 1, 45, *(edge + over for edge in (120, 300, 600, 1800) for over in (0, _TICK)), 40000]
+_LIMITS = (120, 300, 600, 1800)
+_PAUSES = [0, 0, 1, 45, *(limit + over for limit in _LIMITS for over in (0, _TICK)), 40000]
 _DELAYS = [-5, -_TICK, 0, 0, 0.25, 1, 1, 29, 30, 30 + _TICK, 4000, 90000]
 _STRAY_TIMES = [
     None,
@@ -69,9 +70,10 @@ _BROKEN_VALUES = [
 _STAMPS = [1742169618.456211, 1742169618, "1742169618.5", -1, 1e99, 253402300800, "soon", "", None]
 _FIXES = ["[LLM] retry", "[LLM]tight", " [LLM] padded", "Restart it.", "restart it.", "", None]
 
+_LITERAL_SIGNS = "{1}{2} costs $5, 10% \\n {0} {x}"
 _RULES = [
     ("module", 10, r"no module named '([^'\n]+)'", "add {1:root} for {1}", "live"),
-    ("scoped", 20, r"find module '(@[a-z]+/)?([^'\n]+)'", "{1}{2} costs $5, 10% \\n {0} {x}", "live"),
+    ("scoped", 20, r"find module '(@[a-z]+/)?([^'\n]+)'", _LITERAL_SIGNS, "live"),
     ("b-slow", 30, "time(d)? ?out", "wait{1}", "live"),
     ("a-denied", 30, "denied|connect to", "ask", "live"),
     ("memory", 40, "MemoryError|out of memory|oom", "", "live"),
@@ -122,7 +124,8 @@ def write_odd_archive(spark: SparkSession, path: Path, seed: int = 7) -> str:
         "request_topic": _with_offsets(chance, "request_offset", asked),
         "response_topic": _with_offsets(chance, "response_offset", answered),
         "captures": [
-            {"content": text, "captured_at": at(number + _TICK)} for number, text in enumerate(_TEXTS * 2)
+            {"content": text, "captured_at": at(number + _TICK)}
+            for number, text in enumerate(_TEXTS * 2)
         ],
         "model_calls": _model_calls(chance),
         "triage_labels": [
@@ -159,10 +162,14 @@ def _with_offsets(chance: random.Random, name: str, records: list[dict]) -> list
 def _requests(chance: random.Random) -> list[dict]:
     records, time = [], at()
     for text in chance.sample(_TEXTS * 2, len(_TEXTS) * 2):
-        sender = {"account_id": chance.choice([None, 1, 1, 2]), "host": chance.choice([None, "a", "A", ""])}
+        attempt = {
+            "error": text,
+            "account_id": chance.choice([None, 1, 1, 2]),
+            "host": chance.choice([None, "a", "A", ""]),
+        }
         for _ in range(chance.randint(1, 3)):
             time += timedelta(seconds=chance.choice(_PAUSES))
-            records.append({"request_id": chance.choice(_IDS), "error": text, "sent_at": time, **sender})
+            records.append({"request_id": chance.choice(_IDS), "sent_at": time, **attempt})
     records += [{**chance.choice(records), "sent_at": time} for time in _STRAY_TIMES * 3]
     hot = {"request_id": _HOT_ID, "error": _HOT_TEXT, "account_id": 1, "host": "a"}
     records += [{**hot, "sent_at": at(hours=5)}] * 90
@@ -202,10 +209,12 @@ def _topics(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 def _model_calls(chance: random.Random) -> list[dict]:
     texts = ["\tRestore a. \n", "Restore b.", "Use {1} twice", "two\nlines", "　", "", None]
+    reasons = ["stop", "length", None]
     calls = []
     for call_id in range(200):
-        first = {"text": chance.choice(texts), "finish_reason": chance.choice(["stop", "length", None])}
+        first = {"text": chance.choice(texts), "finish_reason": chance.choice(reasons)}
         second = {"text": "second choice", "finish_reason": "length"}
+        choices = [None, [], [None, second], [first, second], *[[first]] * 4]
         usage = {"prompt_tokens": 2**31 - 1, "completion_tokens": chance.choice([9, None])}
         calls.append(
             {
@@ -215,7 +224,7 @@ def _model_calls(chance: random.Random) -> list[dict]:
                 "started_at": at(days=chance.randrange(6)),
                 "duration_ms": chance.choice([None, 900, 4000, 5500]),
                 "load_ms": chance.choice([None, None, None, 0]),
-                "choices": chance.choice([None, [], [None, second], [first, second], *[[first]] * 4]),
+                "choices": chance.choice(choices),
                 "token_usage": chance.choice([None, usage]),
                 "failure": chance.choice([None, None, None, None, ""]),
             }

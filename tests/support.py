@@ -27,7 +27,8 @@ def table(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
     """An archive table from partial records. The first column defaults to the row's number."""
     columns = small_table(spark, [], SCHEMAS[name]).columns
     filled = [{columns[0]: number, **record} for number, record in enumerate(records)]
-    return small_table(spark, [[row.get(column) for column in columns] for row in filled], SCHEMAS[name])
+    rows = [[row.get(column) for column in columns] for row in filled]
+    return small_table(spark, rows, SCHEMAS[name])
 
 
 def errors(spark: SparkSession, *texts: str | None) -> DataFrame:

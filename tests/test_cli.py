@@ -34,7 +34,8 @@ def test_a_captured_output_travels_through_all_services(spark, run, folder, tmp_
 
 
 def test_any_table_can_be_diagnosed_with_a_rule_table(run, folder, tmp_path, odd_archive):
-    (tmp_path / "in.json").write_text('{"job": 1, "log": "Killed"}\n{"job": 2, "log": "KeyError: 3"}')
+    lines = '{"job": 1, "log": "Killed"}\n{"job": 2, "log": "KeyError: 3"}'
+    (tmp_path / "in.json").write_text(lines)
     run(
         "diagnose --input @in.json --format json --text-column log --output @out "
         f"--rules {odd_archive}/fix_rules.parquet --model @absent.gguf"
@@ -43,11 +44,23 @@ def test_any_table_can_be_diagnosed_with_a_rule_table(run, folder, tmp_path, odd
     assert found == [(1, "killed", "rule"), (2, None, "default")]
 
 
+@pytest.mark.parametrize("model", ["", "--model @absent.gguf"])
+def test_a_cache_made_by_a_job_answers_a_backfill(run, folder, odd_archive, model):
+    run(f"run merge_answer_cache {odd_archive} --output @cache")
+    requests = f"{odd_archive}/requests.parquet"
+    run(f"diagnose --input {requests} --output @out --answer-cache @cache {model}")
+    sources = rows_of(VersionedTable(folder / "out").read(), "fix_source")
+    assert set(sources) == {("rule",), ("cache",), ("default",)}
+
+
 def test_a_monitor_follows_a_folder_of_requests(spark, run, folder):
     requests = table(spark, "requests", [{"error": "AError", "sent_at": at(5)}])
-    requests.write.parquet(f"{folder.path}/requests")
-    run("monitor windows --input @requests --output @out --drain")
-    assert rows_of(VersionedTable(folder / "out/summary").read()) == [(at(0), "AError", 1)]
+    for count in (1, 2):
+        requests.write.parquet(f"{folder.path}/requests", mode="append")
+        run("monitor windows --input @requests --output @out --drain")
+        run(f"show @out/summary --result @export-{count}")
+        exported = spark.read.parquet(f"{folder.path}/export-{count}")
+        assert rows_of(exported) == [(at(0), "AError", count)]
 
 
 def test_a_job_takes_its_parameters_as_options(spark, run, folder, odd_archive):

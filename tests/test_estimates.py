@@ -54,7 +54,7 @@ def test_wait_quantiles_stand_near_their_ranks(spark, archive):
     """
     waits = {row["host"]: row["waits"] for row in run_sql(sql.expand(query), archive).to_pylist()}
     found = rows_of(service.approx_wait_quantiles(spark, archive))
-    assert {row[0]: row[1] for row in found} == {host: len(values) for host, values in waits.items()}
+    assert {row[0]: row[1] for row in found} == {host: len(waits[host]) for host in waits}
     for host, count, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             first_rank = max(1, math.floor((share - 0.005) * count))
@@ -112,11 +112,11 @@ def test_the_sample_has_twenty_true_diagnoses_per_rule(spark, archive):
     sample = rows_of(rule_upkeep.review_sample(spark, archive))
     assert len(set(sample)) == len(sample) and set(sample) <= everything
     sizes = Counter(row[1] for row in everything)
-    assert Counter(row[1] for row in sample) == {rule: min(20, size) for rule, size in sizes.items()}
+    assert Counter(row[1] for row in sample) == {rule: min(20, sizes[rule]) for rule in sizes}
 
 
 def test_the_sample_is_even_and_depends_on_the_seed_but_not_on_row_order(spark):
-    requests = spark.range(10_000).select(F.col("id").alias("request_offset"), F.lit("x").alias("error"))
+    requests = spark.range(10_000).toDF("request_offset").withColumn("error", F.lit("x"))
 
     def draw(rows, seed):
         return [row[0] for row in rows_of(sample_per_rule(rows, size=400, seed=seed))]

@@ -13,9 +13,11 @@ from pyspark import cloudpickle
 
 from tests.cases import NO_FIX
 from tests.support import errors, messages, rows_of, wire
-from tracemend.language_models import Generation, GgufModel
-from tracemend.operators.inference import ModelFallback, diagnose_with_fallback
+from tracemend.language_models import Generation, GgufModel, StandInModel
+from tracemend.operators.answer_cache import AnswerCache, CachingFallback
+from tracemend.operators.inference import ModelFallback, diagnose_with_fallback, resolve_open_rows
 from tracemend.plans import model_tier as jobs
+from tracemend.sources.tables import AppendTable, VersionedTable
 from tracemend.sources.topics import EARLIEST, FolderTopic
 from tracemend.streaming.worker import Worker
 
@@ -102,7 +104,8 @@ def test_a_worker_asks_once_per_prompt_and_loads_once_per_process(spark, folder,
     responses = FolderTopic(folder / "responses")
     worker = Worker(requests, responses, folder / "saved", start_at=EARLIEST, fallback=fallback)
     for batch in range(2):
-        requests.restore(messages(spark, *((n, 0, wire(error=f"{batch} {n % 80}")) for n in range(160))))
+        entries = [(n, 0, wire(error=f"{batch} {n % 80}")) for n in range(160)]
+        requests.restore(messages(spark, *entries))
         worker.drain()
     processes = model.records("load")
     assert len(processes) == len(set(processes)) < 40
@@ -110,6 +113,47 @@ def test_a_worker_asks_once_per_prompt_and_loads_once_per_process(spark, folder,
     assert responses.read().count() == 320
 
 
+@pytest.mark.parametrize(("prompts", "tasks"), [(0, 1), (1, 1), (100_001, 1_001)])
+def test_tasks_follow_the_number_of_prompts(spark, prompts, tasks):
+    excerpts = spark.range(prompts).selectExpr("string(id) AS excerpt")
+    completions = ModelFallback(StandInModel(), prompts_per_task=100).complete(excerpts)
+    assert f"Repartition {tasks}, true" in completions._jdf.queryExecution().analyzed().toString()
+
+
+def test_reading_a_backfill_twice_repeats_no_call(spark, tmp_path):
+    model = RecordingModel(tmp_path)
+    diagnoses = diagnose_with_fallback(errors(spark, "odd"), ModelFallback(model))
+    assert rows_of(diagnoses, "fix") == rows_of(diagnoses, "fix") == [("[LLM] odd",)]
+    assert len(model.records("call")) == 1
+
+
+def test_rows_that_lacked_a_model_can_be_completed_from_the_stored_table(spark, archive, folder):
+    jobs.model_unavailable(spark, archive, folder.path)
+    completed = resolve_open_rows(VersionedTable(folder).read(), ModelFallback(StandInModel()))
+    expected = jobs.resolve_fixes(spark, archive)
+    assert rows_of(completed, *expected.columns) == rows_of(expected)
+
+
+def test_a_caching_worker_only_asks_again_where_it_got_no_answer(spark, folder, tmp_path):
+    model = RecordingModel(tmp_path)
+    requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
+    journal = AppendTable(folder / "journal")
+    for batch in ({1: "odd", 2: "crash"}, {3: "odd", 4: "crash", 5: "new"}, {6: "new"}):
+        requests.restore(messages(spark, *((n, 0, wire(error=text)) for n, text in batch.items())))
+        fallback = CachingFallback(AnswerCache(folder / "cache"), ModelFallback(model))
+        settings = {"start_at": EARLIEST, "fallback": fallback, "journal": journal}
+        Worker(requests, responses, folder / "saved", **settings).drain()
+    assert rows_of(journal.read(), "request_offset", "fix_source", "fix", "model_error") == [
+        (1, "llm", "[LLM] odd", None),
+        (2, "default", NO_FIX, "ValueError: bad token"),
+        (3, "cache", "[LLM] odd", None),
+        (4, "default", NO_FIX, "ValueError: bad token"),
+        (5, "llm", "[LLM] new", None),
+        (6, "cache", "[LLM] new", None),
+    ]
+    assert len(model.records("call")) == fallback.calls.read().count() == 4
+
+
 def test_gguf_weights_are_run_with_the_generation_settings(tmp_path, monkeypatch):
     runtime = MagicMock()
     runtime.Llama().create_completion.return_value = {"choices": [{"text": " a"}, {"text": "b"}]}

@@ -31,7 +31,8 @@ def test_job_matches_its_sql(spark, archive, name):
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_KEYS)
 def test_splitting_frequent_keys_changes_nothing(spark, odd_archive, configure, name):
     configure({BLOCK_ROWS_SETTING: 4})
-    assert_same_rows(JOBS[name](spark, odd_archive).toArrow(), run_sql(STATEMENTS[name], odd_archive))
+    expected = run_sql(STATEMENTS[name], odd_archive)
+    assert_same_rows(JOBS[name](spark, odd_archive).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -91,7 +91,7 @@ def test_a_new_worker_is_average_and_no_time_is_negative(spark):
 
 def test_the_forecast_halves_the_error_of_a_flat_one(spark, large_archive):
     query = f"""
-        SELECT (epoch(date_trunc('hour', make_timestamp(epoch_us(sent_at)))) - epoch({CUT})) / 3600, count(*)
+        SELECT floor((epoch_us(sent_at) - epoch_us({CUT})) / 3600e6), count(*)
         FROM requests WHERE sent_at IS NOT NULL GROUP BY 1
     """
     counts = dict(query_rows(query, large_archive))
@@ -109,7 +109,8 @@ def test_the_forecast_ignores_an_incident_and_wrong_clocks(spark):
     strays = {day * 24: 1 for day in range(-400, -370)}
     counts = usual | strays | {-7 * 24 + 9: 900}
     rows = [(monday + hour, count) for hour, count in counts.items()]
-    forecast = forecast_requests(small_table(spark, rows, "hour bigint, requests bigint"), at(), 168)
+    hourly = small_table(spark, rows, "hour bigint, requests bigint")
+    forecast = forecast_requests(hourly, at(), 168)
     busy = [row for row in rows_of(forecast, "hour_start", "forecast") if row[1]]
     assert busy == [(at(days=day, hours=9), 40 if day >= 5 else 100) for day in range(7)]
 
@@ -120,19 +121,27 @@ def test_the_forecast_ignores_an_incident_and_wrong_clocks(spark):
         (
             jobs.predict_cause,
             "triage_labels",
-            f"FROM triage_labels WHERE request_id IN (SELECT request_id FROM requests WHERE sent_at < {CUT})",
+            "FROM triage_labels WHERE request_id IN "
+            f"(SELECT request_id FROM requests WHERE sent_at < {CUT})",
+        ),
+        (
+            jobs.predict_timeouts,
+            "responses",
+            f"FROM responses WHERE received_at < {CUT} + INTERVAL 1 MINUTE",
         ),
-        (jobs.predict_timeouts, "responses", f"FROM responses WHERE received_at < {CUT} + INTERVAL 1 MINUTE"),
         (
             jobs.predict_model_time,
             "model_calls",
-            f"SELECT * REPLACE (duration_ms * if(started_at < {CUT}, 1, 9) AS duration_ms) FROM model_calls",
+            f"SELECT * REPLACE (duration_ms * if(started_at < {CUT}, 1, 9) AS duration_ms) "
+            "FROM model_calls",
         ),
         (jobs.forecast_hourly_requests, "requests", f"FROM requests WHERE sent_at < {CUT}"),
     ],
     ids=["causes", "timeouts", "call times", "demand"],
 )
-def test_what_came_after_the_cut_changes_no_prediction(spark, odd_archive, tmp_path, job, name, query):
+def test_what_came_after_the_cut_changes_no_prediction(
+    spark, odd_archive, tmp_path, job, name, query
+):
     original = rows_of(job(spark, odd_archive))
     changed = rows_of(job(spark, altered(odd_archive, tmp_path, name, query)))
     assert original and all(math.isfinite(row[2]) and row[2] >= 0 for row in original)

@@ -20,8 +20,8 @@ UUID4 = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a
 
 def test_a_request_is_a_json_object_with_a_numeric_timestamp(spark):
     sent_at = datetime(2024, 1, 1, 0, 0, 7, 179575, UTC)
-    request = table(spark, "requests", [{"request_id": "a", "error": 'é "x"\n', "sent_at": sent_at}])
-    [(value,)] = rows_of(encode_requests(request), "value")
+    request = {"request_id": "a", "error": 'é "x"\n', "sent_at": sent_at}
+    [(value,)] = rows_of(encode_requests(table(spark, "requests", [request])), "value")
     assert value.decode() == r'{"request_id":"a","error":"é \"x\"\n","timestamp":1704067207.179575}'
 
 
@@ -51,19 +51,20 @@ def test_timestamps_are_read_exactly_and_bad_ones_cost_nothing_else(spark):
 
 
 def test_loading_requests_twice_quarantines_broken_bytes_once(spark, folder):
-    # The second message is deliberately cut off.
-    topic = messages(spark, (1, 0, wire(request_id="a")), (2, 0, b'{"request_id": "b'), (3, 0, None))
+    # Made up for the test, and deliberately cut off.
+    broken = b'{"request_id": "b'
+    topic = messages(spark, (1, 0, wire(request_id="a")), (2, 0, broken), (3, 0, None))
     for _ in range(2):
         RequestLoader(folder).load(topic)
     loader = RequestLoader(folder)
-    assert rows_of(loader.table.read(), "request_offset", "request_id") == [(1, "a")]
-    quarantined = rows_of(loader.quarantine.read(), "request_offset", "value")
-    assert quarantined == [(2, b'{"request_id": "b'), (3, None)]
+    assert rows_of(loader.requests(), "request_offset", "request_id") == [(1, "a")]
+    quarantined = rows_of(loader.quarantined(), "request_offset", "value")
+    assert quarantined == [(2, broken), (3, None)]
 
 
 def test_each_reader_of_the_response_topic_sees_every_message(spark, folder):
     topic = FolderTopic(folder / "topic")
-    # The second message is deliberately not UTF-8.
+    # Made up for the test. The second message is deliberately not UTF-8.
     topic.restore(messages(spark, (1, 0, wire(request_id="a", fix="f")), (2, 0, b"\xff")))
     for name in ("first", "second", "second"):
         loader = ResponseLoader(topic, folder / name, EARLIEST)
@@ -73,7 +74,8 @@ def test_each_reader_of_the_response_topic_sees_every_message(spark, folder):
 
 
 def test_every_capture_that_says_something_gets_its_own_id(spark, archive):
-    captures = rows_of(read_table(spark, archive, "captures"), "capture_id", "content", "captured_at")
+    stored = read_table(spark, archive, "captures")
+    captures = rows_of(stored, "capture_id", "content", "captured_at")
     expected = [(key, text.strip(), time) for key, text, time in captures if (text or "").strip()]
     for job in (jobs.build_requests, jobs.submit_captures):
         found = rows_of(job(spark, archive), "capture_id", "error", "sent_at", "request_id")
@@ -105,7 +107,7 @@ def test_a_folder_is_submitted_with_one_request_per_whole_file(spark, folder, tm
     (captures / "trace.txt").write_bytes(b"\nline one\r\nline two\n")
     (captures / "blank.txt").write_bytes(b"\t\n")
     (captures / "empty.txt").write_bytes(b"")
-    # Deliberately not UTF-8.
+    # Made up for the test, and deliberately not UTF-8.
     (captures / "nested" / "latin.txt").write_bytes(b"caf\xe9")
     topic = FolderTopic(folder / "topic")
     outbox = Outbox(folder / "outbox", topic)
@@ -127,11 +129,13 @@ def test_a_followed_folder_sends_each_new_file_once(spark, folder, tmp_path):
     for name in ("first", "second"):
         (captures / name).write_text(f"{name}\noutput\n")
         CaptureSender(follow_captures(spark, str(captures)), outbox, folder / "saved").drain()
-    assert rows_of(decode_requests(topic.read()), "error") == [("first\noutput",), ("second\noutput",)]
+    published = rows_of(decode_requests(topic.read()), "error")
+    assert published == [("first\noutput",), ("second\noutput",)]
 
 
 def test_a_capture_without_a_response_is_still_waiting(spark, folder):
-    captures = table(spark, "captures", [{"content": text, "captured_at": at()} for text in ("x", " ")])
+    records = [{"content": text, "captured_at": at()} for text in ("x", " ")]
+    captures = table(spark, "captures", records)
     outbox = Outbox(folder / "outbox", FolderTopic(folder / "topic"))
     outbox.submit(captures)
     answers = outbox.answers(captures, table(spark, "responses", []))

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,13 +48,14 @@ def test_components_are_found_however_little_a_task_may_hold(spark, chunk_edges)
 def test_a_family_follows_a_chain_whose_ends_share_no_word(spark):
     chain = [" ".join("b" * changed + "a" * (300 - changed)) for changed in range(301)]
     others = ["w x y z", "w x y q", "p q r s t", "p r q s t"]
-    signatures = small_table(spark, [(text, 2) for text in chain + others], "signature string, requests bigint")
+    rows = [(text, 2) for text in chain + others]
+    signatures = small_table(spark, rows, "signature string, requests bigint")
     expected = [(text, chain[0], 602) for text in chain] + [(text, text, 2) for text in others]
     assert rows_of(signature_families(signatures)) == sorted(expected)
 
 
 def check_neighbours(signatures: list[tuple[str, bool]], found: list[tuple]) -> None:
-    words = {text: {word.lower() for word in re.findall("[A-Za-z]+", text)} for text, _ in signatures}
+    words = {text: set(map(str.lower, re.findall("[A-Za-z]+", text))) for text, _ in signatures}
     known = {text for text, is_known in signatures if is_known}
 
     def similarity(one: str, other: str) -> float:
@@ -80,7 +81,8 @@ def test_every_new_signature_gets_a_neighbour_near_its_best(spark, archive):
 
 def test_neighbours_are_also_found_among_texts_without_any_template(spark):
     chance = random.Random(2)
-    texts = sorted({" ".join(chance.sample("abcdefghijklmnoP", chance.randint(1, 10))) for _ in range(500)})
+    words = "abcdefghijklmnoP"
+    texts = sorted({" ".join(chance.sample(words, chance.randint(1, 10))) for _ in range(500)})
     signatures = [(text, chance.random() < 0.2) for text in texts] + [("#", False), ("##", True)]
     frame = small_table(spark, signatures, "signature string, known boolean")
     check_neighbours(signatures, rows_of(similar_known_signatures(frame)))
@@ -91,6 +93,12 @@ def test_planted_templates_are_recovered(spark):
     planted = {f"{a}: lock '{b}' is held": "<*>: lock '<*>' is held" for a, b in pairwise(names)}
     planted |= {f"no route to {name}": "no route to <*>" for name in names}
     planted |= {f"{name} exceeded its budget": "<*> exceeded its budget" for name in names}
+    # Made-up colour codes and an overwritten progress bar, which a terminal would not show.
+    planted["#% done\r\x1b[#;#mno route to kl\x1b[#m"] = "no route to <*>"
+    planted |= {
+        f"{a} {b} {c} failed at step {d}": "<*> <*> <*> failed at step <*>"
+        for a, b, c, d in product("pqr", repeat=4)
+    }
     planted |= {text: text for text in ("one of a kind, really", "???")}
     signatures = small_table(spark, [[text] for text in planted], "signature string")
     assert dict(rows_of(with_template(signatures), "signature", "template")) == planted
@@ -105,7 +113,8 @@ def test_templates_cover_all_misses_and_match_their_examples(spark, archive):
     texts = dict(zip(misses["request_offset"], misses["text"], strict=True))
     templates = jobs.mine_error_templates(spark, archive).collect()
     assert sum(row.requests for row in templates) == len(texts)
-    assert sum(row.signatures for row in templates) == len(set(misses["signature"])) > len(templates)
+    signatures = set(misses["signature"])
+    assert sum(row.signatures for row in templates) == len(signatures) > len(templates)
     for row in templates:
         found = re.search(template_pattern(row.template), texts[row.example_offset])
         assert found and len(found.groups()) == row.slots

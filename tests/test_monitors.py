@@ -93,3 +93,11 @@ def test_a_storm_stays_open_across_restarts_and_is_written_once(spark, feed, fol
     job = drain_with_a_crash(RetryStorms(feed.follow(), folder))
     assert (rows_of(job.ongoing()), rows_of(job.finished.read())) == ([], storm)
     assert spark.conf.get(setting) == before
+
+
+def test_a_storm_from_a_clock_before_1970_is_not_dropped_as_late(feed, folder):
+    long_ago = -60 * 365 * 86_400
+    send(feed, *((offset, long_ago + offset, "x") for offset in range(5)), (9, 0, "x"))
+    job = RetryStorms(feed.follow(), folder)
+    job.drain()
+    assert rows_of(job.finished.read()) == [(0, 1, at(long_ago), at(long_ago + 4), 5)]

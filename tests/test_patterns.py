@@ -30,7 +30,8 @@ def evaluate(spark, texts, *columns):
 
 
 def fixes(spark, texts, rules):
-    return [fix for _, fix in rows_of(diagnose(errors(spark, *texts), rules), "request_offset", "fix")]
+    diagnoses = diagnose(errors(spark, *texts), rules)
+    return [fix for _, fix in rows_of(diagnoses, "request_offset", "fix")]
 
 
 def slow_fix(text: str) -> str:

@@ -31,7 +31,9 @@ def test_column_functions_work_on_any_column_of_a_stream(spark, folder):
     feed = AppendTable(folder / "feed", SCHEMAS["captures"])
     feed.append(table(spark, "captures", ({"content": case.text} for case in ALL_CASES)))
     answers = feed.follow().select(
-        "capture_id", error_type("content").alias("type"), suggested_fix(F.col("content")).alias("fix")
+        "capture_id",
+        error_type("content").alias("type"),
+        suggested_fix(F.col("content")).alias("fix"),
     )
     writer = answers.writeStream.trigger(availableNow=True)
     writer.start(f"{folder.path}/out", checkpointLocation=f"{folder.path}/saved").awaitTermination()

@@ -55,7 +55,8 @@ def test_the_lookup_of_one_id_reaches_the_scan(spark, odd_archive):
     assert set(rows_of(found, "request_id")) == {("id",)}
 
 
-def test_the_sample_is_thinned_before_its_shuffle(spark, small_archive):
+def test_the_sample_is_thinned_before_its_shuffle(spark, small_archive, monkeypatch):
+    monkeypatch.setattr("tracemend.reports.rules.materialize", lambda rows: rows)
     plan = plan_of(rule_upkeep.review_sample(spark, small_archive))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
@@ -119,8 +120,8 @@ def test_copies_that_share_key_and_time_are_spread_over_small_blocks(spark, conf
 def test_one_id_on_every_message_is_not_joined_in_pairs(spark):
     count = 200_000
     common = [F.lit("same").alias("request_id"), F.lit(None).cast("string").alias("fix")]
-    time = F.timestamp_micros(F.col("id"))
-    requests = spark.range(count).select(F.col("id").alias("request_offset"), time.alias("sent_at"), *common)
+    time = F.timestamp_micros(F.col("id")).alias("sent_at")
+    requests = spark.range(count).select(F.col("id").alias("request_offset"), time, *common)
     responses = requests.toDF("response_offset", "received_at", "request_id", "fix")
     paired = answered_requests(requests, responses.withColumn("error_type", F.lit("T")))
     assert paired.where("request_offset = response_offset AND wait_us = 0").count() == count

@@ -17,11 +17,9 @@ from tracemend.plans import diagnosis as jobs
 from tracemend.rules import LIVE, TRIAL
 from tracemend.sources.archive import read_table, site_rules
 from tracemend.sources.folders import Folder, materialize, shared_folder
-from tracemend.sources.tables import AppendTable, KeyedTable, VersionedTable
+from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule, VersionedTable, read_stored
 
-
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+ADD_UP = MergeRule(["key"], summed=["n"])
 
 
 def counts(spark, **by_key):
@@ -35,7 +33,7 @@ def failing(spark):
 
 
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, folder):
-    keyed = KeyedTable(folder / "keyed", add_up)
+    keyed = KeyedTable(folder / "keyed", ADD_UP)
     appended = AppendTable(folder / "appended")
     for stored, write in ((keyed, keyed.merge), (appended, appended.append)):
         write(counts(spark, a=1), "first")
@@ -47,7 +45,7 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, folder):
 
 
 def test_folding_a_keyed_table_keeps_its_rows_and_its_memory_of_loads(spark, folder):
-    keyed = KeyedTable(folder, add_up, fold_every=2)
+    keyed = KeyedTable(folder, ADD_UP, fold_every=2)
     for load in "abcde":
         keyed.merge(counts(spark, shared=1, **{load: 1}), load)
     for path in keyed.superseded():
@@ -58,6 +56,38 @@ def test_folding_a_keyed_table_keeps_its_rows_and_its_memory_of_loads(spark, fol
     assert rows_of(keyed.read()) == [*((load, 1) for load in "abcde"), ("shared", 5)]
 
 
+def test_tidying_bounds_the_versions_and_spares_recent_readers_and_other_writers(spark, folder):
+    KeyedTable(Folder(spark, folder.path), ADD_UP).merge(counts(spark, a=1), "theirs")
+    keyed = KeyedTable(folder, ADD_UP, fold_every=2)
+    for total in range(1, 9):
+        reader = keyed.read()
+        keyed.merge(counts(spark, a=1))
+        keyed.tidy()
+        assert rows_of(reader) == [("a", total)]
+    assert folder.names()[0].endswith("theirs") and len(folder.names()) <= 5
+
+
+def test_keys_are_found_in_an_empty_table_and_across_its_changes(spark, folder):
+    keyed = KeyedTable(folder, ADD_UP, "key string, n bigint")
+    wanted = counts(spark, a=0, z=0).select("key")
+    assert rows_of(keyed.find(wanted)) == []
+    for _ in range(2):
+        keyed.merge(counts(spark, a=1, b=1))
+    assert rows_of(keyed.find(wanted)) == [("a", 2)]
+
+
+def test_any_table_can_be_read_from_its_folder_alone(spark, folder):
+    for count in (1, 2):
+        AppendTable(folder / "appended").append(counts(spark, a=count))
+        VersionedTable(folder / "replaced").replace(counts(spark, a=count))
+        KeyedTable(folder / "merged", ADD_UP).merge(counts(spark, a=count))
+    assert {name: rows_of(read_stored(folder / name)) for name in folder.names()} == {
+        "appended": [("a", 1), ("a", 2)],
+        "replaced": [("a", 2)],
+        "merged": [("a", 3)],
+    }
+
+
 def test_a_folder_only_takes_back_what_it_wrote_itself(spark, folder):
     folder.write_once("mine", counts(spark, a=1))
     Folder(spark, folder.path).write_once("theirs", counts(spark, a=1))

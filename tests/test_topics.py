@@ -9,7 +9,8 @@ from tracemend.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic,
 
 
 def test_an_address_chooses_the_transport(spark, folder):
-    assert open_topic(spark, "kafka://a:9092,b:9092/errors") == KafkaTopic(spark, "a:9092,b:9092", "errors")
+    servers = "a:9092,b:9092"
+    assert open_topic(spark, f"kafka://{servers}/errors") == KafkaTopic(spark, servers, "errors")
     assert isinstance(open_topic(spark, folder.path), FolderTopic)
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://a:9092")

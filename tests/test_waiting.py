@@ -26,7 +26,7 @@ class Topics:
     def step(self, asked=(), answered=()) -> list[tuple]:
         """Deliver (offset, second, id) messages, restart the job, and return all outcomes."""
         for topic, entries in ((self.requests, asked), (self.responses, answered)):
-            values = [(n, second, wire(request_id=key, fix=f"fix {n}")) for n, second, key in entries]
+            values = [(n, time, wire(request_id=key, fix=f"fix {n}")) for n, time, key in entries]
             topic.restore(messages(self.folder.spark, *values))
         self.awaiter().drain()
         return rows_of(self.awaiter().outcomes.read(), "request_id", "status", "fix")
@@ -52,7 +52,9 @@ def test_a_response_is_kept_until_the_request_topic_has_caught_up(folder):
     assert topics.step(asked=[(1, 5, "a")]) == [("a", "answered", "fix 1")]
 
 
-@pytest.mark.parametrize(("max_lag_us", "expected"), [(None, []), (60 * SECOND, [("a", "timed_out", None)])])
+@pytest.mark.parametrize(
+    ("max_lag_us", "expected"), [(None, []), (60 * SECOND, [("a", "timed_out", None)])]
+)
 def test_a_bounded_lag_gives_timeouts_while_the_worker_is_down(folder, max_lag_us, expected):
     topics = Topics(folder, max_lag_us=max_lag_us)
     assert topics.step(asked=[(1, 0, "a"), (2, 91, "b")]) == expected

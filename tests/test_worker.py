@@ -78,7 +78,7 @@ def test_a_batch_replayed_after_a_crash_adds_no_copy(service, folder):
     assert journal.read().count() == sum(report.messages for report in service.reports) == 3
 
 
-def test_answers_that_were_logged_but_not_sent_are_sent_after_a_restart(service, folder, monkeypatch):
+def test_answers_that_were_only_logged_are_sent_after_a_restart(service, folder, monkeypatch):
     def unreachable(*_):
         raise ConnectionError("the broker is down")
 
@@ -116,7 +116,9 @@ def test_workers_with_progress_of_their_own_can_share_a_response_topic(service,
     assert service.answered() == [1, 1]
 
 
-@pytest.mark.parametrize(("default_id", "identity"), [(None, {}), ("unknown", {"request_id": "unknown"})])
+@pytest.mark.parametrize(
+    ("default_id", "identity"), [(None, {}), ("unknown", {"request_id": "unknown"})]
+)
 def test_a_broken_message_is_answered_too(spark, service, default_id, identity):
     service.requests.restore(messages(spark, (1, 0, b"not json")))
     service.worker(default_id=default_id).drain()

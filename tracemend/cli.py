@@ -9,12 +9,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemend.functions.clock import SECOND
+from tracemend.functions.clock import MINUTE, SECOND
 from tracemend.language_models import GgufModel
-from tracemend.operators.answer_cache import AnswerCache
+from tracemend.operators.answer_cache import AnswerCache, CachingFallback
 from tracemend.operators.correlation import DEADLINE_US
 from tracemend.operators.diagnosis import diagnose
 from tracemend.operators.inference import Fallback, ModelFallback, diagnose_with_fallback
@@ -24,7 +24,7 @@ from tracemend.rules import BUILTIN_RULES, LIVE, Rules, read_rules
 from tracemend.sources.archive import SCHEMAS
 from tracemend.sources.captures import follow_captures, read_captures
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, VersionedTable
+from tracemend.sources.tables import AppendTable, VersionedTable, read_stored
 from tracemend.sources.topics import EARLIEST, LATEST, FolderTopic, Topic, open_topic
 from tracemend.streaming.client import CaptureSender, FirstResponses, ResponseLoader, TopicMirror
 from tracemend.streaming.job import StreamJob
@@ -73,14 +73,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     submit = command("submit", _submit, "requests")
     submit.add_argument("--captures", required=True, help="folder with one output per file")
-    submit.add_argument("--outbox", required=True, help="folder that records each file's request id")
+    submit.add_argument("--outbox", required=True, help="folder that records each file's id")
     submit.add_argument("--checkpoint", help="follow the folder as a stream, saving progress here")
     _add_stream(submit, has_start=False)
 
     wait = command("await", _await, "requests", "responses")
-    wait.add_argument("--deadline", type=float, default=DEADLINE_US / SECOND, metavar="SECONDS")
-    wait.add_argument("--disorder", type=float, default=1, help="seconds a topic may be out of order")
-    wait.add_argument("--max-lag", type=float, default=60, help="seconds one topic may trail the other")
+    _add_seconds(wait, "--deadline", DEADLINE_US, "how long a sender waits")
+    _add_seconds(wait, "--disorder", SECOND, "how far a topic may be out of time order")
+    _add_seconds(wait, "--max-lag", MINUTE, "how far one topic may trail the other")
 
     collect = command("collect", _collect, "responses")
     collect.add_argument("--first-only", action="store_true", help="leave redeliveries out")
@@ -92,13 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     monitor = command("monitor", _monitor)
     monitor.add_argument("kind", choices=_MONITORS)
-    monitor.add_argument("--input", required=True, help="growing Parquet folder of archived requests")
+    monitor.add_argument("--input", required=True, help="growing Parquet folder of requests")
 
     for service in (wait, collect, mirror, alerts, monitor):
-        service.add_argument("--output", required=True, help="folder for the results and the progress")
+        service.add_argument("--output", required=True, help="folder for results and progress")
         _add_stream(service, has_start=service is not monitor)
 
     _add_jobs(command("run", _run))
+
+    show = command("show", _show)
+    show.add_argument("table", help="folder of a table that a command or job has written")
+    _add_result(show)
     return parser
 
 
@@ -145,9 +149,9 @@ def _await(spark: SparkSession, arguments: Arguments) -> None:
         _topic(spark, arguments, "responses"),
         Folder(spark, arguments.output),
         start_at=arguments.start_at,
-        deadline_us=int(arguments.deadline * SECOND),
-        disorder_us=int(arguments.disorder * SECOND),
-        max_lag_us=int(arguments.max_lag * SECOND),
+        deadline_us=arguments.deadline,
+        disorder_us=arguments.disorder,
+        max_lag_us=arguments.max_lag,
     )
     _serve(awaiter, arguments)
 
@@ -169,7 +173,8 @@ def _mirror(spark: SparkSession, arguments: Arguments) -> None:
 def _miss_alerts(spark: SparkSession, arguments: Arguments) -> None:
     """Watch the share of live messages that no rule answers."""
     topic, folder = _topic(spark, arguments, "requests"), Folder(spark, arguments.output)
-    _serve(MissAlerts(topic, folder, _rules(spark, arguments), start_at=arguments.start_at), arguments)
+    alerts = MissAlerts(topic, folder, _rules(spark, arguments), start_at=arguments.start_at)
+    _serve(alerts, arguments)
 
 
 def _monitor(spark: SparkSession, arguments: Arguments) -> None:
@@ -182,11 +187,19 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made job over an archive, and show or store its result."""
     parameters = inspect.signature(arguments.job).parameters
     settings = {name: value for name, value in vars(arguments).items() if name in parameters}
-    result = arguments.job(spark, **settings)
+    _deliver(arguments.job(spark, **settings), arguments)
+
+
+def _show(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the current rows of a stored table, or export them as plain Parquet."""
+    _deliver(read_stored(Folder(spark, arguments.table)), arguments)
+
+
+def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.result is None:
-        result.show(truncate=80)
+        rows.show(truncate=80)
     else:
-        result.write.parquet(arguments.result)
+        rows.write.parquet(arguments.result)
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:
@@ -195,14 +208,15 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("archive", help="folder of the archive's tables")
-        command.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+        _add_result(command)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in readers:
+            if reader := readers.get(parameter.annotation):
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=readers[parameter.annotation], default=parameter.default)
+                command.add_argument(option, type=reader, default=parameter.default)
 
 
 def _add_topics(parser: argparse.ArgumentParser, names: Sequence[str]) -> None:
@@ -219,17 +233,29 @@ def _add_topics(parser: argparse.ArgumentParser, names: Sequence[str]) -> None:
         )
 
 
+def _add_result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--result", help="new Parquet folder for all rows, instead of showing some")
+
+
 def _add_rules(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rules", help="Parquet rule table to use in place of the built-in rules")
 
 
 def _add_fallback(parser: argparse.ArgumentParser) -> None:
-    choice = parser.add_mutually_exclusive_group()
-    choice.add_argument("--model", help="GGUF weights that answer what no rule matches")
-    choice.add_argument("--answer-cache", help="folder of stored model answers to use instead")
+    parser.add_argument("--model", help="GGUF weights that answer what no rule matches")
+    parser.add_argument("--answer-cache", help="folder of stored answers, tried before the model")
     parser.add_argument("--model-tasks", type=int, help="tasks to spread the prompts over")
 
 
+def _add_seconds(
+    parser: argparse.ArgumentParser, option: str, default_us: int | None, meaning: str
+) -> None:
+    def seconds(text: str) -> int:
+        return round(float(text) * SECOND)
+
+    parser.add_argument(option, type=seconds, default=default_us, metavar="SECONDS", help=meaning)
+
+
 def _add_stream(parser: argparse.ArgumentParser, has_start: bool = True) -> None:
     parser.add_argument("--drain", action="store_true", help="handle what is waiting, then stop")
     parser.add_argument("--interval", help="time between micro-batches, such as '1 second'")
@@ -254,11 +280,12 @@ def _rules(spark: SparkSession, arguments: Arguments) -> Rules:
 
 
 def _fallback(spark: SparkSession, arguments: Arguments) -> Fallback | None:
+    model = cache = None
     if arguments.model is not None:
-        return ModelFallback(GgufModel(arguments.model), tasks=arguments.model_tasks)
+        model = ModelFallback(GgufModel(arguments.model), tasks=arguments.model_tasks)
     if arguments.answer_cache is not None:
-        return AnswerCache(Folder(spark, arguments.answer_cache))
-    return None
+        cache = AnswerCache(Folder(spark, arguments.answer_cache))
+    return CachingFallback(cache, model) if cache and model else cache or model
 
 
 def _serve(job: StreamJob, arguments: Arguments) -> None:

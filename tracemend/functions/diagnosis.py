@@ -1,6 +1,8 @@
 """The error type and the rule-made fix of a text, as null-safe column functions."""
 
+import operator
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,24 +18,24 @@ UNKNOWN_TYPE = "UnknownError"
 _CLASS_NAMES = "[A-Za-z]+Error|[A-Za-z]+Exception"
 _ERROR_CODES = "EADDRINUSE|ENOENT|EACCES"
 
-# Two guards make the search cheap without changing what it finds. Every name holds a capital E,
-# so the search leaps to the word with the next one. A class name can only begin where a word
-# does, which keeps a run of thousands of letters from being rescanned at each of them.
-_NEXT_TYPE = (
-    r"(?s)\G(?>[^E]*[^A-Za-z]|).*?"
-    rf"((?:\G|(?<![A-Za-z]))(?:{_CLASS_NAMES})|{_ERROR_CODES})"
-)
+# A plain search for them tries every letter of a word as a start, which takes quadratic time on a
+# long run of letters. This one finds the same names in one pass. Each name holds a capital E, so it
+# leaps from one word with an E to the next, and tries a class name only at the start of a word.
+_LEAP = "(?>[^E]*[^A-Za-z]|)"
+_UP_TO_NAME = f"(?={_CLASS_NAMES})|[A-Za-z]*?(?={_ERROR_CODES})"
+_WORDS_WITHOUT_NAME = f"{_LEAP}(?:(?!{_UP_TO_NAME})[A-Za-z]++{_LEAP})*+"
+_NEXT_NAME = f"{_WORDS_WITHOUT_NAME}(?:{_UP_TO_NAME})({_CLASS_NAMES}|{_ERROR_CODES})"
 
 
 def error_type(text: Text) -> Column:
     """The first exception class or system error code in the text, else ``UnknownError``."""
-    name = F.regexp_extract(text, _NEXT_TYPE, 1)
+    name = F.regexp_extract(text, rf"\A{_NEXT_NAME}", 1)
     return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_TYPE))
 
 
 def all_error_types(text: Text) -> Column:
     """Every exception class and system error code in the text, from left to right."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_NEXT_TYPE), 1)
+    return F.regexp_extract_all(or_empty(text), F.lit(rf"\G{_NEXT_NAME}"), 1)
 
 
 def suggested_fix(text: Text, rules: Rules = BUILTIN_RULES) -> Column:
@@ -76,14 +78,12 @@ def rule_tests(text: Text, rules: Rules) -> list[tuple[Rule, Column]]:
     """
     text = or_empty(text)
     folded = _fold_case(text)
-    tests = []
-    for rule in in_order(rules):
-        first, *others = keywords(rule.pattern)
-        possible = folded.contains(first)
-        for keyword in others:
-            possible |= folded.contains(keyword)
-        tests.append((rule, possible & text.rlike(spark_regex(rule.pattern))))
-    return tests
+
+    def matches(pattern: str) -> Column:
+        possible = reduce(operator.or_, map(folded.contains, keywords(pattern)))
+        return possible & text.rlike(spark_regex(pattern))
+
+    return [(rule, matches(rule.pattern)) for rule in in_order(rules)]
 
 
 def filled_template(text: Text, rule: Rule) -> Column:

@@ -17,13 +17,16 @@ _SMOOTHING = 0.1
 def train_cause_model(labelled: DataFrame, path: str) -> bool:
     """Fit a model on the columns error and cause and save it at the new folder ``path``.
 
-    It is naive Bayes on the words of the whole text: one pass to train, and of a fixed size
-    whatever the vocabulary. Returns False, and saves nothing, if there are no rows to learn from.
+    It is complement naive Bayes (Rennie et al., 2003) on the words of the whole text: one pass to
+    train, of a fixed size whatever the vocabulary, and not swayed by one cause being far commoner
+    than the rest. Returns False, and saves nothing, if there are no rows to learn from.
     """
     stages = [
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=_HASHED_WORDS),
         StringIndexer(inputCol="_cause", outputCol="_label", stringOrderType="alphabetAsc"),
-        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=_SMOOTHING),
+        NaiveBayes(
+            featuresCol="_features", labelCol="_label", smoothing=_SMOOTHING, modelType="complement"
+        ),
     ]
     examples = labelled.select(word_set("error").alias("_words"), F.col("cause").alias("_cause"))
     with cached(examples):
@@ -41,8 +44,9 @@ def load_cause_model(path: str) -> PipelineModel:
 def predict_causes(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add predicted_cause and confidence for the column error, or nulls if there is no model."""
     if model is None:
+        unknown = F.lit(None)
         return rows.withColumns(
-            {"predicted_cause": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+            {"predicted_cause": unknown.cast("string"), "confidence": unknown.cast("double")}
         )
     hasher, indexer, classifier = model.stages
     scored = classifier.transform(hasher.transform(rows.withColumn("_words", word_set("error"))))

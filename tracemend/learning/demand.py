@@ -30,7 +30,8 @@ def forecast_requests(hourly: DataFrame, cut: datetime, hours: int) -> DataFrame
     history = history.where(F.col("hour") < first_hour)
     by_kind = history.groupBy("hour_of_day", "weekend").agg(F.median("requests").alias("by_kind"))
     by_hour = history.groupBy("hour_of_day").agg(F.median("requests").alias("by_hour"))
-    future = hourly.sparkSession.range(0, hours, 1, 1).select((first_hour + F.col("id")).alias("hour"))
+    steps = hourly.sparkSession.range(hours, numPartitions=1)
+    future = steps.select((first_hour + F.col("id")).alias("hour"))
     return (
         _with_calendar(future)
         .join(by_kind, ["hour_of_day", "weekend"], "left")
@@ -60,5 +61,5 @@ def _usual_days(hourly: DataFrame) -> DataFrame:
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
-    day = utc_day(period_start(F.col("hour"), HOUR))
-    return rows.withColumns({"hour_of_day": F.pmod("hour", 24), "weekend": F.weekday(day) >= _SATURDAY})
+    weekend = F.weekday(utc_day(period_start(F.col("hour"), HOUR))) >= _SATURDAY
+    return rows.withColumns({"hour_of_day": F.pmod("hour", 24), "weekend": weekend})

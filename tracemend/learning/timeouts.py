@@ -70,7 +70,8 @@ def with_risk(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
     """
     scored = rows.withColumns({BASE: F.lit(BASE), "_score": F.lit(0.0)})
     for trait in (BASE, *TRAITS):
-        points = scorecard.where(F.col("trait") == trait).select(F.col("value").alias(trait), "points")
+        entries = scorecard.where(F.col("trait") == trait)
+        points = entries.select(F.col("value").alias(trait), "points")
         total = F.col("_score") + F.coalesce("points", F.lit(0.0))
         scored = look_up(scored, points, trait).withColumn("_score", total).drop("points")
     return scored.select(*rows.columns, (1 / (1 + F.exp(-F.col("_score")))).alias("risk"))
@@ -79,7 +80,8 @@ def with_risk(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> float:
     """How well risk ranks timed_out: 0.5 is chance and 1 is perfect."""
     counted = scored.groupBy("risk", F.col("timed_out").cast("double").alias("label")).count()
-    return BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count").evaluate(counted)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count")
+    return evaluator.evaluate(counted)
 
 
 def _log_odds(probability: Column) -> Column:

@@ -53,19 +53,19 @@ def _links(nodes: DataFrame, min_words: int) -> DataFrame:
 
     def line_hash(half: str) -> Column:
         hashes = F.transform("words", lambda word, place: word_hash(half, word, place))
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(half)
+        nothing = F.lit(0).cast("bigint")
+        return F.aggregate(hashes, nothing, lambda one, other: one.bitwiseXOR(other)).alias(half)
 
-    lines = nodes.withColumn("words", F.split("signature", " +")).where(F.size("words") >= min_words)
+    def remainder_hash(half: str) -> Column:
+        left_out = word_hash(half, F.col("word"), F.col("place"))
+        return F.col("line")[half].bitwiseXOR(left_out).alias(half)
+
+    worded = nodes.withColumn("words", F.split("signature", " +"))
+    lines = worded.where(F.size("words") >= min_words)
     remainders = (
         with_costly_column(lines, "line", F.struct(*map(line_hash, halves)))
         .select("node", "line", F.posexplode("words").alias("place", "word"))
-        .select(
-            F.col("node").alias("source"),
-            *(
-                F.col("line")[half].bitwiseXOR(word_hash(half, F.col("word"), F.col("place"))).alias(half)
-                for half in halves
-            ),
-        )
+        .select(F.col("node").alias("source"), *map(remainder_hash, halves))
     )
     hubs = (
         remainders.groupBy(*halves)

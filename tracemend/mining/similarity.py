@@ -39,19 +39,14 @@ def similar_known_signatures(
     word_lists = materialize(_rarest_words_first(nodes))
     tails = _tails(word_lists, min_similarity)
     new_tails = tails.where(~F.col("known")).select("node", "word", "tail", "kept", "size")
-    known_tails = tails.where("known").select(
-        F.col("node").alias("other"),
-        "word",
-        "tail",
-        F.col("kept").alias("other_kept"),
-        F.col("size").alias("other_size"),
-    )
+    known_tails = materialize(_shortest_per_tail(tails.where("known")))
     guesses = materialize(_same_tail_neighbours(new_tails, known_tails))
     rivals = _possible_improvements(new_tails, known_tails, guesses, min_similarity, tolerance)
     best = _most_similar(rivals.unionByName(guesses.drop("assured")).distinct(), word_lists)
+    similar = best.where(F.col("similarity") >= min_similarity)
     names = nodes.select("node", "signature")
     return (
-        look_up(best.where(F.col("similarity") >= min_similarity), names.toDF("other", "neighbour"), "other")
+        look_up(similar, names.toDF("other", "neighbour"), "other")
         .join(names, "node")
         .select("signature", "neighbour", "similarity")
     )
@@ -75,22 +70,34 @@ def _tails(word_lists: DataFrame, min_similarity: float) -> DataFrame:
     """
     kept = F.col("size") - F.col("place")
     return (
-        word_lists.select("*", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+        word_lists.withColumn("size", F.size("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
         .where(kept / F.col("size") >= min_similarity)
         .withColumns({"kept": kept, "tail": F.xxhash64(F.slice("words", F.col("place") + 1, kept))})
     )
 
 
+def _shortest_per_tail(known_tails: DataFrame) -> DataFrame:
+    """The known node that stands for all with an equal tail: the one with the fewest other words.
+
+    To a signature that shares none of the dropped words, no other of them is more similar.
+    """
+    shortest = F.min(F.struct(F.col("size").alias("other_size"), F.col("node").alias("other")))
+    return (
+        known_tails.groupBy("tail", "word", F.col("kept").alias("other_kept"))
+        .agg(shortest.alias("shortest"))
+        .select("tail", "word", "other_kept", "shortest.*")
+    )
+
+
 def _same_tail_neighbours(new_tails: DataFrame, known_tails: DataFrame) -> DataFrame:
     """Per new node, the best known one with an equal tail, and the similarity this assures."""
-    shortest = known_tails.groupBy("tail").agg(
-        F.min_by("other", "other_size").alias("other"), F.min("other_size").alias("other_size")
-    )
-    assured = _similarity(F.col("kept"))
+    guess = F.max(F.struct(_similarity(F.col("kept")).alias("assured"), "other"))
     return (
-        look_up(new_tails, shortest, "tail", how="inner")
+        look_up(new_tails, known_tails.drop("word"), "tail", how="inner")
         .groupBy("node")
-        .agg(F.max_by("other", assured).alias("other"), F.max(assured).alias("assured"))
+        .agg(guess.alias("guess"))
+        .select("node", "guess.*")
     )
 
 
@@ -104,8 +111,9 @@ def _possible_improvements(
     """The pairs of node and other that might be clearly better than the node's guess.
 
     Two signatures share no more words than the shorter of their tails from the rarest common word
-    on. That bound is the same for a whole class of known signatures, so a class is ruled out
-    before any of its members is looked at.
+    on. Equal tails have had their turn, so tails of equal length share at least one word less.
+    That bound is the same for a whole class of known tails, so a class is ruled out before any of
+    its members is looked at.
     """
     assured = F.col("assured")
     needed = F.when(assured >= min_similarity, assured + tolerance).otherwise(min_similarity)
@@ -114,21 +122,21 @@ def _possible_improvements(
     )
     class_key = ["word", "other_kept", "other_size"]
     classes = known_tails.select(*class_key).distinct()
-    promising = look_up(hopeful, classes, "word", how="inner").where(
-        _similarity(F.least("kept", "other_kept")) >= needed
-    )
+    at_most = F.least("kept", "other_kept") - (F.col("kept") == F.col("other_kept")).cast("int")
+    promising = look_up(hopeful, classes, "word", how="inner").where(_similarity(at_most) >= needed)
     return promising.join(known_tails, class_key).select("node", "other")
 
 
 def _most_similar(pairs: DataFrame, word_lists: DataFrame) -> DataFrame:
     sized = word_lists.select("node", "words", F.size("words").alias("size"))
-    similarity = F.col("similarity")
+    similarity = _similarity(F.size(F.array_intersect("words", "other_words")))
     return (
         look_up(pairs, sized.toDF("other", "other_words", "other_size"), "other")
         .join(sized, "node")
-        .withColumn("similarity", _similarity(F.size(F.array_intersect("words", "other_words"))))
+        .select("node", F.struct(similarity.alias("similarity"), "other").alias("match"))
         .groupBy("node")
-        .agg(F.max_by("other", similarity).alias("other"), F.max(similarity).alias("similarity"))
+        .agg(F.max("match").alias("match"))
+        .select("node", "match.*")
     )
 
 

@@ -10,7 +10,7 @@ from tracemend.functions.diagnosis import matching_rules
 from tracemend.mining.families import numbered
 from tracemend.operators.answer_cache import usable_calls, with_request_details
 from tracemend.operators.diagnosis import rule_misses, with_signature
-from tracemend.operators.frames import keep_last, look_up, small_table
+from tracemend.operators.frames import look_up, small_table
 from tracemend.reports.measures import example_offset, request_count
 from tracemend.rules import TRIAL, Rule, Rules, check_rules
 from tracemend.sources.folders import materialize
@@ -18,9 +18,14 @@ from tracemend.sources.folders import materialize
 SLOT = "<*>"
 
 # A word, which may be a path, an address or a dotted name. In a signature '#' stands for digits.
-_WORD_CHARACTER = r"[\w#./@-]"
-_WORD = f"(?U){_WORD_CHARACTER}+"
+_WORD_CHARACTERS = r"\w#./@-"
+_WORD = f"(?U)[{_WORD_CHARACTERS}]+"
 
+# What a terminal does not show at the ends of a line: overwritten progress and colour codes.
+_COLOURS = r"(?:\x1b\[[#;]*m)"
+_NOT_SHOWN = rf"(?s)\A(?:.*\r)?{_COLOURS}*+|{_COLOURS}\z"
+
+_MIN_FIXED_WORDS = 3
 _MIN_FIXED_LETTERS = 8
 _PRIORITY_STEP = 10
 _PROPOSAL_SCHEMA = (
@@ -34,31 +39,32 @@ def with_template(signatures: DataFrame) -> DataFrame:
 
     Signatures with the same punctuation and spacing are compared word by word. The fixed words of
     a message recur in all its variants, so a word is a slot if at most half as many signatures
-    share it as share the median word of its line. Each distinct signature counts once, so that a
-    value which one robot sends a million times does not pass for fixed text.
+    share it as share the third commonest word of its line (in a short line, the middle one). Each
+    distinct signature counts once, so that a value which one robot sends a million times does not
+    pass for fixed text.
     """
-    nodes = numbered(signatures)
-    gaps = F.split("signature", _WORD)
-    words = nodes.select(
-        "node", F.xxhash64(gaps).alias("shape"), F.regexp_extract_all("signature", F.lit(_WORD), 0).alias("words")
-    ).select("node", "shape", F.posexplode("words").alias("place", "word"))
+    nodes = numbered(signatures.withColumn("line", F.regexp_replace("signature", _NOT_SHOWN, "")))
+    gaps = F.split("line", _WORD)
+    placed = F.posexplode(F.regexp_extract_all("line", F.lit(_WORD), 0)).alias("place", "word")
+    words = nodes.withColumn("shape", F.xxhash64(gaps)).select("node", "shape", placed)
     support = words.groupBy("shape", "place", "word").agg(F.count("*").alias("support"))
+    rank = F.least(F.shiftright(F.size("words") + 1, 1), F.lit(_MIN_FIXED_WORDS))
     lines = (
         look_up(words, support, "shape", "place", "word")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"))
-        .withColumn("median", F.get(F.sort_array("words.support"), F.shiftright(F.size("words"), 1)))
+        .withColumn("fixed_support", F.element_at(F.sort_array("words.support", asc=False), rank))
     )
 
     def is_slot(word: Column) -> Column:
-        return word["support"] * 2 <= F.col("median")
+        return word["support"] * 2 <= F.col("fixed_support")
 
     shown = F.transform("words", lambda word: F.when(is_slot(word), SLOT).otherwise(word["word"]))
-    template = F.array_join(F.zip_with(gaps, shown, lambda gap, word: F.concat_ws("", gap, word)), "")
+    pieces = F.zip_with(gaps, shown, lambda gap, word: F.concat_ws("", gap, word))
     slot_values = F.filter("words", is_slot)["word"]
     return nodes.join(lines, "node", "left").select(
         *signatures.columns,
-        F.coalesce(template, "signature").alias("template"),
+        F.coalesce(F.array_join(pieces, ""), "line").alias("template"),
         F.coalesce(slot_values, F.array()).alias("slot_values"),
     )
 
@@ -123,7 +129,9 @@ def template_pattern(template: str) -> str:
     def fixed(text: str) -> str:
         return re.sub(r"[\\.^$*+?()\[\]{}|]", r"\\\g<0>", text).replace("#", "[0-9#]+")
 
-    return f"({_WORD_CHARACTER}+)".join(map(fixed, template.split(SLOT)))
+    # A pattern that begins with a slot would otherwise be tried from every letter of every word.
+    word_start = f"(?:^|[^{_WORD_CHARACTERS}])" if template.startswith(SLOT) else ""
+    return word_start + f"([{_WORD_CHARACTERS}]+)".join(map(fixed, template.split(SLOT)))
 
 
 def _usual_answers(answers: DataFrame, templated: DataFrame) -> DataFrame:
@@ -136,13 +144,17 @@ def _usual_answers(answers: DataFrame, templated: DataFrame) -> DataFrame:
     # Text of the answer that looks like a capture would be filled in, so its braces are changed.
     literal = F.regexp_replace("answer", r"\{([1-9](?::root)?)\}", "($1)")
     pieces = F.regexp_extract_all(literal, F.lit(rf"{_WORD}(?<!\.)|(?s:.)"), 0)
-    votes = (
-        look_up(answers, templated, "signature", how="inner")
-        .groupBy("template", F.array_join(F.transform(pieces, generalise), "").alias("fix"))
-        .count()
-    )
-    totals = votes.groupBy("template").agg(F.sum("count").alias("answers"))
-    winners = keep_last(votes.withColumn("brevity", -F.length("fix")), "template", "count", "brevity")
-    return winners.join(totals, "template").select(
-        "template", "fix", "answers", (F.col("count") / F.col("answers")).alias("agreement")
+    fix = F.array_join(F.transform(pieces, generalise), "")
+    usual = F.max(F.struct("votes", (-F.length("fix")).alias("brevity"), "fix"))
+    distinct_answers = answers.groupBy("signature", "answer").count()
+    return (
+        look_up(distinct_answers, templated, "signature", how="inner")
+        .groupBy("template", fix.alias("fix"))
+        .agg(F.sum("count").alias("votes"))
+        .groupBy("template")
+        .agg(
+            usual["fix"].alias("fix"),
+            F.sum("votes").alias("answers"),
+            (F.max("votes") / F.sum("votes")).alias("agreement"),
+        )
     )

@@ -1,5 +1,7 @@
 """Reuse what the model has said before: read the log of its calls and keep its latest answers."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from tracemend.functions.prompts import excerpt, model_fix, usable_answer
 from tracemend.operators.correlation import request_ids
 from tracemend.operators.diagnosis import FROM_CACHE, FROM_DEFAULT, FROM_MODEL
 from tracemend.operators.frames import keep_first, keep_last, look_up
+from tracemend.operators.inference import Fallback
 from tracemend.rules import DEFAULT_FIX
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import KeyedTable
+from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
+
+_CACHE_SCHEMA = "excerpt string, started_at timestamp, call_id bigint, answer string"
 
 
 def first_choice() -> Column:
@@ -30,7 +35,9 @@ def clean_completions(calls: DataFrame) -> DataFrame:
     return answers.select("call_id", "request_id", source.alias("fix_source"), fix.alias("fix"))
 
 
-def with_request_details(calls: DataFrame, requests: DataFrame, *details: Column | str) -> DataFrame:
+def with_request_details(
+    calls: DataFrame, requests: DataFrame, *details: Column | str
+) -> DataFrame:
     """Add ``details`` of the first request with each call's id. Calls without one are dropped."""
     narrow = requests.select("request_id", "request_offset", *details)
     asked = look_up(narrow, request_ids(calls), "request_id", how="left_semi")
@@ -45,12 +52,18 @@ def usable_calls(calls: DataFrame) -> DataFrame:
 
 
 def logged_answers(calls: DataFrame, requests: DataFrame) -> DataFrame:
-    """The usable calls, each with the excerpt that the model was shown."""
-    shown = excerpt("error").alias("excerpt")
-    answers = with_request_details(usable_calls(calls), requests, shown)
+    """The latest usable call of each request id, with the excerpt that the model was shown."""
+    latest = keep_last(usable_calls(calls), "request_id", "started_at", "call_id")
+    answers = with_request_details(latest, requests, excerpt("error").alias("excerpt"))
     return answers.select("excerpt", "started_at", "call_id", "answer")
 
 
+def requests_that_failed(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """request_id and error of the first request of each id whose logged calls all failed."""
+    outcomes = calls.groupBy("request_id").agg(F.every(F.isnotnull("failure")).alias("failed"))
+    return with_request_details(outcomes.where("failed").select("request_id"), requests, "error")
+
+
 class AnswerCache(KeyedTable):
     """The model's latest answer per excerpt. Merge ``logged_answers`` into it in any order.
 
@@ -58,13 +71,41 @@ class AnswerCache(KeyedTable):
     """
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, lambda rows: keep_last(rows, "excerpt", "started_at", "call_id"))
+        latest = MergeRule(["excerpt"], highest=["started_at", "call_id", "answer"])
+        super().__init__(folder, latest, _CACHE_SCHEMA)
 
     def answers(self, excerpts: DataFrame) -> DataFrame:
-        # With the few excerpts of a micro-batch, the cache is only scanned and never shuffled.
-        return self.read().join(excerpts, "excerpt", "left_semi").select(
+        return self.find(excerpts).select(
             "excerpt",
             "answer",
             F.lit(FROM_CACHE).alias("answer_source"),
             F.lit(None).cast("string").alias("model_error"),
         )
+
+
+class CachingFallback:
+    """Answers from the cache, and asks ``model`` only about what the cache has never seen.
+
+    Each outcome of the model is logged in ``calls``, and its usable answers join the cache. An
+    error that comes back in a later batch or run therefore costs no second call.
+    """
+
+    def __init__(self, cache: AnswerCache, model: Fallback):
+        self.cache = cache
+        self.calls = AppendTable(cache.folder / "calls")
+        self._model = model
+
+    def answers(self, excerpts: DataFrame) -> DataFrame:
+        known = self.cache.answers(excerpts)
+        unknown = excerpts.join(known, "excerpt", "left_anti")
+        if unknown.isEmpty():
+            return known
+        part = uuid.uuid4().hex
+        asked = self._model.answers(unknown).withColumn("started_at", F.current_timestamp())
+        self.calls.append(asked, part)
+        outcomes = self.calls.read(part)
+        no_id = F.lit(None).cast("bigint").alias("call_id")
+        usable = outcomes.where(F.col("answer").isNotNull())
+        self.cache.merge(usable.select("excerpt", "started_at", no_id, "answer"), part)
+        self.cache.tidy()
+        return known.unionByName(outcomes.drop("started_at"))

@@ -124,7 +124,7 @@ def timed_out_requests(
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The first sendable request of each id that never got any response."""
-    identified = requests.where(F.col("request_id").isNotNull())
-    lost = look_up(identified, request_ids(responses), "request_id", how="left_anti")
-    sendable = drop_blank_errors(lost).select("request_id", "request_offset", "error", "sent_at")
-    return keep_first(sendable, "request_id", "request_offset").drop("request_offset")
+    sendable = drop_blank_errors(requests.where(F.col("request_id").isNotNull()))
+    candidates = sendable.select("request_id", "request_offset", "error", "sent_at")
+    first = keep_first(candidates, "request_id", "request_offset").drop("request_offset")
+    return first.join(request_ids(responses), "request_id", "left_anti")

@@ -4,6 +4,7 @@ A Python function under ``when`` would run for every row, so rule hits are kept
 taking them out of the DataFrame. They are not shuffled either.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -35,21 +36,26 @@ class Fallback(Protocol):
 
 @dataclass(frozen=True)
 class ModelFallback:
-    """Answers from a language model, asked in ``tasks`` tasks (by default one per core)."""
+    """Answers from a language model.
+
+    Prompts are tiny but slow, so they are dealt out by number and not by size: to every core, and
+    at most ``prompts_per_task`` to a task, which is all that a lost executor's task has to redo.
+    Give ``tasks`` to fix the number of tasks instead.
+    """
 
     model: LanguageModel
     generation: Generation = Generation()
     tasks: int | None = None
+    prompts_per_task: int = 2_000
 
     def complete(self, excerpts: DataFrame) -> DataFrame:
         """Add the model's raw completion for each row's excerpt, or else a model_error.
 
-        Neither a model that cannot be loaded nor a call that fails stops the job.
+        Neither a model that cannot be loaded nor a call that fails stops the job. The rows are
+        counted first, so they should come from a cached or stored table.
         """
-        spark = excerpts.sparkSession
-        ship_package(spark)
-        # Prompts are tiny but slow. A stated number of tasks keeps Spark from merging them by size.
-        spread = excerpts.repartition(self.tasks or spark.sparkContext.defaultParallelism)
+        ship_package(excerpts.sparkSession)
+        spread = excerpts.repartition(self.tasks or self._tasks_for(excerpts))
         schema = StructType([*excerpts.schema]).add("completion", "string")
         return spread.withColumn("_prompt", prompt("excerpt")).mapInArrow(
             partial(_complete_batches, self.model, self.generation),
@@ -64,6 +70,11 @@ class ModelFallback:
             "model_error",
         )
 
+    def _tasks_for(self, excerpts: DataFrame) -> int:
+        prompts = excerpts.count()
+        cores = excerpts.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(prompts, cores), math.ceil(prompts / self.prompts_per_task))
+
 
 def prompts_for_misses(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
     """The rows whose error no rule matches, blank ones too, with their excerpt and prompt."""
@@ -77,21 +88,37 @@ def with_open_excerpt(diagnoses: DataFrame, text: str = "error") -> DataFrame:
     return diagnoses.withColumn("excerpt", F.when(is_open, excerpt(text)))
 
 
-def apply_fallback(diagnoses: DataFrame, fallback: Fallback) -> DataFrame:
-    """Replace default fixes with the fallback's answers, and add model_error.
+def open_excerpts(diagnoses: DataFrame) -> DataFrame:
+    """What a fallback has to be asked: each excerpt of the diagnoses, once."""
+    return diagnoses.select("excerpt").dropna().distinct()
+
+
+def apply_answers(diagnoses: DataFrame, answers: DataFrame) -> DataFrame:
+    """Replace the default fixes of ``with_open_excerpt`` with a fallback's answers.
 
-    ``diagnoses`` comes from ``with_open_excerpt``. It is read three times, so cache or store it.
-    Equal excerpts are asked about once. A row without a usable answer keeps the default fix.
+    A row without a usable answer keeps the default fix. If the model failed on it, model_error says
+    why and the row keeps its excerpt, so that it can be asked about again later.
     """
     settled = diagnoses.where(F.col("excerpt").isNull())
-    still_open = diagnoses.where(F.col("excerpt").isNotNull())
-    answers = fallback.answers(still_open.select("excerpt").distinct())
+    still_open = diagnoses.where(F.col("excerpt").isNotNull()).drop("model_error")
     source = F.when(F.col("answer").isNotNull(), F.col("answer_source"))
     answered = look_up(still_open, answers, "excerpt").withColumns(
-        {"fix": F.coalesce(model_fix("answer"), "fix"), "fix_source": F.coalesce(source, "fix_source")}
+        {
+            "fix": F.coalesce(model_fix("answer"), "fix"),
+            "fix_source": F.coalesce(source, "fix_source"),
+            "excerpt": F.when(F.col("model_error").isNotNull(), F.col("excerpt")),
+        }
     )
-    together = settled.unionByName(answered, allowMissingColumns=True)
-    return together.drop("excerpt", "answer", "answer_source")
+    return settled.unionByName(answered.drop("answer", "answer_source"), allowMissingColumns=True)
+
+
+def resolve_open_rows(stored_diagnoses: DataFrame, fallback: Fallback) -> DataFrame:
+    """The diagnoses after the fallback has been asked, now, about all that have an excerpt.
+
+    The answers are stored before they are joined, so no later failure repeats a model call.
+    """
+    answers = materialize(fallback.answers(open_excerpts(stored_diagnoses)))
+    return apply_answers(stored_diagnoses, answers)
 
 
 def diagnose_with_fallback(
@@ -99,11 +126,11 @@ def diagnose_with_fallback(
 ) -> DataFrame:
     """The whole cascade on a table: a rule, else the fallback, else the default fix.
 
-    The column ``text`` is replaced by those of ``diagnose`` and model_error. The rules run once,
-    now, and their results are stored without the texts.
+    The column ``text`` is replaced by those of ``diagnose`` and ``apply_answers``. The rules run
+    once, now, and their results are stored without the texts.
     """
     first_tier = with_open_excerpt(diagnose(rows, rules, text), text).drop(text)
-    return apply_fallback(materialize(first_tier), fallback)
+    return resolve_open_rows(materialize(first_tier), fallback)
 
 
 @lru_cache(maxsize=1)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.operators.frames import cached
 from tracemend.operators.messages import decode_requests
 from tracemend.sources.folders import Folder
 from tracemend.sources.tables import VersionedTable
@@ -25,14 +24,21 @@ def unreadable_rows(decoded: DataFrame) -> DataFrame:
 
 
 class RequestLoader:
-    """Loads request messages into ``table``, and the unreadable ones into ``quarantine``."""
+    """Loads request messages into a typed table, and the unreadable ones into a quarantine.
+
+    The two are the folders ``kind=requests`` and ``kind=quarantine`` of one write, so each message
+    is parsed once, and a rerun replaces both together.
+    """
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder / "requests")
-        self.quarantine = VersionedTable(folder / "quarantine")
+        self._stored = VersionedTable(folder)
 
     def load(self, messages: DataFrame) -> None:
-        """Parse each message once and replace both tables, so that a rerun adds no copies."""
-        with cached(without_readable_bytes(decode_requests(messages))) as decoded:
-            self.table.replace(readable_rows(decoded))
-            self.quarantine.replace(unreadable_rows(decoded))
+        kind = F.when(F.col("readable"), "requests").otherwise("quarantine")
+        self._stored.replace(without_readable_bytes(decode_requests(messages)), kind=kind)
+
+    def requests(self) -> DataFrame:
+        return readable_rows(self._stored.read())
+
+    def quarantined(self) -> DataFrame:
+        return unreadable_rows(self._stored.read())

@@ -23,12 +23,12 @@ def with_verdict(edits: DataFrame) -> DataFrame:
     'bad_group' (the template uses a capture that the pattern does not have).
     """
     kind = F.col("edit_kind")
-    lacks_part = F.col("priority").isNull() | (or_empty("pattern") == "") | (or_empty("template") == "")
+    lacks_wording = (or_empty("pattern") == "") | (or_empty("template") == "")
     verdict = (
         F.when(~or_empty(kind).isin(PUT, DROP), BAD_KIND)
         .when(F.col("rule_id").isNull(), NO_ID)
         .when(kind == DROP, OK)
-        .when(lacks_part, INCOMPLETE)
+        .when(F.col("priority").isNull() | lacks_wording, INCOMPLETE)
         .otherwise(F.coalesce("fault", F.lit(OK)))
     )
     checked = edits.join(_wording_faults(edits), ["pattern", "template"], "left")

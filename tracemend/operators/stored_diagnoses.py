@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from tracemend.functions.diagnosis import filled_template, for_rule, matched_rule
 from tracemend.operators.diagnosis import diagnose, rule_hits
-from tracemend.operators.frames import keep_last, with_costly_column
+from tracemend.operators.frames import with_costly_column
 from tracemend.rules import BUILTIN_RULES, Rules, in_order
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, KeyedTable
+from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
+
+_LATEST_REQUEST = MergeRule(
+    ["request_id"], highest=["request_offset", "error_type", "fix"], summed=["deliveries"]
+)
+_LATEST_RULES = MergeRule(["request_offset"], highest=["rule_version", "rule_id", "fix"])
 
 
 class CurrentDiagnoses:
@@ -18,7 +23,7 @@ class CurrentDiagnoses:
     """
 
     def __init__(self, folder: Folder, rules: Rules = BUILTIN_RULES):
-        self.table = KeyedTable(folder / "diagnoses", _latest_per_id)
+        self.table = KeyedTable(folder / "diagnoses", _LATEST_REQUEST)
         self.unidentified = AppendTable(folder / "unidentified")
         self._rules = rules
 
@@ -45,20 +50,11 @@ def _fingerprint(requests: DataFrame) -> str:
     return f"{rows}_{checksum}"
 
 
-def _latest_per_id(diagnoses: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("request_offset", "error_type", "fix"))
-    return (
-        diagnoses.groupBy("request_id")
-        .agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
-        .select("request_id", "latest.*", "deliveries")
-    )
-
-
 class RevisableDiagnoses(KeyedTable):
     """request_offset, rule_id and fix, with the version of the rules that last changed the row."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, lambda rows: keep_last(rows, "request_offset", "rule_version"))
+        super().__init__(folder, _LATEST_RULES)
 
     def store(self, requests: DataFrame, rules: Rules, rule_version: int) -> None:
         """Diagnose all requests, in place of whatever the table held."""

@@ -18,9 +18,10 @@ from tracemend.streaming.replay import split_evenly
 
 
 def diagnose(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Backfill: give every archived error its type and fix, and store the diagnoses.
+    """Run the built-in rules over the whole request history and keep the results.
 
-    They are kept as a ``VersionedTable`` in ``output``, whose rows a rerun replaces.
+    Every request gets a row with its error_type, the winning rule_id, fix_source and fix. The rows
+    are a ``VersionedTable`` in ``output``, so running the job again replaces them.
     """
     diagnoses = diagnosis.diagnose(read_texts(spark, archive)).select(
         "request_offset", "request_id", "error_type", "rule_id", "fix_source", "fix"
@@ -29,21 +30,33 @@ def diagnose(spark: SparkSession, archive: str, output: str | None = None) -> Da
 
 
 def match_rules(spark: SparkSession, archive: str) -> DataFrame:
-    """Explain each diagnosis: which built-in rule won, where it matched and what it captured."""
+    """Show the evidence behind a fix, for anyone who doubts it.
+
+    A request that a built-in rule answers gets that rule's id, the position and text of its
+    leftmost match, and the captures that went into the fix. Unmatched requests are left out.
+    """
     explained = diagnosis.explain_matches(read_texts(spark, archive))
     return explained.select("request_offset", "rule_id", "match_start", "matched_text", "captures")
 
 
 def render_fixes(spark: SparkSession, archive: str) -> DataFrame:
-    """List the distinct fixes that the built-in rules give, and how often each is given."""
+    """Tally the advice that the built-in rules hand out.
+
+    There is a row for each rule and each filled-in wording of its fix, with its requests.
+    """
     hits = diagnosis.diagnose(read_texts(spark, archive)).where(F.col("rule_id").isNotNull())
     return hits.groupBy("rule_id", "fix").agg(F.count("*").alias("requests"))
 
 
 def diagnosis_functions(spark: SparkSession, archive: str) -> DataFrame:
-    """Apply the two column functions to captured outputs, as a query of one's own would."""
+    """Use ``error_type`` and ``suggested_fix`` in a plain select, on a table other than requests.
+
+    Each capture's content is judged as it is, unstripped. Neither result is ever null.
+    """
     return read_table(spark, archive, "captures").select(
-        "capture_id", error_type("content").alias("error_type"), suggested_fix("content").alias("fix")
+        "capture_id",
+        error_type("content").alias("error_type"),
+        suggested_fix("content").alias("fix"),
     )
 
 
@@ -59,13 +72,21 @@ def error_type_function(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def custom_rules(spark: SparkSession, archive: str) -> DataFrame:
-    """Diagnose the archived errors with the site's live rules in place of the built-in ones."""
+    """Answer the request history from the rule table that the site maintains itself.
+
+    Only live rules take part, and a faulty one stops the job before it reads a request. A request
+    that none of them matches has a null rule_id and the default fix.
+    """
     diagnoses = diagnosis.diagnose(read_texts(spark, archive), site_rules(spark, archive))
     return diagnoses.select("request_offset", "rule_id", "fix")
 
 
 def diagnose_as_of(spark: SparkSession, archive: str) -> DataFrame:
-    """Reproduce the fix that each request would have got from the site's rules of its day."""
+    """Reconstruct what the site's rules would have said at the time, to follow up a complaint.
+
+    A request only sees the live rules whose added_at is not after its sent_at. Requests without a
+    send time are left out.
+    """
     timed = read_texts(spark, archive).where(F.col("sent_at").isNotNull())
     diagnoses = diagnosis.diagnose(timed, site_rules(spark, archive), as_of="sent_at")
     return diagnoses.select("request_offset", "rule_id", "fix")
@@ -74,7 +95,11 @@ def diagnose_as_of(spark: SparkSession, archive: str) -> DataFrame:
 def upsert_diagnoses(
     spark: SparkSession, archive: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge the archive, load by load, into a table with the current diagnosis per request id."""
+    """Build the table that tells support the latest diagnosis of any request id.
+
+    The history is cut by offset into ``loads`` and merged like scheduled deliveries, through
+    ``CurrentDiagnoses``. An id's highest offset decides, and deliveries counts all its requests.
+    """
     current = CurrentDiagnoses(output_folder(spark, output))
     requests = read_table(spark, archive, "requests")
     for load in split_evenly(requests, F.col("request_offset"), loads):
@@ -85,7 +110,11 @@ def upsert_diagnoses(
 def rediagnose_with_trial_rules(
     spark: SparkSession, archive: str, output: str | None = None
 ) -> DataFrame:
-    """Promote the trial rules: revise the stored diagnoses, and list the requests that change."""
+    """See whose answer changes when the trial rules go live, and patch only those diagnoses.
+
+    ``output`` gets the diagnoses under the live rules, with the changes merged in. The result has a
+    row for each request that a trial rule takes: old_rule_id, new_rule_id and new_fix.
+    """
     rules = site_rules(spark, archive, LIVE, TRIAL)
     live, trial = in_stage(rules, LIVE), in_stage(rules, TRIAL)
     requests = read_texts(spark, archive)

@@ -16,15 +16,23 @@ from tracemend.streaming.client import ResponseLoader
 
 
 def decode_requests(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Load the raw request messages into a typed table, and quarantine the unreadable ones."""
+    """Make the bytes of the request topic fit for querying, without losing the broken ones.
+
+    ``output`` gets a typed table and a quarantine with the raw bytes of whatever is not a JSON
+    object. The result has a row for every message, and readable says where it went.
+    """
     loader = RequestLoader(output_folder(spark, output))
     loader.load(ArchivedTopic(spark, archive, "request_topic").read())
     columns = ["request_offset", "readable", "request_id", "error", "event_time"]
-    return loader.table.read().select(columns).union(loader.quarantine.read().select(columns))
+    return loader.requests().select(columns).union(loader.quarantined().select(columns))
 
 
 def decode_responses(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Stream the raw response messages into a typed table, and quarantine the unreadable ones."""
+    """Follow the response topic into a typed table, with a quarantine for broken messages.
+
+    Progress is saved in ``output`` too, so a second run only adds what is new. The result has a row
+    for every message, and readable says where it went. A missing type reads as 'Unknown'.
+    """
     topic = ArchivedTopic(spark, archive, "response_topic")
     loader = ResponseLoader(topic, output_folder(spark, output), EARLIEST)
     loader.drain()
@@ -81,7 +89,11 @@ def write_responses(spark: SparkSession, archive: str, output: str | None = None
 
 
 def submit_captures(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Publish a request for each captured output that is not blank, and read the requests back."""
+    """Send captured command outputs off for diagnosis.
+
+    Each one is stripped, given a random UUID and published to a topic in ``output``. Blank ones are
+    counted in the log and not sent. The result is read back from that topic.
+    """
     folder = output_folder(spark, output)
     topic = FolderTopic(folder / "requests")
     outbox = Outbox(folder / "outbox", topic)
@@ -94,7 +106,11 @@ def submit_captures(spark: SparkSession, archive: str, output: str | None = None
 def resend_unanswered_requests(
     spark: SparkSession, archive: str, output: str | None = None
 ) -> DataFrame:
-    """Recover from an outage: publish again the requests that never got any response."""
+    """Give a second chance to the requests that fell into an outage.
+
+    For each id that has no response at all, its first request that is not blank goes to a topic in
+    ``output``, with the original id and send time. The result is read back from that topic.
+    """
     requests = read_table(spark, archive, "requests")
     responses = read_table(spark, archive, "responses")
     return _publish_requests(unanswered_requests(requests, responses), output)

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tracemend.functions.text import strip
 from tracemend.language_models import GgufModel, LanguageModel, StandInModel
 from tracemend.operators import answer_cache
-from tracemend.operators.inference import ModelFallback, diagnose_with_fallback, prompts_for_misses
+from tracemend.operators.inference import (
+    Fallback,
+    ModelFallback,
+    diagnose_with_fallback,
+    prompts_for_misses,
+)
 from tracemend.reports import model_tier
 from tracemend.reports.measures import request_count
 from tracemend.sources.archive import read_table, read_texts
-from tracemend.sources.folders import materialize, output_folder
+from tracemend.sources.folders import Folder, materialize, output_folder
 from tracemend.sources.tables import VersionedTable
 from tracemend.streaming.replay import split_evenly
 
@@ -22,22 +27,30 @@ WEIGHTS_SETTING = "spark.tracemend.model.weights"
 
 _DEFAULT_WEIGHTS = "model.gguf"
 _STAND_IN = StandInModel()
+_UNAVAILABLE = ModelFallback(GgufModel("absent.gguf"))
 
 
 def build_prompts(spark: SparkSession, archive: str) -> DataFrame:
-    """Write the model's prompt for every archived error that no rule answers."""
+    """Show word for word what a language model would be asked.
+
+    Each request that no built-in rule matches, a blank one too, gets its one-line prompt.
+    """
     return prompts_for_misses(read_texts(spark, archive)).select("request_offset", "prompt")
 
 
 def infer_fixes(
     spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
 ) -> DataFrame:
-    """Batch inference: ask the model once per distinct prompt, and store its completions."""
-    excerpts = prompts_for_misses(read_texts(spark, archive)).groupBy("excerpt").agg(request_count())
-    completions = ModelFallback(model).complete(excerpts)
+    """Run a language model over the rule misses of the archive, paying once for equal prompts.
+
+    Each distinct excerpt gets its number of requests, the stripped completion and whether the call
+    failed. The raw completions and the reasons of failures are kept in ``output``.
+    """
+    misses = prompts_for_misses(read_texts(spark, archive))
+    excerpts = materialize(misses.groupBy("excerpt").agg(request_count()))
     return (
         VersionedTable(output_folder(spark, output))
-        .replace(completions)
+        .replace(ModelFallback(model).complete(excerpts))
         .select(
             "excerpt",
             "requests",
@@ -50,40 +63,76 @@ def infer_fixes(
 def resolve_fixes(
     spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
 ) -> DataFrame:
-    """Backfill with the full cascade: a rule, else the model, else the default fix."""
-    return _backfill(spark, archive, output, model).select("request_offset", "fix_source", "fix")
+    """Give every archived request the best fix there is, and keep the diagnoses in ``output``.
+
+    fix_source tells the tier: 'rule', then 'llm' for what the rules miss, then 'default' where the
+    model failed or said nothing.
+    """
+    diagnoses = _backfill(archive, output_folder(spark, output), ModelFallback(model))
+    return diagnoses.select("request_offset", "fix_source", "fix")
 
 
 def model_unavailable(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Rehearse the cascade with a model that cannot be loaded, and mark the rows to redo."""
-    diagnoses = _backfill(spark, archive, output, GgufModel("absent.gguf"))
+    """Rehearse a broken model installation: the backfill must finish on the rules alone.
+
+    Requests that needed the model get the default fix and model_failed. In ``output`` they also
+    keep the reason and their excerpt, from which ``resolve_open_rows`` completes them later.
+    """
+    diagnoses = _backfill(archive, output_folder(spark, output), _UNAVAILABLE)
     failed = F.col("model_error").isNotNull().alias("model_failed")
     return diagnoses.select("request_offset", "fix", failed)
 
 
+def redo_model_failures(
+    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+) -> DataFrame:
+    """Ask the model again about the requests for which all its logged calls failed.
+
+    Those users only got the default fix. A row on which it fails once more has model_failed set.
+    """
+    calls = read_table(spark, archive, "model_calls")
+    requests = answer_cache.requests_that_failed(read_table(spark, archive, "requests"), calls)
+    redone = diagnose_with_fallback(requests, ModelFallback(model))
+    failed = F.col("model_error").isNotNull().alias("model_failed")
+    stored = _store(redone, output_folder(spark, output))
+    return stored.select("request_id", "fix_source", "fix", failed)
+
+
 def generate_model_fixes(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Have a real local model write a fix for every archived error that no rule matches.
+    """Let local GGUF weights write the fixes that the built-in rules lack.
 
-    ``spark.tracemend.model.weights`` names the GGUF weights, by default a file ``model.gguf`` sent
-    with ``--files``. Where they or their runtime are missing, a row keeps the default fix and
-    model_error says why.
+    ``spark.tracemend.model.weights`` names the weights, by default a file ``model.gguf`` sent with
+    ``--files``. The result has a row per rule miss. Where the weights or their runtime are missing,
+    it keeps the default fix and model_error says why. Answers are cached in ``output``, so a rerun
+    only asks about new errors and about those on which the model failed.
     """
-    model = GgufModel(spark.conf.get(WEIGHTS_SETTING, _DEFAULT_WEIGHTS))
-    misses = _backfill(spark, archive, output, model).where(F.col("rule_id").isNull())
-    return misses.drop("rule_id")
+    folder = output_folder(spark, output)
+    model = ModelFallback(GgufModel(spark.conf.get(WEIGHTS_SETTING, _DEFAULT_WEIGHTS)))
+    fallback = answer_cache.CachingFallback(answer_cache.AnswerCache(folder / "answers"), model)
+    diagnoses = _backfill(archive, folder / "diagnoses", fallback)
+    return diagnoses.where(F.col("rule_id").isNull()).drop("rule_id", "excerpt")
 
 
 def clean_completions(spark: SparkSession, archive: str) -> DataFrame:
-    """Turn the raw output of each logged model call into the fix that a user sees."""
+    """Work out from the call log what each model call gave its user.
+
+    That is '[LLM] ' and the stripped first choice, or the default fix if the call failed or said
+    nothing. A call that was logged twice has one row.
+    """
     return answer_cache.clean_completions(read_table(spark, archive, "model_calls"))
 
 
 def merge_answer_cache(
     spark: SparkSession, archive: str, output: str | None = None, loads: int = 2
 ) -> DataFrame:
-    """Merge the call log, load by load, into a table of the model's latest answer per prompt."""
+    """Fill an ``AnswerCache`` from the call log, so that past answers can be served again.
+
+    The log is merged in ``loads``, as it would be day by day. Each excerpt keeps the answer and the
+    call_id of its most recently started usable call.
+    """
     calls = read_table(spark, archive, "model_calls")
-    answers = materialize(answer_cache.logged_answers(calls, read_table(spark, archive, "requests")))
+    requests = read_table(spark, archive, "requests")
+    answers = materialize(answer_cache.logged_answers(calls, requests))
     cache = answer_cache.AnswerCache(output_folder(spark, output))
     for load in split_evenly(answers, F.col("call_id"), loads):
         cache.merge(load)
@@ -91,28 +140,41 @@ def merge_answer_cache(
 
 
 def model_demand_daily(spark: SparkSession, archive: str) -> DataFrame:
-    """Size the model tier: the calls that each day needs, with and without reuse of answers."""
+    """Tell capacity planners how much of the model's work a cache would save.
+
+    Per day, misses is the number of calls without reuse, distinct_prompts that with reuse within
+    the day, and new_prompts that with a cache that never forgets.
+    """
     return model_tier.daily_demand(read_texts(spark, archive))
 
 
 def prompt_truncation_loss(spark: SparkSession, archive: str) -> DataFrame:
-    """Show for which error types the length limit of the prompt hides the error from the model."""
+    """Check what the model never gets to see because a prompt holds only 600 characters.
+
+    Per error type among the rule misses: how many are cut, by how many characters in all, and in
+    how many the cut changes the type.
+    """
     return model_tier.truncation_loss(read_texts(spark, archive))
 
 
 def model_usage_daily(spark: SparkSession, archive: str) -> DataFrame:
-    """Report calls, failures, cold starts, tokens and speed per model process and day."""
+    """Give operators a daily health sheet for each model process.
+
+    It counts calls, failures, cold starts, answers cut off by the token limit, and tokens.
+    warm_mean_ms leaves out the calls that failed or had to load the model.
+    """
     return model_tier.daily_usage(read_table(spark, archive, "model_calls"))
 
 
-def _backfill(
-    spark: SparkSession, archive: str, output: str | None, model: LanguageModel
-) -> DataFrame:
-    """Run the cascade over the archive, store the diagnoses and report the model's main fault."""
-    requests = read_texts(spark, archive).select("request_offset", "request_id", "error")
-    table = VersionedTable(output_folder(spark, output))
-    diagnoses = table.replace(diagnose_with_fallback(requests, ModelFallback(model)))
-    faults = diagnoses.where(F.col("model_error").isNotNull()).groupBy("model_error").count()
+def _backfill(archive: str, folder: Folder, fallback: Fallback) -> DataFrame:
+    requests = read_texts(folder.spark, archive).select("request_offset", "request_id", "error")
+    return _store(diagnose_with_fallback(requests, fallback), folder)
+
+
+def _store(diagnoses: DataFrame, folder: Folder) -> DataFrame:
+    """Store the results of the cascade, and report the model's most frequent fault."""
+    stored = VersionedTable(folder).replace(diagnoses)
+    faults = stored.where(F.col("model_error").isNotNull()).groupBy("model_error").count()
     if (fault := faults.orderBy(F.desc("count")).first()) is not None:
         log.warning("the model failed for %d request(s): %s", fault["count"], fault["model_error"])
-    return diagnoses
+    return stored

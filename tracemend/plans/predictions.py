@@ -21,7 +21,11 @@ DEFAULT_CUT = datetime(2025, 3, 13, tzinfo=UTC)
 def predict_cause(
     spark: SparkSession, archive: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Learn causes from staff labels, save the model, and name the cause of each later error."""
+    """Extend the causes that support staff gave to a few requests to all the others.
+
+    A text classifier is trained on labelled requests before ``cut`` and saved in ``output``. The
+    saved model gives each later request a cause and a confidence, and its accuracy is logged.
+    """
     earlier, later = _split(read_texts(spark, archive), "sent_at", cut)
     labels = read_table(spark, archive, "triage_labels")
     path = f"{output_folder(spark, output).path}/cause-model-{uuid.uuid4().hex}"
@@ -38,18 +42,26 @@ def predict_cause(
 def predict_timeouts(
     spark: SparkSession, archive: str, output: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Store a scorecard, and give each later request its risk of a timeout as of its sending."""
+    """Score how likely a request is to go unanswered for 30 seconds, from what its sender knows.
+
+    A scorecard is learned before ``cut`` and stored in ``output``. Each later request gets its risk
+    beside what really happened, and the area under the ROC curve is logged.
+    """
     responses = read_table(spark, archive, "responses")
     examples = materialize(timeouts.timeout_examples(read_texts(spark, archive), responses))
     earlier, later = _split(examples, "sent_at", cut)
-    scorecard = VersionedTable(output_folder(spark, output)).replace(timeouts.fit_scorecard(earlier))
-    scored = timeouts.with_risk(later, scorecard)
+    scorecard = VersionedTable(output_folder(spark, output))
+    scored = timeouts.with_risk(later, scorecard.replace(timeouts.fit_scorecard(earlier)))
     log.info("timeout model: area under the ROC curve %s", timeouts.area_under_roc(scored))
     return scored.select("request_offset", "timed_out", "risk")
 
 
 def predict_model_time(spark: SparkSession, archive: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predict the duration of each later model call from its prompt and its worker."""
+    """Estimate the cost of a prompt before it is run, as a basis for balancing model workers.
+
+    Warm, successful calls before ``cut`` are learned from. Each later one gets predicted_ms beside
+    its true duration, and the error is logged.
+    """
     calls = read_table(spark, archive, "model_calls")
     examples = materialize(call_times.warm_calls(calls, read_table(spark, archive, "requests")))
     earlier, later = _split(examples, "started_at", cut)
@@ -62,7 +74,10 @@ def predict_model_time(spark: SparkSession, archive: str, cut: datetime = DEFAUL
 def forecast_hourly_requests(
     spark: SparkSession, archive: str, cut: datetime = DEFAULT_CUT, hours: int = 96
 ) -> DataFrame:
-    """Forecast the hourly number of requests for four days, beside what really came."""
+    """Project the load on the worker hour by hour, from the daily rhythm before ``cut``.
+
+    Each of the ``hours`` from the cut on has its forecast beside the requests that really came.
+    """
     hourly = materialize(demand.hourly_requests(read_table(spark, archive, "requests")))
     return demand.forecast_requests(hourly, cut, hours)
 

@@ -13,16 +13,21 @@ from tracemend.sources.tables import VersionedTable
 
 
 def validate_rule_edits(spark: SparkSession, archive: str) -> DataFrame:
-    """Check the proposed rule changes, and try the sound ones on all archived errors."""
+    """Tell the author of each rule edit whether it is sound and how much it would match.
+
+    verdict is 'ok' or the first fault found (see ``with_verdict``). For a sound put, matches counts
+    the archived requests in which its pattern occurs.
+    """
     judged = with_verdict(read_table(spark, archive, "rule_edits"))
     tried = reports.with_matches(judged, read_texts(spark, archive))
     return tried.select("edit_id", "verdict", "matches")
 
 
 def merge_rule_edits(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Write a new rule table with the sound edits applied, and show what each rule would win.
+    """Produce the next edition of the rule table from the pending edits.
 
-    The other edits are set aside with their verdicts.
+    The last sound edit of a rule decides. ``output`` gets the new table and the rejected edits, and
+    the input stays as it is. wins is the number of archived requests that a rule would take.
     """
     folder = output_folder(spark, output)
     judged = with_verdict(read_table(spark, archive, "rule_edits"))
@@ -33,78 +38,132 @@ def merge_rule_edits(spark: SparkSession, archive: str, output: str | None = Non
 
 
 def rule_usage(spark: SparkSession, archive: str) -> DataFrame:
-    """Show how often each live rule matches and wins, which exposes dead and shadowed rules."""
+    """Find the live rules that earn their place and those that could go.
+
+    Every rule has a row with its matches, its wins, the accounts that it helped and its last win.
+    No matches means dead, and matches without wins mean that earlier rules hide it.
+    """
     return reports.rule_usage(read_texts(spark, archive), site_rules(spark, archive))
 
 
 def rule_overlaps(spark: SparkSession, archive: str) -> DataFrame:
-    """Find which live rules take errors away from which others, to check their order."""
+    """Show where the order of the live rules decides the answer.
+
+    Each winner_id and shadowed_id that match the same requests get their number and an example.
+    """
     return reports.rule_overlaps(read_texts(spark, archive), site_rules(spark, archive))
 
 
 def midword_rule_matches(spark: SparkSession, archive: str) -> DataFrame:
-    """Find doubtful fixes: live rules that won by matching inside a longer word."""
+    """Catch live rules that fire by accident, as 'oom' does in 'room'.
+
+    A win counts if an ASCII letter touches the match. context is the match with those letters, and
+    each rule and context get a count and an example.
+    """
     return reports.midword_matches(read_texts(spark, archive), site_rules(spark, archive))
 
 
 def unsafe_fixes(spark: SparkSession, archive: str) -> DataFrame:
-    """Flag suggested commands into which text was pasted that a shell could misread."""
+    """Warn of built-in fixes that are dangerous to paste into a terminal.
+
+    Five rules copy a piece of the error into a command. A request is listed if that piece is empty,
+    looks like an option or has characters that a plain name or path does not.
+    """
     return reports.unsafe_fixes(read_texts(spark, archive))
 
 
 def fix_recurrence(spark: SparkSession, archive: str) -> DataFrame:
-    """Measure per live rule how often the same error comes straight back after its fix."""
+    """Judge each live rule's advice by whether users come back with the identical error.
+
+    recurrence is the share of its attempts that the same account repeated within 10 minutes. The
+    row with a null rule_id gives the same figure for errors without a rule, to compare with.
+    """
     return reports.fix_recurrence(read_texts(spark, archive), site_rules(spark, archive))
 
 
 def rule_cause_agreement(spark: SparkSession, archive: str) -> DataFrame:
-    """Check each live rule against staff labels, to find rules that catch unrelated problems."""
+    """Use the labels of support staff to see whether a live rule stands for one problem.
+
+    A rule gets its labelled wins, their commonest cause and the share that has it. A low agreement
+    means that the pattern is too wide.
+    """
     requests = read_table(spark, archive, "requests")
     labels = read_table(spark, archive, "triage_labels")
     return reports.cause_agreement(requests, labels, site_rules(spark, archive))
 
 
 def compare_with_earlier_worker(spark: SparkSession, archive: str) -> DataFrame:
-    """Before switching workers, compare what users were told with the built-in rules' answers."""
+    """Map the archived responses onto the built-in rules, to judge a change of worker.
+
+    Requests are counted by the type in their id's first response and by the rule that wins now, or
+    'none'. from_model says how many of them needed the model back then.
+    """
     responses = read_table(spark, archive, "responses")
     return reports.compare_with_responses(read_texts(spark, archive), responses)
 
 
 def review_sample(spark: SparkSession, archive: str, seed: int = 0) -> DataFrame:
-    """Draw 20 diagnoses for each built-in rule to check by hand, so rare rules are seen too."""
+    """Hand a person 20 random diagnoses of every built-in rule, and 20 misses, to check.
+
+    A rule with fewer wins gives all it has. The same ``seed`` draws the same requests.
+    """
     return reports.sample_per_rule(read_texts(spark, archive), seed=seed)
 
 
 def frequent_misses(spark: SparkSession, archive: str) -> DataFrame:
-    """List the 100 most frequent kinds of error that no live rule answers."""
+    """Make the to-do list of the rule authors: the top 100 messages without a live rule.
+
+    Errors are grouped by signature, which is their last unindented line with the numbers masked.
+    Each has its place, requests, accounts and an example.
+    """
     return reports.frequent_misses(read_texts(spark, archive), site_rules(spark, archive))
 
 
 def choose_trial_rules(spark: SparkSession, archive: str) -> DataFrame:
-    """Rank the trial rules by how many still unanswered errors each would add."""
+    """Decide in which order to promote the trial rules.
+
+    Each pick is the rule that matches the most requests which neither a live rule nor an earlier
+    pick matches. It has what it gained and what remains. Rules that add nothing are not listed.
+    """
     rules = site_rules(spark, archive, LIVE, TRIAL)
     live, trial = in_stage(rules, LIVE), in_stage(rules, TRIAL)
     return reports.rank_by_added_coverage(read_texts(spark, archive), live, trial)
 
 
 def cluster_misses(spark: SparkSession, archive: str) -> DataFrame:
-    """Group the unanswered errors into families of near-equal wordings."""
+    """Bundle the messages without a live rule that are variants of one another.
+
+    Signatures of five or more words are linked if one word tells them apart. Each signature gets
+    its family, named after the lowest member, and the requests of the whole family.
+    """
     return families.signature_families(_miss_signatures(spark, archive))
 
 
 def mine_error_templates(spark: SparkSession, archive: str) -> DataFrame:
-    """Learn message templates with variable slots from the errors that no live rule answers."""
+    """Recover the format strings behind the messages that no live rule matches.
+
+    In a template, '<*>' stands for a word that varies and '#' for a number. Each has its numbers of
+    slots, signatures and requests, and an example.
+    """
     return templates.summarise_templates(templates.with_template(_miss_signatures(spark, archive)))
 
 
 def propose_rules(spark: SparkSession, archive: str) -> DataFrame:
-    """Draft new rules from frequent unanswered errors and the model's past answers to them."""
+    """Write first drafts of new rules, for a person to edit.
+
+    A frequent template gives the pattern, and what the model usually said about it gives the fix.
+    The rows have the columns of a rule table, followed by the evidence for each draft.
+    """
     calls = read_table(spark, archive, "model_calls")
     return templates.propose_rules(read_texts(spark, archive), calls, site_rules(spark, archive))
 
 
 def similar_triaged_errors(spark: SparkSession, archive: str) -> DataFrame:
-    """For each kind of error that staff have not seen, find a similar one that they have."""
+    """Point support staff from an unfamiliar message to a labelled one that resembles it.
+
+    A signature without any labelled request gets a neighbour that has one, if they share at least
+    60% of their words. The stated similarity is exact and at most 0.09 below the best.
+    """
     labels = read_table(spark, archive, "triage_labels")
     signatures = similarity.triaged_signatures(read_texts(spark, archive), labels)
     return similarity.similar_known_signatures(signatures)

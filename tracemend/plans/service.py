@@ -9,66 +9,109 @@ from tracemend.sources.topics import ArchivedTopic
 
 
 def lookup_response(spark: SparkSession, archive: str, request_id: str | None = None) -> DataFrame:
-    """Fetch the stored responses for one request id, or else for all that staff have labelled."""
+    """Look up what a user was told, for ``request_id`` or else for every id that staff labelled.
+
+    All responses with such an id are returned, redeliveries too.
+    """
     wanted = read_table(spark, archive, "triage_labels") if request_id is None else request_id
     return correlation.responses_for(read_table(spark, archive, "responses"), wanted)
 
 
 def first_response(spark: SparkSession, archive: str) -> DataFrame:
-    """Keep only the first response per request id, which hides redeliveries."""
+    """Reduce the responses to the one per id that a sender would have seen.
+
+    That is the earliest, and of several at one time the one with the lowest offset.
+    """
     first = correlation.first_responses(read_table(spark, archive, "responses"))
     return first.select("request_id", "response_offset", "error_type", "fix", "received_at")
 
 
 def correlate_responses(spark: SparkSession, archive: str) -> DataFrame:
-    """Pair each archived request with the response that reached it within the 30-second wait."""
+    """Reconstruct the successful exchanges: who got which answer, and how fast.
+
+    A request has a row if a response with its id came within 30 seconds of its sent_at. The first
+    such response counts, and wait_us is its delay.
+    """
     return correlation.answered_requests(*_traffic(spark, archive))
 
 
 def timed_out_requests(spark: SparkSession, archive: str) -> DataFrame:
-    """List the archived requests that got no response within the wait, and say why."""
+    """Reconstruct the failed exchanges, which are those that ``correlate_responses`` leaves out.
+
+    reason is 'late' if a response came after the 30 seconds, 'early' if there were only ones from
+    before the request, and 'lost' if there was none.
+    """
     return correlation.timed_out_requests(*_traffic(spark, archive))
 
 
 def reconcile_request_ids(spark: SparkSession, archive: str) -> DataFrame:
-    """Find the ids that were lost, repeated, reused, answered twice or never requested."""
+    """Balance the two logs against each other, and list the ids that do not come out even.
+
+    A sound id has one request and one response. Any other has a row with both counts and its
+    numbers of different errors and fixes.
+    """
     return delivery.reconcile_ids(*_traffic(spark, archive))
 
 
 def request_quality(spark: SparkSession, archive: str) -> DataFrame:
-    """Check the archived requests against what a client should send, host by host."""
+    """Trace malformed requests back to the machines whose client needs attention.
+
+    Per host, it counts missing, malformed and repeated ids, blank errors and missing times.
+    """
     return delivery.request_quality(read_table(spark, archive, "requests"))
 
 
 def offset_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """Report the offset ranges that are missing from the two topics, which a worker skips."""
+    """Make lost messages visible, since a worker passes over missing offsets without a word.
+
+    Each hole in the offsets of either topic has a row with its two ends and its size.
+    """
     names = ("request_topic", "response_topic")
     topics = {name: ArchivedTopic(spark, archive, name).read() for name in names}
     return delivery.offset_gaps(topics).drop("partition")
 
 
 def response_latency(spark: SparkSession, archive: str) -> DataFrame:
-    """Give exact daily percentiles of the wait, for answers from the model and for all others."""
+    """Compare, day by day, how long users waited for the model and for everything else.
+
+    Each day and tier has the exact 50th, 95th and 99th percentile and the maximum, in microseconds.
+    Late responses count with their whole delay.
+    """
     return service.daily_latency(*_traffic(spark, archive))
 
 
 def approx_wait_quantiles(spark: SparkSession, archive: str) -> DataFrame:
-    """Estimate the median and the tail of the wait on each host, which exposes slow machines."""
+    """Find the machines whose users wait longest.
+
+    Each host has its number of waits and estimates of their 50th, 90th and 99th percentile.
+    """
     return service.wait_quantiles_by_host(*_traffic(spark, archive))
 
 
 def hourly_service_level(spark: SparkSession, archive: str) -> DataFrame:
-    """Track the share of requests answered in time, by hour and over the trailing day."""
+    """Report how well the promise of an answer within 30 seconds is kept.
+
+    Each hour with requests has the share that was answered in time, and share_24h for the 24 clock
+    hours that end with it.
+    """
     return service.hourly_service_level(*_traffic(spark, archive))
 
 
 def request_backlog(spark: SparkSession, archive: str) -> DataFrame:
-    """Show minute by minute how many requests were waiting for the worker."""
+    """Chart the length of the worker's queue.
+
+    Each minute in which something happened has the waits that started and finished in it, and those
+    still open at its end. Requests that were never answered are left out.
+    """
     return service.backlog_by_minute(*_traffic(spark, archive))
 
 
 def worker_outages(spark: SparkSession, archive: str) -> DataFrame:
-    """Find the periods in which requests kept coming and the worker answered nothing."""
+    """Date the times when the worker was down, and count who was affected.
+
+    An outage is a pause of more than 5 minutes between two responses in which at least 3 requests
+    were sent.
+    """
     return service.worker_outages(*_traffic(spark, archive))
 
 

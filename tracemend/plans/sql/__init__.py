@@ -8,7 +8,7 @@ expressions it builds on. Times come out as UTC without a zone.
 import re
 from importlib.resources import files
 
-from tracemend.rules import BUILTIN_RULES
+from tracemend.rules import BUILTIN_RULES, Rule
 
 _FOLDER = files(__name__)
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -32,13 +32,15 @@ def expand(query: str) -> str:
 def _shared(name: str) -> str:
     if name != "builtin_rules":
         return _read(f"shared/{name}.sql").rstrip()
-    rows = ",\n".join(
-        f"({_quote(rule.rule_id)}, {rule.priority}, {_quote(rule.pattern)}, {_quote(rule.template)})"
-        for rule in BUILTIN_RULES
-    )
+    rows = ",\n".join(map(_rule_row, BUILTIN_RULES))
     return f"rules (rule_id, priority, pattern, template) AS (VALUES\n{rows})"
 
 
+def _rule_row(rule: Rule) -> str:
+    rule_id, pattern, template = map(_quote, (rule.rule_id, rule.pattern, rule.template))
+    return f"({rule_id}, {rule.priority}, {pattern}, {template})"
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 

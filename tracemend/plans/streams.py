@@ -4,18 +4,19 @@ They backfill a service's output, or rehearse it before it is pointed at live to
 """
 
 from datetime import UTC, datetime
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemend.language_models import LanguageModel, StandInModel
-from tracemend.operators.answer_cache import AnswerCache, logged_answers
+from tracemend.operators.answer_cache import AnswerCache, CachingFallback, logged_answers
 from tracemend.operators.frames import small_table
 from tracemend.operators.inference import ModelFallback
 from tracemend.operators.messages import UNKNOWN_ID, decode_responses
 from tracemend.operators.submission import Outbox
 from tracemend.rules import LIVE, TRIAL, in_stage
-from tracemend.sources.archive import SCHEMAS, read_table, site_rules
+from tracemend.sources.archive import read_table, site_rules
 from tracemend.sources.folders import Folder, scratch_folder
 from tracemend.sources.tables import AppendTable
 from tracemend.sources.topics import EARLIEST, LATEST, ArchivedTopic, FolderTopic, Source
@@ -29,10 +30,14 @@ DEFAULT_SWITCH_TIME = datetime(2025, 3, 18, tzinfo=UTC)
 
 _STAND_IN = StandInModel()
 _ANSWER_COLUMNS = ["request_offset", "request_id", "error_type", "fix"]
+_Monitor = TypeVar("_Monitor", ErrorWindows, ErrorRegistry, RetryStorms)
 
 
 def stream_diagnose(spark: SparkSession, archive: str) -> DataFrame:
-    """The worker: answer every request message with an error type and a fix."""
+    """Run the ``Worker`` with the built-in rules over the request topic.
+
+    The result is its response topic, decoded: one response per message, however broken.
+    """
     worker = _worker(_requests(spark, archive), scratch_folder(spark, "worker"))
     worker.drain()
     return _responses_of(worker)
@@ -41,7 +46,11 @@ def stream_diagnose(spark: SparkSession, archive: str) -> DataFrame:
 def stream_diagnose_with_model(
     spark: SparkSession, archive: str, model: LanguageModel = _STAND_IN
 ) -> DataFrame:
-    """The full worker: answer from the rules, else from the model, else with the default fix."""
+    """Run the ``Worker`` with a language model behind the built-in rules.
+
+    The result is its response topic, decoded. Where the model fails or says nothing, the response
+    carries the default fix.
+    """
     folder = scratch_folder(spark, "worker")
     worker = _worker(_requests(spark, archive), folder, fallback=ModelFallback(model))
     worker.drain()
@@ -49,18 +58,38 @@ def stream_diagnose_with_model(
 
 
 def resolve_from_cache(spark: SparkSession, archive: str) -> DataFrame:
-    """Answer from the rules, else from the model's stored answers, without calling the model."""
+    """Run the ``Worker`` where no model is installed, on the answers that one gave in the past.
+
+    Each message has a row whose fix_source is 'rule', 'cache' or 'default'.
+    """
     folder = scratch_folder(spark, "worker")
-    calls = read_table(spark, archive, "model_calls")
-    cache = AnswerCache(folder / "cache")
-    cache.merge(logged_answers(calls, read_table(spark, archive, "requests")))
+    cache = _logged_cache(archive, folder / "cache")
     worker = _journaling_worker(_requests(spark, archive), folder, fallback=cache)
     worker.drain()
     return worker.journal.read().select("request_offset", "fix_source", "fix")
 
 
+def resolve_from_cache_or_model(
+    spark: SparkSession, archive: str, model: LanguageModel = _STAND_IN
+) -> DataFrame:
+    """Run the ``Worker`` with all its tiers, so that the model is only called for what is new.
+
+    Each message has a row whose fix_source is 'rule', 'cache', 'llm' or 'default'. The model's
+    answers join the cache, which starts from the call log.
+    """
+    folder = scratch_folder(spark, "worker")
+    fallback = CachingFallback(_logged_cache(archive, folder / "cache"), ModelFallback(model))
+    worker = _journaling_worker(_requests(spark, archive), folder, fallback=fallback)
+    worker.drain()
+    return worker.journal.read().select("request_offset", "fix_source", "fix")
+
+
 def stream_request_log(spark: SparkSession, archive: str) -> DataFrame:
-    """Answer with default ids, and log a one-line preview of each error beside its fix."""
+    """Run the ``Worker`` with a journal that an operator can skim.
+
+    Each message has a row with the first 120 characters of its error on one line, and its fix. One
+    without an id is answered and logged as 'unknown'.
+    """
     folder = scratch_folder(spark, "worker")
     worker = _journaling_worker(_requests(spark, archive), folder, default_id=UNKNOWN_ID)
     worker.drain()
@@ -68,7 +97,10 @@ def stream_request_log(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, archive: str) -> DataFrame:
-    """Stop the worker, let more requests arrive and restart it: each is answered exactly once."""
+    """Rehearse maintenance: the worker stops, requests pile up, and it starts again.
+
+    The result is its journal, which must hold every offset exactly once.
+    """
     folder = scratch_folder(spark, "worker")
     topic = FolderTopic(folder / "requests")
     worker = _journaling_worker(topic, folder)
@@ -77,7 +109,10 @@ def stream_resume(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, archive: str) -> DataFrame:
-    """Report the offsets and the number of messages that the worker answered in each batch."""
+    """Collect the worker's own progress reports while the request topic is played to it.
+
+    Each micro-batch that held messages has its id, its range of offsets and its size.
+    """
     folder = scratch_folder(spark, "worker")
     topic = FolderTopic(folder / "requests")
     reports: list[BatchReport] = []
@@ -89,7 +124,11 @@ def batch_counts(spark: SparkSession, archive: str) -> DataFrame:
 def stream_from_latest(
     spark: SparkSession, archive: str, started_at: datetime = DEFAULT_SWITCH_TIME
 ) -> DataFrame:
-    """Start a new worker at the end of the topic: it skips the backlog and answers the rest."""
+    """Rehearse a first deployment at ``started_at``, on a topic that already holds messages.
+
+    Their senders have given up, so the worker passes them over. The result is its journal, with a
+    row for each later message.
+    """
     folder = scratch_folder(spark, "worker")
     topic = FolderTopic(folder / "requests")
     worker = _journaling_worker(topic, folder, start_at=LATEST)
@@ -100,7 +139,11 @@ def stream_from_latest(
 def stream_rule_rollout(
     spark: SparkSession, archive: str, rolled_out_at: datetime = DEFAULT_SWITCH_TIME
 ) -> DataFrame:
-    """Add the trial rules to a worker between two batches, without answering anything twice."""
+    """Rehearse a rule release: at ``rolled_out_at`` the trial rules join the live ones.
+
+    The worker keeps its progress. The result is its journal, in which rule_version is 1 for the
+    messages before that time and 2 for the rest.
+    """
     rules = site_rules(spark, archive, LIVE, TRIAL)
     before, after = _before_and_after(_requests(spark, archive), rolled_out_at)
     folder = scratch_folder(spark, "worker")
@@ -113,7 +156,11 @@ def stream_rule_rollout(
 
 
 def capture_round_trip(spark: SparkSession, archive: str) -> DataFrame:
-    """End to end: submit the captured outputs, run the worker, and give each its own answer."""
+    """Exercise the whole service: sender, request topic, worker, response topic and back.
+
+    Each capture has a row. It is 'answered', with the type and fix that came back under its own id,
+    or 'no_input' if it was blank.
+    """
     folder = scratch_folder(spark, "service")
     captures = read_table(spark, archive, "captures")
     topic = FolderTopic(folder / "requests")
@@ -125,7 +172,11 @@ def capture_round_trip(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def await_responses(spark: SparkSession, archive: str) -> DataFrame:
-    """Follow both topics and tell each sender the fix, or that none came within 30 seconds."""
+    """Run the ``ResponseAwaiter`` over both topics, played in the order of broker time.
+
+    Each request message with an id ends up 'answered', with the first response of the next 30
+    seconds and its delay, or else 'timed_out'.
+    """
     folder = scratch_folder(spark, "waiting")
     requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
     awaiter = ResponseAwaiter(requests, responses, folder, start_at=EARLIEST)
@@ -160,7 +211,10 @@ def read_responses(
 
 
 def stream_first_response(spark: SparkSession, archive: str) -> DataFrame:
-    """Remove the redeliveries from the response stream, so that each id keeps one answer."""
+    """Turn the response topic, which may repeat itself, into a table with each id once.
+
+    The message with the lowest offset is kept, however long after it a copy turns up.
+    """
     folder = scratch_folder(spark, "first-responses")
     topic = FolderTopic(folder / "topic")
     job = FirstResponses(topic, folder, EARLIEST)
@@ -169,7 +223,11 @@ def stream_first_response(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_miss_alerts(spark: SparkSession, archive: str) -> DataFrame:
-    """Watch the share of messages that no live rule answers, in sliding windows of an hour."""
+    """Raise an early warning when so much misses the live rules that the model will fall behind.
+
+    Hour-long windows start every quarter hour. One with at least 5 messages, of which more than 40%
+    are misses, has alert set.
+    """
     folder = scratch_folder(spark, "miss-alerts")
     topic = FolderTopic(folder / "topic")
     job = MissAlerts(topic, folder, site_rules(spark, archive), start_at=EARLIEST)
@@ -179,33 +237,40 @@ def stream_miss_alerts(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_error_windows(spark: SparkSession, archive: str) -> DataFrame:
-    """Count errors by type in ten-minute windows, which late requests still correct."""
-    folder = scratch_folder(spark, "error-windows")
-    feed = AppendTable(folder / "feed", SCHEMAS["requests"])
-    job = ErrorWindows(feed.follow(), folder)
-    requests = read_table(spark, archive, "requests")
-    replay(split_evenly(requests, F.col("request_offset")), feed.append, job)
-    return job.table.read()
+    """Feed a live chart with the requests per error type and ten minutes of send time.
+
+    Requests are played in the order of their offsets, and a straggler is still added to its own
+    window.
+    """
+    return _monitored(spark, archive, ErrorWindows, F.col("request_offset")).table.read()
 
 
 def stream_error_registry(spark: SparkSession, archive: str) -> DataFrame:
-    """Keep a register of every kind of error, with when it first appeared and how often it came."""
-    folder = scratch_folder(spark, "error-registry")
-    feed = AppendTable(folder / "feed", SCHEMAS["requests"])
-    job = ErrorRegistry(feed.follow(), folder)
-    requests = read_table(spark, archive, "requests")
-    replay(split_evenly(requests, F.col("request_offset")), feed.append, job)
-    return job.table.read()
+    """Maintain the list that answers whether a message has ever been seen before.
+
+    Each signature has its first and last send time, the offset of its first request, and a count.
+    """
+    return _monitored(spark, archive, ErrorRegistry, F.col("request_offset")).table.read()
 
 
 def stream_retry_storms(spark: SparkSession, archive: str) -> DataFrame:
-    """Detect accounts that send the same error again and again in quick succession."""
-    folder = scratch_folder(spark, "retry-storms")
-    feed = AppendTable(folder / "feed", SCHEMAS["requests"])
-    job = RetryStorms(feed.follow(), folder)
-    requests = read_table(spark, archive, "requests")
-    replay(split_evenly(requests, F.unix_micros("sent_at")), feed.append, job)
-    return job.finished.read().unionByName(job.ongoing())
+    """Spot scripts that are stuck in a loop.
+
+    A storm is at least 5 identical errors of one account, each at most 2 minutes after the one
+    before. The result has the finished storms and those that were still going at the end.
+    """
+    storms = _monitored(spark, archive, RetryStorms, F.unix_micros("sent_at"))
+    return storms.finished.read().unionByName(storms.ongoing())
+
+
+def _monitored(spark: SparkSession, archive: str, kind: type[_Monitor], order: Column) -> _Monitor:
+    """A new monitor that has been played all archived requests in the given order."""
+    folder = scratch_folder(spark, "monitor")
+    requests = read_table(spark, archive, "requests").drop("request_id", "host")
+    feed = AppendTable(folder / "feed", requests.schema)
+    monitor = kind(feed.follow(), folder)
+    replay(split_evenly(requests, order), feed.append, monitor)
+    return monitor
 
 
 def _requests(spark: SparkSession, archive: str) -> ArchivedTopic:
@@ -216,6 +281,13 @@ def _responses(spark: SparkSession, archive: str) -> ArchivedTopic:
     return ArchivedTopic(spark, archive, "response_topic")
 
 
+def _logged_cache(archive: str, folder: Folder) -> AnswerCache:
+    calls = read_table(folder.spark, archive, "model_calls")
+    cache = AnswerCache(folder)
+    cache.merge(logged_answers(calls, read_table(folder.spark, archive, "requests")))
+    return cache
+
+
 def _before_and_after(topic: Source, time: datetime) -> list[DataFrame]:
     return split_at(topic.read(), F.col("broker_time"), [time])
 

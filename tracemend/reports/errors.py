@@ -27,7 +27,7 @@ def with_error_type(requests: DataFrame) -> DataFrame:
 
 
 def errors_by_type(requests: DataFrame) -> DataFrame:
-    """Per error type: requests, the accounts that sent them, and when it was first and last seen."""
+    """Per error type: its requests and accounts, and when it was first and last seen."""
     return (
         with_error_type(requests)
         .groupBy("error_type")

@@ -1,11 +1,9 @@
 """How well the rules work: which win, which hide others, and what they miss or get wrong."""
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tracemend.functions.clock import MINUTE
+from tracemend.functions.clock import MINUTE, floor_divide
 from tracemend.functions.diagnosis import capture, for_rule, matched_rule, matching_rules
 from tracemend.functions.prompts import is_model_fix
 from tracemend.functions.text import digest
@@ -18,12 +16,12 @@ from tracemend.operators.diagnosis import (
     with_rule,
     with_signature,
 )
-from tracemend.operators.frames import cached, look_up, small_table, with_costly_column
+from tracemend.operators.frames import small_table, with_costly_column
 from tracemend.operators.labels import with_cause
-from tracemend.operators.neighbours import with_neighbours
 from tracemend.operators.rule_edits import OK, PUT
 from tracemend.reports.measures import account_count, example_offset, request_count
 from tracemend.rules import BUILTIN_RULES, LIVE, Rules, builtin_rule, read_rules
+from tracemend.sources.folders import materialize
 
 NO_RULE = "none"
 
@@ -33,7 +31,7 @@ _SHELL_SAFE = r"\A(?!-)[A-Za-z0-9_./@-]+\z"
 
 
 def rule_usage(requests: DataFrame, rules: Rules) -> DataFrame:
-    """How often each rule matches and wins. A dead rule never matches; a shadowed one never wins."""
+    """How often each rule matches and wins. Dead rules never match and shadowed ones never win."""
     won = F.col("pos") == 0
     usage = (
         _with_matching_rules(requests, rules)
@@ -101,40 +99,27 @@ def rank_by_added_coverage(requests: DataFrame, current: Rules, proposed: Rules)
 
     The requests are read once and reduced to a count per set of matching rules.
     """
-    combinations = _with_matching_rules(rule_misses(requests, current), proposed).groupBy("rule_ids")
-    picks = []
-    with cached(combinations.count()) as counts:
-        remaining = counts.agg(F.sum("count")).first()[0]
-        while chosen := _next_picks(counts, [rule_id for _, rule_id, _, _ in picks]):
-            for rule_id, gained in chosen:
-                remaining -= gained
-                picks.append((len(picks) + 1, rule_id, gained, remaining))
+    misses = _with_matching_rules(rule_misses(requests, current), proposed)
+    counts = materialize(misses.groupBy("rule_ids").count())
+    remaining = counts.agg(F.sum("count")).first()[0]
+    picks = {}
+    while best := _greatest_gain(counts, list(picks)):
+        remaining -= best.gained
+        picks[best.rule_id] = (len(picks) + 1, best.rule_id, best.gained, remaining)
     schema = "pick int, rule_id string, gained bigint, remaining bigint"
-    return small_table(requests.sparkSession, picks, schema)
-
+    return small_table(requests.sparkSession, list(picks.values()), schema)
 
-def _next_picks(counts: DataFrame, picked: list[str]) -> list[tuple[str, int]]:
-    """The next best rules and their gains, for as long as one pass can vouch for them.
 
-    A gain only falls when a rule that shares errors with it is picked. Until such a rule is next
-    in line, the order of this pass is still the true one.
-    """
-    overlaps = (
+def _greatest_gain(counts: DataFrame, picked: list[str]) -> Row | None:
+    """rule_id and gained for the rule that covers the most errors which no picked rule does."""
+    return (
         counts.where(~F.arrays_overlap("rule_ids", F.lit(picked).cast("array<string>")))
-        .withColumn("rule_id", F.explode("rule_ids"))
-        .withColumn("other_id", F.explode("rule_ids"))
-        .groupBy("rule_id", "other_id")
-        .sum("count")
+        .select(F.explode("rule_ids").alias("rule_id"), "count")
+        .groupBy("rule_id")
+        .agg(F.sum("count").alias("gained"))
+        .orderBy(F.desc("gained"), "rule_id")
+        .first()
     )
-    shared = defaultdict(dict)
-    for rule_id, other_id, errors in overlaps.collect():
-        shared[rule_id][other_id] = errors
-    chosen = {}
-    for rule_id in sorted(shared, key=lambda rule_id: (-shared[rule_id][rule_id], rule_id)):
-        if chosen.keys() & shared[rule_id]:
-            break
-        chosen[rule_id] = shared[rule_id][rule_id]
-    return list(chosen.items())
 
 
 def midword_matches(requests: DataFrame, rules: Rules) -> DataFrame:
@@ -142,8 +127,9 @@ def midword_matches(requests: DataFrame, rules: Rules) -> DataFrame:
     start, matched = F.col("match_start"), F.col("matched_text")
     left = F.reverse(_leading_letters(F.reverse(F.substr("error", F.lit(1), start - 1))))
     right = _leading_letters(F.substr("error", start + F.length(matched)))
+    context = F.concat(left, matched, right)
     return (
-        with_costly_column(locate_matches(requests, rules), "context", F.concat(left, matched, right))
+        with_costly_column(locate_matches(requests, rules), "context", context)
         .where(F.col("context") != matched)
         .groupBy("rule_id", "context")
         .agg(request_count(), example_offset())
@@ -155,7 +141,7 @@ def _leading_letters(text: Column) -> Column:
 
 
 def unsafe_fixes(requests: DataFrame) -> DataFrame:
-    """Built-in fixes whose command holds error text that a shell could take for more than a name."""
+    """Built-in fixes that paste text into a command where a shell reads more than a name."""
     rules = [builtin_rule(rule_id) for rule_id in _PASTING_RULES]
     pasted = for_rule(F.col("rule_id"), rules, lambda rule: capture("error", rule, rule.slots[0]))
     commands = diagnose(requests).where(F.col("rule_id").isin(*_PASTING_RULES))
@@ -169,21 +155,27 @@ def unsafe_fixes(requests: DataFrame) -> DataFrame:
 def fix_recurrence(requests: DataFrame, rules: Rules, within_us: int = 10 * MINUTE) -> DataFrame:
     """Per rule, how often an account sent the very same error again soon after the fix.
 
-    Copies of a message, which share their send time, are one attempt.
+    Copies of a message, which share their send time, are one attempt. In a time slot of
+    ``within_us`` every attempt but the last recurs, so only whole slots need to be put in order.
     """
+    time = F.col("time_us")
     sent = requests.dropna(subset=["account_id", "sent_at", "error"]).select(
         "account_id",
         digest("error").alias("error"),
-        F.unix_micros("sent_at").alias("time_us"),
-        "request_offset",
         matched_rule("error", rules).alias("rule_id"),
+        F.unix_micros("sent_at").alias("time_us"),
+    )
+    slots = sent.groupBy("account_id", "error", "rule_id", floor_divide(time, within_us)).agg(
+        F.count_distinct(time).alias("attempts"),
+        F.min(time).alias("first_us"),
+        F.max(time).alias("last_us"),
     )
-    time, pause = F.col("time_us"), F.col("next") - F.col("time_us")
+    series = Window.partitionBy("account_id", "error").orderBy("first_us")
+    last_recurs = F.lead("first_us").over(series) - F.col("last_us") <= within_us
     return (
-        with_neighbours(sent, ["account_id", "error"], ["time_us", "request_offset"], time)
-        .where(~pause.eqNullSafe(0))
+        slots.withColumn("recurred", F.col("attempts") - F.when(last_recurs, 0).otherwise(1))
         .groupBy("rule_id")
-        .agg(F.count("*").alias("attempts"), F.count_if(pause <= within_us).alias("recurred"))
+        .agg(F.sum("attempts").alias("attempts"), F.sum("recurred").alias("recurred"))
         .withColumn("recurrence", F.col("recurred") / F.col("attempts"))
     )
 
@@ -214,11 +206,17 @@ def compare_with_responses(
         "request_id", F.col("error_type").alias("old_type"), "from_model"
     )
     identified = requests.where(F.col("request_id").isNotNull())
-    answers = _with_rule_or_none(identified, rules).select("request_id", "rule_id")
+    copies = F.col("count")
     return (
-        look_up(answers, told, "request_id", how="inner")
+        with_rule(identified, rules)
+        .groupBy("request_id", _rule_or_none())
+        .count()
+        .join(told, "request_id")
         .groupBy("old_type", "rule_id")
-        .agg(request_count(), F.count_if("from_model").alias("from_model"))
+        .agg(
+            F.sum(copies).alias("requests"),
+            F.sum(F.when(F.col("from_model"), copies).otherwise(0)).alias("from_model"),
+        )
     )
 
 
@@ -238,15 +236,14 @@ def sample_per_rule(
         .select("request_offset", F.row_number().over(draw).alias("place"))
         .where(F.col("place") <= size)
     )
-    sample = requests.join(drawn, "request_offset", "left_semi")
-    return diagnose(sample, rules).select(
-        "request_offset", F.coalesce("rule_id", F.lit(NO_RULE)).alias("rule_id"), "error", "fix"
-    )
+    # Once stored, the draw has a known size, and Spark need not shuffle the texts to join it.
+    sample = requests.join(materialize(drawn), "request_offset", "left_semi")
+    return diagnose(sample, rules).select("request_offset", _rule_or_none(), "error", "fix")
 
 
 def _with_matching_rules(requests: DataFrame, rules: Rules) -> DataFrame:
     return with_costly_column(requests, "rule_ids", matching_rules("error", rules))
 
 
-def _with_rule_or_none(requests: DataFrame, rules: Rules) -> DataFrame:
-    return with_rule(requests, rules).fillna(NO_RULE, ["rule_id"])
+def _rule_or_none() -> Column:
+    return F.coalesce("rule_id", F.lit(NO_RULE)).alias("rule_id")

@@ -1,6 +1,6 @@
 """How promptly the worker answers: waits, service level, backlog and outages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import (
@@ -101,34 +101,20 @@ def backlog_by_minute(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def silences(responses: DataFrame, longer_than_us: int) -> DataFrame:
-    """from_us and until_us of each pause between two responses that is longer than the limit.
-
-    No such pause fits inside a slot of that length, so only the ends of the slots are compared.
-    """
-    received = F.unix_micros("received_at")
-    slots = responses.groupBy(floor_divide(received, longer_than_us).alias("slot")).agg(
-        F.min(received).alias("first_us"), F.max(received).alias("from_us")
-    )
-    return (
-        with_neighbours(slots, [], ["slot"], F.col("first_us"))
-        .select("from_us", F.col("next").alias("until_us"))
-        .where(F.col("until_us") - F.col("from_us") > longer_than_us)
-    )
-
-
 def worker_outages(
     requests: DataFrame, responses: DataFrame, silence_us: int = 5 * MINUTE, min_requests: int = 3
 ) -> DataFrame:
-    """The silences of the worker during which requests kept coming."""
-    begin, end = F.col("from_us"), F.col("until_us")
-    hours = F.sequence(floor_divide(begin, HOUR), floor_divide(end, HOUR))
-    silent_hours = silences(responses, silence_us).withColumn("hour", F.explode(hours))
+    """The pauses of more than ``silence_us`` between two responses in which requests kept coming.
+
+    No such pause fits inside a time slot of that length, so silences are found between the ends of
+    slots, and each request is only compared with the two that can reach into its own slot.
+    """
     sent = F.unix_micros("sent_at")
+    timed = requests.where(sent.isNotNull()).withColumn("slot", floor_divide(sent, silence_us))
+    begin, end = F.col("from_us"), F.col("until_us")
     return (
-        requests.withColumn("hour", period_number("sent_at", HOUR))
         # Once stored, the silences have a known size, and Spark need not shuffle the requests.
-        .join(materialize(silent_hours), "hour")
+        timed.join(materialize(_silences_by_slot(timed, responses, silence_us)), "slot")
         .where((sent > begin) & (sent < end))
         .groupBy(
             F.timestamp_micros(begin).alias("silent_from"),
@@ -137,3 +123,26 @@ def worker_outages(
         .agg(request_count(), account_count())
         .where(F.col("requests") >= min_requests)
     )
+
+
+def _silences_by_slot(requests: DataFrame, responses: DataFrame, silence_us: int) -> DataFrame:
+    """from_us and until_us of the silences at either end of each slot that has any message."""
+    received = F.unix_micros("received_at")
+    first, last = F.col("first_us"), F.col("last_us")
+    slots = materialize(
+        responses.select(floor_divide(received, silence_us).alias("slot"), "received_at")
+        .unionByName(requests.select("slot"), allowMissingColumns=True)
+        .groupBy("slot")
+        .agg(F.min(received).alias("first_us"), F.max(received).alias("last_us"))
+    )
+
+    def pause(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("from_us"), end.alias("until_us"))
+
+    resumed = F.col("next.first_us")
+    pauses = [pause(F.col("previous.last_us"), F.coalesce(first, resumed)), pause(last, resumed)]
+    return (
+        with_neighbours(slots, [], ["slot"], F.when(first.isNotNull(), F.struct(first, last)))
+        .select("slot", F.inline(F.array(*pauses)))
+        .where(F.col("until_us") - F.col("from_us") > silence_us)
+    )

@@ -105,7 +105,8 @@ class _FrequentTypes:
         self._steps = steps.join(self.names, "from_type")
         self._matrix = np.diag(np.array(list(requests_by_type.values()), dtype=float))
         among = self._steps.join(self.names.toDF("to_type"), "to_type").toArrow()
-        rows, columns = (self._positions(among[side].to_pylist()) for side in ("from_type", "to_type"))
+        rows = self._positions(among["from_type"].to_pylist())
+        columns = self._positions(among["to_type"].to_pylist())
         self._matrix[rows, columns] -= among["transitions"].to_numpy()
 
     def solve(self, rare_values: DataFrame | None) -> DataFrame:
@@ -136,7 +137,8 @@ def _settle_rare_types(steps: DataFrame, frequent: _FrequentTypes, values: DataF
         updated = materialize(
             counts.join(_onward(rare_steps.where(~repeats), values), "from_type", "left")
             .join(values.withColumnRenamed("value", "before"), "from_type", "left")
-            .select("from_type", value.alias("value"), F.coalesce("before", F.lit(0.0)).alias("before"))
+            .select("from_type", value.alias("value"), "before")
+            .fillna(0.0, ["before"])
         )
         rare_values = updated.drop("before")
         values = frequent.solve(rare_values).unionByName(rare_values)
@@ -152,7 +154,8 @@ def _onward(steps: DataFrame, values: DataFrame | None) -> DataFrame:
     if values is None:
         valued = going_on.withColumn("value", F.lit(0.0))
     else:
-        valued = look_up(going_on, values.toDF("to_type", "value"), "to_type").fillna(0.0, ["value"])
+        successors = values.toDF("to_type", "value")
+        valued = look_up(going_on, successors, "to_type").fillna(0.0, ["value"])
     onward = F.sum(F.col("transitions") * (1 + F.col("value")))
     return valued.groupBy("from_type").agg(onward.alias("onward"))
 

@@ -33,6 +33,8 @@ SCHEMAS = {
     ),
 }
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive, with its fixed schema."""
@@ -53,9 +55,14 @@ def read_texts(spark: SparkSession, archive: str, name: str = "requests") -> Dat
 
 
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """One table of the archive as a stream, read where it lies."""
+    """One table of the archive as a stream, read where it lies, file by file in any order.
+
+    The size of a batch is bounded, so a long backfill saves its progress as it goes.
+    """
+    batch_size = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     # A streaming source takes a pattern or a folder, but not the plain name of a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{archive}/{{{name}}}.parquet")
+    return reader.parquet(f"{archive}/{{{name}}}.parquet")
 
 
 def site_rules(spark: SparkSession, archive: str, *stages: str) -> tuple[Rule, ...]:

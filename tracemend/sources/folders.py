@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,17 +46,18 @@ class Folder:
             stream.close()
         return self._file_system.makeQualified(location).toString()
 
-    def write_once(self, name: str, rows: DataFrame) -> bool:
+    def write_once(self, name: str, rows: DataFrame, **subfolders: Column) -> bool:
         """Store the rows as the Parquet folder ``name``, unless it exists. True if it was written.
 
         The rows are written under a hidden name that is changed at the end, so readers see all of
-        them or none, and a write that was interrupted can simply be made again.
+        them or none, and a write that was interrupted can simply be made again. Each of
+        ``subfolders`` sorts the rows into folders called ``<keyword>=<value>``.
         """
         target = self / name
         if target.exists():
             return False
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
+        rows.withColumns(subfolders).write.partitionBy(*subfolders).parquet(draft.path)
         if not self._file_system.rename(draft._location, target._location):
             raise OSError(f"could not publish {draft.path} as {target.path}")
         self._written[name] = target

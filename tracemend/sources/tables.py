@@ -1,32 +1,37 @@
 """Parquet tables that jobs can write again after a failure without doubling or losing rows.
 
-Every write adds one folder, which becomes visible when it is complete. Nothing is overwritten or
-deleted. A table has one writer at a time and any number of readers.
+Every write adds one folder, which becomes visible when it is complete. Nothing is overwritten. A
+table has one writer at a time and any number of readers.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemend.sources.folders import Folder
 
+_RULE = "merge_rule"
 _WHOLE = "whole"
 _CHANGES = "changes"
 _VERSION_NAME = re.compile(rf"([0-9]{{10}})-({_WHOLE}|{_CHANGES})-(.+)")
 
 
 class _ParquetTable:
+    """Give a ``schema`` to read a table before anything has been written to it."""
+
     def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self.schema = schema
 
-    def _write(self, name: str, rows: DataFrame) -> bool:
+    def _write(self, name: str, rows: DataFrame, **subfolders: Column) -> bool:
         self.schema = rows.schema
-        return self.folder.write_once(name, rows)
+        return self.folder.write_once(name, rows, **subfolders)
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
@@ -34,10 +39,7 @@ class _ParquetTable:
 
 
 class AppendTable(_ParquetTable):
-    """A table that grows by named parts. It can also be read as a plain Parquet folder.
-
-    Give a ``schema`` to read or follow the table before its first part is written.
-    """
+    """A table that grows by named parts. It can also be read as a plain Parquet folder."""
 
     def append(self, rows: DataFrame, part: str | None = None) -> bool:
         """Add the rows, unless a part of this name is there already. True if they were added."""
@@ -53,8 +55,8 @@ class AppendTable(_ParquetTable):
 
     def follow(self, **options: str | int) -> DataFrame:
         """All rows as a stream, to which later parts are added as they appear."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, **options).parquet(self.folder.create().path)
+        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **options)
+        return reader.schema(self.schema).parquet(self.folder.create().path)
 
 
 class _Version(NamedTuple):
@@ -70,56 +72,79 @@ class _Version(NamedTuple):
 class VersionedTable(_ParquetTable):
     """A table whose rows are replaced as a whole. The old rows stay readable until then."""
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
-        self._add_version(rows, _WHOLE, uuid.uuid4().hex)
+        self._write(self._next_name(_WHOLE, uuid.uuid4().hex), rows, **subfolders)
         return self.read()
 
     def read(self) -> DataFrame:
-        return self._read_versions(self._current(self._versions()))
+        return self._read_versions(_current(self._versions()))
 
     def superseded(self) -> list[str]:
         """The folders whose files no new reader needs, for the site's retention job."""
-        versions = self._versions()
-        outdated = versions[: len(versions) - len(self._current(versions))]
-        return [f"{self.folder.path}/{version.name}" for version in outdated]
+        return [f"{self.folder.path}/{version.name}" for version in _outdated(self._versions())]
+
+    def tidy(self) -> None:
+        """Remove the versions that ``folder`` wrote in this run and that were replaced twice over.
+
+        Those that were replaced last stay, for queries that are still reading them.
+        """
+        for version in _outdated(_outdated(self._versions())):
+            self.folder.take_back(version.name)
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
         return [_Version(int(match[1]), match[2], match[3]) for match in matches]
 
-    @staticmethod
-    def _current(versions: list[_Version]) -> list[_Version]:
-        """The last whole version and the changes made since."""
-        wholes = [index for index, version in enumerate(versions) if version.kind == _WHOLE]
-        return versions[max(wholes, default=0) :]
-
     def _read_versions(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
+        if not versions and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return self._read(*(f"{self.folder.path}/{version.name}" for version in versions))
 
-    def _add_version(self, rows: DataFrame, kind: str, load: str) -> None:
+    def _next_name(self, kind: str, load: str) -> str:
         number = max((version.number for version in self._versions()), default=0) + 1
-        self._write(_Version(number, kind, load).name, rows)
+        return _Version(number, kind, load).name
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of a key become one, with the same result in any grouping and order.
+
+    The columns of ``lowest`` are compared from left to right and taken together from the row where
+    they are lowest, and likewise those of ``highest``. Each column of ``summed`` is added up.
+    """
+
+    key: Sequence[str]
+    lowest: Sequence[str] = ()
+    highest: Sequence[str] = ()
+    summed: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*self.key).agg(
+            *(F.min(F.struct(*self.lowest))[name].alias(name) for name in self.lowest),
+            *(F.max(F.struct(*self.highest))[name].alias(name) for name in self.highest),
+            *(F.sum(name).alias(name) for name in self.summed),
+        )
+        return merged.select(*rows.columns)
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, into which loads insert new keys and update known ones.
 
-    ``combine`` reduces rows to one per key. It must return the columns that it was given, and
-    give the same result however its input is split up and ordered.
-
     A merge stores only the keys that its load touches, so it costs as much as the load and not as
     much as the table. Reading applies those changes. Every ``fold_every``-th merge writes the
-    whole table afresh, which keeps reading cheap.
+    whole table afresh, which keeps reading cheap. A load is remembered as long as its folder stays.
     """
 
     def __init__(
-        self, folder: Folder, combine: Callable[[DataFrame], DataFrame], fold_every: int = 16
+        self,
+        folder: Folder,
+        rule: MergeRule,
+        schema: StructType | str | None = None,
+        fold_every: int = 16,
     ):
-        super().__init__(folder)
-        self._combine = combine
+        super().__init__(folder, schema)
+        self.rule = rule
         self._fold_every = fold_every
 
     def merge(self, rows: DataFrame, load: str | None = None) -> bool:
@@ -128,15 +153,44 @@ class KeyedTable(VersionedTable):
         versions = self._versions()
         if any(version.load == load for version in versions):
             return False
-        current = self._current(versions)
-        if len(current) < self._fold_every:
-            self._add_version(self._combine(rows), _CHANGES, load)
-        else:
-            together = self._read_versions(current).unionByName(rows)
-            self._add_version(self._combine(together), _WHOLE, load)
-        return True
+        self.schema = rows.schema
+        current, kind = _current(versions), _CHANGES
+        if len(current) >= self._fold_every:
+            rows, kind = self._read_versions(current).unionByName(rows), _WHOLE
+        # The rule travels in the files, for readers that know nothing but the folder.
+        merged = self.rule.apply(rows).withMetadata(self.rule.key[0], {_RULE: asdict(self.rule)})
+        return self.folder.write_once(self._next_name(kind, load), merged)
 
     def read(self) -> DataFrame:
-        current = self._current(self._versions())
-        rows = self._read_versions(current)
-        return rows if len(current) == 1 else self._combine(rows)
+        return self._merged(lambda rows: rows)
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. For a few keys the table is scanned but never shuffled."""
+        return self._merged(lambda rows: rows.join(keys, list(self.rule.key), "left_semi"))
+
+    def _merged(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        current = _current(self._versions())
+        rows = choose(self._read_versions(current))
+        return self.rule.apply(rows) if len(current) > 1 else rows
+
+
+def read_stored(folder: Folder) -> DataFrame:
+    """The current rows of a table of any of the three kinds."""
+    if not any(map(_VERSION_NAME.fullmatch, folder.names())):
+        return folder.spark.read.parquet(folder.path, recursiveFileLookup=True)
+    rows = VersionedTable(folder).read()
+    for field in rows.schema:
+        if _RULE in field.metadata:
+            return KeyedTable(folder, MergeRule(**field.metadata[_RULE])).read()
+    return rows
+
+
+def _current(versions: list[_Version]) -> list[_Version]:
+    """The last whole version and the changes made since."""
+    return versions[len(_outdated(versions)) :]
+
+
+def _outdated(versions: list[_Version]) -> list[_Version]:
+    """Everything before the last whole version."""
+    wholes = [index for index, version in enumerate(versions) if version.kind == _WHOLE]
+    return versions[: max(wholes, default=0)]

@@ -124,7 +124,8 @@ class FolderTopic:
 
     def restore(self, messages: DataFrame, name: str | None = None) -> bool:
         """Append messages of another topic, keeping their offsets and times."""
-        return self._log.append(messages.select("partition", "offset", "broker_time", "value"), name)
+        records = messages.select("partition", "offset", "broker_time", "value")
+        return self._log.append(records, name)
 
     def _start_position(self, checkpoint: Folder, start_at: str) -> str:
         """``EARLIEST`` or the time of the last skipped file, as settled at the first start."""

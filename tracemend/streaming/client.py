@@ -89,7 +89,9 @@ class TopicMirror(StreamJob):
     This is how a Kafka topic is archived beyond its retention.
     """
 
-    def __init__(self, source: Source, copy: FolderTopic, checkpoint: Folder, start_at: str = LATEST):
+    def __init__(
+        self, source: Source, copy: FolderTopic, checkpoint: Folder, start_at: str = LATEST
+    ):
         super().__init__(checkpoint)
         self._source = source
         self._copy = copy

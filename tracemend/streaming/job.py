@@ -25,7 +25,7 @@ class StreamJob(ABC):
     """A stream together with the way its batches are written.
 
     Progress is saved in ``checkpoint`` after each batch. A crash makes Spark deliver the last
-    batch again, so ``write`` stores its rows under the batch's name, where a second copy is refused.
+    batch again, so ``write`` stores its rows under the batch's name, which refuses a second copy.
     """
 
     output_mode: ClassVar[str] = "append"

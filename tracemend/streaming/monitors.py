@@ -1,35 +1,40 @@
 """Live views of the request traffic: counts by type, kinds of error, rule misses, retry storms."""
 
-from collections.abc import Callable
 from fractions import Fraction
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.functions.clock import MINUTE, period_number, period_start
+from tracemend.functions.clock import DAY, MINUTE, period_number, period_start
 from tracemend.functions.diagnosis import error_type
 from tracemend.functions.text import digest
 from tracemend.operators.diagnosis import with_rule, with_signature
-from tracemend.operators.frames import keep_last
 from tracemend.operators.messages import decode_requests
 from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, KeyedTable
+from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
 from tracemend.sources.topics import LATEST, Source
 from tracemend.streaming.job import Batch, StreamJob
 
+# A watermark starts at 1970 and drops all that is older. A sender's clock may show any year.
+_CLOCK_SHIFT_US = 2_000 * 365 * DAY
+
 
 class _Summary(StreamJob):
     """A job that merges each batch into the keyed ``table``, once."""
 
     interval = "1 minute"
+    merge_rule: ClassVar[MergeRule]
 
-    def __init__(self, folder: Folder, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, folder: Folder):
         super().__init__(folder / "checkpoint")
-        self.table = KeyedTable(folder / "summary", combine)
+        self.table = KeyedTable(folder / "summary", self.merge_rule)
 
     def write(self, batch: Batch) -> bool:
-        return self.table.merge(batch.rows, batch.name)
+        merged = self.table.merge(batch.rows, batch.name)
+        self.table.tidy()
+        return merged
 
 
 class ErrorWindows(_Summary):
@@ -39,8 +44,10 @@ class ErrorWindows(_Summary):
     a row corrects its window however late it comes.
     """
 
+    merge_rule = MergeRule(["window_start", "error_type"], summed=["requests"])
+
     def __init__(self, requests: DataFrame, folder: Folder, window_us: int = 10 * MINUTE):
-        super().__init__(folder, self._add_up)
+        super().__init__(folder)
         self._requests = requests
         self._window_us = window_us
 
@@ -52,16 +59,19 @@ class ErrorWindows(_Summary):
             F.lit(1).cast("bigint").alias("requests"),
         )
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start", "error_type").agg(F.sum("requests").alias("requests"))
-
 
 class ErrorRegistry(_Summary):
     """Registers each signature in a stream of requests: first and last seen, and how often."""
 
+    merge_rule = MergeRule(
+        ["signature"],
+        lowest=["first_seen", "first_offset"],
+        highest=["last_seen"],
+        summed=["requests"],
+    )
+
     def __init__(self, requests: DataFrame, folder: Folder):
-        super().__init__(folder, self._add_up)
+        super().__init__(folder)
         self._requests = requests
 
     def stream(self) -> DataFrame:
@@ -73,15 +83,6 @@ class ErrorRegistry(_Summary):
             F.lit(1).cast("bigint").alias("requests"),
         )
 
-    @staticmethod
-    def _add_up(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("signature").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min(F.struct("first_seen", "first_offset"))["first_offset"].alias("first_offset"),
-            F.sum("requests").alias("requests"),
-        )
-
 
 class MissAlerts(_Summary):
     """Tracks the share of messages that no rule answers, which is the load on the slow model tier.
@@ -91,6 +92,7 @@ class MissAlerts(_Summary):
     least ``min_messages`` and more than ``max_miss_share`` of them are misses.
     """
 
+    merge_rule = MergeRule(["window_start"], highest=["messages", "misses", "alert"])
     output_mode = "update"
     keeps_state = True
     # Every change is written with the batch that makes it, so a batch without data has no use.
@@ -107,7 +109,7 @@ class MissAlerts(_Summary):
         max_miss_share: Fraction = Fraction(40, 100),
         lateness: str = "10 minutes",
     ):
-        super().__init__(folder, lambda windows: keep_last(windows, "window_start", "messages"))
+        super().__init__(folder)
         self._requests = requests
         self._rules = rules
         self._start_at = start_at
@@ -163,11 +165,13 @@ class RetryStorms(StreamJob):
         self._lateness = lateness
 
     def stream(self) -> DataFrame:
+        time = _moved("sent_at", _CLOCK_SHIFT_US).alias("time")
+        run = F.session_window("time", f"{self._gap_us} microseconds")
         runs = (
             self._requests.dropna(subset=["account_id", "sent_at", "error"])
-            .select("request_offset", "account_id", "sent_at", digest("error").alias("error"))
-            .withWatermark("sent_at", self._lateness)
-            .groupBy("account_id", "error", F.session_window("sent_at", f"{self._gap_us} microseconds"))
+            .select("request_offset", "account_id", time, digest("error").alias("error"))
+            .withWatermark("time", self._lateness)
+            .groupBy("account_id", "error", run)
             .agg(F.min("request_offset").alias("min"), F.count("*").alias("count"))
         )
         return self._storms(runs)
@@ -182,11 +186,14 @@ class RetryStorms(StreamJob):
 
     def _storms(self, runs: DataFrame) -> DataFrame:
         """The long runs. Their aggregates bear the names that they also have in the state."""
-        last_sent = F.timestamp_micros(F.unix_micros("session_window.end") - self._gap_us)
         return runs.where(F.col("count") >= self._min_requests).select(
             F.col("min").alias("first_offset"),
             "account_id",
-            F.col("session_window.start").alias("started_at"),
-            last_sent.alias("ended_at"),
+            _moved("session_window.start", -_CLOCK_SHIFT_US).alias("started_at"),
+            _moved("session_window.end", -_CLOCK_SHIFT_US - self._gap_us).alias("ended_at"),
             F.col("count").alias("requests"),
         )
+
+
+def _moved(time: str, microseconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + microseconds)

@@ -1,5 +1,6 @@
 """Play archived rows to a streaming job in their original order, to backfill or rehearse it."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
@@ -8,14 +9,21 @@ from pyspark.sql import functions as F
 
 from tracemend.streaming.job import StreamJob
 
-DEFAULT_PIECES = 2
+_MIN_PIECES = 2
+_PIECE_ROWS_PER_CORE = 2_000_000
 
 
-def even_cuts(rows: DataFrame, position: Column, pieces: int = DEFAULT_PIECES) -> list[int]:
-    """Values of the whole-number ``position`` that cut its range into equally wide pieces."""
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
+def even_cuts(rows: DataFrame, position: Column, pieces: int | None = None) -> list[int]:
+    """Values of the whole-number ``position`` that cut its range into equally wide pieces.
+
+    Unless their number is given, there are as many as it takes to keep an average piece small
+    enough for one batch, and at least two.
+    """
+    lowest, highest, total = rows.agg(F.min(position), F.max(position), F.count("*")).first()
     if lowest is None:
         return []
+    piece_rows = rows.sparkSession.sparkContext.defaultParallelism * _PIECE_ROWS_PER_CORE
+    pieces = pieces or max(_MIN_PIECES, math.ceil(total / piece_rows))
     return [lowest + (highest - lowest) * number // pieces + 1 for number in range(1, pieces)]
 
 
@@ -29,7 +37,7 @@ def split_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFram
     return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
 
 
-def split_evenly(rows: DataFrame, position: Column, pieces: int = DEFAULT_PIECES) -> list[DataFrame]:
+def split_evenly(rows: DataFrame, position: Column, pieces: int | None = None) -> list[DataFrame]:
     """All rows, in consecutive ranges of the whole-number ``position``."""
     return split_at(rows, position, even_cuts(rows, position, pieces))
 

@@ -76,14 +76,16 @@ class ResponseAwaiter(StreamJob):
     def stream(self) -> DataFrame:
         if self.outcomes.has_part(_FINAL_PART):
             raise RuntimeError(f"the wait in {self.outcomes.folder.path} has been finished")
-        requests = decode_requests(self._requests.follow(self.checkpoint, self._start_at)).select(
+        asked = self._requests.follow(self.checkpoint, self._start_at)
+        answered = self._responses.follow(self.checkpoint, self._start_at)
+        requests = decode_requests(asked).select(
             F.lit(True).alias("is_request"),
             F.unix_micros("broker_time").alias("time_us"),
             "partition",
             F.col("request_offset").alias("offset"),
             "request_id",
         )
-        responses = decode_responses(self._responses.follow(self.checkpoint, self._start_at)).select(
+        responses = decode_responses(answered).select(
             F.lit(False).alias("is_request"),
             F.unix_micros("received_at").alias("time_us"),
             "partition",
@@ -98,8 +100,8 @@ class ResponseAwaiter(StreamJob):
         earlier = self._carried_after(batch.batch_id - 1)
         with cached(batch.rows.unionByName(earlier)) as messages:
             latest = dict(messages.groupBy("is_request").max("time_us").collect())
-            clocks = self._clocks(latest)
-            settled = F.col("time_us") + F.least("wait_us", F.lit(self._deadline_us)) < clocks.responses
+            wait_ends = F.col("time_us") + F.least("wait_us", F.lit(self._deadline_us))
+            settled = wait_ends < self._clocks(latest).responses
             with cached(self._pair(messages)) as paired:
                 written = self.outcomes.append(self._outcomes(paired.where(settled)), batch.name)
                 carried = self._still_needed(messages, paired.where(~settled), latest)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracemend.functions.text import preview
 from tracemend.operators.diagnosis import diagnose
 from tracemend.operators.frames import cached
-from tracemend.operators.inference import Fallback, apply_fallback, with_open_excerpt
+from tracemend.operators.inference import Fallback, apply_answers, open_excerpts, with_open_excerpt
 from tracemend.operators.messages import decode_requests, encode_responses, with_request_defaults
 from tracemend.rules import BUILTIN_RULES, Rules, check_rules
 from tracemend.sources.folders import Folder
@@ -95,7 +95,8 @@ class Worker(StreamJob):
         if self._fallback is None:
             return self._respond(diagnoses.drop("error"), batch)
         with cached(with_open_excerpt(diagnoses).drop("error")) as first_tier:
-            return self._respond(apply_fallback(first_tier, self._fallback), batch)
+            answers = self._fallback.answers(open_excerpts(first_tier))
+            return self._respond(apply_answers(first_tier, answers), batch)
 
     def _respond(self, answers: DataFrame, batch: Batch) -> bool:
         if self.journal is not None:
