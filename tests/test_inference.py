@@ -12,7 +12,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.cases import NO_FIX
-from tests.support import errors, messages, rows_of, wire
+from tests.support import errors, messages, plan_of, rows_of, wire
 from tracemend.language_models import Generation, GgufModel, StandInModel
 from tracemend.operators.answer_cache import AnswerCache, CachingFallback
 from tracemend.operators.inference import ModelFallback, diagnose_with_fallback, resolve_open_rows
@@ -113,13 +113,20 @@ def test_a_worker_asks_once_per_prompt_and_loads_once_per_process(spark, folder,
     assert responses.read().count() == 320
 
 
-@pytest.mark.parametrize(("prompts", "tasks"), [(0, 1), (1, 1), (100_001, 1_001)])
+@pytest.mark.parametrize(("prompts", "tasks"), [(1, 1), (100_001, 1_001)])
 def test_tasks_follow_the_number_of_prompts(spark, prompts, tasks):
     excerpts = spark.range(prompts).selectExpr("string(id) AS excerpt")
     completions = ModelFallback(StandInModel(), prompts_per_task=100).complete(excerpts)
     assert f"Repartition {tasks}, true" in completions._jdf.queryExecution().analyzed().toString()
 
 
+def test_no_python_task_is_started_without_a_prompt(spark):
+    nothing = spark.range(5).where("id < 0").selectExpr("string(id) AS excerpt")
+    completions = ModelFallback(StandInModel()).complete(nothing)
+    assert completions.columns == ["excerpt", "completion", "model_error"]
+    assert "MapInArrow" not in plan_of(completions) and completions.isEmpty()
+
+
 def test_reading_a_backfill_twice_repeats_no_call(spark, tmp_path):
     model = RecordingModel(tmp_path)
     diagnoses = diagnose_with_fallback(errors(spark, "odd"), ModelFallback(model))

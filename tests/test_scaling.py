@@ -17,6 +17,7 @@ from tracemend.operators.neighbours import BLOCK_ROWS_SETTING, with_neighbours
 from tracemend.plans import rule_upkeep, service
 from tracemend.sources.archive import read_table, read_texts
 from tracemend.sources.topics import ArchivedTopic
+from tracemend.streaming.replay import split_evenly
 
 
 def test_diagnosis_is_one_scan_without_python_or_a_shuffle(spark, small_archive):
@@ -55,6 +56,15 @@ def test_the_lookup_of_one_id_reaches_the_scan(spark, odd_archive):
     assert set(rows_of(found, "request_id")) == {("id",)}
 
 
+def test_the_bounds_of_a_replayed_piece_reach_the_scan(spark, small_archive, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    requests = read_table(spark, small_archive, "requests")
+    pieces = split_evenly(requests, "sent_at", 3)
+    plan = plan_of(pieces[1])
+    assert "GreaterThanOrEqual(sent_at," in plan and "LessThan(sent_at," in plan
+    assert sum(piece.count() for piece in pieces) == requests.count()
+
+
 def test_the_sample_is_thinned_before_its_shuffle(spark, small_archive, monkeypatch):
     monkeypatch.setattr("tracemend.reports.rules.materialize", lambda rows: rows)
     plan = plan_of(rule_upkeep.review_sample(spark, small_archive))

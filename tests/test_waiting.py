@@ -1,7 +1,6 @@
 """The waiting side gives each request one outcome, wherever the batches and restarts fall."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, forget_last_commit, messages, rows_of, run_sql, wire
 from tracemend.functions.clock import SECOND
@@ -79,9 +78,10 @@ def test_a_finished_wait_cannot_be_resumed(folder):
 def test_outcomes_are_the_same_when_the_topics_advance_unevenly(spark, odd_archive, folder):
     topics = Topics(folder)
     awaiter = topics.awaiter()
-    time = F.unix_micros("broker_time")
-    asked = split_evenly(ArchivedTopic(spark, odd_archive, "request_topic").read(), time, 3)
-    answered = split_evenly(ArchivedTopic(spark, odd_archive, "response_topic").read(), time, 4)
+    asked, answered = (
+        split_evenly(ArchivedTopic(spark, odd_archive, name).read(), "broker_time", pieces)
+        for name, pieces in (("request_topic", 3), ("response_topic", 4))
+    )
     for is_request in (True, True, False, False, True, False, False):
         topic, pieces = (topics.requests, asked) if is_request else (topics.responses, answered)
         topic.restore(pieces.pop(0))

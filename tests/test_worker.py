@@ -10,7 +10,7 @@ from tests.cases import NO_FIX
 from tests.support import forget_last_commit, messages, rows_of, wire
 from tracemend import Rule
 from tracemend.operators.messages import decode_responses
-from tracemend.plans.streams import batch_counts
+from tracemend.plans.streams import batch_counts, stream_diagnose
 from tracemend.rules import InvalidRules
 from tracemend.sources.archive import read_table
 from tracemend.sources.tables import AppendTable
@@ -143,6 +143,16 @@ def test_rules_change_between_two_batches_of_a_running_worker(service):
     assert [body["fix"] for body in service.bodies()] == ["old fix", "old fix", "new fix"]
 
 
+def test_a_backfill_carries_on_with_the_files_that_an_archive_has_gained(spark, folder):
+    for offset in (1, 2):
+        message = messages(spark, (offset, 0, wire(request_id=str(offset))))
+        archived = message.withColumnRenamed("offset", "request_offset")
+        archived.write.parquet(f"{folder.path}/request_topic.parquet", mode="append")
+        stream_diagnose(spark, folder.path, f"{folder.path}/out")
+    responses = stream_diagnose(spark, folder.path, f"{folder.path}/out")
+    assert rows_of(responses, "request_id") == [("1",), ("2",)]
+
+
 def test_batch_counts_cover_the_topic_once_and_in_order(spark, archive):
     topic = read_table(spark, archive, "request_topic")
     offsets = [offset for (offset,) in rows_of(topic, "request_offset")]

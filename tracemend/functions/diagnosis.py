@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,8 +40,10 @@ def all_error_types(text: Text) -> Column:
 
 def suggested_fix(text: Text, rules: Rules = BUILTIN_RULES) -> Column:
     """The fix of the first rule that matches the text, else the default fix."""
-    tests = rule_tests(text, rules)
-    fixes = first_true((test, filled_template(text, rule)) for rule, test in tests)
+    fixes = first_true(
+        (test, filled_template(rule, partial(capture, text, rule)))
+        for rule, test in rule_tests(text, rules)
+    )
     return F.coalesce(fixes, F.lit(DEFAULT_FIX))
 
 
@@ -74,31 +76,37 @@ def rule_tests(text: Text, rules: Rules) -> list[tuple[Rule, Column]]:
     """Each rule, in the order in which they are tried, with the test of whether it matches.
 
     A pattern only runs on texts that contain one of its keywords. The tests share one
-    lower-cased copy of the text, which Spark computes once per row within a projection.
+    lower-cased copy of the text, which Spark computes once per row within a projection. It is
+    searched as bytes, which takes half as long as searching a string.
     """
     text = or_empty(text)
-    folded = _fold_case(text)
+    folded = _fold_case(text).cast("binary")
 
     def matches(pattern: str) -> Column:
-        possible = reduce(operator.or_, map(folded.contains, keywords(pattern)))
-        return possible & text.rlike(spark_regex(pattern))
+        found = (F.contains(folded, F.lit(keyword.encode())) for keyword in keywords(pattern))
+        return reduce(operator.or_, found) & text.rlike(spark_regex(pattern))
 
     return [(rule, matches(rule.pattern)) for rule in in_order(rules)]
 
 
-def filled_template(text: Text, rule: Rule) -> Column:
-    """The rule's fix for a text that it matches. Captured text is inserted literally."""
+def filled_template(rule: Rule, captured: Callable[[int], Column]) -> Column:
+    """The rule's fix, given the text of each group by its number. It is inserted literally."""
     parts = [
-        capture(text, rule, part) if isinstance(part, Slot) else F.lit(part)
+        _inserted(captured(part.group), part) if isinstance(part, Slot) else F.lit(part)
         for part in rule.template_parts()
     ]
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def capture(text: Text, rule: Rule, slot: Slot) -> Column:
-    """What the rule's leftmost match puts into the slot. Group 0 is the whole match."""
-    captured = F.regexp_extract(or_empty(text), spark_regex(rule.pattern), slot.group)
-    return F.substring_index(captured, ".", 1) if slot.root else captured
+def capture(text: Text, rule: Rule, group: int) -> Column:
+    """What a group takes in the rule's leftmost match. Group 0 is the whole match."""
+    return F.regexp_extract(or_empty(text), spark_regex(rule.pattern), group)
+
+
+def first_insertion(text: Text, rule: Rule) -> Column:
+    """The piece of the text that goes into the first slot of the rule's fix."""
+    slot = rule.slots[0]
+    return _inserted(capture(text, rule, slot.group), slot)
 
 
 def text_before_match(text: Text, rule: Rule) -> Column:
@@ -122,6 +130,10 @@ def first_true(branches: Iterable[tuple[Column, Column]]) -> Column:
     return F.lit(None).cast("string") if chain is None else chain
 
 
+def _inserted(captured: Column, slot: Slot) -> Column:
+    return F.substring_index(captured, ".", 1) if slot.root else captured
+
+
 def _fold_case(text: Column) -> Column:
     """Lower case in which every letter that matches an ASCII one, ignoring case, has become it."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -1,6 +1,7 @@
 """Apply rules to the errors of a table or stream. None of these steps shuffles or runs Python."""
 
-from functools import lru_cache
+from collections import defaultdict
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from tracemend.functions.text import signature
 from tracemend.operators.frames import with_costly_column
 from tracemend.rules import BUILTIN_RULES, DEFAULT_FIX, Rule, Rules
 from tracemend.rules.loading import group_count
-from tracemend.rules.rule import Slot
 
 # Where a fix came from.
 FROM_RULE = "rule"
@@ -37,13 +37,9 @@ def diagnose(
 
     Fixes quote the error and are advice for a person to read. They are never run.
     """
-    typed = rows.withColumn("error_type", error_type(text))
-    return with_rule(typed, rules, text, as_of).withColumns(
-        {
-            "fix_source": F.when(F.col("rule_id").isNotNull(), FROM_RULE).otherwise(FROM_DEFAULT),
-            "fix": _winners_fix(text, tuple(rules)),
-        }
-    )
+    source = F.when(F.col("rule_id").isNotNull(), FROM_RULE).otherwise(FROM_DEFAULT)
+    matched = with_rule(rows.withColumn("error_type", error_type(text)), rules, text, as_of)
+    return with_fix(matched.withColumn("fix_source", source), rules, text)
 
 
 def with_rule(
@@ -53,6 +49,15 @@ def with_rule(
     return with_costly_column(rows, "rule_id", _winner(text, tuple(rules), as_of))
 
 
+def with_fix(rows: DataFrame, rules: Rules = BUILTIN_RULES, text: str = "error") -> DataFrame:
+    """Add fix: that of the rule which rule_id names, else the default fix.
+
+    Each group is extracted once, in a step of its own, however often a template uses it.
+    """
+    groups, fix = _groups_and_fix(text, tuple(rules))
+    return rows.withColumns(groups).withColumn("fix", fix).drop(*groups)
+
+
 def rule_hits(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
     """The rows whose error some rule matches, with the winner's rule_id."""
     return with_rule(rows, rules).where(F.col("rule_id").isNotNull())
@@ -65,11 +70,9 @@ def rule_misses(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
 
 def locate_matches(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
     """``rule_hits`` with matched_text and match_start, counted in characters from 1."""
-    rule_id = F.col("rule_id")
-    before = for_rule(rule_id, rules, lambda rule: text_before_match("error", rule))
-    matched = for_rule(rule_id, rules, lambda rule: capture("error", rule, Slot(0)))
+    before = for_rule(F.col("rule_id"), rules, partial(text_before_match, "error"))
     return rule_hits(rows, rules).withColumns(
-        {"match_start": F.length(before) + 1, "matched_text": matched}
+        {"match_start": F.length(before) + 1, "matched_text": _winners_group("error", rules, 0)}
     )
 
 
@@ -78,7 +81,7 @@ def explain_matches(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
 
     def captures(rule: Rule) -> Column:
         groups = range(1, group_count(rows.sparkSession, rule.pattern) + 1)
-        return F.array(*(capture("error", rule, Slot(n)) for n in groups)).cast("array<string>")
+        return F.array(*(capture("error", rule, group) for group in groups)).cast("array<string>")
 
     located = locate_matches(rows, rules)
     return located.withColumn("captures", for_rule(F.col("rule_id"), rules, captures))
@@ -90,11 +93,24 @@ def with_signature(rows: DataFrame) -> DataFrame:
     return signed.where(F.col("signature") != "")
 
 
-# Building these two expressions takes a good part of a one-second micro-batch, so they are kept.
+def _winners_group(text: str, rules: Rules, group: int) -> Column:
+    return for_rule(F.col("rule_id"), rules, lambda rule: capture(text, rule, group))
+
+
+# Building the expressions below takes a good part of a one-second micro-batch, so they are kept.
 _winner = lru_cache(maxsize=16)(matched_rule)
 
 
 @lru_cache(maxsize=16)
-def _winners_fix(text: str, rules: tuple[Rule, ...]) -> Column:
-    fix = for_rule(F.col("rule_id"), rules, lambda rule: filled_template(text, rule))
-    return F.coalesce(fix, F.lit(DEFAULT_FIX))
+def _groups_and_fix(text: str, rules: tuple[Rule, ...]) -> tuple[dict[str, Column], Column]:
+    """The groups that the winner's template uses, by column name, and the fix made of them."""
+    users = defaultdict(list)
+    for rule in rules:
+        for group in {slot.group for slot in rule.slots}:
+            users[group].append(rule)
+    groups = {f"_group_{group}": _winners_group(text, users[group], group) for group in users}
+
+    def fix(rule: Rule) -> Column:
+        return filled_template(rule, lambda group: F.col(f"_group_{group}"))
+
+    return groups, F.coalesce(for_rule(F.col("rule_id"), rules, fix), F.lit(DEFAULT_FIX))

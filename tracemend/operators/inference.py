@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 from tracemend.functions.prompts import excerpt, model_fix, prompt, usable_answer
 from tracemend.language_models import Completer, Generation, LanguageModel
 from tracemend.operators.diagnosis import FROM_DEFAULT, FROM_MODEL, diagnose, rule_misses
-from tracemend.operators.frames import look_up
+from tracemend.operators.frames import look_up, small_table
 from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.shipping import ship_package
 from tracemend.sources.folders import materialize
 
+_OUTCOME = StructType().add("completion", "string").add("model_error", "string")
+
 
 class Fallback(Protocol):
     """Something that has answers for errors which no rule matches."""
@@ -54,13 +56,14 @@ class ModelFallback:
         Neither a model that cannot be loaded nor a call that fails stops the job. The rows are
         counted first, so they should come from a cached or stored table.
         """
-        ship_package(excerpts.sparkSession)
-        spread = excerpts.repartition(self.tasks or self._tasks_for(excerpts))
-        schema = StructType([*excerpts.schema]).add("completion", "string")
-        return spread.withColumn("_prompt", prompt("excerpt")).mapInArrow(
-            partial(_complete_batches, self.model, self.generation),
-            schema.add("model_error", "string"),
-        )
+        spark = excerpts.sparkSession
+        schema = StructType([*excerpts.schema, *_OUTCOME])
+        tasks = self.tasks or self._tasks_for(excerpts)
+        if tasks == 0:
+            return small_table(spark, [], schema.toDDL())
+        ship_package(spark)
+        prompts = excerpts.repartition(tasks).withColumn("_prompt", prompt("excerpt"))
+        return prompts.mapInArrow(partial(_complete_batches, self.model, self.generation), schema)
 
     def answers(self, excerpts: DataFrame) -> DataFrame:
         return self.complete(excerpts).select(
@@ -73,7 +76,7 @@ class ModelFallback:
     def _tasks_for(self, excerpts: DataFrame) -> int:
         prompts = excerpts.count()
         cores = excerpts.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(prompts, cores), math.ceil(prompts / self.prompts_per_task))
+        return max(min(prompts, cores), math.ceil(prompts / self.prompts_per_task))
 
 
 def prompts_for_misses(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.functions.diagnosis import filled_template, for_rule, matched_rule
-from tracemend.operators.diagnosis import diagnose, rule_hits
+from tracemend.functions.diagnosis import matched_rule
+from tracemend.operators.diagnosis import diagnose, rule_hits, with_fix
 from tracemend.operators.frames import with_costly_column
 from tracemend.rules import BUILTIN_RULES, Rules, in_order
 from tracemend.sources.folders import Folder
@@ -78,11 +78,11 @@ def changed_diagnoses(requests: DataFrame, current: Rules, added: Rules) -> Data
     Only the requests that some added rule matches are tried against the current rules.
     """
     ids = F.lit([rule.rule_id for rule in in_order([*current, *added])]).cast("array<string>")
-    old, new = F.col("old_rule_id"), F.col("new_rule_id")
-    candidates = rule_hits(requests, added).withColumnRenamed("rule_id", "new_rule_id")
-    fix = for_rule(new, added, lambda rule: filled_template("error", rule))
-    return (
-        with_costly_column(candidates, "old_rule_id", matched_rule("error", current))
-        .where(old.isNull() | (F.array_position(ids, new) < F.array_position(ids, old)))
-        .select("request_offset", old, new, fix.alias("new_fix"))
+    old, new = F.col("old_rule_id"), F.col("rule_id")
+    candidates = rule_hits(requests, added)
+    changed = with_costly_column(candidates, "old_rule_id", matched_rule("error", current)).where(
+        old.isNull() | (F.array_position(ids, new) < F.array_position(ids, old))
+    )
+    return with_fix(changed, added).select(
+        "request_offset", old, new.alias("new_rule_id"), F.col("fix").alias("new_fix")
     )

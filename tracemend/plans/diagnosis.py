@@ -102,7 +102,7 @@ def upsert_diagnoses(
     """
     current = CurrentDiagnoses(output_folder(spark, output))
     requests = read_table(spark, archive, "requests")
-    for load in split_evenly(requests, F.col("request_offset"), loads):
+    for load in split_evenly(requests, "request_offset", loads):
         current.merge(load)
     return current.table.read()
 

@@ -134,7 +134,7 @@ def merge_answer_cache(
     requests = read_table(spark, archive, "requests")
     answers = materialize(answer_cache.logged_answers(calls, requests))
     cache = answer_cache.AnswerCache(output_folder(spark, output))
-    for load in split_evenly(answers, F.col("call_id"), loads):
+    for load in split_evenly(answers, "call_id", loads):
         cache.merge(load)
     return cache.read().select("excerpt", "call_id", "answer")
 

@@ -1,12 +1,14 @@
 """Jobs that run the streaming services over archived traffic and return what they wrote.
 
-They backfill a service's output, or rehearse it before it is pointed at live topics.
+Those that take ``output`` follow the archive where it lies and keep their progress, so a second run
+only handles the files that were added. The others rehearse a service before it is pointed at live
+topics: they deliver the traffic in order, in pieces, and restart the service in between.
 """
 
 from datetime import UTC, datetime
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemend.language_models import LanguageModel, StandInModel
@@ -17,7 +19,7 @@ from tracemend.operators.messages import UNKNOWN_ID, decode_responses
 from tracemend.operators.submission import Outbox
 from tracemend.rules import LIVE, TRIAL, in_stage
 from tracemend.sources.archive import read_table, site_rules
-from tracemend.sources.folders import Folder, scratch_folder
+from tracemend.sources.folders import Folder, output_folder, scratch_folder
 from tracemend.sources.tables import AppendTable
 from tracemend.sources.topics import EARLIEST, LATEST, ArchivedTopic, FolderTopic, Source
 from tracemend.streaming.client import FirstResponses, ResponseLoader, TopicMirror
@@ -33,36 +35,36 @@ _ANSWER_COLUMNS = ["request_offset", "request_id", "error_type", "fix"]
 _Monitor = TypeVar("_Monitor", ErrorWindows, ErrorRegistry, RetryStorms)
 
 
-def stream_diagnose(spark: SparkSession, archive: str) -> DataFrame:
+def stream_diagnose(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Run the ``Worker`` with the built-in rules over the request topic.
 
     The result is its response topic, decoded: one response per message, however broken.
     """
-    worker = _worker(_requests(spark, archive), scratch_folder(spark, "worker"))
+    worker = _worker(_requests(spark, archive), output_folder(spark, output))
     worker.drain()
     return _responses_of(worker)
 
 
 def stream_diagnose_with_model(
-    spark: SparkSession, archive: str, model: LanguageModel = _STAND_IN
+    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
 ) -> DataFrame:
     """Run the ``Worker`` with a language model behind the built-in rules.
 
     The result is its response topic, decoded. Where the model fails or says nothing, the response
     carries the default fix.
     """
-    folder = scratch_folder(spark, "worker")
+    folder = output_folder(spark, output)
     worker = _worker(_requests(spark, archive), folder, fallback=ModelFallback(model))
     worker.drain()
     return _responses_of(worker)
 
 
-def resolve_from_cache(spark: SparkSession, archive: str) -> DataFrame:
+def resolve_from_cache(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Run the ``Worker`` where no model is installed, on the answers that one gave in the past.
 
     Each message has a row whose fix_source is 'rule', 'cache' or 'default'.
     """
-    folder = scratch_folder(spark, "worker")
+    folder = output_folder(spark, output)
     cache = _logged_cache(archive, folder / "cache")
     worker = _journaling_worker(_requests(spark, archive), folder, fallback=cache)
     worker.drain()
@@ -70,27 +72,27 @@ def resolve_from_cache(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def resolve_from_cache_or_model(
-    spark: SparkSession, archive: str, model: LanguageModel = _STAND_IN
+    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
 ) -> DataFrame:
     """Run the ``Worker`` with all its tiers, so that the model is only called for what is new.
 
     Each message has a row whose fix_source is 'rule', 'cache', 'llm' or 'default'. The model's
     answers join the cache, which starts from the call log.
     """
-    folder = scratch_folder(spark, "worker")
+    folder = output_folder(spark, output)
     fallback = CachingFallback(_logged_cache(archive, folder / "cache"), ModelFallback(model))
     worker = _journaling_worker(_requests(spark, archive), folder, fallback=fallback)
     worker.drain()
     return worker.journal.read().select("request_offset", "fix_source", "fix")
 
 
-def stream_request_log(spark: SparkSession, archive: str) -> DataFrame:
+def stream_request_log(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Run the ``Worker`` with a journal that an operator can skim.
 
     Each message has a row with the first 120 characters of its error on one line, and its fix. One
     without an id is answered and logged as 'unknown'.
     """
-    folder = scratch_folder(spark, "worker")
+    folder = output_folder(spark, output)
     worker = _journaling_worker(_requests(spark, archive), folder, default_id=UNKNOWN_ID)
     worker.drain()
     return worker.journal.read().select("request_offset", "request_id", "preview", "fix")
@@ -104,7 +106,7 @@ def stream_resume(spark: SparkSession, archive: str) -> DataFrame:
     folder = scratch_folder(spark, "worker")
     topic = FolderTopic(folder / "requests")
     worker = _journaling_worker(topic, folder)
-    replay(split_evenly(_requests(spark, archive).read(), F.col("offset")), topic.restore, worker)
+    replay(split_evenly(_requests(spark, archive).read(), "offset"), topic.restore, worker)
     return worker.journal.read().select(_ANSWER_COLUMNS)
 
 
@@ -117,7 +119,7 @@ def batch_counts(spark: SparkSession, archive: str) -> DataFrame:
     topic = FolderTopic(folder / "requests")
     reports: list[BatchReport] = []
     worker = _worker(topic, folder, on_batch=reports.append)
-    replay(split_evenly(_requests(spark, archive).read(), F.col("offset")), topic.restore, worker)
+    replay(split_evenly(_requests(spark, archive).read(), "offset"), topic.restore, worker)
     return small_table(spark, reports, ", ".join(f"{name} bigint" for name in BatchReport._fields))
 
 
@@ -181,19 +183,19 @@ def await_responses(spark: SparkSession, archive: str) -> DataFrame:
     requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
     awaiter = ResponseAwaiter(requests, responses, folder, start_at=EARLIEST)
     asked, answered = _requests(spark, archive).read(), _responses(spark, archive).read()
-    time = F.unix_micros("broker_time")
-    cuts = even_cuts(asked, time)
-    for pieces in zip(split_at(asked, time, cuts), split_at(answered, time, cuts), strict=True):
-        requests.restore(pieces[0])
-        responses.restore(pieces[1])
+    cuts = even_cuts(asked, "broker_time")
+    pieces = [split_at(messages, "broker_time", cuts) for messages in (asked, answered)]
+    for new_requests, new_responses in zip(*pieces, strict=True):
+        requests.restore(new_requests)
+        responses.restore(new_responses)
         awaiter.drain()
     awaiter.finish()
     return awaiter.outcomes.read().drop("partition")
 
 
-def read_requests(spark: SparkSession, archive: str) -> DataFrame:
+def read_requests(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Follow the request topic from its start and keep a copy of every raw message."""
-    folder = scratch_folder(spark, "mirror")
+    folder = output_folder(spark, output)
     copy = FolderTopic(folder / "copy")
     TopicMirror(_requests(spark, archive), copy, folder / "checkpoint", EARLIEST).drain()
     return copy.read().select(F.col("offset").alias("request_offset"), "broker_time", "value")
@@ -218,7 +220,7 @@ def stream_first_response(spark: SparkSession, archive: str) -> DataFrame:
     folder = scratch_folder(spark, "first-responses")
     topic = FolderTopic(folder / "topic")
     job = FirstResponses(topic, folder, EARLIEST)
-    replay(split_evenly(_responses(spark, archive).read(), F.col("offset")), topic.restore, job)
+    replay(split_evenly(_responses(spark, archive).read(), "offset"), topic.restore, job)
     return job.table.read()
 
 
@@ -232,7 +234,7 @@ def stream_miss_alerts(spark: SparkSession, archive: str) -> DataFrame:
     topic = FolderTopic(folder / "topic")
     job = MissAlerts(topic, folder, site_rules(spark, archive), start_at=EARLIEST)
     messages = _requests(spark, archive).read()
-    replay(split_evenly(messages, F.unix_micros("broker_time")), topic.restore, job)
+    replay(split_evenly(messages, "broker_time"), topic.restore, job)
     return job.table.read()
 
 
@@ -242,7 +244,7 @@ def stream_error_windows(spark: SparkSession, archive: str) -> DataFrame:
     Requests are played in the order of their offsets, and a straggler is still added to its own
     window.
     """
-    return _monitored(spark, archive, ErrorWindows, F.col("request_offset")).table.read()
+    return _monitored(spark, archive, ErrorWindows, "request_offset").table.read()
 
 
 def stream_error_registry(spark: SparkSession, archive: str) -> DataFrame:
@@ -250,7 +252,7 @@ def stream_error_registry(spark: SparkSession, archive: str) -> DataFrame:
 
     Each signature has its first and last send time, the offset of its first request, and a count.
     """
-    return _monitored(spark, archive, ErrorRegistry, F.col("request_offset")).table.read()
+    return _monitored(spark, archive, ErrorRegistry, "request_offset").table.read()
 
 
 def stream_retry_storms(spark: SparkSession, archive: str) -> DataFrame:
@@ -259,11 +261,11 @@ def stream_retry_storms(spark: SparkSession, archive: str) -> DataFrame:
     A storm is at least 5 identical errors of one account, each at most 2 minutes after the one
     before. The result has the finished storms and those that were still going at the end.
     """
-    storms = _monitored(spark, archive, RetryStorms, F.unix_micros("sent_at"))
+    storms = _monitored(spark, archive, RetryStorms, "sent_at")
     return storms.finished.read().unionByName(storms.ongoing())
 
 
-def _monitored(spark: SparkSession, archive: str, kind: type[_Monitor], order: Column) -> _Monitor:
+def _monitored(spark: SparkSession, archive: str, kind: type[_Monitor], order: str) -> _Monitor:
     """A new monitor that has been played all archived requests in the given order."""
     folder = scratch_folder(spark, "monitor")
     requests = read_table(spark, archive, "requests").drop("request_id", "host")
@@ -289,7 +291,7 @@ def _logged_cache(archive: str, folder: Folder) -> AnswerCache:
 
 
 def _before_and_after(topic: Source, time: datetime) -> list[DataFrame]:
-    return split_at(topic.read(), F.col("broker_time"), [time])
+    return split_at(topic.read(), "broker_time", [time])
 
 
 def _worker(requests: Source, folder: Folder, start_at: str = EARLIEST, **settings) -> Worker:

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import HOUR, period_number, period_start, utc_day
-from tracemend.functions.diagnosis import all_error_types, capture, error_type, for_rule
+from tracemend.functions.diagnosis import (
+    all_error_types,
+    capture,
+    error_type,
+    first_insertion,
+    for_rule,
+)
 from tracemend.functions.text import WHITE_SPACE, or_empty, strip
 from tracemend.operators.diagnosis import rule_hits, with_rule
 from tracemend.operators.frames import with_costly_column
 from tracemend.reports.measures import account_count, request_count
 from tracemend.rules import BUILTIN_RULES, Rules, builtin_rule
-from tracemend.rules.rule import Slot
 
 # The built-in rules that tell a user to install something, and what kind of thing that is.
 _PACKAGE_KINDS = {"R01": "pip", "R02": "pip", "R16": "npm", "R20": "command"}
@@ -110,7 +115,7 @@ def missing_packages(requests: DataFrame) -> DataFrame:
     rules = [builtin_rule(rule_id) for rule_id in _PACKAGE_KINDS]
     rule_id = F.col("rule_id")
     kind = for_rule(rule_id, rules, lambda rule: F.lit(_PACKAGE_KINDS[rule.rule_id]))
-    package = for_rule(rule_id, rules, lambda rule: capture("error", rule, rule.slots[0]))
+    package = for_rule(rule_id, rules, lambda rule: first_insertion("error", rule))
     advised = with_rule(requests).where(rule_id.isin(*_PACKAGE_KINDS))
     return (
         with_costly_column(advised, "package", strip(package))
@@ -125,7 +130,7 @@ def port_conflicts(requests: DataFrame) -> DataFrame:
     rule = builtin_rule(_PORT_RULE)
     return (
         rule_hits(requests.where(F.col("host").isNotNull()), [rule])
-        .withColumn("port", capture("error", rule, Slot(1)))
+        .withColumn("port", capture("error", rule, 1))
         .groupBy("host", "port")
         .agg(request_count(), account_count(), F.count_distinct(utc_day("sent_at")).alias("days"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import MINUTE, floor_divide
-from tracemend.functions.diagnosis import capture, for_rule, matched_rule, matching_rules
+from tracemend.functions.diagnosis import first_insertion, for_rule, matched_rule, matching_rules
 from tracemend.functions.prompts import is_model_fix
 from tracemend.functions.text import digest
 from tracemend.operators.correlation import first_responses
@@ -143,7 +143,7 @@ def _leading_letters(text: Column) -> Column:
 def unsafe_fixes(requests: DataFrame) -> DataFrame:
     """Built-in fixes that paste text into a command where a shell reads more than a name."""
     rules = [builtin_rule(rule_id) for rule_id in _PASTING_RULES]
-    pasted = for_rule(F.col("rule_id"), rules, lambda rule: capture("error", rule, rule.slots[0]))
+    pasted = for_rule(F.col("rule_id"), rules, lambda rule: first_insertion("error", rule))
     commands = diagnose(requests).where(F.col("rule_id").isin(*_PASTING_RULES))
     return (
         commands.withColumn("pasted", pasted)

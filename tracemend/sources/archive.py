@@ -33,7 +33,7 @@ SCHEMAS = {
     ),
 }
 
-_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_BYTES_PER_PARTITION = 128 << 20
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -57,9 +57,9 @@ def read_texts(spark: SparkSession, archive: str, name: str = "requests") -> Dat
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive as a stream, read where it lies, file by file in any order.
 
-    The size of a batch is bounded, so a long backfill saves its progress as it goes.
+    A batch is about as large as one shuffle holds, so a long backfill saves its progress often.
     """
-    batch_size = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    batch_size = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     # A streaming source takes a pattern or a folder, but not the plain name of a single file.
     return reader.parquet(f"{archive}/{{{name}}}.parquet")

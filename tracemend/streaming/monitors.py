@@ -95,8 +95,12 @@ class MissAlerts(_Summary):
     merge_rule = MergeRule(["window_start"], highest=["messages", "misses", "alert"])
     output_mode = "update"
     keeps_state = True
-    # Every change is written with the batch that makes it, so a batch without data has no use.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {
+        # Every change is written with the batch that makes it, so a batch without data has no use.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Tasks count before the shuffle, and whatever the traffic only a few windows are open.
+        "spark.sql.shuffle.partitions": "4",
+    }
 
     def __init__(
         self,

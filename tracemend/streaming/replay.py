@@ -2,33 +2,42 @@
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tracemend.streaming.job import StreamJob
 
 _MIN_PIECES = 2
-_PIECE_ROWS_PER_CORE = 2_000_000
+_ROWS_PER_PARTITION = 2_000_000
 
 
-def even_cuts(rows: DataFrame, position: Column, pieces: int | None = None) -> list[int]:
-    """Values of the whole-number ``position`` that cut its range into equally wide pieces.
+def even_cuts(rows: DataFrame, order: str, pieces: int | None = None) -> list[Column]:
+    """Values that cut the range of ``order``, a time or an offset, into equally wide pieces.
 
-    Unless their number is given, there are as many as it takes to keep an average piece small
-    enough for one batch, and at least two.
+    Unless their number is given, there are as many as it takes for an average piece to fit one
+    shuffle, and at least two.
     """
+    is_time = isinstance(rows.schema[order].dataType, TimestampType)
+    position = F.unix_micros(order) if is_time else F.col(order)
     lowest, highest, total = rows.agg(F.min(position), F.max(position), F.count("*")).first()
     if lowest is None:
         return []
-    piece_rows = rows.sparkSession.sparkContext.defaultParallelism * _PIECE_ROWS_PER_CORE
-    pieces = pieces or max(_MIN_PIECES, math.ceil(total / piece_rows))
-    return [lowest + (highest - lowest) * number // pieces + 1 for number in range(1, pieces)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces or max(_MIN_PIECES, math.ceil(total / partitions / _ROWS_PER_PARTITION))
+    cuts = [F.lit(lowest + (highest - lowest) * n // pieces + 1) for n in range(1, pieces)]
+    return list(map(F.timestamp_micros, cuts)) if is_time else cuts
 
 
-def split_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFrame]:
-    """All rows, in pieces of which each but the first begins at a cut. Nulls go into the first."""
+def split_at(rows: DataFrame, order: str, cuts: Sequence[Column | datetime]) -> list[DataFrame]:
+    """All rows, in pieces of which each but the first begins at a cut. Nulls go into the first.
+
+    The bounds reach the scan, so a piece skips the files that lie outside it.
+    """
+    position = F.col(order)
     reached = [
         F.lit(True),
         *(position.isNotNull() & (position >= F.lit(cut)) for cut in cuts),
@@ -37,9 +46,9 @@ def split_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFram
     return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
 
 
-def split_evenly(rows: DataFrame, position: Column, pieces: int | None = None) -> list[DataFrame]:
-    """All rows, in consecutive ranges of the whole-number ``position``."""
-    return split_at(rows, position, even_cuts(rows, position, pieces))
+def split_evenly(rows: DataFrame, order: str, pieces: int | None = None) -> list[DataFrame]:
+    """All rows, in consecutive ranges of ``order``."""
+    return split_at(rows, order, even_cuts(rows, order, pieces))
 
 
 def replay(

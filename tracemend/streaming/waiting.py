@@ -52,6 +52,9 @@ class ResponseAwaiter(StreamJob):
             timeouts while the worker is down. Without it, the job waits for the slower topic.
     """
 
+    # A small batch is then written as a few files, and not as one per shuffle partition.
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def __init__(
         self,
         requests: Source,
