@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tracemend.operators.neighbours import BLOCK_ROWS_SETTING
+from tracemend.operators.skew import BLOCK_ROWS_SETTING
 from tracemend.plans import sql
 from tracemend.plans.catalog import jobs
 
@@ -12,10 +12,16 @@ STATEMENTS = sql.statements()
 
 JOBS_THAT_SPLIT_KEYS = [
     "await_responses",
+    "cluster_misses",
     "correlate_responses",
     "error_transitions",
     "fix_recurrence",
+    "lookup_response",
+    "merge_answer_cache",
     "offset_gaps",
+    "resolve_fixes",
+    "resolve_from_cache_or_model",
+    "rule_cause_agreement",
     "timed_out_requests",
     "worker_outages",
 ]

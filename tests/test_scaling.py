@@ -11,9 +11,10 @@ from tests.support import plan_of, rows_of
 from tracemend import diagnose
 from tracemend.operators import neighbours
 from tracemend.operators.correlation import answered_requests
-from tracemend.operators.frames import look_up, small_table
+from tracemend.operators.frames import small_table
 from tracemend.operators.messages import decode_requests
-from tracemend.operators.neighbours import BLOCK_ROWS_SETTING, with_neighbours
+from tracemend.operators.neighbours import with_neighbours
+from tracemend.operators.skew import BLOCK_ROWS_SETTING, hot_keys, look_up
 from tracemend.plans import rule_upkeep, service
 from tracemend.sources.archive import read_table, read_texts
 from tracemend.sources.topics import ArchivedTopic
@@ -88,6 +89,36 @@ def test_a_lookup_splits_a_frequent_key_between_aggregations_on_it(spark, config
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("hot_key", ["7", None])
+def test_a_salted_lookup_spreads_copies_without_any_help_from_spark(spark, configure, hot_key):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 30,
+            BLOCK_ROWS_SETTING: 1_000,
+        }
+    )
+    name = F.col("id").cast("string")
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(name)
+    rows = spark.range(0, 90_000, 1, 30).select(key.alias("key"))
+    hot = hot_keys(rows, "key")
+    assert list(hot.values()) == [pytest.approx(30_000, rel=0.2)]
+    joined = look_up(rows, spark.range(90_000).withColumn("key", name), "key", hot=hot)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 9_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, configure, how):
+    configure({BLOCK_ROWS_SETTING: 2})
+    keys = [1, 2, None] * 9 + [3, 4]
+    rows = small_table(spark, [[key] for key in keys], "key bigint").repartition(5)
+    table = small_table(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key int, value string")
+    salted = look_up(rows, table, "key", how=how, hot=hot_keys(rows, "key"))
+    assert rows_of(salted) == rows_of(rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("block_rows", [1, 7, 60, 10_000])
 def test_neighbours_match_a_plain_search_for_any_block_size(spark, configure, block_rows):
     configure({BLOCK_ROWS_SETTING: block_rows})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemend.functions.prompts import excerpt
 from tracemend.operators.answer_cache import with_request_details
-from tracemend.operators.frames import look_up
+from tracemend.operators.skew import look_up
 
 # A worker's own line counts as much as the line of all workers once it has this many calls.
 _CALLS_TO_TRUST = 30

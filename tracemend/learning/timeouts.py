@@ -13,7 +13,7 @@ from tracemend.functions.diagnosis import matched_rule
 from tracemend.functions.prompts import EXCERPT_LENGTH
 from tracemend.functions.text import or_empty
 from tracemend.operators.correlation import in_time, with_reply
-from tracemend.operators.frames import look_up
+from tracemend.operators.skew import look_up
 from tracemend.rules import BUILTIN_RULES, Rules
 
 TRAITS = ("host", "hour", "workload")

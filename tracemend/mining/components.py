@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.operators.frames import look_up
+from tracemend.operators.skew import SALT, hot_keys, look_up, with_salt
 from tracemend.shipping import ship_package
 from tracemend.sources.folders import materialize
 
@@ -23,10 +23,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     with a great many edges is never gathered in one task. A component is named by one of its nodes.
     """
     ship_package(edges.sparkSession)
+    edges = materialize(edges.select("source", "target"))
     labels = None
     for number in count():
-        # Neighbouring edges are brought together, but a partition that gets too large is split.
-        nearby = edges.select("source", "target").hint("rebalance", "target")
+        # Neighbouring edges are brought together, except for those of a very large hub.
+        salted = with_salt(edges, hot_keys(edges, "target"), "target")
+        nearby = salted.hint("rebalance", "target", SALT).drop(SALT)
         merge = partial(_merge_chunks, chunk_edges, number)
         parts = materialize(nearby.mapInArrow(merge, "node bigint, part bigint, rank bigint"))
         chosen = parts.groupBy("node").agg(F.min_by("part", "rank").alias("component"))
@@ -43,7 +45,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
     renames = merged.toDF("component", "renamed")
-    return look_up(labels, renames, "component").select(
+    return look_up(labels, renames, "component", hot=hot_keys(labels, "component")).select(
         "node", F.coalesce("renamed", "component").alias("component")
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tracemend.mining.components import connected_components
 from tracemend.operators.diagnosis import rule_misses, with_signature
-from tracemend.operators.frames import look_up, with_costly_column
+from tracemend.operators.frames import with_costly_column
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.reports.measures import example_offset, request_count
 from tracemend.rules import Rules
 from tracemend.sources.folders import materialize
@@ -36,7 +37,8 @@ def signature_families(signatures: DataFrame, min_words: int = 5) -> DataFrame:
     families = members.groupBy("component").agg(
         F.min("signature").alias("family"), F.sum("requests").alias("family_requests")
     )
-    return look_up(members, families, "component").select("signature", "family", "family_requests")
+    named = look_up(members, families, "component", hot=hot_keys(components, "component"))
+    return named.select("signature", "family", "family_requests")
 
 
 def _links(nodes: DataFrame, min_words: int) -> DataFrame:

@@ -7,7 +7,7 @@ from tracemend.functions.text import word_set
 from tracemend.mining.families import numbered
 from tracemend.operators.correlation import request_ids
 from tracemend.operators.diagnosis import with_signature
-from tracemend.operators.frames import look_up
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.sources.folders import materialize
 
 
@@ -16,7 +16,7 @@ def triaged_signatures(requests: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = request_ids(labels).withColumn("labelled", F.lit(True))
     signed = with_signature(requests).select("request_id", "signature")
     return (
-        look_up(signed, labelled, "request_id")
+        look_up(signed, labelled, "request_id", hot=hot_keys(requests, "request_id"))
         .groupBy("signature")
         .agg((F.count("labelled") > 0).alias("known"))
     )
@@ -93,8 +93,9 @@ def _shortest_per_tail(known_tails: DataFrame) -> DataFrame:
 def _same_tail_neighbours(new_tails: DataFrame, known_tails: DataFrame) -> DataFrame:
     """Per new node, the best known one with an equal tail, and the similarity this assures."""
     guess = F.max(F.struct(_similarity(F.col("kept")).alias("assured"), "other"))
+    hot = hot_keys(new_tails, "tail")
     return (
-        look_up(new_tails, known_tails.drop("word"), "tail", how="inner")
+        look_up(new_tails, known_tails.drop("word"), "tail", how="inner", hot=hot)
         .groupBy("node")
         .agg(guess.alias("guess"))
         .select("node", "guess.*")

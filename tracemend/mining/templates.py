@@ -10,7 +10,8 @@ from tracemend.functions.diagnosis import matching_rules
 from tracemend.mining.families import numbered
 from tracemend.operators.answer_cache import usable_calls, with_request_details
 from tracemend.operators.diagnosis import rule_misses, with_signature
-from tracemend.operators.frames import look_up, small_table
+from tracemend.operators.frames import small_table
+from tracemend.operators.skew import look_up
 from tracemend.reports.measures import example_offset, request_count
 from tracemend.rules import TRIAL, Rule, Rules, check_rules
 from tracemend.sources.folders import materialize

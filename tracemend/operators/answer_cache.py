@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemend.functions.prompts import excerpt, model_fix, usable_answer
-from tracemend.operators.correlation import request_ids
+from tracemend.operators.correlation import with_id_in
 from tracemend.operators.diagnosis import FROM_CACHE, FROM_DEFAULT, FROM_MODEL
-from tracemend.operators.frames import keep_first, keep_last, look_up
+from tracemend.operators.frames import keep_first, keep_last
 from tracemend.operators.inference import Fallback
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.rules import DEFAULT_FIX
 from tracemend.sources.folders import Folder
 from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
@@ -39,10 +40,9 @@ def with_request_details(
     calls: DataFrame, requests: DataFrame, *details: Column | str
 ) -> DataFrame:
     """Add ``details`` of the first request with each call's id. Calls without one are dropped."""
-    narrow = requests.select("request_id", "request_offset", *details)
-    asked = look_up(narrow, request_ids(calls), "request_id", how="left_semi")
+    asked = with_id_in(requests.select("request_id", "request_offset", *details), calls)
     first = keep_first(asked, "request_id", "request_offset").drop("request_offset")
-    return look_up(calls, first, "request_id", how="inner")
+    return look_up(calls, first, "request_id", how="inner", hot=hot_keys(calls, "request_id"))
 
 
 def usable_calls(calls: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import SECOND
-from tracemend.operators.frames import keep_first, look_up
+from tracemend.operators.frames import keep_first
 from tracemend.operators.messages import drop_blank_errors, response_type
 from tracemend.operators.neighbours import with_neighbours
+from tracemend.operators.skew import hot_keys, look_up
 
 # How long a sender waits for a response. One that comes at the very end is still in time.
 DEADLINE_US = 30 * SECOND
@@ -20,7 +21,7 @@ def responses_for(responses: DataFrame, wanted: DataFrame | str) -> DataFrame:
     if isinstance(wanted, str):
         found = responses.where(F.col("request_id") == wanted)
     else:
-        found = look_up(responses, request_ids(wanted), "request_id", how="left_semi")
+        found = with_id_in(responses, wanted)
     return found.withColumn("error_type", response_type())
 
 
@@ -36,6 +37,12 @@ def request_ids(rows: DataFrame) -> DataFrame:
     return rows.select("request_id").distinct()
 
 
+def with_id_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose request_id occurs in the table ``wanted``."""
+    hot = hot_keys(rows, "request_id")
+    return look_up(rows, request_ids(wanted), "request_id", how="left_semi", hot=hot)
+
+
 def with_reply(requests: DataFrame, responses: DataFrame, *details: Column | str) -> DataFrame:
     """Add what each request with an id and a send time got back first, however late.
 

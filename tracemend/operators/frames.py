@@ -1,4 +1,4 @@
-"""General DataFrame steps, shaped so that a key with a large share of the rows does no harm."""
+"""General DataFrame steps that several operators share."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -36,21 +36,6 @@ def _keep(rows: DataFrame, key: str, order: Sequence[str], extreme) -> DataFrame
     return chosen.select(key, "_row.*").select(*rows.columns)
 
 
-def look_up(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Join rows to a table with one row, or a few, per key. A null key finds nothing.
-
-    Adaptive execution splits a frequent key over many tasks, but only if both sides of the join
-    come straight from a shuffle and no later step relies on its partitioning. A null-safe join
-    has partitioning keys of its own, which ensures both next to an aggregation on the same key.
-    """
-    aliases = {name: f"_key_{name}" for name in key}
-    entries = table.withColumnsRenamed(aliases)
-    for alias in aliases.values():
-        entries = entries.where(F.col(alias).isNotNull())
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(entries, same_key, how).drop(*aliases.values())
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from tracemend.functions.prompts import excerpt, model_fix, prompt, usable_answer
 from tracemend.language_models import Completer, Generation, LanguageModel
 from tracemend.operators.diagnosis import FROM_DEFAULT, FROM_MODEL, diagnose, rule_misses
-from tracemend.operators.frames import look_up, small_table
+from tracemend.operators.frames import small_table
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.shipping import ship_package
 from tracemend.sources.folders import materialize
@@ -105,7 +106,8 @@ def apply_answers(diagnoses: DataFrame, answers: DataFrame) -> DataFrame:
     settled = diagnoses.where(F.col("excerpt").isNull())
     still_open = diagnoses.where(F.col("excerpt").isNotNull()).drop("model_error")
     source = F.when(F.col("answer").isNotNull(), F.col("answer_source"))
-    answered = look_up(still_open, answers, "excerpt").withColumns(
+    hot = hot_keys(still_open, "excerpt")
+    answered = look_up(still_open, answers, "excerpt", hot=hot).withColumns(
         {
             "fix": F.coalesce(model_fix("answer"), "fix"),
             "fix_source": F.coalesce(source, "fix_source"),

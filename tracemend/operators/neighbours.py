@@ -8,11 +8,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS_SETTING = "spark.tracemend.blockRows"
+from tracemend.operators.skew import PROBES_PER_BLOCK, block_rows, hot_keys, key_hash
 
-_DEFAULT_BLOCK_ROWS = 50_000
 _MAX_BLOCKS = 10_000
-_PROBES_PER_BLOCK = 16
 _UNSPLIT = -1
 
 
@@ -26,25 +24,24 @@ def with_neighbours(
 
     This is ``lag`` and ``lead`` without their weakness, which is that one task gets all rows of
     a key. A key with many rows is cut into blocks of consecutive rows that are handled apart, and
-    then the values at the ends of its blocks are handed across the cuts. Finding the cuts runs
-    two small jobs over the key and order columns. They only spread the work: the result is the
-    same wherever they fall.
+    then the values at the ends of its blocks are handed across the cuts. The cuts come from a
+    bounded sample of the key and order columns. They only spread the work: the result is the same
+    wherever they fall.
     """
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = F.array(key_hash, *order)
-    cuts = _find_cuts(rows.select(position))
+    position = F.array(key_hash(*keys), *order)
+    cuts = _find_cuts(rows, keys, position)
     valued = rows.withColumn("_value", value)
     if not cuts:
         return _scan(valued, keys, order).drop("_value")
 
-    is_split = key_hash.isin(sorted({cut[0] for cut in cuts}))
+    is_split = key_hash(*keys).isin(sorted({cut[0] for cut in cuts}))
     number = F.when(is_split, _rank(position, cuts)).otherwise(_UNSPLIT)
     numbered = valued.withColumn("_block", number)
     block = [*keys, "_block"]
     beyond = _values_beyond_blocks(numbered.where(is_split), keys, order)
     return (
         _scan(numbered, block, order)
-        # There are at most two blocks for each cut, and at most _MAX_BLOCKS cuts.
+        # There are at most two blocks for each cut, and about _MAX_BLOCKS cuts at the most.
         .join(F.broadcast(beyond), block, "left")
         .withColumn("previous", F.coalesce("previous", "_before"))
         .withColumn("next", F.coalesce("next", "_after"))
@@ -77,15 +74,15 @@ def _values_beyond_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[
     )
 
 
-def _find_cuts(positions: DataFrame) -> list[list[int]]:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> list[list[int]]:
     """Sorted positions that lie about one block apart within the keys that fill several blocks."""
-    block_rows = int(positions.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-    total = positions.count()
-    if total <= block_rows:
+    hot = hot_keys(rows, *keys)
+    if not hot:
         return []
-    block_rows = max(block_rows, total // _MAX_BLOCKS)
-    stride = min(_PROBES_PER_BLOCK, block_rows)
-    probes = sorted(row[0] for row in positions.sample(stride / block_rows, seed=1).collect())
+    block = max(block_rows(rows.sparkSession), sum(hot.values()) // _MAX_BLOCKS)
+    stride = min(PROBES_PER_BLOCK, block)
+    positions = rows.where(key_hash(*keys).isin(*hot)).select(position)
+    probes = sorted(row[0] for row in positions.sample(stride / block, seed=1).collect())
     return [
         cut
         for _, key_probes in groupby(probes, key=itemgetter(0))

@@ -65,7 +65,8 @@ def predict_model_time(spark: SparkSession, archive: str, cut: datetime = DEFAUL
     calls = read_table(spark, archive, "model_calls")
     examples = materialize(call_times.warm_calls(calls, read_table(spark, archive, "requests")))
     earlier, later = _split(examples, "started_at", cut)
-    predicted = call_times.with_predicted_time(later, call_times.fit_call_times(earlier))
+    lines = materialize(call_times.fit_call_times(earlier))
+    predicted = call_times.with_predicted_time(later, lines)
     error = call_times.relative_squared_error(predicted, earlier)
     log.info("call time model: squared error relative to predicting the mean %s", error)
     return predicted.select("call_id", "duration_ms", "predicted_ms")

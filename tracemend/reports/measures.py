@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import floor_divide
+from tracemend.sources.folders import materialize
 
 # Values per bin of an exact percentile search. No task ever sorts more than one bin.
 _BIN_WIDTH = 1 << 16
@@ -50,7 +51,8 @@ def exact_percentiles(
     binned = rows.withColumn("_bin", floor_divide(F.col(value), _BIN_WIDTH))
     group = Window.partitionBy(*groups)
     rank = floor_divide(F.col("_percent") * F.col("total") + 99, 100)
-    targets = (
+    # Once stored, the few target bins have a known size, and Spark need not shuffle the rows.
+    targets = materialize(
         binned.groupBy(*groups, "_bin")
         .count()
         .withColumn("_below", F.sum("count").over(group.orderBy("_bin")) - F.col("count"))

@@ -15,6 +15,7 @@ from tracemend.functions.clock import (
 from tracemend.functions.prompts import is_model_fix
 from tracemend.operators.correlation import in_time, waits, with_reply
 from tracemend.operators.neighbours import with_neighbours
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.reports.measures import (
     account_count,
     exact_percentiles,
@@ -111,10 +112,11 @@ def worker_outages(
     """
     sent = F.unix_micros("sent_at")
     timed = requests.where(sent.isNotNull()).withColumn("slot", floor_divide(sent, silence_us))
+    # Once stored, the silences have a known size, and Spark need not shuffle the requests.
+    silences = materialize(_silences_by_slot(timed, responses, silence_us))
     begin, end = F.col("from_us"), F.col("until_us")
     return (
-        # Once stored, the silences have a known size, and Spark need not shuffle the requests.
-        timed.join(materialize(_silences_by_slot(timed, responses, silence_us)), "slot")
+        look_up(timed, silences, "slot", how="inner", hot=hot_keys(timed, "slot"))
         .where((sent > begin) & (sent < end))
         .groupBy(
             F.timestamp_micros(begin).alias("silent_from"),

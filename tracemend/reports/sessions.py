@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tracemend.functions.clock import MINUTE, floor_divide
 from tracemend.functions.diagnosis import error_type
-from tracemend.operators.frames import look_up, small_table
+from tracemend.operators.frames import small_table
 from tracemend.operators.neighbours import with_neighbours
+from tracemend.operators.skew import look_up
 from tracemend.sources.folders import materialize
 
 SESSION_GAP_US = 30 * MINUTE
