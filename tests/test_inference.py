@@ -141,7 +141,7 @@ def test_rows_that_lacked_a_model_can_be_completed_from_the_stored_table(spark,
     assert rows_of(completed, *expected.columns) == rows_of(expected)
 
 
-def test_a_caching_worker_only_asks_again_where_it_got_no_answer(spark, folder, tmp_path):
+def test_a_caching_worker_only_asks_again_where_it_got_no_answer(spark, folder, tmp_path, caplog):
     model = RecordingModel(tmp_path)
     requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
     journal = AppendTable(folder / "journal")
@@ -159,6 +159,7 @@ def test_a_caching_worker_only_asks_again_where_it_got_no_answer(spark, folder,
         (6, "cache", "[LLM] new", None),
     ]
     assert len(model.records("call")) == fallback.calls.read().count() == 4
+    assert caplog.text.count("ValueError: bad token") == 2
 
 
 def test_gguf_weights_are_run_with_the_generation_settings(tmp_path, monkeypatch):

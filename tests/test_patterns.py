@@ -131,6 +131,9 @@ def test_keywords_are_the_longest_required_text(pattern, expected):
     ("pattern", "text", "captured"),
     [
         (r"exit (?P<exit_code>\d+)", "EXIT 12", "12"),
+        (r"(?P<a_word>\w+) (?P=a_word)\b", "so it it is", "it"),
+        (r"(?<a_word>\w+) \k<a_word>\b", "so it it is", "it"),
+        (r"exit(?# of [a job) (\d+)", "exit 3", "3"),
         (r"got {(\w+)}", "got {größe}", "größe"),
         (r"(ab{,2})", "abbb", "abb"),
         (r"([[\]]+)", "a[]b", "[]"),

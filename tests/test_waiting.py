@@ -1,5 +1,7 @@
 """The waiting side gives each request one outcome, wherever the batches and restarts fall."""
 
+import time
+
 import pytest
 
 from tests.support import assert_same_rows, forget_last_commit, messages, rows_of, run_sql, wire
@@ -59,6 +61,20 @@ def test_a_bounded_lag_gives_timeouts_while_the_worker_is_down(folder, max_lag_u
     assert topics.step(asked=[(1, 0, "a"), (2, 91, "b")]) == expected
 
 
+def test_a_live_wait_times_out_while_both_topics_are_silent(spark, folder):
+    topics = Topics(folder, deadline_us=SECOND, max_lag_us=SECOND, live=True)
+    topics.requests.publish(messages(spark, (1, 0, wire(request_id="a"))))
+    awaiter = topics.awaiter()
+    query = awaiter.start()
+    give_up = time.monotonic() + 60
+    try:
+        while awaiter.outcomes.read().isEmpty() and time.monotonic() < give_up:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    assert rows_of(awaiter.outcomes.read(), "request_id", "status") == [("a", "timed_out")]
+
+
 def test_allowed_disorder_lets_an_earlier_response_overtake(folder):
     topics = Topics(folder, disorder_us=5 * SECOND)
     assert topics.step(asked=[(1, 0, "a")], answered=[(1, 4, "a"), (2, 6, "x")]) == []

@@ -81,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_seconds(wait, "--deadline", DEADLINE_US, "how long a sender waits")
     _add_seconds(wait, "--disorder", SECOND, "how far a topic may be out of time order")
     _add_seconds(wait, "--max-lag", MINUTE, "how far one topic may trail the other")
+    wait.add_argument("--live", action="store_true", help="also settle requests by the wall clock")
 
     collect = command("collect", _collect, "responses")
     collect.add_argument("--first-only", action="store_true", help="leave redeliveries out")
@@ -152,6 +153,7 @@ def _await(spark: SparkSession, arguments: Arguments) -> None:
         deadline_us=arguments.deadline,
         disorder_us=arguments.disorder,
         max_lag_us=arguments.max_lag,
+        live=arguments.live,
     )
     _serve(awaiter, arguments)
 

@@ -30,7 +30,7 @@ _NEXT_NAME = f"{_WORDS_WITHOUT_NAME}(?:{_UP_TO_NAME})({_CLASS_NAMES}|{_ERROR_COD
 def error_type(text: Text) -> Column:
     """The first exception class or system error code in the text, else ``UnknownError``."""
     name = F.regexp_extract(text, rf"\A{_NEXT_NAME}", 1)
-    return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_TYPE))
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_TYPE)).alias("error_type")
 
 
 def all_error_types(text: Text) -> Column:
@@ -44,7 +44,7 @@ def suggested_fix(text: Text, rules: Rules = BUILTIN_RULES) -> Column:
         (test, filled_template(rule, partial(capture, text, rule)))
         for rule, test in rule_tests(text, rules)
     )
-    return F.coalesce(fixes, F.lit(DEFAULT_FIX))
+    return F.coalesce(fixes, F.lit(DEFAULT_FIX)).alias("fix")
 
 
 def matched_rule(text: Text, rules: Rules = BUILTIN_RULES, as_of: str | None = None) -> Column:

@@ -53,22 +53,19 @@ def diagnosis_functions(spark: SparkSession, archive: str) -> DataFrame:
 
     Each capture's content is judged as it is, unstripped. Neither result is ever null.
     """
-    return read_table(spark, archive, "captures").select(
-        "capture_id",
-        error_type("content").alias("error_type"),
-        suggested_fix("content").alias("fix"),
-    )
+    captures = read_table(spark, archive, "captures")
+    return captures.select("capture_id", error_type("content"), suggested_fix("content"))
 
 
 def fix_function(spark: SparkSession, archive: str) -> DataFrame:
     """Give each archived error only its fix, with the column function alone."""
-    return read_texts(spark, archive).select("request_offset", suggested_fix("error").alias("fix"))
+    return read_texts(spark, archive).select("request_offset", suggested_fix("error"))
 
 
 def error_type_function(spark: SparkSession, archive: str) -> DataFrame:
     """Give each archived error only its type, with the column function alone."""
     requests = read_table(spark, archive, "requests")
-    return requests.select("request_offset", error_type("error").alias("error_type"))
+    return requests.select("request_offset", error_type("error"))
 
 
 def custom_rules(spark: SparkSession, archive: str) -> DataFrame:

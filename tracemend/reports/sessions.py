@@ -166,5 +166,5 @@ def _timed_errors(requests: DataFrame) -> DataFrame:
         "account_id",
         F.unix_micros("sent_at").alias("time_us"),
         "request_offset",
-        error_type("error").alias("error_type"),
+        error_type("error"),
     )

@@ -9,6 +9,8 @@ _FLAGS = "(?idU)"
 _TOKEN = re.compile(
     r"""
       \\Q.*?\\E                                    # quoted text
+    | \(\?\#[^)]*\)                                # comment
+    | \(\?P=\w+\) | \\k<\w+>                       # repeat of a named group
     | \\[pPxN]\{[^}]*\}                            # escape with an argument
     | \\.                                          # any other escape
     | \[\^?+\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+\]   # character class
@@ -18,6 +20,8 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
+_NAMED_GROUP = re.compile(r"\(\?P?<(\w+)>")
+_NAMED_REPEAT = re.compile(r"(?:\(\?P=|\\k<)(\w+)[)>]")
 _CLASS_MEMBER = re.compile(r"\[:[a-z]+:\]|\\.|.", re.DOTALL)
 _REPEAT = re.compile(r"[*+?]|\{.+\}")
 _ASCII_LITERAL = re.compile(r"(?![.^$*+?(])[ -~]|\\(?![0-9A-Za-z])[ -~]")
@@ -48,13 +52,22 @@ def _jvm_spelling(token: str) -> str:
         return r"\{"
     if token.startswith("{,"):
         return "{0" + token[1:]
-    if token.startswith("(?P<"):
-        return "("
+    if token.startswith("(?#"):
+        return ""
+    if group := _NAMED_GROUP.fullmatch(token):
+        return f"(?<{_jvm_name(group[1])}>"
+    if repeat := _NAMED_REPEAT.fullmatch(token):
+        return rf"\k<{_jvm_name(repeat[1])}>"
     if token.startswith("[") and len(token) > 1:
         return "[" + "".join(map(_jvm_class_member, _CLASS_MEMBER.findall(token[1:])))
     return token
 
 
+def _jvm_name(name: str) -> str:
+    """The JVM allows only ASCII letters and digits in the name of a group."""
+    return f"g{name.encode().hex()}"
+
+
 def _jvm_class_member(member: str) -> str:
     if member.startswith("[:"):
         return rf"\p{{{member[2:-2]}}}"

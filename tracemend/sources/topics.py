@@ -24,8 +24,7 @@ EARLIEST = "earliest"
 
 _KAFKA_SCHEME = "kafka://"
 
-# A folder's offsets start from the clock, which leaves room for four million rows a millisecond.
-_OFFSETS_PER_MILLISECOND = 1 << 22
+# The bits of a monotonically increasing id that count the rows within a task.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
 
@@ -111,7 +110,8 @@ class FolderTopic:
         return stream.where(F.unix_micros("_metadata.file_modification_time") > int(position))
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
-        first_offset = time.time_ns() // 1_000_000 * _OFFSETS_PER_MILLISECOND
+        # No task writes a row per nanosecond, so offsets that start from the clock keep rising.
+        first_offset = time.time_ns()
         row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
         stamped = messages.withColumns(
             {

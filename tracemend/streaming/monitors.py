@@ -55,7 +55,7 @@ class ErrorWindows(_Summary):
         start = period_start(period_number("sent_at", self._window_us), self._window_us)
         return self._requests.where(F.col("sent_at").isNotNull()).select(
             start.alias("window_start"),
-            error_type("error").alias("error_type"),
+            error_type("error"),
             F.lit(1).cast("bigint").alias("requests"),
         )
 

@@ -25,6 +25,9 @@ _MESSAGE_SCHEMA = (
 _FINAL_PART = "final"
 _BEFORE_ANY_TIME = -(1 << 62)
 
+# The latest time seen, by is_request. That is null for the ticks of the wall clock.
+_Latest = dict[bool | None, int]
+
 
 class _Clocks(NamedTuple):
     """The broker time, in microseconds, before which each topic has nothing more to deliver."""
@@ -50,6 +53,8 @@ class ResponseAwaiter(StreamJob):
         disorder_us: how far a topic's messages may be out of time order.
         max_lag_us: how far the reading of one topic may fall behind the other. Set it to get
             timeouts while the worker is down. Without it, the job waits for the slower topic.
+        live: let the wall clock count as a third topic, so that with ``max_lag_us`` outcomes also
+            come while no messages do. Only for a job that never falls further behind than that.
     """
 
     # A small batch is then written as a few files, and not as one per shuffle partition.
@@ -65,6 +70,7 @@ class ResponseAwaiter(StreamJob):
         deadline_us: int = DEADLINE_US,
         disorder_us: int = 0,
         max_lag_us: int | None = None,
+        live: bool = False,
     ):
         super().__init__(folder / "checkpoint")
         self.outcomes = AppendTable(folder / "outcomes", OUTCOME_SCHEMA)
@@ -75,6 +81,7 @@ class ResponseAwaiter(StreamJob):
         self._deadline_us = deadline_us
         self._disorder_us = disorder_us
         self._max_lag_us = max_lag_us
+        self._live = live
 
     def stream(self) -> DataFrame:
         if self.outcomes.has_part(_FINAL_PART):
@@ -97,7 +104,12 @@ class ResponseAwaiter(StreamJob):
             "error_type",
             "fix",
         )
-        return requests.unionByName(responses, allowMissingColumns=True)
+        messages = requests.unionByName(responses, allowMissingColumns=True)
+        if not self._live:
+            return messages
+        seconds = self.checkpoint.spark.readStream.format("rate").load(numPartitions=1)
+        ticks = seconds.select(F.unix_micros("timestamp").alias("time_us"))
+        return messages.unionByName(ticks, allowMissingColumns=True)
 
     def write(self, batch: Batch) -> bool:
         earlier = self._carried_after(batch.batch_id - 1)
@@ -106,7 +118,8 @@ class ResponseAwaiter(StreamJob):
             wait_ends = F.col("time_us") + F.least("wait_us", F.lit(self._deadline_us))
             settled = wait_ends < self._clocks(latest).responses
             with cached(self._pair(messages)) as paired:
-                written = self.outcomes.append(self._outcomes(paired.where(settled)), batch.name)
+                outcomes = self._outcomes(paired.where(settled))
+                written = outcomes.isEmpty() or self.outcomes.append(outcomes, batch.name)
                 carried = self._still_needed(messages, paired.where(~settled), latest)
                 self._carried.write_once(str(batch.batch_id), carried)
         # The batch before is kept, because a replay of this one would start from it again.
@@ -122,9 +135,10 @@ class ResponseAwaiter(StreamJob):
         """Settle the waiting requests, once both topics have ended and have been drained."""
         self.outcomes.append(self._outcomes(self._pair(self._carried_now())), _FINAL_PART)
 
-    def _clocks(self, latest: dict[bool, int]) -> _Clocks:
+    def _clocks(self, latest: _Latest) -> _Clocks:
+        now = max(latest.values(), default=_BEFORE_ANY_TIME)
         seen = [latest.get(is_request, _BEFORE_ANY_TIME) for is_request in (True, False)]
-        floor = _BEFORE_ANY_TIME if self._max_lag_us is None else max(seen) - self._max_lag_us
+        floor = _BEFORE_ANY_TIME if self._max_lag_us is None else now - self._max_lag_us
         return _Clocks(*(max(time - self._disorder_us, floor) for time in seen))
 
     @staticmethod
@@ -150,9 +164,7 @@ class ResponseAwaiter(StreamJob):
             F.when(answered, F.col("wait_us")).alias("wait_us"),
         )
 
-    def _still_needed(
-        self, messages: DataFrame, waiting: DataFrame, latest: dict[bool, int]
-    ) -> DataFrame:
+    def _still_needed(self, messages: DataFrame, waiting: DataFrame, latest: _Latest) -> DataFrame:
         """Waiting requests, responses that may yet answer one, and how far each topic has come."""
         useful = ~F.col("is_request") & (F.col("time_us") >= min(self._clocks(latest)))
         responses = messages.where(useful & F.col("request_id").isNotNull())

@@ -103,14 +103,21 @@ class Worker(StreamJob):
             # Publishing from the journal computes each answer once and keeps the two in step.
             self.journal.append(answers, batch.name)
             answers = self.journal.read(batch.name)
+        model_error = F.lit(None).cast("string") if self._fallback is None else F.col("model_error")
         tally = Observation()
         counted = answers.observe(
             tally,
             F.min("request_offset").alias("first_offset"),
             F.max("request_offset").alias("last_offset"),
             F.count("*").alias("messages"),
+            F.max(model_error).alias("model_error"),
         )
         published = self.responses.publish(encode_responses(counted), batch.name)
-        if published and (counts := tally.get).get("messages"):
-            self._on_batch(BatchReport(batch.batch_id, **counts))
+        if published and tally.get.get("messages"):
+            self._report(batch.batch_id, **tally.get)
         return published
+
+    def _report(self, batch_id: int, model_error: str | None, **counts: int) -> None:
+        if model_error is not None:
+            log.warning("batch %d: the model failed on some messages: %s", batch_id, model_error)
+        self._on_batch(BatchReport(batch_id, **counts))
