@@ -1,5 +1,7 @@
 """The commands, run in this process on folder topics."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import at, rows_of, table
@@ -73,3 +75,8 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])
     assert set(jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in guide] == []

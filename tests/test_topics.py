@@ -1,11 +1,14 @@
 """The two transports. Kafka is tested up to the connector, which needs a broker to go further."""
 
+import json
 from unittest.mock import MagicMock
 
 import pytest
 
-from tests.support import messages, rows_of
+from tests.fake_kafka import FakeKafka
+from tests.support import messages, rows_of, wire
 from tracemend.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, open_topic
+from tracemend.streaming.worker import BatchReport, Worker
 
 
 def test_an_address_chooses_the_transport(spark, folder):
@@ -41,6 +44,24 @@ def test_kafka_gets_unkeyed_values_and_only_the_client_options():
     }
 
 
+def test_a_worker_runs_from_one_kafka_topic_to_another(spark, folder, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeKafka)
+    monkeypatch.setattr("tracemend.sources.topics._CONNECTOR", FakeKafka.name())
+    for name in ("errors", "fixes"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "errors" / "0").write_bytes(wire(request_id="a", error="Cannot find module 'x'"))
+    topics = [KafkaTopic(spark, str(tmp_path), name) for name in ("errors", "fixes")]
+    reports = []
+    query = Worker(*topics, folder / "saved", start_at=EARLIEST, on_batch=reports.append).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    responses = [json.loads(file.read_bytes()) for file in (tmp_path / "fixes").iterdir()]
+    assert responses == [{"request_id": "a", "error_type": "UnknownError", "fix": "npm install x"}]
+    assert reports == [BatchReport(0, 0, 0, 1)]
+
+
 def test_folder_offsets_are_unique_and_rise_from_batch_to_batch(spark, folder):
     topic = FolderTopic(folder)
     for value in (b"first", b"second"):

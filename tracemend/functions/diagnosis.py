@@ -40,6 +40,7 @@ def all_error_types(text: Text) -> Column:
 
 def suggested_fix(text: Text, rules: Rules = BUILTIN_RULES) -> Column:
     """The fix of the first rule that matches the text, else the default fix."""
+    text = or_empty(text)
     fixes = first_true(
         (test, filled_template(rule, partial(capture, text, rule)))
         for rule, test in rule_tests(text, rules)
@@ -100,7 +101,7 @@ def filled_template(rule: Rule, captured: Callable[[int], Column]) -> Column:
 
 def capture(text: Text, rule: Rule, group: int) -> Column:
     """What a group takes in the rule's leftmost match. Group 0 is the whole match."""
-    return F.regexp_extract(or_empty(text), spark_regex(rule.pattern), group)
+    return F.regexp_extract(text, spark_regex(rule.pattern), group)
 
 
 def first_insertion(text: Text, rule: Rule) -> Column:
@@ -114,7 +115,7 @@ def text_before_match(text: Text, rule: Rule) -> Column:
 
     Its length locates the match in characters, where ``regexp_instr`` counts UTF-16 units.
     """
-    return F.regexp_replace(or_empty(text), f"(?:{spark_regex(rule.pattern)})(?s:.*)", "")
+    return F.regexp_replace(text, f"(?:{spark_regex(rule.pattern)})(?s:.*)", "")
 
 
 def for_rule(rule_id: Column, rules: Rules, value: Callable[[Rule], Column]) -> Column:

@@ -1,6 +1,6 @@
 """Apply rules to the errors of a table or stream. None of these steps shuffles or runs Python."""
 
-from collections import defaultdict
+from collections.abc import Collection, Mapping
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tracemend.functions.diagnosis import (
     matched_rule,
     text_before_match,
 )
-from tracemend.functions.text import signature
+from tracemend.functions.text import or_empty, signature
 from tracemend.operators.frames import with_costly_column
 from tracemend.rules import BUILTIN_RULES, DEFAULT_FIX, Rule, Rules
 from tracemend.rules.loading import group_count
@@ -70,21 +70,19 @@ def rule_misses(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
 
 def locate_matches(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
     """``rule_hits`` with matched_text and match_start, counted in characters from 1."""
-    before = for_rule(F.col("rule_id"), rules, partial(text_before_match, "error"))
+    text = or_empty("error")
+    before = for_rule(F.col("rule_id"), rules, partial(text_before_match, text))
     return rule_hits(rows, rules).withColumns(
-        {"match_start": F.length(before) + 1, "matched_text": _winners_group("error", rules, 0)}
+        {"match_start": F.length(before) + 1, "matched_text": _winners_group(text, rules, 0)}
     )
 
 
 def explain_matches(rows: DataFrame, rules: Rules = BUILTIN_RULES) -> DataFrame:
     """``locate_matches`` with captures, the text of each group of the winning pattern."""
-
-    def captures(rule: Rule) -> Column:
-        groups = range(1, group_count(rows.sparkSession, rule.pattern) + 1)
-        return F.array(*(capture("error", rule, group) for group in groups)).cast("array<string>")
-
-    located = locate_matches(rows, rules)
-    return located.withColumn("captures", for_rule(F.col("rule_id"), rules, captures))
+    spark = rows.sparkSession
+    numbers = {rule: range(1, group_count(spark, rule.pattern) + 1) for rule in rules}
+    groups = F.array(*_winners_groups(or_empty("error"), numbers).values()).cast("array<string>")
+    return locate_matches(rows, rules).withColumn("captures", F.array_compact(groups))
 
 
 def with_signature(rows: DataFrame) -> DataFrame:
@@ -93,10 +91,19 @@ def with_signature(rows: DataFrame) -> DataFrame:
     return signed.where(F.col("signature") != "")
 
 
-def _winners_group(text: str, rules: Rules, group: int) -> Column:
+def _winners_group(text: Column, rules: Rules, group: int) -> Column:
+    """The text of a group if one of these rules has won, else null."""
     return for_rule(F.col("rule_id"), rules, lambda rule: capture(text, rule, group))
 
 
+def _winners_groups(text: Column, wanted: Mapping[Rule, Collection[int]]) -> dict[int, Column]:
+    """``_winners_group`` in the order of the group numbers, each for the rules that want it."""
+    return {
+        group: _winners_group(text, [rule for rule in wanted if group in wanted[rule]], group)
+        for group in sorted(set().union(*wanted.values()))
+    }
+
+
 # Building the expressions below takes a good part of a one-second micro-batch, so they are kept.
 _winner = lru_cache(maxsize=16)(matched_rule)
 
@@ -104,13 +111,10 @@ _winner = lru_cache(maxsize=16)(matched_rule)
 @lru_cache(maxsize=16)
 def _groups_and_fix(text: str, rules: tuple[Rule, ...]) -> tuple[dict[str, Column], Column]:
     """The groups that the winner's template uses, by column name, and the fix made of them."""
-    users = defaultdict(list)
-    for rule in rules:
-        for group in {slot.group for slot in rule.slots}:
-            users[group].append(rule)
-    groups = {f"_group_{group}": _winners_group(text, users[group], group) for group in users}
+    used = {rule: {slot.group for slot in rule.slots} for rule in rules}
+    groups = {f"_group_{n}": value for n, value in _winners_groups(or_empty(text), used).items()}
 
     def fix(rule: Rule) -> Column:
-        return filled_template(rule, lambda group: F.col(f"_group_{group}"))
+        return filled_template(rule, lambda n: F.col(f"_group_{n}"))
 
     return groups, F.coalesce(for_rule(F.col("rule_id"), rules, fix), F.lit(DEFAULT_FIX))

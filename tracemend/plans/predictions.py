@@ -15,6 +15,7 @@ from tracemend.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The end of training, unless a job is given its own.
 DEFAULT_CUT = datetime(2025, 3, 13, tzinfo=UTC)
 
 
@@ -28,15 +29,17 @@ def predict_cause(
     """
     earlier, later = _split(read_texts(spark, archive), "sent_at", cut)
     labels = read_table(spark, archive, "triage_labels")
-    path = f"{output_folder(spark, output).path}/cause-model-{uuid.uuid4().hex}"
-    model = None
-    if causes.train_cause_model(with_cause(earlier, labels), path):
-        model = causes.load_cause_model(path)
-        accuracy = causes.cause_accuracy(causes.predict_causes(with_cause(later, labels), model))
-        log.info("cause model at %s: accuracy on the later labelled requests %s", path, accuracy)
-    return causes.predict_causes(later, model).select(
-        "request_offset", F.col("predicted_cause").alias("cause"), "confidence"
+    folder = output_folder(spark, output)
+    path = f"{folder.path}/model-{uuid.uuid4().hex}"
+    is_trained = causes.train_cause_model(with_cause(earlier, labels), path)
+    scored = causes.predict_causes(later, causes.load_cause_model(path) if is_trained else None)
+    predictions = VersionedTable(folder / "predictions").replace(
+        scored.select("request_offset", "request_id", "predicted_cause", "confidence")
     )
+    if is_trained:
+        accuracy = causes.cause_accuracy(with_cause(predictions, labels))
+        log.info("cause model at %s: accuracy on the later labelled requests %s", path, accuracy)
+    return predictions.drop("request_id").withColumnRenamed("predicted_cause", "cause")
 
 
 def predict_timeouts(

@@ -28,6 +28,7 @@ from tracemend.streaming.replay import even_cuts, replay, split_at, split_evenly
 from tracemend.streaming.waiting import ResponseAwaiter
 from tracemend.streaming.worker import BatchReport, Worker
 
+# When a rehearsed start, subscription or rule release happens, unless a job is given its own time.
 DEFAULT_SWITCH_TIME = datetime(2025, 3, 18, tzinfo=UTC)
 
 _STAND_IN = StandInModel()

@@ -181,7 +181,10 @@ def fix_recurrence(requests: DataFrame, rules: Rules, within_us: int = 10 * MINU
 
 
 def cause_agreement(requests: DataFrame, labels: DataFrame, rules: Rules) -> DataFrame:
-    """Per rule, the cause that staff gave most often to its wins, and that cause's share."""
+    """Per rule, the cause that staff gave most often to its wins, and that cause's share.
+
+    Few requests have a label, so the join comes first and the rules run on those alone.
+    """
     labelled = with_cause(requests.select("request_id", "error"), labels)
     top = F.min(F.struct((-F.col("count")).alias("rank"), "cause"))
     return (

@@ -79,7 +79,8 @@ def hourly_service_level(requests: DataFrame, responses: DataFrame) -> DataFrame
 def backlog_by_minute(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per minute, the waits that started and finished and how many were open at its end.
 
-    Each day is summed on its own, starting from what the days before it left open.
+    Each day is summed on its own, starting from what the days before it left open. Only that
+    carry-over, one row per day, is computed in a single task.
     """
     sent = F.unix_micros("sent_at")
     is_end = F.col("is_end") == 1

@@ -23,6 +23,7 @@ LATEST = "latest"
 EARLIEST = "earliest"
 
 _KAFKA_SCHEME = "kafka://"
+_CONNECTOR = "kafka"
 
 # The bits of a monotonically increasing id that count the rows within a task.
 _ROW_NUMBER_MASK = (1 << 33) - 1
@@ -71,7 +72,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
-        messages.select("value").write.format("kafka").options(**options).mode("append").save()
+        messages.select("value").write.format(_CONNECTOR).options(**options).mode("append").save()
         return True
 
     def _load(self, reader, start_at: str) -> DataFrame:
@@ -82,7 +83,7 @@ class KafkaTopic:
             "failOnDataLoss": "false",
             **self.options,
         }
-        records = reader.format("kafka").options(**options).load()
+        records = reader.format(_CONNECTOR).options(**options).load()
         broker_time = F.col("timestamp").alias("broker_time")
         return records.select("partition", "offset", broker_time, "value")
 
