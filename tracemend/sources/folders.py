@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Folder:
@@ -98,7 +99,45 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where the loss of an executor cannot hurt them."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step').path}/rows"
-    rows.write.parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """The intermediate results of one computation, which are removed when its ``with`` block ends.
+
+    What the computation returns must not read them any more, so pass it through ``materialize``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but only until the block ends or the result is released."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _store(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *results: DataFrame) -> None:
+        """Remove results of ``keep`` early. Any other DataFrame is left alone."""
+        for rows in results:
+            if (folder := self._folders.pop(rows, None)) is not None:
+                folder._file_system.delete(folder._location, True)
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write the rows and read them back. The shuffle files of the write are freed at once."""
+    spark, path = rows.sparkSession, f"{folder.path}/rows"
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
