@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, rows_of, table
 from tracemend.cli import build_parser, main
 from tracemend.plans.catalog import jobs
-from tracemend.sources.tables import AppendTable, VersionedTable
+from tracemend.sources.tables import AppendTable, VersionedTable, read_stored
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def test_a_captured_output_travels_through_all_services(spark, run, folder, tmp_
     for name, count in (("log", 2), ("wait/outcomes", 1), ("kept/responses", 2)):
         assert rows_of(AppendTable(folder / name).read(), "error_type", "fix") == [answer] * count
     assert spark.read.parquet(f"{folder.path}/copy/messages").count() == 2
-    assert set(rows_of(VersionedTable(folder / "alerts/summary").read(), "misses")) == {(0,)}
+    assert set(rows_of(read_stored(folder / "alerts/summary"), "misses")) == {(0,)}
 
 
 def test_any_table_can_be_diagnosed_with_a_rule_table(run, folder, tmp_path, odd_archive):
@@ -71,6 +71,19 @@ def test_a_job_takes_its_parameters_as_options(spark, run, folder, odd_archive):
     assert found == [(at(days=1),), (at(days=1, hours=1),)]
 
 
+def test_a_model_job_must_be_told_which_model_to_ask(spark, run, folder, odd_archive, capsys):
+    job = f"run infer_fixes {odd_archive} --output @out"
+    with pytest.raises(SystemExit):
+        run(job)
+    run(f"{job} --stand-in")
+    run(f"{job} --model @absent.gguf --model-threads 2 --context-tokens 512 --max-tokens 9")
+    reasons = set(rows_of(read_stored(folder / "out"), "model_error"))
+    assert reasons == {(f"FileNotFoundError: no model weights at '{folder.path}/absent.gguf'",)}
+    capsys.readouterr()
+    run("superseded @out")
+    assert capsys.readouterr().out == f"{folder.path}/out/_replaced/0000000001\n"
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])

@@ -96,12 +96,21 @@ def test_expected_errors_solve_their_equations(spark, archive):
     assert rows_of(errors.expected_errors_left(spark, archive)) == expected
 
 
-def test_types_beyond_the_dense_ones_get_the_same_values(spark):
-    sessions = ["ab" * 2000, "a" + "c" * 300 + "db", "e", "def", *["ab"] * 400]
+def check_sessions(spark, sessions, **settings):
     steps = Counter(step for session in sessions for step in pairwise([*session, END]))
     transitions = [(*step, count) for step, count in steps.items()]
     frame = small_table(spark, transitions, "from_type string, to_type string, transitions bigint")
-    assert rows_of(expected_errors_left(frame, dense_types=2)) == solve_directly(transitions)
+    assert rows_of(expected_errors_left(frame, **settings)) == solve_directly(transitions)
+
+
+def test_types_get_the_same_values_however_small_the_blocks(spark):
+    sessions = ["ab" * 2000, "a" + "c" * 300 + "db", "e", "def", *["ab"] * 400]
+    check_sessions(spark, sessions, block_types=1)
+
+
+def test_thousands_of_types_with_a_rare_cycle_are_solved(spark):
+    sessions = [[f"t{number}", "common", "other"] for number in range(3_000)]
+    check_sessions(spark, [*sessions, ["rare a", "rare b"] * 25])
 
 
 def test_the_sample_has_twenty_true_diagnoses_per_rule(spark, archive):

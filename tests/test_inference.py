@@ -162,6 +162,39 @@ def test_a_caching_worker_only_asks_again_where_it_got_no_answer(spark, folder,
     assert caplog.text.count("ValueError: bad token") == 2
 
 
+def test_the_answers_of_one_model_are_never_served_for_another(spark, folder, tmp_path):
+    def fixes(fallback):
+        return rows_of(diagnose_with_fallback(errors(spark, "odd"), fallback), "fix_source", "fix")
+
+    cache = AnswerCache(folder / "cache")
+    stand_in = CachingFallback(cache, ModelFallback(StandInModel()))
+    [(source, hint)] = fixes(stand_in)
+    assert source == "llm" and fixes(stand_in) == [("cache", hint)]
+    assert fixes(cache) == [("default", NO_FIX)]
+    other = CachingFallback(cache, ModelFallback(RecordingModel(tmp_path)))
+    assert fixes(other) == [("llm", "[LLM] odd")]
+
+
+def test_a_job_that_keeps_its_output_needs_a_model(spark, odd_archive, folder):
+    with pytest.raises(ValueError, match="needs a model"):
+        jobs.resolve_fixes(spark, odd_archive, folder.path)
+
+
+def test_rule_hits_are_published_before_the_model_is_asked(spark, folder):
+    requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
+    published_before, reports = [], []
+
+    class Watching(ModelFallback):
+        def answers(self, excerpts):
+            published_before.append(responses.read().count())
+            return super().answers(excerpts)
+
+    requests.restore(messages(spark, (1, 0, wire(error="odd")), (2, 0, wire(error="Killed"))))
+    settings = {"fallback": Watching(StandInModel()), "on_batch": reports.append}
+    Worker(requests, responses, folder / "saved", start_at=EARLIEST, **settings).drain()
+    assert published_before == [1] and responses.read().count() == 2 and reports == [(0, 1, 2, 2)]
+
+
 def test_gguf_weights_are_run_with_the_generation_settings(tmp_path, monkeypatch):
     runtime = MagicMock()
     runtime.Llama().create_completion.return_value = {"choices": [{"text": " a"}, {"text": "b"}]}

@@ -107,6 +107,8 @@ def test_a_folder_is_submitted_with_one_request_per_whole_file(spark, folder, tm
     (captures / "trace.txt").write_bytes(b"\nline one\r\nline two\n")
     (captures / "blank.txt").write_bytes(b"\t\n")
     (captures / "empty.txt").write_bytes(b"")
+    (captures / "__main__.log").write_bytes(b"main")
+    (captures / "nested" / ".npm [1].log").write_bytes(b"npm")
     # Made up for the test, and deliberately not UTF-8.
     (captures / "nested" / "latin.txt").write_bytes(b"caf\xe9")
     topic = FolderTopic(folder / "topic")
@@ -115,9 +117,9 @@ def test_a_folder_is_submitted_with_one_request_per_whole_file(spark, folder, tm
     for _ in range(2):
         submission = outbox.submit(read_captures(spark, str(captures)), "monday")
 
-    assert submission == Submission(sent=2, rejected=1)
+    assert submission == Submission(sent=4, rejected=2)
     published = rows_of(decode_requests(topic.read()), "error", "request_id")
-    assert [error for error, _ in published] == ["caf�", "line one\r\nline two"]
+    assert [error for error, _ in published] == ["caf�", "line one\r\nline two", "main", "npm"]
     assert published == rows_of(outbox.sent.read(), "error", "request_id")
 
 
@@ -133,6 +135,13 @@ def test_a_followed_folder_sends_each_new_file_once(spark, folder, tmp_path):
     assert published == [("first\noutput",), ("second\noutput",)]
 
 
+def test_a_stream_reports_the_files_that_it_cannot_see(spark, tmp_path, caplog):
+    for name, content in (("seen", "x"), ("_hidden", "x"), (".hidden", "x"), ("empty", "")):
+        (tmp_path / name).write_text(content)
+    follow_captures(spark, str(tmp_path))
+    assert "3 hidden or empty file(s)" in caplog.text
+
+
 def test_a_capture_without_a_response_is_still_waiting(spark, folder):
     records = [{"content": text, "captured_at": at()} for text in ("x", " ")]
     captures = table(spark, "captures", records)

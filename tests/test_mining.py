@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, run_sql, table
 from tracemend import diagnose, read_rules
+from tracemend.mining import similarity
 from tracemend.mining.components import connected_components
 from tracemend.mining.families import signature_families
 from tracemend.mining.similarity import similar_known_signatures
@@ -58,15 +59,15 @@ def check_neighbours(signatures: list[tuple[str, bool]], found: list[tuple]) ->
     words = {text: set(map(str.lower, re.findall("[A-Za-z]+", text))) for text, _ in signatures}
     known = {text for text, is_known in signatures if is_known}
 
-    def similarity(one: str, other: str) -> float:
+    def shared(one: str, other: str) -> float:
         return len(words[one] & words[other]) / (len(words[one] | words[other]) or 1)
 
-    best = {text: max(similarity(text, other) for other in known) for text in words.keys() - known}
+    best = {text: max(shared(text, other) for other in known) for text in words.keys() - known}
     assert [row[0] for row in found] == sorted(text for text, value in best.items() if value >= 0.6)
     assert found
     for text, neighbour, value in found:
         assert neighbour in known
-        assert value == similarity(text, neighbour) >= max(0.6, best[text] - 0.1)
+        assert value == shared(text, neighbour) >= max(0.6, best[text] - 0.1)
 
 
 def test_every_new_signature_gets_a_neighbour_near_its_best(spark, archive):
@@ -88,6 +89,27 @@ def test_neighbours_are_also_found_among_texts_without_any_template(spark):
     check_neighbours(signatures, rows_of(similar_known_signatures(frame)))
 
 
+def test_comparisons_grow_in_step_with_random_signatures(spark, monkeypatch):
+    compared, most_similar = [], similarity._most_similar
+
+    def counted(pairs, word_lists):
+        compared.append(pairs.count())
+        return most_similar(pairs, word_lists)
+
+    monkeypatch.setattr(similarity, "_most_similar", counted)
+    chance = random.Random(3)
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+    for size in (4_000, 8_000):
+        lists = [chance.sample(words, 12) for _ in range(size)]
+        signatures = [(" ".join(own[:10]), place % 2 == 0) for place, own in enumerate(lists)]
+        planted = {" ".join(own[2:]) for own in lists[:400:2]}
+        signatures += [(text, False) for text in planted]
+        frame = small_table(spark, signatures, "signature string, known boolean")
+        found = {row[0] for row in rows_of(similar_known_signatures(frame))}
+        assert len(found & planted) >= 0.95 * len(planted)
+    assert compared[1] < 2.5 * compared[0]
+
+
 def test_planted_templates_are_recovered(spark):
     names = ["ab", "cd.io", "e/f", "größe", "h#", "ij"]
     planted = {f"{a}: lock '{b}' is held": "<*>: lock '<*>' is held" for a, b in pairwise(names)}
@@ -111,12 +133,13 @@ def test_templates_cover_all_misses_and_match_their_examples(spark, archive):
     """
     misses = run_sql(sql.expand(query), archive).to_pydict()
     texts = dict(zip(misses["request_offset"], misses["text"], strict=True))
-    templates = jobs.mine_error_templates(spark, archive).collect()
+    pattern = template_pattern(F.col("template"))
+    templates = jobs.mine_error_templates(spark, archive).withColumn("pattern", pattern).collect()
     assert sum(row.requests for row in templates) == len(texts)
     signatures = set(misses["signature"])
     assert sum(row.signatures for row in templates) == len(signatures) > len(templates)
     for row in templates:
-        found = re.search(template_pattern(row.template), texts[row.example_offset])
+        found = re.search(row.pattern, texts[row.example_offset])
         assert found and len(found.groups()) == row.slots
 
 
@@ -141,7 +164,26 @@ def test_a_drafted_rule_answers_a_variant_that_was_never_seen(spark):
     assert rows_of(diagnose(unseen, read_rules(drafts)), "fix") == [("Renew omega.",)]
 
 
-def test_drafts_are_sound_rules_that_match_what_they_were_made_from(spark, archive):
+def test_drafts_are_sound_rules_with_exact_matches_and_flags(spark, archive):
+    query = """-- uses: constants, archived_texts, texts, live_rules, hits, diagnoses
+        SELECT text FROM diagnoses WHERE rule_id IS NULL AND signature IS NOT NULL
+    """
+    misses = run_sql(sql.expand(query), archive)["text"].to_pylist()
     drafts = jobs.propose_rules(spark, archive)
     assert read_rules(drafts)
-    assert drafts.where(F.col("matches") < F.col("requests")).isEmpty()
+    for draft in drafts.collect():
+        matches = sum(map(bool, map(re.compile(draft.pattern, re.IGNORECASE).search, misses)))
+        assert draft.matches == matches >= draft.requests
+        assert draft.too_wide == (matches > 1.5 * draft.requests)
+        assert draft.low_agreement == (draft.agreement < 0.5)
+
+
+def test_every_answered_template_is_drafted_and_doubtful_ones_are_flagged(spark):
+    texts = [f"job stopped {'!' * count} early" for count in range(1, 61)] + ["job"] * 3
+    requests = table(spark, "requests", ({"request_id": f"r{n}", "error": t} for n, t in enumerate(texts)))
+    calls = table(
+        spark, "model_calls", ({"request_id": f"r{n}", "choices": [{"text": f"{n}"}]} for n in range(63))
+    )
+    drafts = propose_rules(requests, calls, BUILTIN_RULES)
+    flags = rows_of(drafts, "matches", "low_agreement", "too_wide", "too_short")
+    assert flags == [(1, False, False, False)] * 60 + [(63, True, True, True)]

@@ -7,7 +7,8 @@ from tracemend.sources.archive import SCHEMAS
 from tracemend.sources.tables import AppendTable
 from tracemend.sources.topics import EARLIEST, FolderTopic
 from tracemend.streaming.client import FirstResponses
-from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts, RetryStorms
+from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts
+from tracemend.streaming.storms import RetryStorms
 
 
 @pytest.fixture
@@ -20,10 +21,10 @@ def topic(folder):
     return FolderTopic(folder / "topic")
 
 
-def send(feed, *rows):
+def send(feed, *rows, account=1):
     """Append requests of one account from (offset, seconds after the origin, error)."""
     records = [
-        {"request_offset": offset, "sent_at": at(second), "error": error, "account_id": 1}
+        {"request_offset": offset, "sent_at": at(second), "error": error, "account_id": account}
         for offset, second, error in rows
     ]
     feed.append(table(feed.folder.spark, "requests", records))
@@ -64,7 +65,7 @@ def test_an_id_stays_known_however_late_its_copy_comes(spark, topic, folder):
     assert respond((4, 86_400 * 400, "a"), (5, 0, "b")) == [("a", 1), ("b", 5)]
 
 
-def test_miss_windows_are_written_while_open_and_forgotten_when_closed(spark, topic, folder):
+def test_miss_windows_are_written_while_open_and_count_a_late_message(spark, topic, folder):
     def ask(second, *texts):
         topic.restore(messages(spark, *((0, second, wire(error=text)) for text in texts)))
         job = drain_with_a_crash(MissAlerts(topic, folder, start_at=EARLIEST))
@@ -74,13 +75,11 @@ def test_miss_windows_are_written_while_open_and_forgotten_when_closed(spark, to
     assert ask(3599, "?")[at(0)] == (6, 3, True)
     ask(86_400, "?")
     assert ask(86_401, "?")[at(0)] == (6, 3, True)
-    assert spark.read.format("statestore").load(f"{folder.path}/checkpoint").count() == 4
+    assert ask(1, "Killed", "Killed")[at(0)] == (8, 3, False)
+    assert not (folder / "checkpoint/state").exists()
 
 
-def test_a_storm_stays_open_across_restarts_and_is_written_once(spark, feed, folder):
-    [setting] = RetryStorms.settings
-    before = spark.conf.get(setting)
-
+def test_a_storm_stays_open_across_restarts_and_is_written_once(feed, folder):
     send(feed, (9, 0, "x"), (2, 120, "x"), (3, 130, "other"), (4, 240, "x"))
     assert drain_with_a_crash(RetryStorms(feed.follow(), folder)).ongoing().isEmpty()
 
@@ -92,7 +91,6 @@ def test_a_storm_stays_open_across_restarts_and_is_written_once(spark, feed, fol
     send(feed, (8, 9000, "x"))
     job = drain_with_a_crash(RetryStorms(feed.follow(), folder))
     assert (rows_of(job.ongoing()), rows_of(job.finished.read())) == ([], storm)
-    assert spark.conf.get(setting) == before
 
 
 def test_a_storm_from_a_clock_before_1970_is_not_dropped_as_late(feed, folder):
@@ -101,3 +99,22 @@ def test_a_storm_from_a_clock_before_1970_is_not_dropped_as_late(feed, folder):
     job = RetryStorms(feed.follow(), folder)
     job.drain()
     assert rows_of(job.finished.read()) == [(0, 1, at(long_ago), at(long_ago + 4), 5)]
+
+
+def test_a_fast_clock_hides_no_storm_of_another_account(feed, folder):
+    send(feed, (1, 0, "x"), (2, 1, "x"))
+    send(feed, (3, 7_200, "x"), account=2)
+    RetryStorms(feed.follow(), folder).drain()
+    send(feed, *((offset, offset, "x") for offset in range(4, 8)))
+    job = RetryStorms(feed.follow(), folder)
+    job.drain()
+    assert rows_of(job.ongoing()) == [(1, 1, at(0), at(7), 6)]
+
+
+def test_a_storm_ends_when_nothing_more_arrives_for_it(feed, folder):
+    for account in (1, 2):
+        send(feed, *((10 * account + second, second, "x") for second in range(5)), account=account)
+        job = RetryStorms(feed.follow(), folder, idle="0 seconds")
+        job.drain()
+    assert rows_of(job.finished.read(), "account_id") == [(1,)]
+    assert rows_of(job.ongoing(), "account_id") == [(2,)]

@@ -12,7 +12,7 @@ from tracemend import BUILTIN_RULES, DEFAULT_FIX, Rule, diagnose
 from tracemend.functions.diagnosis import all_error_types, error_type
 from tracemend.functions.prompts import excerpt
 from tracemend.functions.text import is_blank, preview, signature, strip, word_set
-from tracemend.rules.patterns import keywords
+from tracemend.rules.patterns import keywords, needs_python, requirements
 
 TYPE_NAMES = "[A-Za-z]+Error|[A-Za-z]+Exception|EADDRINUSE|ENOENT|EACCES"
 
@@ -108,7 +108,7 @@ _PATTERNS = st.recursive(
 @given(_PATTERNS, st.text("aAbB.(|]", max_size=6))
 def test_keywords_never_rule_out_a_match(pattern, text):
     if re.search(f"(?i){pattern}", text):
-        assert any(keyword in text.lower() for keyword in keywords(pattern))
+        assert all(any(word in text.lower() for word in words) for words in requirements(pattern))
 
 
 @pytest.mark.parametrize(
@@ -142,7 +142,16 @@ def test_keywords_are_the_longest_required_text(pattern, expected):
         (r"([^[:digit:] ]+)", "12 ab3", "ab"),
         (r"(ÉCHEC)", "échec", "échec"),
         (r"(\Q{[\E)", "a{[", "{["),
+        (r"((?:a|-|[^ -~]|\d)+)", "x A-é1b", "A-é1"),
+        (r"(a|b)+(?:.|\n)c", "ab\nc", "b"),
+        (r"(\101[\102\x{43}]+)", "xabc", "abc"),
+        (r"((?:\x{e9}t|\Q.(\E)+)\z", "x.(Ét", ".(Ét"),
     ],
 )
 def test_perl_style_spellings_work_on_spark(spark, pattern, text, captured):
     assert fixes(spark, [text], [Rule("r", 1, pattern, "{1}")]) == [captured]
+
+
+@pytest.mark.parametrize("pattern", [r"(?:.|\n)*", r"(ab)+", r"(a|bc)?", r"\(?|a", r"(a+b){3}"])
+def test_patterns_that_need_no_stack_stay_on_the_jvm(pattern):
+    assert not needs_python(pattern)

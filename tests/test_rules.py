@@ -11,8 +11,8 @@ from tracemend import BUILTIN_RULES, Rule, diagnose, error_type, read_rules, sug
 from tracemend.operators.diagnosis import explain_matches
 from tracemend.operators.rule_edits import apply_edits, with_verdict
 from tracemend.plans.rule_upkeep import merge_rule_edits
+from tracemend.reports.rules import with_matches
 from tracemend.rules import InvalidRules, check_rules
-from tracemend.rules.loading import MAX_RULES
 from tracemend.sources.archive import SCHEMAS, read_table
 from tracemend.sources.tables import AppendTable, VersionedTable
 
@@ -41,11 +41,13 @@ def test_column_functions_work_on_any_column_of_a_stream(spark, folder):
     assert [row[1:] for row in found] == [(case.error_type, case.fix) for case in ALL_CASES]
 
 
-def test_whole_long_texts_are_searched_in_linear_time(spark):
+def test_whole_long_texts_are_searched_quickly(spark):
     texts = ["E" * 1_000_000 + " KeyError: 'last'", "step ok\n" * 200_000 + "MemoryError"]
+    # Made up to make a rule with two wildcards backtrack from each of 50,000 starts.
+    texts.append("ImportError: cannot import name '" * 50_000 + " Killed")
     started = time.monotonic()
     found = rows_of(diagnose(errors(spark, *texts)), "error_type", "rule_id")
-    assert found == [("KeyError", "R11"), ("MemoryError", "R15")]
+    assert found == [("ImportError", "R26"), ("KeyError", "R11"), ("MemoryError", "R15")]
     assert time.monotonic() - started < 30
 
 
@@ -92,12 +94,48 @@ def test_all_faults_of_a_rule_list_are_reported_together(spark):
     }
 
 
-def test_an_overlong_rule_table_is_refused_and_not_cut(spark):
-    rules = spark.range(MAX_RULES + 1).selectExpr(
+def test_thousands_of_rules_are_read(spark):
+    rules = spark.range(2_001).selectExpr(
         "string(id) AS rule_id", "1 AS priority", "'x' AS pattern", "'y' AS template"
     )
-    with pytest.raises(ValueError, match="at most"):
-        read_rules(rules)
+    assert len(read_rules(rules)) == 2_001
+
+
+def judge(spark, patterns, requests) -> list[tuple]:
+    put = {"edit_kind": "put", "rule_id": "r", "priority": 1, "template": "t"}
+    edits = table(spark, "rule_edits", ({**put, "pattern": pattern} for pattern in patterns))
+    judged = with_matches(with_verdict(edits), requests)
+    return [row[1:] for row in rows_of(judged, "edit_id", "verdict", "matches")]
+
+
+def test_thousands_of_edits_are_judged(spark):
+    patterns = [f"code {number % 260};" for number in range(2_001)]
+    found = judge(spark, patterns, errors(spark, *(f"code {n};" for n in range(0, 260, 2))))
+    assert found == [("ok", 1 - number % 2) for number in range(2_001)]
+
+
+def test_edits_are_judged_as_perl_would_and_none_overflows_the_stack(spark):
+    expected = {
+        r"^(?:.|\n)*Killed": ("ok", 1),
+        r"^(ab|\s)+Killed": ("ok", 1),
+        r"[\b]": ("ok", 1),
+        r"a\0": ("ok", 1),
+        r"[[:word:]]+": ("ok", 2),
+        r"^(a)?(?(1)b|c)": ("ok", 1),
+        r"(a)\2": ("bad_pattern", None),
+        r"(ab|c)*(": ("bad_pattern", None),
+    }
+    requests = errors(spark, "ab\n" * 100_000 + "Killed", "\b", "a\0")
+    assert judge(spark, expected, requests) == list(expected.values())
+
+
+def test_a_rule_that_runs_in_python_is_explained_like_any_other(spark):
+    rules = [Rule("dotted", 1, r"at ((?:\w+\.)+)(x)?run", "{1:root}"), Rule("any", 2, "a(t)", "{1}")]
+    explained = diagnose(explain_matches(errors(spark, "😀 AT a.b.Run", "at", None), rules), rules)
+    assert rows_of(explained, "match_start", "matched_text", "captures", "fix") == [
+        (1, "at", ["t"], "t"),
+        (3, "AT a.b.Run", ["a.b.", ""], "a"),
+    ]
 
 
 def test_hundreds_of_rules_still_give_the_first_match(spark):

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from tracemend import diagnose
 from tracemend.operators import neighbours
-from tracemend.operators.correlation import answered_requests
+from tracemend.operators.answer_cache import logged_answers, requests_that_failed
+from tracemend.operators.bloom import that_may_match
+from tracemend.operators.correlation import answered_requests, unanswered_requests
 from tracemend.operators.frames import small_table
+from tracemend.operators.labels import with_cause
 from tracemend.operators.messages import decode_requests
 from tracemend.operators.neighbours import with_neighbours
-from tracemend.operators.skew import BLOCK_ROWS_SETTING, hot_keys, look_up
-from tracemend.plans import rule_upkeep, service
-from tracemend.sources.archive import read_table, read_texts
+from tracemend.operators.skew import BLOCK_ROWS_SETTING, hot_keys, look_up, with_salt
+from tracemend.plans import diagnosis, rule_upkeep, service
+from tracemend.sources.archive import read_table
 from tracemend.sources.topics import ArchivedTopic
 from tracemend.streaming.replay import split_evenly
 
@@ -40,9 +44,36 @@ def test_a_message_is_parsed_once_even_under_a_filter(spark, small_archive):
     assert plan_of(decoded.where("readable AND error IS NOT NULL")).count("from_json") == 1
 
 
-def test_a_table_with_enough_splits_is_not_dealt_out_again(spark, medium_archive, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 1024})
-    assert "Exchange" not in plan_of(read_texts(spark, medium_archive))
+def test_even_a_small_table_is_searched_where_it_lies(spark, small_archive):
+    assert "Exchange" not in plan_of(diagnosis.match_rules(spark, small_archive))
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    wanted = spark.range(0, 2_000_000, 4)
+    passed = that_may_match(spark.range(2_000_000), wanted, "id")
+    hits, total = passed.agg(F.count_if(F.col("id") % 4 == 0), F.count("*")).first()
+    assert hits == 500_000 and total < 501_000
+
+
+@pytest.mark.parametrize(
+    ("step", "other"),
+    [
+        (unanswered_requests, "responses"),
+        (with_cause, "triage_labels"),
+        (requests_that_failed, "model_calls"),
+        (lambda requests, calls: logged_answers(calls, requests), "model_calls"),
+    ],
+)
+def test_texts_pass_a_bloom_filter_before_any_shuffle(spark, small_archive, configure, step, other):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = (read_table(spark, small_archive, name) for name in ("requests", other))
+    above_scans = re.split(r"FileScan parquet \[[^\]]*\berror#", plan_of(step(*tables)))[:-1]
+    assert above_scans
+    assert all("_bloom_bits" in above.rpartition(" Exchange ")[2] for above in above_scans)
+
+
+def test_rules_are_compared_with_causes_without_the_texts(spark, small_archive):
+    assert "error#" not in plan_of(rule_upkeep.rule_cause_agreement(spark, small_archive))
 
 
 def test_pairing_is_one_shuffle_that_leaves_the_texts_behind(spark, small_archive):
@@ -103,12 +134,19 @@ def test_a_salted_lookup_spreads_copies_without_any_help_from_spark(spark, confi
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(name)
     rows = spark.range(0, 90_000, 1, 30).select(key.alias("key"))
     hot = hot_keys(rows, "key")
-    assert list(hot.values()) == [pytest.approx(30_000, rel=0.2)]
+    assert (hot.hashes.count(), hot.rows) == (1, pytest.approx(30_000, rel=0.2))
     joined = look_up(rows, spark.range(90_000).withColumn("key", name), "key", hot=hot)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
+def test_every_one_of_thousands_of_hot_keys_is_split(spark, configure):
+    configure({BLOCK_ROWS_SETTING: 16})
+    rows = spark.range(0, 80_000, 1, 8).select((F.col("id") % 2_000).alias("key"))
+    salts = with_salt(rows, hot_keys(rows, "key"), "key").distinct()
+    assert salts.count() == 2_000 * 8
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, configure, how):
     configure({BLOCK_ROWS_SETTING: 2})

@@ -14,10 +14,18 @@ from tracemend.operators.answer_cache import AnswerCache
 from tracemend.operators.frames import small_table
 from tracemend.operators.stored_diagnoses import CurrentDiagnoses, RevisableDiagnoses
 from tracemend.plans import diagnosis as jobs
+from tracemend.plans.messages import decode_requests
 from tracemend.rules import LIVE, TRIAL
 from tracemend.sources.archive import read_table, site_rules
-from tracemend.sources.folders import Folder, materialize, shared_folder
-from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule, VersionedTable, read_stored
+from tracemend.sources.folders import Folder, Steps, materialize, shared_folder
+from tracemend.sources.tables import (
+    AppendTable,
+    KeyedTable,
+    MergeRule,
+    VersionedTable,
+    read_stored,
+    superseded,
+)
 
 ADD_UP = MergeRule(["key"], summed=["n"])
 
@@ -115,6 +123,50 @@ def test_a_rerun_of_the_backfill_replaces_its_output(spark, small_archive, odd_a
     second = jobs.diagnose(spark, odd_archive, folder.path)
     assert second.count() == read_table(spark, odd_archive, "requests").count()
     assert rows_of(VersionedTable(folder).read()) == rows_of(second)
+    assert rows_of(spark.read.parquet(f"{folder.path}/version=current")) == rows_of(second)
+    assert rows_of(spark.read.parquet(folder.path).drop("version")) == rows_of(second)
+    assert len(superseded(folder)) == 1
+
+
+def test_loaded_requests_are_plain_parquet_after_a_rerun(spark, odd_archive, folder):
+    for _ in range(2):
+        loaded = decode_requests(spark, odd_archive, folder.path)
+    for kind, readable in (("requests", True), ("quarantine", False)):
+        stored = spark.read.parquet(f"{folder.path}/version=current/kind={kind}")
+        expected = loaded.where(F.col("readable") == readable)
+        assert rows_of(stored, "request_offset") == rows_of(expected, "request_offset")
+
+
+def test_a_replacement_that_dies_between_its_renames_loses_nothing(spark, folder, monkeypatch):
+    stored = VersionedTable(folder)
+    stored.replace(counts(spark, a=1))
+    with monkeypatch.context() as crash, pytest.raises(OSError):
+        crash.setattr(Folder, "_publish", MagicMock(side_effect=OSError))
+        stored.replace(counts(spark, a=2))
+    assert rows_of(read_stored(folder)) == [("a", 1)] and superseded(folder) == []
+    assert rows_of(stored.replace(counts(spark, a=3))) == [("a", 3)]
+
+
+def test_the_steps_of_a_computation_go_when_it_ends(spark):
+    with Steps() as steps:
+        step = steps.keep(counts(spark, a=1))
+        result = materialize(step)
+    assert not any(Folder(spark, file).exists() for file in step.inputFiles())
+    assert rows_of(result) == [("a", 1)]
+
+
+def test_upserts_equal_a_fresh_run_however_the_loads_fall(spark, small_archive, folder, monkeypatch):
+    requests = read_table(spark, small_archive, "requests")
+    requests.where("request_offset % 10 > 1").write.parquet(f"{folder.path}/requests.parquet")
+    output = folder / "out"
+    jobs.upsert_diagnoses(spark, folder.path, output.path)
+    with monkeypatch.context() as crash, pytest.raises(OSError):
+        crash.setattr(VersionedTable, "replace", MagicMock(side_effect=OSError))
+        CurrentDiagnoses(output).merge(requests.where("request_offset % 2 = 0"))
+    grown = jobs.upsert_diagnoses(spark, small_archive, output.path, loads=2)
+    assert rows_of(grown) == rows_of(jobs.upsert_diagnoses(spark, small_archive))
+    set_aside = CurrentDiagnoses(output).unidentified.read()
+    assert rows_of(set_aside) == rows_of(requests.where("request_id IS NULL"))
 
 
 def test_diagnoses_do_not_depend_on_the_order_or_repetition_of_loads(spark, folder):

@@ -3,8 +3,10 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, forget_last_commit, messages, rows_of, run_sql, wire
+from tracemend.cli import main
 from tracemend.functions.clock import SECOND
 from tracemend.plans import sql
 from tracemend.sources.topics import EARLIEST, ArchivedTopic, FolderTopic
@@ -81,6 +83,13 @@ def test_allowed_disorder_lets_an_earlier_response_overtake(folder):
     assert topics.step(answered=[(3, 2, "a"), (4, 20, "x")]) == [("a", "answered", "fix 3")]
 
 
+def test_the_job_leaves_the_session_settings_as_they_were(spark, folder):
+    [setting] = ResponseAwaiter.settings
+    before = spark.conf.get(setting)
+    Topics(folder).step()
+    assert spark.conf.get(setting) == before
+
+
 def test_a_finished_wait_cannot_be_resumed(folder):
     topics = Topics(folder)
     topics.step(asked=[(1, 0, "a")])
@@ -105,4 +114,45 @@ def test_outcomes_are_the_same_when_the_topics_advance_unevenly(spark, odd_archi
     awaiter.finish()
     expected = run_sql(sql.statements()["await_responses"], odd_archive)
     assert_same_rows(awaiter.outcomes.read().drop("partition").toArrow(), expected)
-    assert (folder / "carried").names() == ["5", "6"]
+
+
+def test_a_lagging_partition_gives_no_false_timeout(spark, folder):
+    topics = Topics(folder)
+
+    def respond(partition, *entries):
+        values = [(n, time, wire(request_id=key, fix=f"fix {n}")) for n, time, key in entries]
+        topics.responses.restore(messages(spark, *values).withColumn("partition", F.lit(partition)))
+
+    respond(1, (1, 1, "other"))
+    assert topics.step(asked=[(1, 0, "a"), (2, 0, "b")], answered=[(1, 100, "other")]) == []
+    respond(1, (2, 2, "a"), (3, 101, "other"))
+    outcomes = topics.step(answered=[(2, 102, "other")])
+    assert outcomes == [("a", "answered", "fix 2"), ("b", "timed_out", None)]
+
+
+def test_the_command_waits_for_a_topic_that_is_read_far_behind(spark, folder):
+    topics = Topics(folder)
+    paths = f"--requests {folder.path}/requests --responses {folder.path}/responses"
+    command = f"await {paths} --output {folder.path} --drain --start-at earliest".split()
+    for topic, first_time in ((topics.requests, 0), (topics.responses, 2)):
+        entries = [(1, first_time, wire(request_id="a")), (2, 100, wire(request_id="b"))]
+        topic.restore(messages(spark, *entries))
+        main(command)
+    assert rows_of(topics.awaiter().outcomes.read(), "request_id", "status") == [("a", "answered")]
+
+
+def test_one_id_on_every_message_is_not_joined_in_pairs(spark, folder):
+    topics, count = Topics(folder), 100_000
+    flood = spark.range(count).select(
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.timestamp_millis(F.col("id") * 3 + 1).alias("broker_time"),
+        F.lit(wire(request_id="same")).alias("value"),
+    )
+    topics.requests.restore(flood)
+    topics.responses.restore(flood)
+    awaiter = topics.awaiter()
+    awaiter.drain()
+    assert awaiter.waiting().count() == 1
+    awaiter.finish()
+    assert awaiter.outcomes.read().where("wait_us = 0").count() == count

@@ -1,6 +1,8 @@
 """The streaming worker: progress, restarts, replays, start positions and rule changes."""
 
 import json
+import os
+import time
 from itertools import pairwise
 
 import pytest
@@ -153,6 +155,25 @@ def test_a_backfill_carries_on_with_the_files_that_an_archive_has_gained(spark,
     assert rows_of(responses, "request_id") == [("1",), ("2",)]
 
 
+def test_a_late_file_is_answered_however_old_it_is(spark, tmp_path):
+    archived = tmp_path / "request_topic.parquet"
+    for offset, days in ((1, 0), (2, 8)):
+        known = set(archived.glob("*.parquet"))
+        message = messages(spark, (offset, 0, wire(request_id=str(offset))))
+        message.withColumnRenamed("offset", "request_offset").write.parquet(str(archived), "append")
+        for file in set(archived.glob("*.parquet")) - known:
+            os.utime(file, (time.time() - days * 86_400,) * 2)
+        responses = stream_diagnose(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(responses, "request_id") == [("1",), ("2",)]
+
+
+def test_a_worker_survives_rules_that_loop_over_a_long_message(spark, service):
+    rules = [Rule("words", 1, r"^(?:\w+ )*oom", "words"), Rule("any", 2, r"^(?:.|\n)*Killed", "any")]
+    service.requests.restore(messages(spark, (1, 0, wire(error="ok " * 100_000 + "- oom\nKilled"))))
+    service.worker(rules=rules).drain()
+    assert [body["fix"] for body in service.bodies()] == ["any"]
+
+
 def test_batch_counts_cover_the_topic_once_and_in_order(spark, archive):
     topic = read_table(spark, archive, "request_topic")
     offsets = [offset for (offset,) in rows_of(topic, "request_offset")]

@@ -8,12 +8,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemend.functions.clock import MINUTE, SECOND
-from tracemend.language_models import GgufModel
+from tracemend.functions.clock import SECOND
+from tracemend.language_models import Generation, GgufModel, LanguageModel, StandInModel
 from tracemend.operators.answer_cache import AnswerCache, CachingFallback
 from tracemend.operators.correlation import DEADLINE_US
 from tracemend.operators.diagnosis import diagnose
@@ -22,13 +23,14 @@ from tracemend.operators.submission import Outbox
 from tracemend.plans.catalog import jobs
 from tracemend.rules import BUILTIN_RULES, LIVE, Rules, read_rules
 from tracemend.sources.archive import SCHEMAS
-from tracemend.sources.captures import follow_captures, read_captures
+from tracemend.sources.captures import follow_captures, read_captures, report_unfollowed
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, VersionedTable, read_stored
+from tracemend.sources.tables import AppendTable, VersionedTable, read_stored, superseded
 from tracemend.sources.topics import EARLIEST, LATEST, FolderTopic, Topic, open_topic
 from tracemend.streaming.client import CaptureSender, FirstResponses, ResponseLoader, TopicMirror
 from tracemend.streaming.job import StreamJob
-from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts, RetryStorms
+from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts
+from tracemend.streaming.storms import RetryStorms
 from tracemend.streaming.waiting import ResponseAwaiter
 from tracemend.streaming.worker import Worker
 
@@ -79,9 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     wait = command("await", _await, "requests", "responses")
     _add_seconds(wait, "--deadline", DEADLINE_US, "how long a sender waits")
-    _add_seconds(wait, "--disorder", SECOND, "how far a topic may be out of time order")
-    _add_seconds(wait, "--max-lag", MINUTE, "how far one topic may trail the other")
-    wait.add_argument("--live", action="store_true", help="also settle requests by the wall clock")
+    _add_seconds(wait, "--disorder", SECOND, "how far a partition may be out of time order")
+    _add_seconds(wait, "--max-lag", None, "give up on a partition that trails by more than this")
+    wait.add_argument("--live", action="store_true", help="measure that lag by the wall clock too")
+    wait.add_argument("--partitions", type=int, help="of each Kafka topic; saves a scan at the start")
 
     collect = command("collect", _collect, "responses")
     collect.add_argument("--first-only", action="store_true", help="leave redeliveries out")
@@ -104,6 +107,8 @@ def build_parser() -> argparse.ArgumentParser:
     show = command("show", _show)
     show.add_argument("table", help="folder of a table that a command or job has written")
     _add_result(show)
+
+    command("superseded", _superseded).add_argument("table", help="folder of a stored table")
     return parser
 
 
@@ -140,7 +145,9 @@ def _submit(spark: SparkSession, arguments: Arguments) -> None:
         outbox.submit(read_captures(spark, arguments.captures))
     else:
         captures = follow_captures(spark, arguments.captures)
-        _serve(CaptureSender(captures, outbox, Folder(spark, arguments.checkpoint)), arguments)
+        report = partial(report_unfollowed, spark, arguments.captures)
+        checkpoint = Folder(spark, arguments.checkpoint)
+        _serve(CaptureSender(captures, outbox, checkpoint, report), arguments)
 
 
 def _await(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,6 +161,7 @@ def _await(spark: SparkSession, arguments: Arguments) -> None:
         disorder_us=arguments.disorder,
         max_lag_us=arguments.max_lag,
         live=arguments.live,
+        partitions=arguments.partitions,
     )
     _serve(awaiter, arguments)
 
@@ -189,6 +197,8 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made job over an archive, and show or store its result."""
     parameters = inspect.signature(arguments.job).parameters
     settings = {name: value for name, value in vars(arguments).items() if name in parameters}
+    if "model" in parameters:
+        settings |= {"model": _model(arguments), "generation": Generation(arguments.max_tokens)}
     _deliver(arguments.job(spark, **settings), arguments)
 
 
@@ -197,6 +207,12 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(read_stored(Folder(spark, arguments.table)), arguments)
 
 
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders of a table's earlier versions, which a retention job may remove."""
+    for path in superseded(Folder(spark, arguments.table)):
+        print(path)
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.result is None:
         rows.show(truncate=80)
@@ -216,7 +232,9 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         command.add_argument("archive", help="folder of the archive's tables")
         _add_result(command)
         for parameter in inspect.signature(job).parameters.values():
-            if reader := readers.get(parameter.annotation):
+            if parameter.name == "model":
+                _add_model(command, required=True)
+            elif reader := readers.get(parameter.annotation):
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, type=reader, default=parameter.default)
 
@@ -244,11 +262,20 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_fallback(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--model", help="GGUF weights that answer what no rule matches")
+    _add_model(parser, required=False)
     parser.add_argument("--answer-cache", help="folder of stored answers, tried before the model")
     parser.add_argument("--model-tasks", type=int, help="tasks to spread the prompts over")
 
 
+def _add_model(parser: argparse.ArgumentParser, required: bool) -> None:
+    choice = parser.add_mutually_exclusive_group(required=required)
+    choice.add_argument("--model", help="GGUF weights that answer what no rule matches")
+    choice.add_argument("--stand-in", action="store_true", help="rehearse with made-up answers")
+    parser.add_argument("--model-threads", type=int, default=GgufModel.threads)
+    parser.add_argument("--context-tokens", type=int, default=GgufModel.context_tokens)
+    parser.add_argument("--max-tokens", type=int, default=Generation.max_tokens, help="per answer")
+
+
 def _add_seconds(
     parser: argparse.ArgumentParser, option: str, default_us: int | None, meaning: str
 ) -> None:
@@ -281,10 +308,16 @@ def _rules(spark: SparkSession, arguments: Arguments) -> Rules:
     return read_rules(table.where(F.col("stage") == LIVE) if "stage" in table.columns else table)
 
 
+def _model(arguments: Arguments) -> LanguageModel | None:
+    if arguments.model is not None:
+        return GgufModel(arguments.model, arguments.context_tokens, arguments.model_threads)
+    return StandInModel() if arguments.stand_in else None
+
+
 def _fallback(spark: SparkSession, arguments: Arguments) -> Fallback | None:
     model = cache = None
-    if arguments.model is not None:
-        model = ModelFallback(GgufModel(arguments.model), tasks=arguments.model_tasks)
+    if (chosen := _model(arguments)) is not None:
+        model = ModelFallback(chosen, Generation(arguments.max_tokens), arguments.model_tasks)
     if arguments.answer_cache is not None:
         cache = AnswerCache(Folder(spark, arguments.answer_cache))
     return CachingFallback(cache, model) if cache and model else cache or model

@@ -1,15 +1,14 @@
 """The error type and the rule-made fix of a text, as null-safe column functions."""
 
-import operator
 from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracemend.functions.search import folded_bytes, group_text, occurs, text_before
 from tracemend.functions.text import Text, or_empty
 from tracemend.rules import BUILTIN_RULES, DEFAULT_FIX, Rule, Rules, in_order
-from tracemend.rules.patterns import keywords, spark_regex
 from tracemend.rules.rule import Slot
 
 UNKNOWN_TYPE = "UnknownError"
@@ -76,18 +75,12 @@ def matching_rules(text: Text, rules: Rules) -> Column:
 def rule_tests(text: Text, rules: Rules) -> list[tuple[Rule, Column]]:
     """Each rule, in the order in which they are tried, with the test of whether it matches.
 
-    A pattern only runs on texts that contain one of its keywords. The tests share one
-    lower-cased copy of the text, which Spark computes once per row within a projection. It is
-    searched as bytes, which takes half as long as searching a string.
+    A pattern only runs on texts that contain its keywords. The tests share one lower-cased copy of
+    the text, which Spark computes once per row within a projection.
     """
     text = or_empty(text)
-    folded = _fold_case(text).cast("binary")
-
-    def matches(pattern: str) -> Column:
-        found = (F.contains(folded, F.lit(keyword.encode())) for keyword in keywords(pattern))
-        return reduce(operator.or_, found) & text.rlike(spark_regex(pattern))
-
-    return [(rule, matches(rule.pattern)) for rule in in_order(rules)]
+    folded = folded_bytes(text)
+    return [(rule, occurs(text, folded, rule.pattern)) for rule in in_order(rules)]
 
 
 def filled_template(rule: Rule, captured: Callable[[int], Column]) -> Column:
@@ -101,7 +94,7 @@ def filled_template(rule: Rule, captured: Callable[[int], Column]) -> Column:
 
 def capture(text: Text, rule: Rule, group: int) -> Column:
     """What a group takes in the rule's leftmost match. Group 0 is the whole match."""
-    return F.regexp_extract(text, spark_regex(rule.pattern), group)
+    return group_text(text, rule.pattern, group)
 
 
 def first_insertion(text: Text, rule: Rule) -> Column:
@@ -115,7 +108,7 @@ def text_before_match(text: Text, rule: Rule) -> Column:
 
     Its length locates the match in characters, where ``regexp_instr`` counts UTF-16 units.
     """
-    return F.regexp_replace(text, f"(?:{spark_regex(rule.pattern)})(?s:.*)", "")
+    return text_before(text, rule.pattern)
 
 
 def for_rule(rule_id: Column, rules: Rules, value: Callable[[Rule], Column]) -> Column:
@@ -133,9 +126,3 @@ def first_true(branches: Iterable[tuple[Column, Column]]) -> Column:
 
 def _inserted(captured: Column, slot: Slot) -> Column:
     return F.substring_index(captured, ".", 1) if slot.root else captured
-
-
-def _fold_case(text: Column) -> Column:
-    """Lower case in which every letter that matches an ASCII one, ignoring case, has become it."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(F.translate(text, "İıſ", "iis")))

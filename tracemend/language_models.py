@@ -25,6 +25,8 @@ Completer = Callable[[str, Generation], str | None]
 
 
 class LanguageModel(Protocol):
+    """Its ``str`` names it in logs and in the answer cache, so it must differ from other models'."""
+
     def load(self) -> Completer:
         """Make the model ready, or raise an error that says why it is not available."""
 
@@ -41,6 +43,9 @@ class GgufModel:
     context_tokens: int = 2048
     threads: int = 4
 
+    def __str__(self) -> str:
+        return os.path.basename(self.weights)
+
     def load(self) -> Completer:
         path = self.weights if os.path.isabs(self.weights) else SparkFiles.get(self.weights)
         if not os.path.isfile(path):
@@ -78,3 +83,10 @@ class StandInModel:
             return "   " if outcome == 1 else f"  hint {len(prompt)}  "
 
         return complete
+
+
+def model_or_stand_in(model: LanguageModel | None, output: str | None) -> LanguageModel:
+    """The model of a job. Only a rehearsal, which keeps nothing, may leave it out."""
+    if model is None and output is not None:
+        raise ValueError("a job that keeps its output needs a model")
+    return model or StandInModel()

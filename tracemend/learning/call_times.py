@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemend.functions.prompts import excerpt
 from tracemend.operators.answer_cache import with_request_details
-from tracemend.operators.skew import look_up
+from tracemend.operators.skew import hot_keys, look_up
 
 # A worker's own line counts as much as the line of all workers once it has this many calls.
 _CALLS_TO_TRUST = 30
@@ -40,7 +40,7 @@ def with_predicted_time(calls: DataFrame, lines: DataFrame) -> DataFrame:
     overall = lines.where(F.col("worker").isNull()).select("line").scalar()
     trust = F.coalesce(F.col("calls") / (F.col("calls") + _CALLS_TO_TRUST), F.lit(0.0))
     blend = trust * along(F.col("line")) + (1 - trust) * along(overall)
-    return look_up(calls, lines, "worker").select(
+    return look_up(calls, lines, "worker", hot=hot_keys(calls, "worker")).select(
         *calls.columns, F.greatest(blend, F.lit(0.0)).alias("predicted_ms")
     )
 

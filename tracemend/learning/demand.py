@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import HOUR, floor_divide, period_number, period_start, utc_day
 from tracemend.reports.measures import request_count
 
-# A day with less than this share of the usual traffic only exists because of wrong clocks.
-_MIN_DAY_SHARE = 0.05
+_HALF_LIFE_DAYS = 14
+# Weights are whole numbers of this many bits, so that of a day 14 months ago has become 0.
+_WEIGHT_BITS = 30
 _SATURDAY = 5
 
 
@@ -23,13 +24,14 @@ def forecast_requests(hourly: DataFrame, cut: datetime, hours: int) -> DataFrame
     """hour_start, forecast and the actual requests for ``hours`` hours from the full hour ``cut``.
 
     The forecast is the median of the same hour of the day on the earlier days of the same kind,
-    working day or weekend. A median, unlike a mean, is not moved by an incident.
+    working day or weekend. A median, unlike a mean, is not moved by an incident. Hours without a
+    request count as 0, and recent days weigh more.
     """
     first_hour = period_number(F.lit(cut), HOUR)
-    history = _with_calendar(_usual_days(hourly.where(F.col("hour") < first_hour)))
-    history = history.where(F.col("hour") < first_hour)
-    by_kind = history.groupBy("hour_of_day", "weekend").agg(F.median("requests").alias("by_kind"))
-    by_hour = history.groupBy("hour_of_day").agg(F.median("requests").alias("by_hour"))
+    history = _with_calendar(_weighted_hours(hourly.where(F.col("hour") < first_hour), first_hour))
+    median = F.percentile("requests", 0.5, F.col("weight"))
+    by_kind = history.groupBy("hour_of_day", "weekend").agg(median.alias("by_kind"))
+    by_hour = history.groupBy("hour_of_day").agg(median.alias("by_hour"))
     steps = hourly.sparkSession.range(hours, numPartitions=1)
     future = steps.select((first_hour + F.col("id")).alias("hour"))
     return (
@@ -45,18 +47,28 @@ def forecast_requests(hourly: DataFrame, cut: datetime, hours: int) -> DataFrame
     )
 
 
-def _usual_days(hourly: DataFrame) -> DataFrame:
-    """All 24 hours, the empty ones too, of each day on which the service was really in use."""
-    days = hourly.groupBy(floor_divide(F.col("hour"), 24).alias("day")).agg(
-        F.sum("requests").alias("total")
-    )
-    usual_total = days.agg(F.percentile("total", 0.5, F.col("total"))).scalar()
-    midnight = F.col("day") * 24
+def _weighted_hours(hourly: DataFrame, end: Column) -> DataFrame:
+    """hour, requests and weight for the whole calendar before the hour ``end``.
+
+    A day's weight halves every two weeks. It also grows with the requests up to that day until they
+    make one typical day. So the time before the service began, in which only senders with wrong
+    clocks appear, has next to no weight, while a quiet day after that has its full share.
+    """
+    age = floor_divide(end - 1 - F.col("hour"), 24).alias("age")
+    totals = hourly.groupBy(age).agg(F.sum("requests").alias("total"))
+    typical = totals.orderBy("age").limit(7).agg(F.median("total")).scalar()
+    begun = F.least(F.sum("total").over(Window.orderBy(F.desc("age"))) / typical, F.lit(1.0))
+    weight = F.floor(begun**2 * F.pow(F.lit(2), _WEIGHT_BITS - F.col("age") / _HALF_LIFE_DAYS))
+    day_end = end - 24 * F.col("age")
+    ages = hourly.sparkSession.range(_WEIGHT_BITS * _HALF_LIFE_DAYS + 1, numPartitions=1)
     return (
-        days.where(F.col("total") >= usual_total * _MIN_DAY_SHARE)
-        .select(F.explode(F.sequence(midnight, midnight + 23)).alias("hour"))
+        ages.toDF("age")
+        .join(totals, "age", "left")
+        .fillna(0)
+        .withColumn("weight", weight)
+        .select(F.explode(F.sequence(day_end - 24, day_end - 1)).alias("hour"), "weight")
         .join(hourly, "hour", "left")
-        .fillna(0, ["requests"])
+        .fillna(0)
     )
 
 

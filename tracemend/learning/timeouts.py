@@ -68,8 +68,9 @@ def with_risk(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
 
     A value that is null or was never seen adds nothing.
     """
-    scored = rows.withColumns({BASE: F.lit(BASE), "_score": F.lit(0.0)})
-    for trait in (BASE, *TRAITS):
+    base = scorecard.where(F.col("trait") == BASE).agg(F.sum("points")).first()[0]
+    scored = rows.withColumn("_score", F.lit(base or 0.0))
+    for trait in TRAITS:
         entries = scorecard.where(F.col("trait") == trait)
         points = entries.select(F.col("value").alias(trait), "points")
         total = F.col("_score") + F.coalesce("points", F.lit(0.0))

@@ -41,10 +41,6 @@ def seniority(*more: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", *more)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def keep_only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, given doc_id, digest and kept for each row of ``docs``.
 

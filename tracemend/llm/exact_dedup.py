@@ -19,12 +19,12 @@ from tracemend.llm.documents import (
     doc_id,
     keep_only,
     seniority,
-    shuffle_partitions,
     single_spaced,
     text_digest,
     text_or_empty,
 )
 from tracemend.operators.bloom import with_may_match
+from tracemend.operators.skew import shuffle_partitions
 from tracemend.sources.folders import Steps, materialize
 
 # The directory stops doubling at a million slots, which bounds every broadcast of this module.

@@ -74,5 +74,5 @@ def _links(nodes: DataFrame, min_words: int) -> DataFrame:
         .agg(F.min("source").alias("target"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    edges = look_up(remainders, hubs, *halves, how="inner")
+    edges = look_up(remainders, hubs, *halves, how="inner", hot=hot_keys(remainders, *halves))
     return edges.where(F.col("source") != F.col("target"))

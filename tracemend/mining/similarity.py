@@ -7,9 +7,16 @@ from tracemend.functions.text import word_set
 from tracemend.mining.families import numbered
 from tracemend.operators.correlation import request_ids
 from tracemend.operators.diagnosis import with_signature
-from tracemend.operators.skew import hot_keys, look_up
+from tracemend.operators.neighbours import with_neighbours
+from tracemend.operators.skew import hot_keys, look_up, shuffle_partitions
 from tracemend.sources.folders import materialize
 
+# A class of known signatures up to this size is compared member by member.
+_SMALL_CLASS = 8
+_CLASS = ["word", "other_kept", "other_size"]
+_TREES = 48
+_TREE_DEPTH = 8
+
 
 def triaged_signatures(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Every signature, and whether it is known: staff have labelled one of its requests."""
@@ -27,13 +34,15 @@ def similar_known_signatures(
 ) -> DataFrame:
     """signature, neighbour and similarity for the new ones among the ``triaged_signatures``.
 
-    Similarity is the share of the words in either signature that are in both. Every new signature
-    that has a known one of ``min_similarity`` gets a neighbour within ``tolerance`` of its best.
+    Similarity is the share of the words in either signature that are in both, and is stated exactly.
+    Nearly every new signature that has a known one of ``min_similarity`` gets a neighbour within
+    ``tolerance`` of its best.
 
     Messages of one template are all alike, so listing the similar pairs would be quadratic. They
-    differ in their rarest words, though, and that is used twice. First, leaving those words out
-    finds a good neighbour with a plain lookup. Then a prefix-filter search, which is exact, visits
-    only the known signatures that could beat that neighbour by more than the tolerance.
+    differ in their rarest words, though. Leaving those out finds a good neighbour with a plain
+    lookup, and a prefix filter then names the classes of known signatures that could beat it. Small
+    classes are searched in full. Large ones are split further by MinHash trees, which may miss a
+    neighbour but keep the comparisons in proportion to the number of signatures.
     """
     nodes = numbered(signatures)
     word_lists = materialize(_rarest_words_first(nodes))
@@ -41,7 +50,12 @@ def similar_known_signatures(
     new_tails = tails.where(~F.col("known")).select("node", "word", "tail", "kept", "size")
     known_tails = materialize(_shortest_per_tail(tails.where("known")))
     guesses = materialize(_same_tail_neighbours(new_tails, known_tails))
-    rivals = _possible_improvements(new_tails, known_tails, guesses, min_similarity, tolerance)
+    classes = materialize(_rival_classes(new_tails, known_tails, guesses, min_similarity, tolerance))
+    is_small = F.col("count") <= _SMALL_CLASS
+    members = look_up(classes.where(is_small), known_tails, *_CLASS, how="inner")
+    rivals = members.select("node", "other").union(
+        _tree_neighbours(word_lists, known_tails, classes.where(~is_small))
+    )
     best = _most_similar(rivals.unionByName(guesses.drop("assured")).distinct(), word_lists)
     similar = best.where(F.col("similarity") >= min_similarity)
     names = nodes.select("node", "signature")
@@ -57,7 +71,7 @@ def _rarest_words_first(nodes: DataFrame) -> DataFrame:
     words = nodes.select("node", "known", F.explode(word_set("signature")).alias("word"))
     uses = words.where("known").groupBy("word").count()
     return (
-        look_up(words, uses, "word")
+        look_up(words, uses, "word", hot=hot_keys(words, "word"))
         .groupBy("node", "known")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
     )
@@ -102,14 +116,14 @@ def _same_tail_neighbours(new_tails: DataFrame, known_tails: DataFrame) -> DataF
     )
 
 
-def _possible_improvements(
+def _rival_classes(
     new_tails: DataFrame,
     known_tails: DataFrame,
     guesses: DataFrame,
     min_similarity: float,
     tolerance: float,
 ) -> DataFrame:
-    """The pairs of node and other that might be clearly better than the node's guess.
+    """Each new node with the classes of known tails, and their count, that might beat its guess.
 
     Two signatures share no more words than the shorter of their tails from the rarest common word
     on. Equal tails have had their turn, so tails of equal length share at least one word less.
@@ -121,11 +135,37 @@ def _possible_improvements(
     hopeful = new_tails.join(guesses.drop("other"), "node", "left").where(
         F.col("kept") / F.col("size") >= needed
     )
-    class_key = ["word", "other_kept", "other_size"]
-    classes = known_tails.select(*class_key).distinct()
+    classes = known_tails.groupBy(*_CLASS).count()
     at_most = F.least("kept", "other_kept") - (F.col("kept") == F.col("other_kept")).cast("int")
-    promising = look_up(hopeful, classes, "word", how="inner").where(_similarity(at_most) >= needed)
-    return promising.join(known_tails, class_key).select("node", "other")
+    offered = look_up(hopeful, classes, "word", how="inner", hot=hot_keys(new_tails, "word"))
+    return offered.where(_similarity(at_most) >= needed).select("node", *_CLASS, "count")
+
+
+def _tree_neighbours(word_lists: DataFrame, known_tails: DataFrame, crowded: DataFrame) -> DataFrame:
+    """node and other: two known candidates per tree for each new node with a ``crowded`` class.
+
+    A tree sorts signatures by their words in the order of a hash of its own. The more words two have
+    in common, the longer their lists tend to agree, and the known signature that agrees longest with
+    a new one lies right before or after it.
+    """
+    rivals = known_tails.join(crowded.select(*_CLASS).distinct(), _CLASS, "left_semi")
+    involved = word_lists.join(rivals.select("node").union(crowded.select("node")), "node", "semi")
+    hashes = F.sort_array(F.transform("words", lambda word: F.hash("tree", word)))
+    path = {f"turn_{n}": F.coalesce(F.get("hashes", n), F.lit(0)) for n in range(_TREE_DEPTH)}
+    root, *turns = path
+    leaves = materialize(
+        involved.repartition(shuffle_partitions(involved), "node")
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(_TREES))))
+        .withColumn("hashes", hashes)
+        .withColumns(path)
+        .drop("words", "hashes")
+    )
+    known_node = F.when(F.col("known"), F.col("node"))
+    return (
+        with_neighbours(leaves, ["tree", root], [*turns, "node"], known_node)
+        .where(~F.col("known"))
+        .select("node", F.explode(F.array_compact(F.array("previous", "next"))).alias("other"))
+    )
 
 
 def _most_similar(pairs: DataFrame, word_lists: DataFrame) -> DataFrame:

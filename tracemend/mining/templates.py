@@ -1,19 +1,16 @@
-"""Learn message templates with variable slots, and draft rules from the frequent ones."""
+"""Learn message templates with variable slots, and draft rules from them."""
 
-import hashlib
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemend.functions.diagnosis import matching_rules
+from tracemend.functions.search import folded_bytes
 from tracemend.mining.families import numbered
 from tracemend.operators.answer_cache import usable_calls, with_request_details
 from tracemend.operators.diagnosis import rule_misses, with_signature
-from tracemend.operators.frames import small_table
-from tracemend.operators.skew import look_up
+from tracemend.operators.skew import hot_keys, look_up
 from tracemend.reports.measures import example_offset, request_count
-from tracemend.rules import TRIAL, Rule, Rules, check_rules
+from tracemend.rules import TRIAL, Rules
+from tracemend.rules.patterns import spark_regex
 from tracemend.sources.folders import materialize
 
 SLOT = "<*>"
@@ -29,10 +26,8 @@ _NOT_SHOWN = rf"(?s)\A(?:.*\r)?{_COLOURS}*+|{_COLOURS}\z"
 _MIN_FIXED_WORDS = 3
 _MIN_FIXED_LETTERS = 8
 _PRIORITY_STEP = 10
-_PROPOSAL_SCHEMA = (
-    "rule_id string, priority int, pattern string, template string, stage string, "
-    "error_template string, requests bigint, answers bigint, agreement double"
-)
+_MIN_AGREEMENT = 0.5
+_MAX_MATCHES_PER_REQUEST = 1.5
 
 
 def with_template(signatures: DataFrame) -> DataFrame:
@@ -48,10 +43,11 @@ def with_template(signatures: DataFrame) -> DataFrame:
     gaps = F.split("line", _WORD)
     placed = F.posexplode(F.regexp_extract_all("line", F.lit(_WORD), 0)).alias("place", "word")
     words = nodes.withColumn("shape", F.xxhash64(gaps)).select("node", "shape", placed)
-    support = words.groupBy("shape", "place", "word").agg(F.count("*").alias("support"))
+    key = ("shape", "place", "word")
+    support = words.groupBy(*key).agg(F.count("*").alias("support"))
     rank = F.least(F.shiftright(F.size("words") + 1, 1), F.lit(_MIN_FIXED_WORDS))
     lines = (
-        look_up(words, support, "shape", "place", "word")
+        look_up(words, support, *key, hot=hot_keys(words, *key))
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"))
         .withColumn("fixed_support", F.element_at(F.sort_array("words.support", asc=False), rank))
@@ -80,15 +76,17 @@ def summarise_templates(templated: DataFrame) -> DataFrame:
     )
 
 
-def propose_rules(
-    requests: DataFrame, calls: DataFrame, rules: Rules, proposals: int = 25
-) -> DataFrame:
-    """Draft trial rules for the most frequent unanswered templates that the model has answered.
+def propose_rules(requests: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:
+    """Draft a trial rule for every unanswered template that the model has answered.
 
-    The first five columns are those of a rule table, ranked behind the present rules. A draft's
-    fix is the model's most common answer to its template, with quoted slot values turned into
+    The first five columns are those of a rule table, ranked by requests behind the present rules. A
+    draft's fix is the model's most common answer to its template, with quoted slot values turned into
     captures. agreement is that answer's share of the answers, and matches counts the unanswered
-    requests that the pattern is found in. A draft is for a person to edit and approve.
+    requests that the pattern is found in.
+
+    A draft is for a person to edit and approve, and three flags say where to look. low_agreement:
+    most answers were different ones. too_wide: it matches over 1.5 times the requests that it was
+    made from. too_short: it has fewer than 8 fixed letters.
     """
     misses = materialize(
         with_signature(rule_misses(requests, rules)).select(
@@ -98,41 +96,81 @@ def propose_rules(
     signatures = misses.groupBy("signature").agg(request_count(), example_offset())
     templated = materialize(with_template(signatures))
     answers = with_request_details(usable_calls(calls).distinct(), misses, "signature")
-    letters = F.length(F.regexp_replace("template", r"\P{L}", ""))
-    leading = (
+    name = F.concat(F.lit("draft-"), F.substring(F.sha2("template", 256), 1, 16))
+    drafts = materialize(
         summarise_templates(templated)
-        .where(letters >= _MIN_FIXED_LETTERS)
         .join(_usual_answers(answers, templated), "template")
-        .select("template", "fix", "requests", "answers", "agreement")
-        .orderBy(F.desc("requests"), "template")
-        .take(proposals)
+        .withColumns({"rule_id": name, "pattern": template_pattern(F.col("template"))})
+    )
+    # Counts that differ add up fast, so a billion requests have at most 45,000 of them.
+    rank = F.row_number().over(Window.orderBy(F.desc("requests")))
+    last_priority = max((rule.priority for rule in rules), default=0)
+    priorities = drafts.select("requests").distinct()
+    priorities = priorities.withColumn("priority", last_priority + _PRIORITY_STEP * rank)
+    letters = F.length(F.regexp_replace("template", r"\P{L}", ""))
+    return (
+        look_up(drafts, priorities, "requests", hot=hot_keys(drafts, "requests"))
+        .join(_count_matches(drafts, misses), "rule_id", "left")
+        .fillna(0, ["matches"])
+        .select(
+            "rule_id",
+            "priority",
+            "pattern",
+            F.col("fix").alias("template"),
+            F.lit(TRIAL).alias("stage"),
+            F.col("template").alias("error_template"),
+            "requests",
+            "answers",
+            "agreement",
+            "matches",
+            (F.col("agreement") < _MIN_AGREEMENT).alias("low_agreement"),
+            (F.col("matches") > _MAX_MATCHES_PER_REQUEST * F.col("requests")).alias("too_wide"),
+            (letters < _MIN_FIXED_LETTERS).alias("too_short"),
+        )
     )
 
-    priority = max((rule.priority for rule in rules), default=0)
-    drafts, rows = [], []
-    for template, fix, *evidence in leading:
-        priority += _PRIORITY_STEP
-        name = f"draft-{hashlib.sha256(template.encode()).hexdigest()[:12]}"
-        wording = (name, priority, template_pattern(template), fix, TRIAL)
-        drafts.append(Rule(*wording))
-        rows.append((*wording, template, *evidence))
 
-    spark = requests.sparkSession
-    matched = misses.select(matching_rules("error", check_rules(spark, drafts)).alias("rule_ids"))
-    matches = matched.select(F.explode("rule_ids").alias("rule_id")).groupBy("rule_id").count()
-    table = small_table(spark, rows, _PROPOSAL_SCHEMA).join(matches, "rule_id", "left")
-    return table.withColumnRenamed("count", "matches").fillna(0, ["matches"])
+def template_pattern(template: Column) -> Column:
+    """A rule pattern for the lines of a template, with one capturing group per slot."""
+    escaped = F.regexp_replace(template, r"[\\.^$*+?()\[\]{}|]", r"\\$0")
+    numbers = F.replace(escaped, F.lit("#"), F.lit("[0-9#]+"))
+    slots = F.replace(numbers, F.lit(SLOT.replace("*", r"\*")), F.lit(f"([{_WORD_CHARACTERS}]+)"))
+    # A pattern that begins with a slot would otherwise be tried from every letter of every word.
+    word_start = F.when(template.startswith(SLOT), f"(?:^|[^{_WORD_CHARACTERS}])")
+    return F.concat_ws("", word_start, slots)
 
 
-def template_pattern(template: str) -> str:
-    """A rule pattern for the lines of a template, with one capturing group per slot."""
+def _count_matches(drafts: DataFrame, misses: DataFrame) -> DataFrame:
+    """rule_id and matches. A draft is only tried on the distinct texts that have its rarest clue.
+
+    A clue is a whole run of letters or the first three of one, and every text has the empty clue. At
+    the ends of a template a run may go on in the text, so only what is certain counts there.
+    """
+    texts = numbered(misses.groupBy("error").agg(request_count()))
+    padded = F.concat(F.lit(" "), "error", F.lit(" "))
+    found = texts.select("node", F.explode(_clues(padded)).alias("clue"))
+    offered = drafts.select("rule_id", "pattern", F.explode(_clues(F.col("template"))).alias("clue"))
+    counted = look_up(offered, found.groupBy("clue").count(), "clue", hot=hot_keys(offered, "clue"))
+    rarest = counted.groupBy("rule_id", "pattern").agg(F.min_by("clue", "count").alias("clue"))
+    candidates = (
+        look_up(found, materialize(rarest), "clue", how="inner", hot=hot_keys(found, "clue"))
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("rule_id", "pattern")).alias("drafts"))
+    )
+    return (
+        texts.join(candidates, "node")
+        .select("error", "requests", F.inline("drafts"))
+        .where(F.rlike("error", F.concat(F.lit(spark_regex("")), "pattern")))
+        .groupBy("rule_id")
+        .agg(F.sum("requests").alias("matches"))
+    )
 
-    def fixed(text: str) -> str:
-        return re.sub(r"[\\.^$*+?()\[\]{}|]", r"\\\g<0>", text).replace("#", "[0-9#]+")
 
-    # A pattern that begins with a slot would otherwise be tried from every letter of every word.
-    word_start = f"(?:^|[^{_WORD_CHARACTERS}])" if template.startswith(SLOT) else ""
-    return word_start + f"([{_WORD_CHARACTERS}]+)".join(map(fixed, template.split(SLOT)))
+def _clues(text: Column) -> Column:
+    folded = folded_bytes(text).cast("string")
+    runs = F.regexp_extract_all(folded, F.lit(r"(?<=\P{L})\p{L}++(?=\P{L})"), 0)
+    starts = F.regexp_extract_all(folded, F.lit(r"(?<=\P{L})\p{L}{3}"), 0)
+    return F.array_append(F.array_union(runs, starts), "")
 
 
 def _usual_answers(answers: DataFrame, templated: DataFrame) -> DataFrame:

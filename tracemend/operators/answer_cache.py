@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tracemend.functions.prompts import excerpt, model_fix, usable_answer
 from tracemend.operators.correlation import with_id_in
 from tracemend.operators.diagnosis import FROM_CACHE, FROM_DEFAULT, FROM_MODEL
-from tracemend.operators.frames import keep_first, keep_last
-from tracemend.operators.inference import Fallback
+from tracemend.operators.frames import cached, keep_first, keep_last
+from tracemend.operators.inference import ModelFallback
 from tracemend.operators.skew import hot_keys, look_up
 from tracemend.rules import DEFAULT_FIX
 from tracemend.sources.folders import Folder
 from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
 
-_CACHE_SCHEMA = "excerpt string, started_at timestamp, call_id bigint, answer string"
+_CACHE_SCHEMA = "excerpt string, started_at timestamp, call_id bigint, answer string, model string"
+_CALL_LOG = "call log"
 
 
 def first_choice() -> Column:
@@ -65,17 +66,22 @@ def requests_that_failed(requests: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 class AnswerCache(KeyedTable):
-    """The model's latest answer per excerpt. Merge ``logged_answers`` into it in any order.
+    """The latest answer per excerpt and model. Merge ``logged_answers`` into it in any order.
 
-    It can stand in for the model as the fallback of a worker or a backfill.
+    It can stand in for the model as the fallback of a worker or a backfill. Answers from the call
+    log serve everyone, while those of a named model are only served on behalf of that model.
     """
 
     def __init__(self, folder: Folder):
-        latest = MergeRule(["excerpt"], highest=["started_at", "call_id", "answer"])
+        latest = MergeRule(["excerpt", "model"], highest=["started_at", "call_id", "answer"])
         super().__init__(folder, latest, _CACHE_SCHEMA)
 
-    def answers(self, excerpts: DataFrame) -> DataFrame:
-        return self.find(excerpts).select(
+    def merge(self, rows: DataFrame, load: str | None = None, model: str = _CALL_LOG) -> bool:
+        return super().merge(rows.withColumn("model", F.lit(model)), load)
+
+    def answers(self, excerpts: DataFrame, model: str = _CALL_LOG) -> DataFrame:
+        usable = self.find(excerpts).where(F.col("model").isin(_CALL_LOG, model))
+        return keep_last(usable, "excerpt", "started_at").select(
             "excerpt",
             "answer",
             F.lit(FROM_CACHE).alias("answer_source"),
@@ -86,26 +92,26 @@ class AnswerCache(KeyedTable):
 class CachingFallback:
     """Answers from the cache, and asks ``model`` only about what the cache has never seen.
 
-    Each outcome of the model is logged in ``calls``, and its usable answers join the cache. An
-    error that comes back in a later batch or run therefore costs no second call.
+    Each outcome of the model is logged in ``calls``, and its usable answers join the cache under its
+    name. An error that comes back in a later batch or run therefore costs no second call.
     """
 
-    def __init__(self, cache: AnswerCache, model: Fallback):
+    def __init__(self, cache: AnswerCache, model: ModelFallback):
         self.cache = cache
         self.calls = AppendTable(cache.folder / "calls")
         self._model = model
 
     def answers(self, excerpts: DataFrame) -> DataFrame:
-        known = self.cache.answers(excerpts)
-        unknown = excerpts.join(known, "excerpt", "left_anti")
-        if unknown.isEmpty():
-            return known
-        part = uuid.uuid4().hex
-        asked = self._model.answers(unknown).withColumn("started_at", F.current_timestamp())
-        self.calls.append(asked, part)
+        name, part = str(self._model.model), uuid.uuid4().hex
+        known = self.cache.answers(excerpts, name)
+        with cached(excerpts.join(known, "excerpt", "left_anti")) as unknown:
+            if unknown.isEmpty():
+                return known
+            asked = self._model.answers(unknown).withColumn("started_at", F.current_timestamp())
+            self.calls.append(asked, part)
         outcomes = self.calls.read(part)
         no_id = F.lit(None).cast("bigint").alias("call_id")
         usable = outcomes.where(F.col("answer").isNotNull())
-        self.cache.merge(usable.select("excerpt", "started_at", no_id, "answer"), part)
+        self.cache.merge(usable.select("excerpt", "started_at", no_id, "answer"), part, name)
         self.cache.tidy()
         return known.unionByName(outcomes.drop("started_at"))

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import SECOND
+from tracemend.operators.bloom import that_may_match
 from tracemend.operators.frames import keep_first
 from tracemend.operators.messages import drop_blank_errors, response_type
 from tracemend.operators.neighbours import with_neighbours
 from tracemend.operators.skew import hot_keys, look_up
+from tracemend.sources.folders import materialize
 
 # How long a sender waits for a response. One that comes at the very end is still in time.
 DEADLINE_US = 30 * SECOND
@@ -38,9 +40,10 @@ def request_ids(rows: DataFrame) -> DataFrame:
 
 
 def with_id_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose request_id occurs in the table ``wanted``."""
+    """The rows whose request_id occurs in the table ``wanted``. Few others are shuffled."""
     hot = hot_keys(rows, "request_id")
-    return look_up(rows, request_ids(wanted), "request_id", how="left_semi", hot=hot)
+    likely = that_may_match(rows, wanted, "request_id")
+    return look_up(likely, request_ids(wanted), "request_id", how="left_semi", hot=hot)
 
 
 def with_reply(requests: DataFrame, responses: DataFrame, *details: Column | str) -> DataFrame:
@@ -130,8 +133,11 @@ def timed_out_requests(
 
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The first sendable request of each id that never got any response."""
-    sendable = drop_blank_errors(requests.where(F.col("request_id").isNotNull()))
-    candidates = sendable.select("request_id", "request_offset", "error", "sent_at")
-    first = keep_first(candidates, "request_id", "request_offset").drop("request_offset")
-    return first.join(request_ids(responses), "request_id", "left_anti")
+    """The first sendable request of each id that never got any response.
+
+    The ids are found first, from the id columns alone, so only their texts are shuffled.
+    """
+    silent = materialize(request_ids(requests).join(request_ids(responses), "request_id", "anti"))
+    candidates = requests.select("request_id", "request_offset", "error", "sent_at")
+    sendable = with_id_in(drop_blank_errors(candidates), silent)
+    return keep_first(sendable, "request_id", "request_offset").drop("request_offset")

@@ -1,4 +1,4 @@
-"""Apply rules to the errors of a table or stream. None of these steps shuffles or runs Python."""
+"""Apply rules to the errors of a table or stream. None of these steps shuffles."""
 
 from collections.abc import Collection, Mapping
 from functools import lru_cache, partial
@@ -16,7 +16,7 @@ from tracemend.functions.diagnosis import (
 )
 from tracemend.functions.text import or_empty, signature
 from tracemend.operators.frames import with_costly_column
-from tracemend.rules import BUILTIN_RULES, DEFAULT_FIX, Rule, Rules
+from tracemend.rules import BUILTIN_RULES, DEFAULT_FIX, Rule, Rules, in_chunks, in_order
 from tracemend.rules.loading import group_count
 
 # Where a fix came from.
@@ -45,8 +45,16 @@ def diagnose(
 def with_rule(
     rows: DataFrame, rules: Rules = BUILTIN_RULES, text: str = "error", as_of: str | None = None
 ) -> DataFrame:
-    """Add rule_id: the first rule that matches the column ``text``, else null."""
-    return with_costly_column(rows, "rule_id", _winner(text, tuple(rules), as_of))
+    """Add rule_id: the first rule that matches the column ``text``, else null.
+
+    A long list is applied chunk by chunk, each to the rows that the earlier ones left unanswered.
+    """
+    first, *later = list(in_chunks(in_order(rules))) or [()]
+    rows = with_costly_column(rows, "rule_id", _winner(text, first, as_of))
+    for chunk in later:
+        winner = F.coalesce("rule_id", _winner(text, chunk, as_of))
+        rows = with_costly_column(rows, "rule_id", winner)
+    return rows
 
 
 def with_fix(rows: DataFrame, rules: Rules = BUILTIN_RULES, text: str = "error") -> DataFrame:
@@ -105,7 +113,7 @@ def _winners_groups(text: Column, wanted: Mapping[Rule, Collection[int]]) -> dic
 
 
 # Building the expressions below takes a good part of a one-second micro-batch, so they are kept.
-_winner = lru_cache(maxsize=16)(matched_rule)
+_winner = lru_cache(maxsize=128)(matched_rule)
 
 
 @lru_cache(maxsize=16)

@@ -4,7 +4,9 @@ A Python function under ``when`` would run for every row, so rule hits are kept
 taking them out of the DataFrame. They are not shuffled either.
 """
 
+import logging
 import math
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -24,6 +26,8 @@ from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.shipping import ship_package
 from tracemend.sources.folders import materialize
 
+log = logging.getLogger(__name__)
+
 _OUTCOME = StructType().add("completion", "string").add("model_error", "string")
 
 
@@ -141,7 +145,11 @@ def diagnose_with_fallback(
 @lru_cache(maxsize=1)
 def _loaded(model: LanguageModel) -> Completer:
     """The model of this Python process, which Spark reuses across tasks and micro-batches."""
-    return model.load()
+    started = time.monotonic()
+    complete = model.load()
+    # An executor's log shows nothing below a warning, and a load delays answers by many seconds.
+    log.warning("loaded the model %s in %.1f s", model, time.monotonic() - started)
+    return complete
 
 
 class _TaskModel:

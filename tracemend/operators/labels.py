@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemend.operators.bloom import that_may_match
 from tracemend.operators.frames import keep_first
 from tracemend.operators.skew import hot_keys, look_up
 
 
 def with_cause(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled requests with the cause of their id's latest label, the lowest on a tie."""
+    """The labelled requests with the cause of their id's latest label, the lowest on a tie.
+
+    Most requests without a label are dropped where they are read.
+    """
     aged = labels.select("request_id", "cause", (-F.unix_micros("labeled_at")).alias("age"))
     causes = keep_first(aged, "request_id", "age", "cause").drop("age")
     hot = hot_keys(requests, "request_id")
-    return look_up(requests, causes, "request_id", how="inner", hot=hot)
+    likely = that_may_match(requests, labels, "request_id")
+    return look_up(likely, causes, "request_id", how="inner", hot=hot)

@@ -1,17 +1,16 @@
 """Find what comes before and after each row of a key, however many rows that key has."""
 
-import json
+import math
 from collections.abc import Sequence
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemend.operators.skew import PROBES_PER_BLOCK, block_rows, hot_keys, key_hash
+from tracemend.operators.skew import block_rows, hot_keys, shuffle_partitions
+from tracemend.sources.folders import materialize
 
-_MAX_BLOCKS = 10_000
-_UNSPLIT = -1
+# Blocks need not be smaller than this share of what an ordinary task gets.
+_BLOCKS_PER_TASK = 8
 
 
 def with_neighbours(
@@ -23,30 +22,30 @@ def with_neighbours(
     keys may be null.
 
     This is ``lag`` and ``lead`` without their weakness, which is that one task gets all rows of
-    a key. A key with many rows is cut into blocks of consecutive rows that are handled apart, and
-    then the values at the ends of its blocks are handed across the cuts. The cuts come from a
-    bounded sample of the key and order columns. They only spread the work: the result is the same
-    wherever they fall.
+    a key. The rows of the hot keys are range-partitioned into blocks that are handled apart, and
+    then the values at the ends of a key's blocks are handed across the cuts. The cuts only spread
+    the work: the result is the same wherever they fall.
     """
-    position = F.array(key_hash(*keys), *order)
-    cuts = _find_cuts(rows, keys, position)
+    hot = hot_keys(rows, *keys)
     valued = rows.withColumn("_value", value)
-    if not cuts:
+    if hot is None:
         return _scan(valued, keys, order).drop("_value")
 
-    is_split = key_hash(*keys).isin(sorted({cut[0] for cut in cuts}))
-    number = F.when(is_split, _rank(position, cuts)).otherwise(_UNSPLIT)
-    numbered = valued.withColumn("_block", number)
+    marked = hot.mark(valued, "_hot", *keys)
+    wanted = math.ceil(hot.rows / block_rows(rows.sparkSession))
+    blocks = min(wanted, _BLOCKS_PER_TASK * shuffle_partitions(rows))
+    ranged = marked.where("_hot").repartitionByRange(blocks, *keys, *order)
+    numbered = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     block = [*keys, "_block"]
-    beyond = _values_beyond_blocks(numbered.where(is_split), keys, order)
-    return (
+    split = (
         _scan(numbered, block, order)
-        # There are at most two blocks for each cut, and about _MAX_BLOCKS cuts at the most.
-        .join(F.broadcast(beyond), block, "left")
+        .join(_values_beyond_blocks(numbered, keys, order), block, "left")
         .withColumn("previous", F.coalesce("previous", "_before"))
         .withColumn("next", F.coalesce("next", "_after"))
-        .select(*rows.columns, "previous", "next")
     )
+    whole = _scan(marked.where(~F.col("_hot")), keys, order)
+    columns = [*rows.columns, "previous", "next"]
+    return whole.select(*columns).union(split.select(*columns))
 
 
 def _scan(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,30 +71,3 @@ def _values_beyond_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[
         F.expr("lag(_last) IGNORE NULLS").over(window).alias("_before"),
         F.expr("lead(_first) IGNORE NULLS").over(window).alias("_after"),
     )
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> list[list[int]]:
-    """Sorted positions that lie about one block apart within the keys that fill several blocks."""
-    hot = hot_keys(rows, *keys)
-    if not hot:
-        return []
-    block = max(block_rows(rows.sparkSession), sum(hot.values()) // _MAX_BLOCKS)
-    stride = min(PROBES_PER_BLOCK, block)
-    positions = rows.where(key_hash(*keys).isin(*hot)).select(position)
-    probes = sorted(row[0] for row in positions.sample(stride / block, seed=1).collect())
-    return [
-        cut
-        for _, key_probes in groupby(probes, key=itemgetter(0))
-        for cut in list(key_probes)[stride::stride]
-    ]
-
-
-def _rank(position: Column, cuts: list[list[int]]) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(table, rank + step) <= position, rank + step).otherwise(rank)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracemend.functions.text import or_empty
 from tracemend.operators.frames import keep_last, small_table
 from tracemend.rules import LIVE, Rule, rule_fault
-from tracemend.rules.loading import INCOMPLETE, rule_rows
+from tracemend.rules.loading import INCOMPLETE
 
 PUT = "put"
 DROP = "drop"
@@ -36,9 +36,14 @@ def with_verdict(edits: DataFrame) -> DataFrame:
 
 
 def _wording_faults(edits: DataFrame) -> DataFrame:
+    """The distinct wordings that are faulty. They are judged a partition at a time."""
     spark = edits.sparkSession
-    wordings = set(rule_rows(edits.select("pattern", "template").dropna()))
-    faults = [(*wording, rule_fault(spark, Rule("", 0, *wording))) for wording in wordings]
+    wordings = edits.select("pattern", "template").dropna().distinct().toLocalIterator()
+    faults = [
+        (*wording, fault)
+        for wording in wordings
+        if (fault := rule_fault(spark, Rule("", 0, *wording)))
+    ]
     return small_table(spark, faults, "pattern string, template string, fault string")
 
 

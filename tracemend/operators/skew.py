@@ -1,16 +1,30 @@
 """Find the keys that hold too many rows for one task, and join without gathering them in one."""
 
-from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemend.operators.bloom import with_may_match
+from tracemend.sources.folders import materialize
+
 BLOCK_ROWS_SETTING = "spark.tracemend.blockRows"
-PROBES_PER_BLOCK = 16
 SALT = "_salt"
 
 _DEFAULT_BLOCK_ROWS = 50_000
-_MAX_HOT_KEYS = 1_000
+_PROBES_PER_BLOCK = 16
+
+
+class HotKeys(NamedTuple):
+    """A stored table with the ``_hash`` of each hot key, and about how many rows they hold in all."""
+
+    hashes: DataFrame
+    rows: int
+
+    def mark(self, rows: DataFrame, name: str, *key: Column | str) -> DataFrame:
+        """Add the boolean ``name``: true for the hot keys, and always for the same few others."""
+        hashed = rows.withColumn("_hash", key_hash(*key))
+        return with_may_match(hashed, name, self.hashes, "_hash").drop("_hash")
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -22,31 +36,32 @@ def key_hash(*key: Column | str) -> Column:
     return F.xxhash64(F.lit(0), *key)
 
 
-def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
-    """The ``key_hash`` and the estimated rows of each key that fills more than a block.
+def hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
+    """All keys that fill more than a block, however many, or None if there is none.
 
-    This runs a job that reads the key columns and counts a small sample. Only the 1,000 largest
-    keys are returned, so any other has less than a thousandth of the rows.
+    This runs a job that reads the key columns and counts a small sample.
     """
     block = block_rows(rows.sparkSession)
-    share = min(1.0, PROBES_PER_BLOCK / block)
-    probes = rows.select(key_hash(*key).alias("hash")).sample(share, seed=1)
-    hot = probes.groupBy("hash").count().where(F.col("count") > block * share)
-    largest = hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {hashed: round(count / share) for hashed, count in largest}
+    share = min(1.0, _PROBES_PER_BLOCK / block)
+    probes = rows.select(key_hash(*key).alias("_hash")).sample(share, seed=1)
+    hot = probes.groupBy("_hash").count().where(F.col("count") > block * share)
+    hot_probes = hot.agg(F.sum("count")).first()[0]
+    return None if hot_probes is None else HotKeys(materialize(hot), round(hot_probes / share))
 
 
-def with_salt(rows: DataFrame, hot: Collection[int], *key: str) -> DataFrame:
+def with_salt(rows: DataFrame, hot: HotKeys | None, *key: str) -> DataFrame:
     """Add ``SALT``, which differs from task to task for the ``hot`` keys and is 0 for the others.
 
     Unlike a random salt, it is the same when a lost task is run again.
     """
-    salt = F.when(key_hash(*key).isin(list(hot)), F.spark_partition_id() % _salts(rows))
-    return rows.withColumn(SALT, salt.otherwise(0))
+    if hot is None:
+        return rows.withColumn(SALT, F.lit(0))
+    salt = F.when(F.col(SALT), F.spark_partition_id() % shuffle_partitions(rows)).otherwise(0)
+    return hot.mark(rows, SALT, *key).withColumn(SALT, salt)
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, *key: str, how: str = "left", hot: Collection[int] = ()
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join rows to a table with one row, or a few, per key. A null key finds nothing.
 
@@ -60,15 +75,16 @@ def look_up(
     """
     for name in key:
         table = table.where(F.col(name).isNotNull())
-    if not hot:
+    if hot is None:
         return _join_apart(rows, table, key, how)
-    is_hot = key_hash(*(F.col(name).cast(rows.schema[name].dataType) for name in key)).isin(*hot)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _salts(rows) - 1).otherwise(0))
-    copies = table.withColumn(SALT, F.explode(every_salt))
+    same_types = (F.col(name).cast(rows.schema[name].dataType) for name in key)
+    last_salt = F.when(F.col(SALT), shuffle_partitions(rows) - 1).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
+    copies = hot.mark(table, SALT, *same_types).withColumn(SALT, every_salt)
     return _join_apart(with_salt(rows, hot, *key), copies, (*key, SALT), how).drop(SALT)
 
 
-def _salts(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -8,8 +8,9 @@ from tracemend.operators.diagnosis import diagnose, rule_hits, with_fix
 from tracemend.operators.frames import with_costly_column
 from tracemend.rules import BUILTIN_RULES, Rules, in_order
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
+from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule, VersionedTable
 
+_APPLIED = "request_id string, request_offset bigint, error_type string, fix string"
 _LATEST_REQUEST = MergeRule(
     ["request_id"], highest=["request_offset", "error_type", "fix"], summed=["deliveries"]
 )
@@ -19,35 +20,52 @@ _LATEST_RULES = MergeRule(["request_offset"], highest=["rule_version", "rule_id"
 class CurrentDiagnoses:
     """The diagnosis of the latest request of each id, and how often the id was delivered.
 
-    ``table`` holds the diagnoses and ``unidentified`` the requests that came without an id.
+    ``table`` holds the diagnoses and ``unidentified`` the requests that came without an id. Each
+    load is first logged in ``applied``, without the offsets that are there already, and the table is
+    then brought up to date with that log. All three are plain Parquet.
     """
 
     def __init__(self, folder: Folder, rules: Rules = BUILTIN_RULES):
-        self.table = KeyedTable(folder / "diagnoses", _LATEST_REQUEST)
+        self.table = VersionedTable(folder / "diagnoses", f"{_APPLIED}, deliveries bigint")
+        self.applied = AppendTable(folder / "applied", _APPLIED)
         self.unidentified = AppendTable(folder / "unidentified")
         self._rules = rules
 
     def merge(self, requests: DataFrame) -> bool:
-        """Apply a load of requests, in any order of loads. False if it was applied before.
+        """Apply a load of requests. False if it changed no diagnosis.
 
-        A load is recognised by its offsets, so different loads must not share requests.
+        A request is known by its offset, so loads may be cut anywhere, overlap and come in any order.
         """
-        load = _fingerprint(requests)
-        has_id = F.col("request_id").isNotNull()
-        self.unidentified.append(requests.where(~has_id), load)
-        diagnoses = diagnose(requests.where(has_id), self._rules).select(
-            "request_id",
-            "request_offset",
-            "error_type",
-            "fix",
-            F.lit(1).cast("bigint").alias("deliveries"),
-        )
-        return self.table.merge(diagnoses, load)
+        offset = F.col("request_offset")
+        in_range = offset.between(*requests.agg(F.min(offset), F.max(offset)).first())
 
+        def unseen(rows: DataFrame, log: AppendTable) -> DataFrame:
+            if not log.parts():
+                return rows
+            return rows.join(log.read().where(in_range).select(offset), "request_offset", "left_anti")
 
-def _fingerprint(requests: DataFrame) -> str:
-    rows, checksum = requests.agg(F.count("*"), F.bit_xor(F.xxhash64("request_offset"))).first()
-    return f"{rows}_{checksum}"
+        has_id = F.col("request_id").isNotNull()
+        self.unidentified.append(unseen(requests.where(~has_id), self.unidentified))
+        if not unseen(requests.where(has_id).select(offset), self.applied).isEmpty():
+            diagnoses = diagnose(requests.where(has_id), self._rules)
+            entries = diagnoses.select(offset, "request_id", "error_type", "fix")
+            self.applied.append(unseen(entries, self.applied), f"{len(self.applied.parts()):010d}")
+        return self._catch_up()
+
+    def _catch_up(self) -> bool:
+        """Merge the last parts of the log, as many as the table's deliveries do not account for."""
+        rows = self.table.read()
+        missing = self.applied.read().count() - (rows.agg(F.sum("deliveries")).first()[0] or 0)
+        if missing == 0:
+            return False
+        parts = self.applied.parts()
+        while missing > 0:
+            part = self.applied.read(parts.pop())
+            missing -= part.count()
+            rows = rows.unionByName(part.withColumn("deliveries", F.lit(1)))
+        self.table.replace(_LATEST_REQUEST.apply(rows))
+        self.table.tidy()
+        return True
 
 
 class RevisableDiagnoses(KeyedTable):

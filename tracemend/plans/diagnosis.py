@@ -11,7 +11,7 @@ from tracemend.operators.stored_diagnoses import (
     changed_diagnoses,
 )
 from tracemend.rules import LIVE, TRIAL, in_stage
-from tracemend.sources.archive import read_table, read_texts, site_rules
+from tracemend.sources.archive import archived_requests, read_table, site_rules
 from tracemend.sources.folders import output_folder
 from tracemend.sources.tables import VersionedTable
 from tracemend.streaming.replay import split_evenly
@@ -21,9 +21,9 @@ def diagnose(spark: SparkSession, archive: str, output: str | None = None) -> Da
     """Run the built-in rules over the whole request history and keep the results.
 
     Every request gets a row with its error_type, the winning rule_id, fix_source and fix. The rows
-    are a ``VersionedTable`` in ``output``, so running the job again replaces them.
+    are plain Parquet in ``<output>/version=current``, and running the job again replaces them.
     """
-    diagnoses = diagnosis.diagnose(read_texts(spark, archive)).select(
+    diagnoses = diagnosis.diagnose(archived_requests(spark, archive)).select(
         "request_offset", "request_id", "error_type", "rule_id", "fix_source", "fix"
     )
     return VersionedTable(output_folder(spark, output)).replace(diagnoses)
@@ -35,7 +35,7 @@ def match_rules(spark: SparkSession, archive: str) -> DataFrame:
     A request that a built-in rule answers gets that rule's id, the position and text of its
     leftmost match, and the captures that went into the fix. Unmatched requests are left out.
     """
-    explained = diagnosis.explain_matches(read_texts(spark, archive))
+    explained = diagnosis.explain_matches(archived_requests(spark, archive))
     return explained.select("request_offset", "rule_id", "match_start", "matched_text", "captures")
 
 
@@ -44,7 +44,7 @@ def render_fixes(spark: SparkSession, archive: str) -> DataFrame:
 
     There is a row for each rule and each filled-in wording of its fix, with its requests.
     """
-    hits = diagnosis.diagnose(read_texts(spark, archive)).where(F.col("rule_id").isNotNull())
+    hits = diagnosis.diagnose(archived_requests(spark, archive)).where(F.col("rule_id").isNotNull())
     return hits.groupBy("rule_id", "fix").agg(F.count("*").alias("requests"))
 
 
@@ -59,12 +59,12 @@ def diagnosis_functions(spark: SparkSession, archive: str) -> DataFrame:
 
 def fix_function(spark: SparkSession, archive: str) -> DataFrame:
     """Give each archived error only its fix, with the column function alone."""
-    return read_texts(spark, archive).select("request_offset", suggested_fix("error"))
+    return archived_requests(spark, archive).select("request_offset", suggested_fix("error"))
 
 
 def error_type_function(spark: SparkSession, archive: str) -> DataFrame:
     """Give each archived error only its type, with the column function alone."""
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     return requests.select("request_offset", error_type("error"))
 
 
@@ -74,7 +74,7 @@ def custom_rules(spark: SparkSession, archive: str) -> DataFrame:
     Only live rules take part, and a faulty one stops the job before it reads a request. A request
     that none of them matches has a null rule_id and the default fix.
     """
-    diagnoses = diagnosis.diagnose(read_texts(spark, archive), site_rules(spark, archive))
+    diagnoses = diagnosis.diagnose(archived_requests(spark, archive), site_rules(spark, archive))
     return diagnoses.select("request_offset", "rule_id", "fix")
 
 
@@ -84,7 +84,7 @@ def diagnose_as_of(spark: SparkSession, archive: str) -> DataFrame:
     A request only sees the live rules whose added_at is not after its sent_at. Requests without a
     send time are left out.
     """
-    timed = read_texts(spark, archive).where(F.col("sent_at").isNotNull())
+    timed = archived_requests(spark, archive).where(F.col("sent_at").isNotNull())
     diagnoses = diagnosis.diagnose(timed, site_rules(spark, archive), as_of="sent_at")
     return diagnoses.select("request_offset", "rule_id", "fix")
 
@@ -96,9 +96,10 @@ def upsert_diagnoses(
 
     The history is cut by offset into ``loads`` and merged like scheduled deliveries, through
     ``CurrentDiagnoses``. An id's highest offset decides, and deliveries counts all its requests.
+    A later run with the same ``output`` only adds the requests that the archive has gained.
     """
     current = CurrentDiagnoses(output_folder(spark, output))
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     for load in split_evenly(requests, "request_offset", loads):
         current.merge(load)
     return current.table.read()
@@ -114,7 +115,7 @@ def rediagnose_with_trial_rules(
     """
     rules = site_rules(spark, archive, LIVE, TRIAL)
     live, trial = in_stage(rules, LIVE), in_stage(rules, TRIAL)
-    requests = read_texts(spark, archive)
+    requests = archived_requests(spark, archive)
     folder = output_folder(spark, output)
     stored = RevisableDiagnoses(folder / "diagnoses")
     stored.store(requests, live, rule_version=1)

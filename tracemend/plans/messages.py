@@ -9,7 +9,7 @@ from tracemend.operators.correlation import unanswered_requests
 from tracemend.operators.diagnosis import diagnose
 from tracemend.operators.loading import RequestLoader
 from tracemend.operators.submission import Outbox
-from tracemend.sources.archive import read_table, read_texts
+from tracemend.sources.archive import archived_requests, read_table
 from tracemend.sources.folders import output_folder
 from tracemend.sources.topics import EARLIEST, ArchivedTopic, FolderTopic
 from tracemend.streaming.client import ResponseLoader
@@ -18,8 +18,9 @@ from tracemend.streaming.client import ResponseLoader
 def decode_requests(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Make the bytes of the request topic fit for querying, without losing the broken ones.
 
-    ``output`` gets a typed table and a quarantine with the raw bytes of whatever is not a JSON
-    object. The result has a row for every message, and readable says where it went.
+    ``<output>/version=current`` gets a typed table, ``kind=requests``, and ``kind=quarantine`` with
+    the raw bytes of whatever is not a JSON object. Both are plain Parquet, and a rerun replaces them.
+    The result has a row for every message, and readable says where it went.
     """
     loader = RequestLoader(output_folder(spark, output))
     loader.load(ArchivedTopic(spark, archive, "request_topic").read())
@@ -49,7 +50,7 @@ def request_defaults(spark: SparkSession, archive: str) -> DataFrame:
 
 def error_preview(spark: SparkSession, archive: str) -> DataFrame:
     """Show the start of each archived error on one line, for logs and listings."""
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     return requests.select("request_offset", preview("error").alias("preview"))
 
 
@@ -66,7 +67,7 @@ def build_requests(spark: SparkSession, archive: str) -> DataFrame:
 
 def encode_requests(spark: SparkSession, archive: str) -> DataFrame:
     """Show the JSON message of each archived request."""
-    encoded = messages.encode_requests(read_table(spark, archive, "requests"))
+    encoded = messages.encode_requests(archived_requests(spark, archive))
     return encoded.select("request_offset", F.col("value").cast("string").alias("message"))
 
 
@@ -78,13 +79,13 @@ def encode_responses(spark: SparkSession, archive: str) -> DataFrame:
 
 def write_requests(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Publish all archived requests to a topic, to load-test a worker, and read them back."""
-    return _publish_requests(read_table(spark, archive, "requests"), output)
+    return _publish_requests(archived_requests(spark, archive), output)
 
 
 def write_responses(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Publish today's answer to every archived request to a topic, and read the answers back."""
     topic = FolderTopic(output_folder(spark, output))
-    topic.publish(messages.encode_responses(diagnose(read_texts(spark, archive))))
+    topic.publish(messages.encode_responses(diagnose(archived_requests(spark, archive))))
     return messages.decode_responses(topic.read()).select("request_id", "error_type", "fix")
 
 
@@ -111,7 +112,7 @@ def resend_unanswered_requests(
     For each id that has no response at all, its first request that is not blank goes to a topic in
     ``output``, with the original id and send time. The result is read back from that topic.
     """
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     responses = read_table(spark, archive, "responses")
     return _publish_requests(unanswered_requests(requests, responses), output)
 

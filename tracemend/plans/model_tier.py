@@ -1,4 +1,7 @@
-"""Jobs around the language model that answers what no rule matches."""
+"""Jobs around the language model that answers what no rule matches.
+
+A job that takes a ``model`` and is given none rehearses with the stand-in, and then keeps nothing.
+"""
 
 import logging
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemend.functions.text import strip
-from tracemend.language_models import GgufModel, LanguageModel, StandInModel
+from tracemend.language_models import Generation, GgufModel, LanguageModel, model_or_stand_in
 from tracemend.operators import answer_cache
 from tracemend.operators.inference import (
     Fallback,
@@ -16,7 +19,7 @@ from tracemend.operators.inference import (
 )
 from tracemend.reports import model_tier
 from tracemend.reports.measures import request_count
-from tracemend.sources.archive import read_table, read_texts
+from tracemend.sources.archive import archived_requests, read_table
 from tracemend.sources.folders import Folder, materialize, output_folder
 from tracemend.sources.tables import VersionedTable
 from tracemend.streaming.replay import split_evenly
@@ -26,7 +29,6 @@ log = logging.getLogger(__name__)
 WEIGHTS_SETTING = "spark.tracemend.model.weights"
 
 _DEFAULT_WEIGHTS = "model.gguf"
-_STAND_IN = StandInModel()
 _UNAVAILABLE = ModelFallback(GgufModel("absent.gguf"))
 
 
@@ -35,22 +37,27 @@ def build_prompts(spark: SparkSession, archive: str) -> DataFrame:
 
     Each request that no built-in rule matches, a blank one too, gets its one-line prompt.
     """
-    return prompts_for_misses(read_texts(spark, archive)).select("request_offset", "prompt")
+    return prompts_for_misses(archived_requests(spark, archive)).select("request_offset", "prompt")
 
 
 def infer_fixes(
-    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+    generation: Generation = Generation(),
 ) -> DataFrame:
     """Run a language model over the rule misses of the archive, paying once for equal prompts.
 
     Each distinct excerpt gets its number of requests, the stripped completion and whether the call
     failed. The raw completions and the reasons of failures are kept in ``output``.
     """
-    misses = prompts_for_misses(read_texts(spark, archive))
+    fallback = ModelFallback(model_or_stand_in(model, output), generation)
+    misses = prompts_for_misses(archived_requests(spark, archive))
     excerpts = materialize(misses.groupBy("excerpt").agg(request_count()))
     return (
         VersionedTable(output_folder(spark, output))
-        .replace(ModelFallback(model).complete(excerpts))
+        .replace(fallback.complete(excerpts))
         .select(
             "excerpt",
             "requests",
@@ -61,14 +68,19 @@ def infer_fixes(
 
 
 def resolve_fixes(
-    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+    generation: Generation = Generation(),
 ) -> DataFrame:
     """Give every archived request the best fix there is, and keep the diagnoses in ``output``.
 
     fix_source tells the tier: 'rule', then 'llm' for what the rules miss, then 'default' where the
     model failed or said nothing.
     """
-    diagnoses = _backfill(archive, output_folder(spark, output), ModelFallback(model))
+    fallback = ModelFallback(model_or_stand_in(model, output), generation)
+    diagnoses = _backfill(archive, output_folder(spark, output), fallback)
     return diagnoses.select("request_offset", "fix_source", "fix")
 
 
@@ -84,15 +96,20 @@ def model_unavailable(spark: SparkSession, archive: str, output: str | None = No
 
 
 def redo_model_failures(
-    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+    generation: Generation = Generation(),
 ) -> DataFrame:
     """Ask the model again about the requests for which all its logged calls failed.
 
     Those users only got the default fix. A row on which it fails once more has model_failed set.
     """
+    fallback = ModelFallback(model_or_stand_in(model, output), generation)
     calls = read_table(spark, archive, "model_calls")
-    requests = answer_cache.requests_that_failed(read_table(spark, archive, "requests"), calls)
-    redone = diagnose_with_fallback(requests, ModelFallback(model))
+    requests = answer_cache.requests_that_failed(archived_requests(spark, archive), calls)
+    redone = diagnose_with_fallback(requests, fallback)
     failed = F.col("model_error").isNotNull().alias("model_failed")
     stored = _store(redone, output_folder(spark, output))
     return stored.select("request_id", "fix_source", "fix", failed)
@@ -131,7 +148,7 @@ def merge_answer_cache(
     call_id of its most recently started usable call.
     """
     calls = read_table(spark, archive, "model_calls")
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     answers = materialize(answer_cache.logged_answers(calls, requests))
     cache = answer_cache.AnswerCache(output_folder(spark, output))
     for load in split_evenly(answers, "call_id", loads):
@@ -145,7 +162,7 @@ def model_demand_daily(spark: SparkSession, archive: str) -> DataFrame:
     Per day, misses is the number of calls without reuse, distinct_prompts that with reuse within
     the day, and new_prompts that with a cache that never forgets.
     """
-    return model_tier.daily_demand(read_texts(spark, archive))
+    return model_tier.daily_demand(archived_requests(spark, archive))
 
 
 def prompt_truncation_loss(spark: SparkSession, archive: str) -> DataFrame:
@@ -154,7 +171,7 @@ def prompt_truncation_loss(spark: SparkSession, archive: str) -> DataFrame:
     Per error type among the rule misses: how many are cut, by how many characters in all, and in
     how many the cut changes the type.
     """
-    return model_tier.truncation_loss(read_texts(spark, archive))
+    return model_tier.truncation_loss(archived_requests(spark, archive))
 
 
 def model_usage_daily(spark: SparkSession, archive: str) -> DataFrame:
@@ -167,7 +184,7 @@ def model_usage_daily(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _backfill(archive: str, folder: Folder, fallback: Fallback) -> DataFrame:
-    requests = read_texts(folder.spark, archive).select("request_offset", "request_id", "error")
+    requests = archived_requests(folder.spark, archive).select("request_offset", "request_id", "error")
     return _store(diagnose_with_fallback(requests, fallback), folder)
 
 

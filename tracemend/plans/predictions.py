@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracemend.learning import call_times, causes, demand, timeouts
 from tracemend.operators.labels import with_cause
-from tracemend.sources.archive import read_table, read_texts
+from tracemend.sources.archive import archived_requests, read_table
 from tracemend.sources.folders import materialize, output_folder
 from tracemend.sources.tables import VersionedTable
 
@@ -27,7 +27,7 @@ def predict_cause(
     A text classifier is trained on labelled requests before ``cut`` and saved in ``output``. The
     saved model gives each later request a cause and a confidence, and its accuracy is logged.
     """
-    earlier, later = _split(read_texts(spark, archive), "sent_at", cut)
+    earlier, later = _split(archived_requests(spark, archive), "sent_at", cut)
     labels = read_table(spark, archive, "triage_labels")
     folder = output_folder(spark, output)
     path = f"{folder.path}/model-{uuid.uuid4().hex}"
@@ -51,7 +51,7 @@ def predict_timeouts(
     beside what really happened, and the area under the ROC curve is logged.
     """
     responses = read_table(spark, archive, "responses")
-    examples = materialize(timeouts.timeout_examples(read_texts(spark, archive), responses))
+    examples = materialize(timeouts.timeout_examples(archived_requests(spark, archive), responses))
     earlier, later = _split(examples, "sent_at", cut)
     scorecard = VersionedTable(output_folder(spark, output))
     scored = timeouts.with_risk(later, scorecard.replace(timeouts.fit_scorecard(earlier)))
@@ -66,7 +66,7 @@ def predict_model_time(spark: SparkSession, archive: str, cut: datetime = DEFAUL
     its true duration, and the error is logged.
     """
     calls = read_table(spark, archive, "model_calls")
-    examples = materialize(call_times.warm_calls(calls, read_table(spark, archive, "requests")))
+    examples = materialize(call_times.warm_calls(calls, archived_requests(spark, archive)))
     earlier, later = _split(examples, "started_at", cut)
     lines = materialize(call_times.fit_call_times(earlier))
     predicted = call_times.with_predicted_time(later, lines)
@@ -82,7 +82,7 @@ def forecast_hourly_requests(
 
     Each of the ``hours`` from the cut on has its forecast beside the requests that really came.
     """
-    hourly = materialize(demand.hourly_requests(read_table(spark, archive, "requests")))
+    hourly = materialize(demand.hourly_requests(archived_requests(spark, archive)))
     return demand.forecast_requests(hourly, cut, hours)
 
 

@@ -7,7 +7,7 @@ from tracemend.mining import families, similarity, templates
 from tracemend.operators.rule_edits import OK, apply_edits, with_verdict
 from tracemend.reports import rules as reports
 from tracemend.rules import LIVE, TRIAL, in_stage
-from tracemend.sources.archive import read_table, read_texts, site_rules
+from tracemend.sources.archive import archived_requests, read_table, site_rules
 from tracemend.sources.folders import output_folder
 from tracemend.sources.tables import VersionedTable
 
@@ -19,7 +19,7 @@ def validate_rule_edits(spark: SparkSession, archive: str) -> DataFrame:
     the archived requests in which its pattern occurs.
     """
     judged = with_verdict(read_table(spark, archive, "rule_edits"))
-    tried = reports.with_matches(judged, read_texts(spark, archive))
+    tried = reports.with_matches(judged, archived_requests(spark, archive))
     return tried.select("edit_id", "verdict", "matches")
 
 
@@ -34,7 +34,7 @@ def merge_rule_edits(spark: SparkSession, archive: str, output: str | None = Non
     VersionedTable(folder / "rejected_edits").replace(judged.where(F.col("verdict") != OK))
     edited = apply_edits(read_table(spark, archive, "fix_rules"), judged)
     stored = VersionedTable(folder / "rules").replace(edited)
-    return reports.with_wins(stored, read_texts(spark, archive)).drop("added_at")
+    return reports.with_wins(stored, archived_requests(spark, archive)).drop("added_at")
 
 
 def rule_usage(spark: SparkSession, archive: str) -> DataFrame:
@@ -43,7 +43,7 @@ def rule_usage(spark: SparkSession, archive: str) -> DataFrame:
     Every rule has a row with its matches, its wins, the accounts that it helped and its last win.
     No matches means dead, and matches without wins mean that earlier rules hide it.
     """
-    return reports.rule_usage(read_texts(spark, archive), site_rules(spark, archive))
+    return reports.rule_usage(archived_requests(spark, archive), site_rules(spark, archive))
 
 
 def rule_overlaps(spark: SparkSession, archive: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rule_overlaps(spark: SparkSession, archive: str) -> DataFrame:
 
     Each winner_id and shadowed_id that match the same requests get their number and an example.
     """
-    return reports.rule_overlaps(read_texts(spark, archive), site_rules(spark, archive))
+    return reports.rule_overlaps(archived_requests(spark, archive), site_rules(spark, archive))
 
 
 def midword_rule_matches(spark: SparkSession, archive: str) -> DataFrame:
@@ -60,7 +60,7 @@ def midword_rule_matches(spark: SparkSession, archive: str) -> DataFrame:
     A win counts if an ASCII letter touches the match. context is the match with those letters, and
     each rule and context get a count and an example.
     """
-    return reports.midword_matches(read_texts(spark, archive), site_rules(spark, archive))
+    return reports.midword_matches(archived_requests(spark, archive), site_rules(spark, archive))
 
 
 def unsafe_fixes(spark: SparkSession, archive: str) -> DataFrame:
@@ -69,7 +69,7 @@ def unsafe_fixes(spark: SparkSession, archive: str) -> DataFrame:
     Five rules copy a piece of the error into a command. A request is listed if that piece is empty,
     looks like an option or has characters that a plain name or path does not.
     """
-    return reports.unsafe_fixes(read_texts(spark, archive))
+    return reports.unsafe_fixes(archived_requests(spark, archive))
 
 
 def fix_recurrence(spark: SparkSession, archive: str) -> DataFrame:
@@ -78,7 +78,7 @@ def fix_recurrence(spark: SparkSession, archive: str) -> DataFrame:
     recurrence is the share of its attempts that the same account repeated within 10 minutes. The
     row with a null rule_id gives the same figure for errors without a rule, to compare with.
     """
-    return reports.fix_recurrence(read_texts(spark, archive), site_rules(spark, archive))
+    return reports.fix_recurrence(archived_requests(spark, archive), site_rules(spark, archive))
 
 
 def rule_cause_agreement(spark: SparkSession, archive: str) -> DataFrame:
@@ -87,7 +87,7 @@ def rule_cause_agreement(spark: SparkSession, archive: str) -> DataFrame:
     A rule gets its labelled wins, their commonest cause and the share that has it. A low agreement
     means that the pattern is too wide.
     """
-    requests = read_table(spark, archive, "requests")
+    requests = archived_requests(spark, archive)
     labels = read_table(spark, archive, "triage_labels")
     return reports.cause_agreement(requests, labels, site_rules(spark, archive))
 
@@ -99,7 +99,7 @@ def compare_with_earlier_worker(spark: SparkSession, archive: str) -> DataFrame:
     'none'. from_model says how many of them needed the model back then.
     """
     responses = read_table(spark, archive, "responses")
-    return reports.compare_with_responses(read_texts(spark, archive), responses)
+    return reports.compare_with_responses(archived_requests(spark, archive), responses)
 
 
 def review_sample(spark: SparkSession, archive: str, seed: int = 0) -> DataFrame:
@@ -107,7 +107,7 @@ def review_sample(spark: SparkSession, archive: str, seed: int = 0) -> DataFrame
 
     A rule with fewer wins gives all it has. The same ``seed`` draws the same requests.
     """
-    return reports.sample_per_rule(read_texts(spark, archive), seed=seed)
+    return reports.sample_per_rule(archived_requests(spark, archive), seed=seed)
 
 
 def frequent_misses(spark: SparkSession, archive: str) -> DataFrame:
@@ -116,7 +116,7 @@ def frequent_misses(spark: SparkSession, archive: str) -> DataFrame:
     Errors are grouped by signature, which is their last unindented line with the numbers masked.
     Each has its place, requests, accounts and an example.
     """
-    return reports.frequent_misses(read_texts(spark, archive), site_rules(spark, archive))
+    return reports.frequent_misses(archived_requests(spark, archive), site_rules(spark, archive))
 
 
 def choose_trial_rules(spark: SparkSession, archive: str) -> DataFrame:
@@ -127,7 +127,7 @@ def choose_trial_rules(spark: SparkSession, archive: str) -> DataFrame:
     """
     rules = site_rules(spark, archive, LIVE, TRIAL)
     live, trial = in_stage(rules, LIVE), in_stage(rules, TRIAL)
-    return reports.rank_by_added_coverage(read_texts(spark, archive), live, trial)
+    return reports.rank_by_added_coverage(archived_requests(spark, archive), live, trial)
 
 
 def cluster_misses(spark: SparkSession, archive: str) -> DataFrame:
@@ -155,7 +155,7 @@ def propose_rules(spark: SparkSession, archive: str) -> DataFrame:
     The rows have the columns of a rule table, followed by the evidence for each draft.
     """
     calls = read_table(spark, archive, "model_calls")
-    return templates.propose_rules(read_texts(spark, archive), calls, site_rules(spark, archive))
+    return templates.propose_rules(archived_requests(spark, archive), calls, site_rules(spark, archive))
 
 
 def similar_triaged_errors(spark: SparkSession, archive: str) -> DataFrame:
@@ -165,9 +165,9 @@ def similar_triaged_errors(spark: SparkSession, archive: str) -> DataFrame:
     60% of their words. The stated similarity is exact and at most 0.09 below the best.
     """
     labels = read_table(spark, archive, "triage_labels")
-    signatures = similarity.triaged_signatures(read_texts(spark, archive), labels)
+    signatures = similarity.triaged_signatures(archived_requests(spark, archive), labels)
     return similarity.similar_known_signatures(signatures)
 
 
 def _miss_signatures(spark: SparkSession, archive: str) -> DataFrame:
-    return families.miss_signatures(read_texts(spark, archive), site_rules(spark, archive))
+    return families.miss_signatures(archived_requests(spark, archive), site_rules(spark, archive))

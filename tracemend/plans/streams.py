@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemend.language_models import LanguageModel, StandInModel
+from tracemend.language_models import Generation, LanguageModel, model_or_stand_in
 from tracemend.operators.answer_cache import AnswerCache, CachingFallback, logged_answers
 from tracemend.operators.frames import small_table
 from tracemend.operators.inference import ModelFallback
@@ -23,15 +23,15 @@ from tracemend.sources.folders import Folder, output_folder, scratch_folder
 from tracemend.sources.tables import AppendTable
 from tracemend.sources.topics import EARLIEST, LATEST, ArchivedTopic, FolderTopic, Source
 from tracemend.streaming.client import FirstResponses, ResponseLoader, TopicMirror
-from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts, RetryStorms
+from tracemend.streaming.monitors import ErrorRegistry, ErrorWindows, MissAlerts
 from tracemend.streaming.replay import even_cuts, replay, split_at, split_evenly
+from tracemend.streaming.storms import RetryStorms
 from tracemend.streaming.waiting import ResponseAwaiter
 from tracemend.streaming.worker import BatchReport, Worker
 
 # When a rehearsed start, subscription or rule release happens, unless a job is given its own time.
 DEFAULT_SWITCH_TIME = datetime(2025, 3, 18, tzinfo=UTC)
 
-_STAND_IN = StandInModel()
 _ANSWER_COLUMNS = ["request_offset", "request_id", "error_type", "fix"]
 _Monitor = TypeVar("_Monitor", ErrorWindows, ErrorRegistry, RetryStorms)
 
@@ -47,15 +47,19 @@ def stream_diagnose(spark: SparkSession, archive: str, output: str | None = None
 
 
 def stream_diagnose_with_model(
-    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+    generation: Generation = Generation(),
 ) -> DataFrame:
     """Run the ``Worker`` with a language model behind the built-in rules.
 
     The result is its response topic, decoded. Where the model fails or says nothing, the response
     carries the default fix.
     """
-    folder = output_folder(spark, output)
-    worker = _worker(_requests(spark, archive), folder, fallback=ModelFallback(model))
+    fallback = ModelFallback(model_or_stand_in(model, output), generation)
+    worker = _worker(_requests(spark, archive), output_folder(spark, output), fallback=fallback)
     worker.drain()
     return _responses_of(worker)
 
@@ -73,15 +77,20 @@ def resolve_from_cache(spark: SparkSession, archive: str, output: str | None = N
 
 
 def resolve_from_cache_or_model(
-    spark: SparkSession, archive: str, output: str | None = None, model: LanguageModel = _STAND_IN
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+    generation: Generation = Generation(),
 ) -> DataFrame:
     """Run the ``Worker`` with all its tiers, so that the model is only called for what is new.
 
     Each message has a row whose fix_source is 'rule', 'cache', 'llm' or 'default'. The model's
     answers join the cache, which starts from the call log.
     """
+    asked = ModelFallback(model_or_stand_in(model, output), generation)
     folder = output_folder(spark, output)
-    fallback = CachingFallback(_logged_cache(archive, folder / "cache"), ModelFallback(model))
+    fallback = CachingFallback(_logged_cache(archive, folder / "cache"), asked)
     worker = _journaling_worker(_requests(spark, archive), folder, fallback=fallback)
     worker.drain()
     return worker.journal.read().select("request_offset", "fix_source", "fix")
@@ -182,7 +191,7 @@ def await_responses(spark: SparkSession, archive: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "waiting")
     requests, responses = FolderTopic(folder / "requests"), FolderTopic(folder / "responses")
-    awaiter = ResponseAwaiter(requests, responses, folder, start_at=EARLIEST)
+    awaiter = ResponseAwaiter(requests, responses, folder, start_at=EARLIEST, partitions=1)
     asked, answered = _requests(spark, archive).read(), _responses(spark, archive).read()
     cuts = even_cuts(asked, "broker_time")
     pieces = [split_at(messages, "broker_time", cuts) for messages in (asked, answered)]

@@ -7,6 +7,7 @@ from tracemend.functions.clock import MINUTE, floor_divide
 from tracemend.functions.diagnosis import first_insertion, for_rule, matched_rule, matching_rules
 from tracemend.functions.prompts import is_model_fix
 from tracemend.functions.text import digest
+from tracemend.operators.bloom import that_may_match
 from tracemend.operators.correlation import first_responses
 from tracemend.operators.diagnosis import (
     diagnose,
@@ -20,7 +21,7 @@ from tracemend.operators.frames import small_table, with_costly_column
 from tracemend.operators.labels import with_cause
 from tracemend.operators.rule_edits import OK, PUT
 from tracemend.reports.measures import account_count, example_offset, request_count
-from tracemend.rules import BUILTIN_RULES, LIVE, Rules, builtin_rule, read_rules
+from tracemend.rules import BUILTIN_RULES, LIVE, Rule, Rules, builtin_rule, in_chunks, read_rules
 from tracemend.sources.folders import materialize
 
 NO_RULE = "none"
@@ -67,17 +68,18 @@ def with_wins(rule_table: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def with_matches(judged_edits: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add to each sound put how many requests its pattern matches. All are tried in one pass."""
+    """Add to each sound put how many requests its pattern matches.
+
+    Each distinct pattern is tried once, together with hundreds of others in one pass.
+    """
     is_sound_put = (F.col("verdict") == OK) & (F.col("edit_kind") == PUT)
-    puts = judged_edits.where(is_sound_put).withColumn("rule_id", F.col("edit_id").cast("string"))
-    counts = (
-        _with_matching_rules(requests, read_rules(puts))
-        .select(F.explode(F.col("rule_ids").cast("array<bigint>")).alias("edit_id"))
-        .groupBy("edit_id")
-        .count()
-    )
+    patterns = judged_edits.where(is_sound_put).select("pattern").distinct().toLocalIterator()
+    counts = small_table(requests.sparkSession, [], "pattern string, count bigint")
+    for chunk in in_chunks(Rule(pattern, 0, pattern, "") for (pattern,) in patterns):
+        found = _with_matching_rules(requests, chunk).select(F.explode("rule_ids").alias("pattern"))
+        counts = counts.union(materialize(found.groupBy("pattern").count()))
     matches = F.when(is_sound_put, F.coalesce("count", F.lit(0))).alias("matches")
-    return judged_edits.join(counts, "edit_id", "left").select(*judged_edits.columns, matches)
+    return judged_edits.join(counts, "pattern", "left").select(*judged_edits.columns, matches)
 
 
 def frequent_misses(requests: DataFrame, rules: Rules, places: int = 100) -> DataFrame:
@@ -183,12 +185,13 @@ def fix_recurrence(requests: DataFrame, rules: Rules, within_us: int = 10 * MINU
 def cause_agreement(requests: DataFrame, labels: DataFrame, rules: Rules) -> DataFrame:
     """Per rule, the cause that staff gave most often to its wins, and that cause's share.
 
-    Few requests have a label, so the join comes first and the rules run on those alone.
+    The rules run where the texts are read, on the requests that may have a label.
     """
-    labelled = with_cause(requests.select("request_id", "error"), labels)
+    likely = that_may_match(requests, labels, "request_id")
+    wins = materialize(rule_hits(likely, rules).select("request_id", "rule_id"))
     top = F.min(F.struct((-F.col("count")).alias("rank"), "cause"))
     return (
-        rule_hits(labelled, rules)
+        with_cause(wins, labels)
         .groupBy("rule_id", "cause")
         .count()
         .groupBy("rule_id")

@@ -1,22 +1,17 @@
 """Debugging sessions: the errors that an account meets one after another without a long pause."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.clock import MINUTE, floor_divide
 from tracemend.functions.diagnosis import error_type
-from tracemend.operators.frames import small_table
+from tracemend.operators.linear_system import solve
 from tracemend.operators.neighbours import with_neighbours
-from tracemend.operators.skew import look_up
 from tracemend.sources.folders import materialize
 
 SESSION_GAP_US = 30 * MINUTE
 END = "END"
 
-_TOLERANCE = 1e-11
-_MAX_PASSES = 1_000
-
 
 def debugging_sessions(requests: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """One row per session: when it began and ended, with which types, and how long it was.
@@ -75,90 +70,39 @@ def transition_probabilities(transitions: DataFrame) -> DataFrame:
     return transitions.withColumn("probability", F.col("transitions") / total)
 
 
-def expected_errors_left(transitions: DataFrame, dense_types: int = 2_000) -> DataFrame:
+def expected_errors_left(transitions: DataFrame, block_types: int = 1_000) -> DataFrame:
     """From ``transition_counts``, how many more errors follow one of each type on average.
 
-    This is the expected time to absorption of a Markov chain: a linear system with one unknown
-    per type. The ``dense_types`` most frequent types are solved together and exactly, which takes
-    care of the long sessions that make plain iteration crawl. If there are more types, Spark
-    updates those from their successors, in turn with the frequent ones, until nothing moves.
+    This is the expected time to absorption of a Markov chain: a sparse linear system with one
+    unknown per type. Types of like frequency share a block of about ``block_types``, which keeps
+    together both the frequent types and those that take turns in one long session.
     """
     steps = materialize(transitions)
-    types = steps.groupBy("from_type").agg(F.sum("transitions").alias("requests"))
-    ranked = types.orderBy(F.desc("requests"), "from_type").take(dense_types + 1)
-    frequent = _FrequentTypes(steps, dict(ranked[:dense_types]))
-
-    values = frequent.solve(rare_values=None)
-    if len(ranked) > dense_types:
-        values = _settle_rare_types(steps, frequent, values)
-    return types.join(values, "from_type").select(
-        F.col("from_type").alias("error_type"), "requests", F.col("value").alias("expected_more")
+    goes_on = F.col("to_type") != END
+    types = steps.groupBy(F.col("from_type").alias("name")).agg(
+        F.sum("transitions").alias("requests"),
+        F.sum(F.when(goes_on, F.col("transitions")).otherwise(0)).alias("onward"),
+    )
+    moves = steps.where(goes_on).join(types, F.col("from_type") == F.col("name"))
+    matrix = moves.select("from_type", "to_type", -F.col("transitions") / F.col("requests")).union(
+        types.select("name", F.col("name").alias("itself"), F.lit(1.0))
+    )
+    constant = (F.col("onward") / F.col("requests")).alias("constant")
+    unknowns = _in_blocks(types, block_types).select("name", constant, "block")
+    values = solve(matrix.toDF("row", "column", "coefficient"), unknowns)
+    expected = F.when(F.col("onward") > 0, F.col("value")).otherwise(0.0)
+    return types.join(values, "name").select(
+        F.col("name").alias("error_type"), "requests", expected.alias("expected_more")
     )
 
 
-class _FrequentTypes:
-    """The equations of a bounded number of types, as a matrix."""
-
-    def __init__(self, steps: DataFrame, requests_by_type: dict[str, int]):
-        self._spark = steps.sparkSession
-        self._index = {name: position for position, name in enumerate(requests_by_type)}
-        self.names = small_table(self._spark, [[name] for name in self._index], "from_type string")
-        self._steps = steps.join(self.names, "from_type")
-        self._matrix = np.diag(np.array(list(requests_by_type.values()), dtype=float))
-        among = self._steps.join(self.names.toDF("to_type"), "to_type").toArrow()
-        rows = self._positions(among["from_type"].to_pylist())
-        columns = self._positions(among["to_type"].to_pylist())
-        self._matrix[rows, columns] -= among["transitions"].to_numpy()
-
-    def solve(self, rare_values: DataFrame | None) -> DataFrame:
-        """The exact values of these types, given those of all others."""
-        known = np.zeros(len(self._index))
-        for name, onward in _onward(self._steps, rare_values).collect():
-            known[self._index[name]] = onward
-        solution = np.linalg.solve(self._matrix, known).clip(min=0).tolist()
-        rows = list(zip(self._index, solution, strict=True))
-        return small_table(self._spark, rows, "from_type string, value double")
-
-    def _positions(self, names: list[str]) -> list[int]:
-        return [self._index[name] for name in names]
-
-
-def _settle_rare_types(steps: DataFrame, frequent: _FrequentTypes, values: DataFrame) -> DataFrame:
-    """Block Gauss-Seidel iteration, which converges because every session ends."""
-    rare_steps = steps.join(frequent.names, "from_type", "left_anti")
-    repeats = F.col("to_type") == F.col("from_type")
-    counts = materialize(
-        rare_steps.groupBy("from_type").agg(
-            F.sum(F.when(repeats, F.col("transitions")).otherwise(0)).alias("stays"),
-            F.sum(F.when(~repeats, F.col("transitions"))).alias("leaves"),
-        )
-    )
-    value = (F.col("stays") + F.coalesce("onward", F.lit(0.0))) / F.col("leaves")
-    for _ in range(_MAX_PASSES):
-        updated = materialize(
-            counts.join(_onward(rare_steps.where(~repeats), values), "from_type", "left")
-            .join(values.withColumnRenamed("value", "before"), "from_type", "left")
-            .select("from_type", value.alias("value"), "before")
-            .fillna(0.0, ["before"])
-        )
-        rare_values = updated.drop("before")
-        values = frequent.solve(rare_values).unionByName(rare_values)
-        moved = F.abs(F.col("value") - F.col("before")) > _TOLERANCE * (1 + F.col("value"))
-        if updated.where(moved).isEmpty():
-            return values
-    raise RuntimeError(f"no convergence in {_MAX_PASSES} passes; raise dense_types")
-
-
-def _onward(steps: DataFrame, values: DataFrame | None) -> DataFrame:
-    """Per type, the sum over its successors of one plus their value, which is 0 if not given."""
-    going_on = steps.where(F.col("to_type") != END)
-    if values is None:
-        valued = going_on.withColumn("value", F.lit(0.0))
-    else:
-        successors = values.toDF("to_type", "value")
-        valued = look_up(going_on, successors, "to_type").fillna(0.0, ["value"])
-    onward = F.sum(F.col("transitions") * (1 + F.col("value")))
-    return valued.groupBy("from_type").agg(onward.alias("onward"))
+def _in_blocks(types: DataFrame, block_types: int) -> DataFrame:
+    """Add block, by each type's place among the at most 64 powers of two of its requests."""
+    graded = types.withColumn("grade", F.floor(F.log2("requests")))
+    up_to = F.sum("count").over(Window.orderBy(F.desc("grade")))
+    grades = graded.groupBy("grade").count().withColumn("before", up_to - F.col("count"))
+    place = F.col("before") + F.pmod(F.xxhash64("name"), F.col("count"))
+    return graded.join(F.broadcast(grades), "grade").withColumn("block", F.floor(place / block_types))
 
 
 def _timed_errors(requests: DataFrame) -> DataFrame:

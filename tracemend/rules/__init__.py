@@ -2,7 +2,7 @@
 
 from tracemend.rules.builtin import BUILTIN_RULES, DEFAULT_FIX, builtin_rule
 from tracemend.rules.loading import InvalidRules, check_rules, read_rules, rule_fault
-from tracemend.rules.rule import LIVE, TRIAL, Rule, Rules, in_order, in_stage
+from tracemend.rules.rule import LIVE, TRIAL, Rule, Rules, in_chunks, in_order, in_stage
 
 __all__ = [
     "BUILTIN_RULES",
@@ -14,6 +14,7 @@ __all__ = [
     "Rules",
     "builtin_rule",
     "check_rules",
+    "in_chunks",
     "in_order",
     "in_stage",
     "read_rules",

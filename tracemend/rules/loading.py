@@ -3,16 +3,14 @@
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tracemend.rules.patterns import spark_regex
+from tracemend.rules.patterns import highest_reference, needs_python, python_regex, spark_regex
 from tracemend.rules.rule import LIVE, Rule, Rules, in_order
 
-# Rules become part of the query plan, so a rule table has to be small.
-MAX_RULES = 2_000
-
 BAD_PATTERN = "bad_pattern"
 BAD_GROUP = "bad_group"
 REPEATED_ID = "repeated_id"
@@ -34,10 +32,14 @@ class InvalidRules(ValueError):
 def group_count(spark: SparkSession, pattern: str) -> int | None:
     """The number of capturing groups, or None if the engine that runs the rules rejects it."""
     try:
-        compiled = getattr(spark._jvm, "java.util.regex.Pattern").compile(spark_regex(pattern))
-    except IllegalArgumentException:
+        if needs_python(pattern):
+            groups = python_regex(pattern).groups
+        else:
+            compiled = getattr(spark._jvm, "java.util.regex.Pattern").compile(spark_regex(pattern))
+            groups = compiled.matcher("").groupCount()
+    except (IllegalArgumentException, regex.error):
         return None
-    return compiled.matcher("").groupCount()
+    return groups if highest_reference(pattern) <= groups else None
 
 
 def rule_fault(spark: SparkSession, rule: Rule) -> str | None:
@@ -74,14 +76,6 @@ def read_rules(table: DataFrame) -> tuple[Rule, ...]:
     added = F.unix_micros("added_at") if "added_at" in table.columns else F.lit(None)
     rules = [
         Rule(*fields, None if micros is None else _EPOCH + timedelta(microseconds=micros))
-        for *fields, micros in rule_rows(table.select(*_REQUIRED_COLUMNS, stage, added))
+        for *fields, micros in table.select(*_REQUIRED_COLUMNS, stage, added).collect()
     ]
     return check_rules(table.sparkSession, rules)
-
-
-def rule_rows(table: DataFrame) -> list[Row]:
-    """All rows of a table of rules. A table that is too long is refused, never cut short."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
-    return rows

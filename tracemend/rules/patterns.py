@@ -1,7 +1,13 @@
-"""Prepare a rule's Perl-style pattern for Spark's regular expression functions."""
+"""Prepare a rule's Perl-style pattern for the engine that will run it.
+
+That is the JVM, unless the pattern needs something that it lacks or could overflow its stack.
+"""
 
 import re
 from collections import deque
+from functools import lru_cache
+
+import regex
 
 # i: ignore case. d: only a line feed ends a line. U: digits, letters and case follow Unicode.
 _FLAGS = "(?idU)"
@@ -12,6 +18,7 @@ _TOKEN = re.compile(
     | \(\?\#[^)]*\)                                # comment
     | \(\?P=\w+\) | \\k<\w+>                       # repeat of a named group
     | \\[pPxN]\{[^}]*\}                            # escape with an argument
+    | \\0[0-7]{0,2} | \\[1-3][0-7]{2}              # octal escape
     | \\.                                          # any other escape
     | \[\^?+\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+\]   # character class
     | \((?:\?:|\?P?<\w+>)?                         # start of a group
@@ -22,17 +29,63 @@ _TOKEN = re.compile(
 )
 _NAMED_GROUP = re.compile(r"\(\?P?<(\w+)>")
 _NAMED_REPEAT = re.compile(r"(?:\(\?P=|\\k<)(\w+)[)>]")
-_CLASS_MEMBER = re.compile(r"\[:[a-z]+:\]|\\.|.", re.DOTALL)
+_CLASS_MEMBER = re.compile(r"\[:[a-z]+:\]|\\[pPx]\{[^}]*\}|\\[0-7]{1,3}|\\.|.", re.DOTALL)
+_OCTAL = re.compile(r"\\(0[0-7]*|[0-7]{3})")
+_HEX = re.compile(r"\\x\{([0-9A-Fa-f]{1,5})\}")
+_NUMBERED_REPEAT = re.compile(r"\\([1-9])")
+_ONE_CHARACTER = re.compile(r"[^\\^$*+?()\[{|]|\\[dDsSwWnrtf]|\\[^0-9A-Za-z]|\[.+\]", re.DOTALL)
+# More than 99 turns are possible.
+_LONG_REPEAT = re.compile(r"[*+]|\{[0-9]+,\}|\{.*[0-9]{3}\}")
+_FLAG_CHANGE = re.compile(r"\(\?[a-zA-Z]*[sx-]")
+# Conditions, recursion, shared group numbers and resets of the match.
+_UNKNOWN_TO_JVM = re.compile(r"\(\?(?:[(|R&0-9]|P>)|\\K")
 _REPEAT = re.compile(r"[*+?]|\{.+\}")
 _ASCII_LITERAL = re.compile(r"(?![.^$*+?(])[ -~]|\\(?![0-9A-Za-z])[ -~]")
 
+_TELLING_LENGTH = 4
+
 # Flags, look-arounds and long escapes, after which a character may not stand for itself.
 _OPAQUE = re.compile(r"\(\?(?!:|P?<\w)|\\[0-9cgkpPuxNQ]")
 
 
 def spark_regex(pattern: str) -> str:
     """The pattern with the flags that every rule has, in the spelling that the JVM expects."""
-    return _FLAGS + "".join(map(_jvm_spelling, _TOKEN.findall(pattern)))
+    return _FLAGS + "".join(_jvm_tokens(pattern))
+
+
+@lru_cache(maxsize=1024)
+def python_regex(pattern: str) -> regex.Pattern:
+    """The pattern compiled by the ``regex`` package, to the same meaning as ``spark_regex``."""
+    return regex.compile("".join(map(_python_spelling, _TOKEN.findall(pattern))), regex.IGNORECASE)
+
+
+def needs_python(pattern: str) -> bool:
+    """Whether the JVM cannot run the pattern, or not on every text.
+
+    It calls itself for each turn of a repeated group that has alternatives or repeats inside. A few
+    thousand turns overflow its stack, and that ends the whole executor.
+    """
+    tokens = _jvm_tokens(pattern)
+    if _UNKNOWN_TO_JVM.search("".join(t if len(t) == 1 or t == r"\K" else "_" for t in tokens)):
+        return True
+    branches = [False]
+    for token, following in zip(tokens, [*tokens[1:], ""]):
+        if token.startswith("("):
+            branches.append(False)
+        elif token == ")" and len(branches) > 1:
+            inner = branches.pop()
+            if inner and _LONG_REPEAT.fullmatch(following):
+                return True
+            branches[-1] |= inner
+        elif token == "|" or _REPEAT.fullmatch(token) or _NUMBERED_REPEAT.fullmatch(token):
+            branches[-1] = True
+    return False
+
+
+def highest_reference(pattern: str) -> int:
+    """The highest group that the pattern refers back to by number. The JVM does not check it."""
+    references = filter(None, map(_NUMBERED_REPEAT.fullmatch, _TOKEN.findall(pattern)))
+    return max((int(reference[1]) for reference in references), default=0)
 
 
 def keywords(pattern: str) -> tuple[str, ...]:
@@ -42,12 +95,61 @@ def keywords(pattern: str) -> tuple[str, ...]:
     pattern that backtracks badly away from the texts that it cannot match anyway. A pattern
     that promises nothing gets the empty keyword, which every text contains.
     """
-    if _OPAQUE.search(pattern):
-        return ("",)
-    return _group_keywords(deque(_TOKEN.findall(pattern)))
+    return requirements(pattern)[0]
+
+
+def requirements(pattern: str) -> list[tuple[str, ...]]:
+    """Several choices of ``keywords``, the best first. Every match satisfies all of them."""
+    tokens = deque(_TOKEN.findall(pattern))
+    if _OPAQUE.search(pattern) or r"\K" in tokens:
+        return [("",)]
+    best, *others = _alternative_keywords(tokens)
+    if tokens:
+        return [_group_keywords(deque(_TOKEN.findall(pattern)))]
+    return [best, *(choice for choice in others if min(map(len, choice)) >= _TELLING_LENGTH)]
+
+
+def _jvm_tokens(pattern: str) -> list[str]:
+    """The respelt tokens. Alternatives of one character each become a class, which needs no stack."""
+    tokens = _TOKEN.findall(pattern)
+    spelt = list(map(_jvm_spelling, tokens))
+    if _FLAG_CHANGE.search(pattern):
+        return spelt
+    start = 0
+    for place, token in enumerate(tokens):
+        if token.startswith("(") and not token.endswith(")"):
+            start = place + 1
+        elif token == ")" and start and _are_single_characters(tokens[start:place]):
+            members = "".join(map(_as_class_member, spelt[start:place:2]))
+            spelt[start:place] = [f"[{members}]", *[""] * (place - start - 1)]
+            if tokens[start - 1] == "(?:":
+                spelt[start - 1] = spelt[place] = ""
+    return list(filter(None, spelt))
+
+
+def _are_single_characters(group: list[str]) -> bool:
+    alternatives = len(group) % 2 == 1 and set(group[1::2]) == {"|"}
+    return alternatives and all(map(_ONE_CHARACTER.fullmatch, group[::2]))
+
+
+def _as_class_member(token: str) -> str:
+    if token == ".":
+        return r"[^\n]"
+    return token if len(token) > 1 else rf"\x{{{ord(token):x}}}"
+
+
+def _python_spelling(token: str) -> str:
+    if token.startswith(r"\Q") and token.endswith(r"\E"):
+        return regex.escape(token[2:-2])
+    if repeat := _NAMED_REPEAT.fullmatch(token):
+        return f"(?P={repeat[1]})"
+    spellings = {"{": r"\{", r"\e": r"\x1b", r"\z": r"\Z", r"\Z": r"(?=\n?\Z)"}
+    return spellings.get(token) or _HEX.sub(lambda code: rf"\U{int(code[1], 16):08x}", token)
 
 
 def _jvm_spelling(token: str) -> str:
+    if _OCTAL.fullmatch(token):
+        return _jvm_class_member(token)
     if token == "{":
         return r"\{"
     if token.startswith("{,"):
@@ -69,6 +171,10 @@ def _jvm_name(name: str) -> str:
 
 
 def _jvm_class_member(member: str) -> str:
+    if spelling := {r"\b": r"\x08", "[:word:]": r"\w", "[:ascii:]": r"\p{ASCII}"}.get(member):
+        return spelling
+    if re.fullmatch(r"\\[0-7]+", member):
+        return rf"\x{{{int(member[1:], 8):x}}}"
     if member.startswith("[:"):
         return rf"\p{{{member[2:-2]}}}"
     return "\\" + member if member in ("[", "&") else member
@@ -76,14 +182,14 @@ def _jvm_class_member(member: str) -> str:
 
 def _group_keywords(tokens: deque[str]) -> tuple[str, ...]:
     """Consume a group up to its closing bracket. Each alternative adds its own keywords."""
-    found = _alternative_keywords(tokens)
+    found = _alternative_keywords(tokens)[0]
     while tokens and tokens.popleft() == "|":
-        found += _alternative_keywords(tokens)
+        found += _alternative_keywords(tokens)[0]
     return found
 
 
-def _alternative_keywords(tokens: deque[str]) -> tuple[str, ...]:
-    """Consume one alternative, and choose the longest literal run or group that it requires."""
+def _alternative_keywords(tokens: deque[str]) -> list[tuple[str, ...]]:
+    """Consume one alternative, and list the literal runs and groups that it requires, longest first."""
     choices = []
     run = ""
     while tokens and tokens[0] not in ("|", ")"):
@@ -97,4 +203,4 @@ def _alternative_keywords(tokens: deque[str]) -> tuple[str, ...]:
         run = ""
         if required and inner:
             choices.append(inner)
-    return max([*choices, (run,)], key=lambda choice: min(map(len, choice)))
+    return sorted([*choices, (run,)], key=lambda choice: -min(map(len, choice)))

@@ -4,11 +4,15 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 from typing import NamedTuple
 
 LIVE = "live"
 TRIAL = "trial"
 
+# Rules become part of the query plan, at most this many to an expression.
+CHUNK_RULES = 250
+
 _SLOT = re.compile(r"\{([1-9])(:root)?\}")
 
 
@@ -56,6 +60,13 @@ def in_order(rules: Iterable[Rule]) -> tuple[Rule, ...]:
     return tuple(sorted(rules, key=lambda rule: (rule.priority, rule.rule_id)))
 
 
+def in_chunks(rules: Iterable[Rule]) -> Iterator[tuple[Rule, ...]]:
+    """The rules, in their given order, in groups that each fit one expression."""
+    remaining = iter(rules)
+    while chunk := tuple(islice(remaining, CHUNK_RULES)):
+        yield chunk
+
+
 def in_stage(rules: Iterable[Rule], stage: str) -> tuple[Rule, ...]:
     """The rules that are in use (``LIVE``) or only proposed (``TRIAL``)."""
     return tuple(rule for rule in rules if rule.stage == stage)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemend.rules import LIVE, Rule, read_rules
+from tracemend.sources.folders import file_stream
 
 SCHEMAS = {
     "request_topic": "request_offset bigint, broker_time timestamp, value binary",
@@ -41,17 +42,9 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{archive}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, archive: str, name: str = "requests") -> DataFrame:
-    """One table of the archive, for a job whose main cost is searching its texts.
-
-    A table that is too small to give each core a split is dealt out over the cores. A larger one
-    is left where it is.
-    """
-    rows = read_table(spark, archive, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+def archived_requests(spark: SparkSession, archive: str) -> DataFrame:
+    """The requests table, which most jobs start from."""
+    return read_table(spark, archive, "requests")
 
 
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -60,7 +53,7 @@ def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     A batch is about as large as one shuffle holds, so a long backfill saves its progress often.
     """
     batch_size = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
+    reader = file_stream(spark).schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     # A streaming source takes a pattern or a folder, but not the plain name of a single file.
     return reader.parquet(f"{archive}/{{{name}}}.parquet")
 

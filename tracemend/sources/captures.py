@@ -1,26 +1,108 @@
 """A folder of captured command outputs, in which each whole file is one record."""
 
+import logging
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemend.operators.frames import small_table
+from tracemend.operators.skew import shuffle_partitions
+from tracemend.shipping import ship_package
+from tracemend.sources.folders import Folder, Steps, file_stream, materialize
+
+log = logging.getLogger(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "name string, is_folder boolean, length bigint, modified_us bigint"
+_FILES_PER_BATCH = 64
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """capture_id (the file's address), captured_at and content for each file below ``path``.
 
-    Bytes that are not UTF-8 become U+FFFD. Spark does not read files of no length at all.
+    Bytes that are not UTF-8 become U+FFFD. Spark's file sources pass over empty files and names
+    that begin with '_' or '.', so tasks list and read the folder themselves.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_captures(reader.load(path))
+    folder = Folder(spark, path)
+    with Steps() as steps:
+        files = materialize(_list_files(folder, steps))
+    spread = files.repartition(shuffle_partitions(files), "name")
+    return _as_captures(spread.mapInArrow(partial(_read_files, folder.uri), _FILE_SCHEMA))
 
 
 def follow_captures(spark: SparkSession, path: str) -> DataFrame:
-    """``read_captures`` as a stream. Move a file into the folder only when it is complete."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    """``read_captures`` as a stream. Move a file into the folder only when it is complete.
+
+    A stream cannot see hidden or empty files, so ``report_unfollowed`` warns of those there now.
+    """
+    report_unfollowed(spark, path)
+    reader = file_stream(spark).format("binaryFile").option("recursiveFileLookup", True)
     return _as_captures(reader.schema(_FILE_SCHEMA).load(path))
 
 
+def report_unfollowed(spark: SparkSession, path: str) -> int:
+    """Count and log the files below ``path`` that ``follow_captures`` does not deliver."""
+    with Steps() as steps:
+        files = _list_files(Folder(spark, path), steps)
+        unseen = files.where(F.col("name").rlike("/[_.]") | (F.col("length") == 0))
+        count, example = unseen.agg(F.count("*"), F.min("name")).first()
+    if count:
+        log.warning("%d hidden or empty file(s) in %s are not followed: %s", count, path, example)
+    return count
+
+
+def _list_files(folder: Folder, steps: Steps) -> DataFrame:
+    """The files below the folder, named from it on. The folders of one depth are listed at once."""
+    ship_package(folder.spark)
+    subfolders, levels = small_table(folder.spark, [[""]], "name string"), []
+    while not subfolders.isEmpty():
+        entries = subfolders.mapInArrow(partial(_list_entries, folder.uri), _ENTRY_SCHEMA)
+        levels.append(steps.keep(entries))
+        subfolders = levels[-1].where("is_folder").repartition(shuffle_partitions(entries), "name")
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+
+
+def _list_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        entries = [
+            {
+                "name": f"{name}/{entry.base_name}",
+                "is_folder": entry.type == FileType.Directory,
+                "length": entry.size or 0,
+                "modified_us": (entry.mtime_ns or 0) // 1_000,
+            }
+            for entry in file_system.get_file_info(FileSelector(root + name))
+            if entry.type in (FileType.File, FileType.Directory)
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+
+    def content(name: str) -> bytes:
+        with file_system.open_input_file(root + name) as file:
+            return file.read()
+
+    for batch in batches:
+        for files in pa.table(batch).to_batches(_FILES_PER_BATCH):
+            names = files["name"].to_pylist()
+            yield pa.record_batch(
+                {
+                    "path": [uri + name for name in names],
+                    "modificationTime": files["modified_us"].cast(pa.timestamp("us", "UTC")),
+                    "length": files["length"],
+                    "content": list(map(content, names)),
+                }
+            )
+
+
 def _as_captures(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("capture_id"),

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme and with special characters escaped."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -54,21 +60,45 @@ class Folder:
         them or none, and a write that was interrupted can simply be made again. Each of
         ``subfolders`` sorts the rows into folders called ``<keyword>=<value>``.
         """
-        target = self / name
-        if target.exists():
+        if (self / name).exists():
             return False
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        rows.withColumns(subfolders).write.partitionBy(*subfolders).parquet(draft.path)
-        if not self._file_system.rename(draft._location, target._location):
-            raise OSError(f"could not publish {draft.path} as {target.path}")
-        self._written[name] = target
+        self._publish(self._draft(rows, subfolders), name)
         return True
 
+    def write_over(self, name: str, rows: DataFrame, aside: str, **subfolders: Column) -> None:
+        """Like ``write_once``, but what was there under ``name`` is first moved to ``aside``."""
+        draft = self._draft(rows, subfolders)
+        if (self / name).exists():
+            self._move(self / name, aside)
+            if self._written.pop(name, None) is not None:
+                self._written[aside] = self / aside
+        self._publish(draft, name)
+
     def take_back(self, name: str) -> None:
         """Remove what this very object stored as ``name``. Anything else is left alone."""
         if (target := self._written.pop(name, None)) is not None:
             self._file_system.delete(target._location, True)
 
+    def _draft(self, rows: DataFrame, subfolders: dict[str, Column]) -> "Folder":
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        rows.withColumns(subfolders).write.partitionBy(*subfolders).parquet(draft.path)
+        return draft
+
+    def _publish(self, draft: "Folder", name: str) -> None:
+        self._move(draft, name)
+        self._written[name] = self / name
+
+    def _move(self, source: "Folder", name: str) -> None:
+        target = self / name
+        self._file_system.mkdirs(target._location.getParent())
+        if not self._file_system.rename(source._location, target._location):
+            raise OSError(f"could not move {source.path} to {target.path}")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. Spark's own ignores those over a week old."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster shares for checkpoints.

@@ -1,6 +1,6 @@
 """Parquet tables that jobs can write again after a failure without doubling or losing rows.
 
-Every write adds one folder, which becomes visible when it is complete. Nothing is overwritten. A
+Every write adds one folder, which becomes visible when it is complete. No file is overwritten. A
 table has one writer at a time and any number of readers.
 """
 
@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracemend.sources.folders import Folder
+from tracemend.sources.folders import Folder, file_stream
 
+CURRENT = "version=current"
+
+_REPLACED = "_replaced"
 _RULE = "merge_rule"
 _WHOLE = "whole"
 _CHANGES = "changes"
@@ -29,11 +32,13 @@ class _ParquetTable:
         self.folder = folder
         self.schema = schema
 
-    def _write(self, name: str, rows: DataFrame, **subfolders: Column) -> bool:
+    def _write(self, name: str, rows: DataFrame) -> bool:
         self.schema = rows.schema
-        return self.folder.write_once(name, rows, **subfolders)
+        return self.folder.write_once(name, rows)
 
     def _read(self, *paths: str) -> DataFrame:
+        if not paths and self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(*paths)
 
@@ -48,6 +53,9 @@ class AppendTable(_ParquetTable):
     def has_part(self, part: str) -> bool:
         return (self.folder / f"part={part}").exists()
 
+    def parts(self) -> list[str]:
+        return [name.removeprefix("part=") for name in self.folder.names()]
+
     def read(self, part: str | None = None) -> DataFrame:
         """All rows, or those of one part."""
         path = self.folder.create().path
@@ -55,55 +63,48 @@ class AppendTable(_ParquetTable):
 
     def follow(self, **options: str | int) -> DataFrame:
         """All rows as a stream, to which later parts are added as they appear."""
-        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **options)
+        reader = file_stream(self.folder.spark).options(recursiveFileLookup=True, **options)
         return reader.schema(self.schema).parquet(self.folder.create().path)
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    load: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.load}"
-
-
 class VersionedTable(_ParquetTable):
-    """A table whose rows are replaced as a whole. The old rows stay readable until then."""
+    """A table whose rows are replaced as a whole. The old rows stay readable until then.
+
+    The rows are always the plain Parquet folder ``version=current``, so a reader needs no library.
+    Earlier versions are moved to ``_replaced``, which Parquet readers pass over.
+    """
 
     def replace(self, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
-        self._write(self._next_name(_WHOLE, uuid.uuid4().hex), rows, **subfolders)
+        self.schema = rows.schema
+        number = max(map(int, (self.folder / _REPLACED).names()), default=0) + 1
+        self.folder.write_over(CURRENT, rows, f"{_REPLACED}/{number:010d}", **subfolders)
         return self.read()
 
     def read(self) -> DataFrame:
-        return self._read_versions(_current(self._versions()))
+        current = self.folder / CURRENT
+        # A writer that died between its two renames has left the rows among the replaced ones.
+        return self._read(*([current.path] if current.exists() else self.superseded()[-1:]))
 
     def superseded(self) -> list[str]:
-        """The folders whose files no new reader needs, for the site's retention job."""
-        return [f"{self.folder.path}/{version.name}" for version in _outdated(self._versions())]
+        """The folders of the earlier versions, oldest first, for the site's retention job."""
+        replaced = self.folder / _REPLACED
+        return [f"{replaced.path}/{name}" for name in replaced.names()]
 
     def tidy(self) -> None:
-        """Remove the versions that ``folder`` wrote in this run and that were replaced twice over.
+        """Remove the earlier versions that ``folder`` itself wrote in this run."""
+        for name in (self.folder / _REPLACED).names():
+            self.folder.take_back(f"{_REPLACED}/{name}")
 
-        Those that were replaced last stay, for queries that are still reading them.
-        """
-        for version in _outdated(_outdated(self._versions())):
-            self.folder.take_back(version.name)
 
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [_Version(int(match[1]), match[2], match[3]) for match in matches]
-
-    def _read_versions(self, versions: list[_Version]) -> DataFrame:
-        if not versions and self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self._read(*(f"{self.folder.path}/{version.name}" for version in versions))
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    load: str
 
-    def _next_name(self, kind: str, load: str) -> str:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        return _Version(number, kind, load).name
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.load}"
 
 
 @dataclass(frozen=True)
@@ -128,8 +129,8 @@ class MergeRule:
         return merged.select(*rows.columns)
 
 
-class KeyedTable(VersionedTable):
-    """A table with one row per key, into which loads insert new keys and update known ones.
+class KeyedTable(_ParquetTable):
+    """A table with one row per key, into which frequent small loads insert and update keys.
 
     A merge stores only the keys that its load touches, so it costs as much as the load and not as
     much as the table. Reading applies those changes. Every ``fold_every``-th merge writes the
@@ -150,7 +151,7 @@ class KeyedTable(VersionedTable):
     def merge(self, rows: DataFrame, load: str | None = None) -> bool:
         """Merge the rows, unless a load of this name was merged before. True if they were."""
         load = load or uuid.uuid4().hex
-        versions = self._versions()
+        versions = _versions(self.folder)
         if any(version.load == load for version in versions):
             return False
         self.schema = rows.schema
@@ -161,30 +162,70 @@ class KeyedTable(VersionedTable):
         merged = self.rule.apply(rows).withMetadata(self.rule.key[0], {_RULE: asdict(self.rule)})
         return self.folder.write_once(self._next_name(kind, load), merged)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start afresh from rows that have each key once."""
+        self._write(self._next_name(_WHOLE, uuid.uuid4().hex), rows)
+
     def read(self) -> DataFrame:
         return self._merged(lambda rows: rows)
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The rows with these keys. For a few keys the table is scanned but never shuffled."""
-        return self._merged(lambda rows: rows.join(keys, list(self.rule.key), "left_semi"))
+        """The rows that match ``keys`` in its columns. For a few, the table is never shuffled."""
+        return self._merged(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def superseded(self) -> list[str]:
+        """The folders whose files no new reader needs, for the site's retention job."""
+        return self._paths(_outdated(_versions(self.folder)))
+
+    def tidy(self) -> None:
+        """Remove the versions that ``folder`` wrote in this run and that were replaced twice over.
+
+        Those that were replaced last stay, for queries that are still reading them.
+        """
+        for version in _outdated(_outdated(_versions(self.folder))):
+            self.folder.take_back(version.name)
 
     def _merged(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        current = _current(self._versions())
+        current = _current(_versions(self.folder))
         rows = choose(self._read_versions(current))
         return self.rule.apply(rows) if len(current) > 1 else rows
 
+    def _read_versions(self, versions: list[_Version]) -> DataFrame:
+        return self._read(*self._paths(versions))
+
+    def _paths(self, versions: list[_Version]) -> list[str]:
+        return [f"{self.folder.path}/{version.name}" for version in versions]
+
+    def _next_name(self, kind: str, load: str) -> str:
+        number = max((version.number for version in _versions(self.folder)), default=0) + 1
+        return _Version(number, kind, load).name
+
 
 def read_stored(folder: Folder) -> DataFrame:
     """The current rows of a table of any of the three kinds."""
-    if not any(map(_VERSION_NAME.fullmatch, folder.names())):
-        return folder.spark.read.parquet(folder.path, recursiveFileLookup=True)
-    rows = VersionedTable(folder).read()
+    if (folder / CURRENT).exists() or (folder / _REPLACED).exists():
+        return VersionedTable(folder).read()
+    versions = _versions(folder)
+    latest = folder / versions[-1].name if versions else folder
+    rows = folder.spark.read.parquet(latest.path, recursiveFileLookup=True)
     for field in rows.schema:
-        if _RULE in field.metadata:
+        if versions and _RULE in field.metadata:
             return KeyedTable(folder, MergeRule(**field.metadata[_RULE])).read()
     return rows
 
 
+def superseded(folder: Folder) -> list[str]:
+    """The folders of a table of any kind whose files no new reader needs."""
+    outdated = [(folder / version.name).path for version in _outdated(_versions(folder))]
+    replaced = VersionedTable(folder).superseded()
+    return outdated + (replaced if (folder / CURRENT).exists() else replaced[:-1])
+
+
+def _versions(folder: Folder) -> list[_Version]:
+    matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
+    return [_Version(int(match[1]), match[2], match[3]) for match in matches]
+
+
 def _current(versions: list[_Version]) -> list[_Version]:
     """The last whole version and the changes made since."""
     return versions[len(_outdated(versions)) :]

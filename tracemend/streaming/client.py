@@ -1,5 +1,7 @@
 """The senders' streams: submit captures as they appear, and keep the responses that come back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,26 @@ from tracemend.streaming.job import Batch, StreamJob
 
 
 class CaptureSender(StreamJob):
-    """Submits a stream of captures through an outbox."""
+    """Submits a stream of captures through an outbox, and calls ``after_batch`` each time."""
 
-    def __init__(self, captures: DataFrame, outbox: Outbox, checkpoint: Folder):
+    def __init__(
+        self,
+        captures: DataFrame,
+        outbox: Outbox,
+        checkpoint: Folder,
+        after_batch: Callable[[], object] = lambda: None,
+    ):
         super().__init__(checkpoint)
         self._captures = captures
         self._outbox = outbox
+        self._after_batch = after_batch
 
     def stream(self) -> DataFrame:
         return self._captures
 
     def write(self, batch: Batch) -> bool:
         self._outbox.submit(batch.rows, batch.name)
+        self._after_batch()
         return True
 
 

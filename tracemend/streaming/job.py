@@ -1,5 +1,6 @@
 """What all streaming jobs share: two ways to run, saved progress, and safe replays."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,8 +9,11 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tracemend.operators.frames import small_table
 from tracemend.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -52,7 +56,15 @@ class StreamJob(ABC):
         """Handle everything that is waiting, then stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def saved_groups(self, schema: str) -> DataFrame:
+        """The state of each group of the job's ``applyInPandasWithState``, as last saved."""
+        spark = self.checkpoint.spark
+        if not (self.checkpoint / "commits").names():
+            return small_table(spark, [], schema)
+        return spark.read.format("statestore").load(self.checkpoint.path).select("value.groupState.*")
+
     def _start(self, **trigger) -> StreamingQuery:
+        log.info("%s starts with its progress in %s", type(self).__name__, self.checkpoint.path)
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)

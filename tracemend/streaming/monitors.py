@@ -1,35 +1,32 @@
-"""Live views of the request traffic: counts by type, kinds of error, rule misses, retry storms."""
+"""Live views of the request traffic: counts by type, kinds of error and rule misses."""
 
 from fractions import Fraction
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.functions.clock import DAY, MINUTE, period_number, period_start
+from tracemend.functions.clock import MINUTE, period_number, period_start
 from tracemend.functions.diagnosis import error_type
-from tracemend.functions.text import digest
 from tracemend.operators.diagnosis import with_rule, with_signature
 from tracemend.operators.messages import decode_requests
 from tracemend.rules import BUILTIN_RULES, Rules
 from tracemend.sources.folders import Folder
-from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
+from tracemend.sources.tables import KeyedTable, MergeRule
 from tracemend.sources.topics import LATEST, Source
 from tracemend.streaming.job import Batch, StreamJob
 
-# A watermark starts at 1970 and drops all that is older. A sender's clock may show any year.
-_CLOCK_SHIFT_US = 2_000 * 365 * DAY
-
 
 class _Summary(StreamJob):
     """A job that merges each batch into the keyed ``table``, once."""
 
     interval = "1 minute"
     merge_rule: ClassVar[MergeRule]
+    schema: ClassVar[str | None] = None
 
     def __init__(self, folder: Folder):
         super().__init__(folder / "checkpoint")
-        self.table = KeyedTable(folder / "summary", self.merge_rule)
+        self.table = KeyedTable(folder / "summary", self.merge_rule, self.schema)
 
     def write(self, batch: Batch) -> bool:
         merged = self.table.merge(batch.rows, batch.name)
@@ -87,20 +84,13 @@ class ErrorRegistry(_Summary):
 class MissAlerts(_Summary):
     """Tracks the share of messages that no rule answers, which is the load on the slow model tier.
 
-    Windows last an hour and start every quarter hour. Each is updated in the table while it is
-    open and dropped from the state when the watermark closes it. It raises an alert if it has at
-    least ``min_messages`` and more than ``max_miss_share`` of them are misses.
+    Windows last an hour and start every quarter hour. One raises an alert if it has at least
+    ``min_messages`` and more than ``max_miss_share`` of them are misses. Each batch adds to the counts
+    in the table and nothing is kept in stream state, so a message counts however late it is read.
     """
 
     merge_rule = MergeRule(["window_start"], highest=["messages", "misses", "alert"])
-    output_mode = "update"
-    keeps_state = True
-    settings = {
-        # Every change is written with the batch that makes it, so a batch without data has no use.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Tasks count before the shuffle, and whatever the traffic only a few windows are open.
-        "spark.sql.shuffle.partitions": "4",
-    }
+    schema = "window_start timestamp, messages bigint, misses bigint, alert boolean"
 
     def __init__(
         self,
@@ -111,7 +101,6 @@ class MissAlerts(_Summary):
         start_at: str = LATEST,
         min_messages: int = 5,
         max_miss_share: Fraction = Fraction(40, 100),
-        lateness: str = "10 minutes",
     ):
         super().__init__(folder)
         self._requests = requests
@@ -119,85 +108,24 @@ class MissAlerts(_Summary):
         self._start_at = start_at
         self._min_messages = min_messages
         self._max_miss_share = max_miss_share
-        self._lateness = lateness
 
     def stream(self) -> DataFrame:
         requests = decode_requests(self._requests.follow(self.checkpoint, self._start_at))
-        messages, misses, limit = F.col("messages"), F.col("misses"), self._max_miss_share
-        too_many = misses * limit.denominator > messages * limit.numerator
-        return (
-            with_rule(requests, self._rules)
-            .select("broker_time", "rule_id")
-            .withWatermark("broker_time", self._lateness)
-            .groupBy(F.window("broker_time", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("messages"), F.count_if(F.isnull("rule_id")).alias("misses"))
-            .select(
-                F.col("window.start").alias("window_start"),
-                messages,
-                misses,
-                (too_many & (messages >= self._min_messages)).alias("alert"),
-            )
-        )
-
-
-class RetryStorms(StreamJob):
-    """Finds accounts that send one error at least ``min_requests`` times in quick succession.
-
-    A run ends after a pause of more than ``gap_us``. It is then appended to ``finished`` and
-    dropped from the state.
-    """
-
-    interval = "1 minute"
-    keeps_state = True
-    # Each task folds its share of a storm into runs, so the storm's key receives only a few rows.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def __init__(
-        self,
-        requests: DataFrame,
-        folder: Folder,
-        *,
-        gap_us: int = 2 * MINUTE,
-        min_requests: int = 5,
-        lateness: str = "10 minutes",
-    ):
-        super().__init__(folder / "checkpoint")
-        self.finished = AppendTable(folder / "storms")
-        self._requests = requests
-        self._gap_us = gap_us
-        self._min_requests = min_requests
-        self._lateness = lateness
-
-    def stream(self) -> DataFrame:
-        time = _moved("sent_at", _CLOCK_SHIFT_US).alias("time")
-        run = F.session_window("time", f"{self._gap_us} microseconds")
-        runs = (
-            self._requests.dropna(subset=["account_id", "sent_at", "error"])
-            .select("request_offset", "account_id", time, digest("error").alias("error"))
-            .withWatermark("time", self._lateness)
-            .groupBy("account_id", "error", run)
-            .agg(F.min("request_offset").alias("min"), F.count("*").alias("count"))
-        )
-        return self._storms(runs)
+        window = F.window("broker_time", "1 hour", "15 minutes")
+        missed = F.isnull("rule_id").cast("bigint").alias("misses")
+        windowed = with_rule(requests, self._rules).select(window, missed)
+        return windowed.select(F.col("window.start").alias("window_start"), "misses")
 
     def write(self, batch: Batch) -> bool:
-        return self.finished.append(batch.rows, batch.name)
-
-    def ongoing(self) -> DataFrame:
-        """The storms that had not ended by the last batch, read from the saved state."""
-        state = self.checkpoint.spark.read.format("statestore").load(self.checkpoint.path)
-        return self._storms(state.select("value.*"))
-
-    def _storms(self, runs: DataFrame) -> DataFrame:
-        """The long runs. Their aggregates bear the names that they also have in the state."""
-        return runs.where(F.col("count") >= self._min_requests).select(
-            F.col("min").alias("first_offset"),
-            "account_id",
-            _moved("session_window.start", -_CLOCK_SHIFT_US).alias("started_at"),
-            _moved("session_window.end", -_CLOCK_SHIFT_US - self._gap_us).alias("ended_at"),
-            F.col("count").alias("requests"),
+        messages, misses, limit = F.col("messages"), F.col("misses"), self._max_miss_share
+        too_many = misses * limit.denominator > messages * limit.numerator
+        arrivals = batch.rows.withColumns({"messages": F.lit(1), "is_new": F.lit(True)})
+        touched = (
+            arrivals.unionByName(self.table.read().drop("alert"), allowMissingColumns=True)
+            .groupBy("window_start")
+            .agg(F.sum(messages), F.sum(misses), F.bool_or("is_new"))
+            .toDF("window_start", "messages", "misses", "is_new")
+            .where("is_new")
         )
-
-
-def _moved(time: str, microseconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + microseconds)
+        alert = too_many & (messages >= self._min_messages)
+        return super().write(batch._replace(rows=touched.drop("is_new").withColumn("alert", alert)))

@@ -1,14 +1,21 @@
 """The waiting side: tell each sender the fix, or that none came in time."""
 
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tracemend.operators.correlation import DEADLINE_US, in_time, with_reply
-from tracemend.operators.frames import cached, small_table
+from tracemend.functions.clock import SECOND, floor_divide
+from tracemend.operators.correlation import DEADLINE_US
 from tracemend.operators.messages import decode_requests, decode_responses
 from tracemend.operators.submission import ANSWERED, TIMED_OUT
+from tracemend.shipping import ship_package
 from tracemend.sources.folders import Folder
 from tracemend.sources.tables import AppendTable
 from tracemend.sources.topics import LATEST, Source
@@ -18,47 +25,63 @@ OUTCOME_SCHEMA = (
     "partition int, request_offset bigint, request_id string, status string, error_type string, "
     "fix string, wait_us bigint"
 )
-_MESSAGE_SCHEMA = (
-    "is_request boolean, time_us bigint, partition int, offset bigint, request_id string, "
-    "error_type string, fix string"
+_REPLY_SCHEMA = "time_us bigint, offset bigint, request_id string, error_type string, fix string"
+_STATE_SCHEMA = (
+    f"waits array<struct<{OUTCOME_SCHEMA}, time_us bigint>>, "
+    f"replies array<struct<{_REPLY_SCHEMA}>>, progress array<struct<lane int, time_us bigint>>"
 )
 _FINAL_PART = "final"
-_BEFORE_ANY_TIME = -(1 << 62)
+_LAST_CLOCK_US = 1 << 53
 
-# The latest time seen, by is_request. That is null for the ticks of the wall clock.
-_Latest = dict[bool | None, int]
 
+class _Wait(NamedTuple):
+    """A request, with the outcome that it has unless a better response still comes."""
 
-class _Clocks(NamedTuple):
-    """The broker time, in microseconds, before which each topic has nothing more to deliver."""
+    partition: int
+    request_offset: int
+    request_id: str
+    status: str
+    error_type: str | None
+    fix: str | None
+    wait_us: int | None
+    time_us: int
 
-    requests: int
-    responses: int
+
+class _Reply(NamedTuple):
+    time_us: int
+    offset: int
+    request_id: str
+    error_type: str
+    fix: str | None
 
 
 class ResponseAwaiter(StreamJob):
     """Follows both topics and appends one row to ``outcomes`` for each request with an id.
 
-    An outcome is written as soon as the response topic has moved past the answer or the deadline.
-    A stream-stream join would pair every request of a repeated id with every response to it, and
-    hold an answer back until the deadline in order to choose the earliest. So each batch is paired
-    like the archive, together with the messages of earlier batches that still matter. Those are
-    stored beside the checkpoint and survive a restart.
+    Waiting requests live in Spark's state store. The watermark is the time that the slowest
+    partition of the response topic has reached, and an outcome is written once it has passed the
+    answer or the deadline. A stream-stream join would pair every request of a repeated id with every
+    response to it. Here a request only looks up the first response from its own time on.
 
     Args:
         requests, responses: the two topics.
         folder: where the outcomes and the progress go.
         start_at: where a job without saved progress begins, ``LATEST`` or ``EARLIEST``.
         deadline_us: how long a sender waits.
-        disorder_us: how far a topic's messages may be out of time order.
-        max_lag_us: how far the reading of one topic may fall behind the other. Set it to get
-            timeouts while the worker is down. Without it, the job waits for the slower topic.
+        disorder_us: how far the messages of one partition may be out of time order.
+        max_lag_us: how far a partition may trail the newest message of either topic. Set it to get
+            timeouts while the worker is down. Without it, the job waits for the slowest partition.
         live: let the wall clock count as a third topic, so that with ``max_lag_us`` outcomes also
             come while no messages do. Only for a job that never falls further behind than that.
+        partitions: how many partitions each topic has. By default the job scans the topics when it
+            starts, and waits for the partitions that hold a message.
+        buckets: how many groups the waiting requests are kept in, each handled by one task. It must
+            stay the same across restarts.
     """
 
-    # A small batch is then written as a few files, and not as one per shuffle partition.
-    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    keeps_state = True
+    # Otherwise Spark refuses more than one watermark on a stream, and each partition needs its own.
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def __init__(
         self,
@@ -71,21 +94,55 @@ class ResponseAwaiter(StreamJob):
         disorder_us: int = 0,
         max_lag_us: int | None = None,
         live: bool = False,
+        partitions: int | None = None,
+        buckets: int = 256,
     ):
         super().__init__(folder / "checkpoint")
         self.outcomes = AppendTable(folder / "outcomes", OUTCOME_SCHEMA)
-        self._carried = folder / "carried"
         self._requests = requests
         self._responses = responses
         self._start_at = start_at
         self._deadline_us = deadline_us
         self._disorder_us = disorder_us
-        self._max_lag_us = max_lag_us
+        self._max_lag_us = _LAST_CLOCK_US if max_lag_us is None else max_lag_us
         self._live = live
+        self._partitions = partitions
+        self._buckets = buckets
 
     def stream(self) -> DataFrame:
         if self.outcomes.has_part(_FINAL_PART):
             raise RuntimeError(f"the wait in {self.outcomes.folder.path} has been finished")
+        ship_package(self.checkpoint.spark)
+        lanes = self._lanes(self._requests)
+        bucket = _Bucket(self._deadline_us, self._disorder_us, self._max_lag_us, lanes)
+        return (
+            self._with_watermark(self._messages())
+            .withColumn("bucket", F.explode(self._buckets_of_message()))
+            .groupBy("bucket")
+            .applyInPandasWithState(
+                bucket.advance,
+                OUTCOME_SCHEMA,
+                _STATE_SCHEMA,
+                self.output_mode,
+                GroupStateTimeout.EventTimeTimeout,
+            )
+        )
+
+    def write(self, batch: Batch) -> bool:
+        return self.outcomes.append(batch.rows, batch.name)
+
+    def waiting(self) -> DataFrame:
+        """request_offset and request_id of the requests that have no outcome yet."""
+        return self._waits().select("partition", "request_offset", "request_id")
+
+    def finish(self) -> None:
+        """Settle the waiting requests, once both topics have ended and have been drained."""
+        self.outcomes.append(self._waits().drop("time_us"), _FINAL_PART)
+
+    def _waits(self) -> DataFrame:
+        return self.saved_groups(_STATE_SCHEMA).select(F.inline("waits"))
+
+    def _messages(self) -> DataFrame:
         asked = self._requests.follow(self.checkpoint, self._start_at)
         answered = self._responses.follow(self.checkpoint, self._start_at)
         requests = decode_requests(asked).select(
@@ -105,80 +162,103 @@ class ResponseAwaiter(StreamJob):
             "fix",
         )
         messages = requests.unionByName(responses, allowMissingColumns=True)
-        if not self._live:
-            return messages
-        seconds = self.checkpoint.spark.readStream.format("rate").load(numPartitions=1)
-        ticks = seconds.select(F.unix_micros("timestamp").alias("time_us"))
-        return messages.unionByName(ticks, allowMissingColumns=True)
+        if self._live:
+            seconds = self.checkpoint.spark.readStream.format("rate").load(numPartitions=1)
+            ticks = seconds.select(F.unix_micros("timestamp").alias("time_us"))
+            messages = messages.unionByName(ticks, allowMissingColumns=True).fillna(0)
+        return messages.withColumn("lane", _lane())
 
-    def write(self, batch: Batch) -> bool:
-        earlier = self._carried_after(batch.batch_id - 1)
-        with cached(batch.rows.unionByName(earlier)) as messages:
-            latest = dict(messages.groupBy("is_request").max("time_us").collect())
-            wait_ends = F.col("time_us") + F.least("wait_us", F.lit(self._deadline_us))
-            settled = wait_ends < self._clocks(latest).responses
-            with cached(self._pair(messages)) as paired:
-                outcomes = self._outcomes(paired.where(settled))
-                written = outcomes.isEmpty() or self.outcomes.append(outcomes, batch.name)
-                carried = self._still_needed(messages, paired.where(~settled), latest)
-                self._carried.write_once(str(batch.batch_id), carried)
-        # The batch before is kept, because a replay of this one would start from it again.
-        self._carried.take_back(str(batch.batch_id - 2))
-        return written
+    def _lanes(self, topic: Source) -> list[int]:
+        if self._partitions is not None:
+            return list(range(self._partitions))
+        return sorted(lane for (lane,) in topic.read().select(_lane()).distinct().collect())
 
-    def waiting(self) -> DataFrame:
-        """request_offset and request_id of the requests that have no outcome yet."""
-        requests = self._carried_now().where(F.col("is_request") & F.col("request_id").isNotNull())
-        return requests.select("partition", F.col("offset").alias("request_offset"), "request_id")
+    def _with_watermark(self, messages: DataFrame) -> DataFrame:
+        """Give each partition of the responses a watermark, of which Spark takes the lowest.
 
-    def finish(self) -> None:
-        """Settle the waiting requests, once both topics have ended and have been drained."""
-        self.outcomes.append(self._outcomes(self._pair(self._carried_now())), _FINAL_PART)
-
-    def _clocks(self, latest: _Latest) -> _Clocks:
-        now = max(latest.values(), default=_BEFORE_ANY_TIME)
-        seen = [latest.get(is_request, _BEFORE_ANY_TIME) for is_request in (True, False)]
-        floor = _BEFORE_ANY_TIME if self._max_lag_us is None else now - self._max_lag_us
-        return _Clocks(*(max(time - self._disorder_us, floor) for time in seen))
-
-    @staticmethod
-    def _pair(messages: DataFrame) -> DataFrame:
-        time = F.timestamp_micros("time_us")
-        requests = messages.where("is_request").withColumns(
-            {"request_offset": F.col("offset"), "sent_at": time}
-        )
-        responses = messages.where(~F.col("is_request")).withColumns(
-            {"response_offset": F.col("offset"), "received_at": time}
-        )
-        return with_reply(requests, responses, "error_type", "fix")
+        Watermarks count milliseconds, so the clock shows a millisecond for each microsecond.
+        """
+        time = F.col("time_us")
+        for in_lane in [F.col("lane") == lane for lane in self._lanes(self._responses)] or [True]:
+            own = F.when(~F.col("is_request") & in_lane, time - self._disorder_us)
+            reached = F.greatest(own, time - self._max_lag_us, F.lit(0))
+            clock = F.timestamp_millis(F.least(reached, F.lit(_LAST_CLOCK_US)))
+            messages = messages.withColumn("clock", clock).withWatermark("clock", "0 seconds")
+        # Spark drops the rows whose clock is behind the watermark, but none whose clock is null.
+        marker = messages.schema["clock"].metadata
+        blank = F.lit(None).cast("timestamp").alias("clock", metadata=marker)
+        return messages.drop("clock").select("*", blank)
 
-    def _outcomes(self, paired: DataFrame) -> DataFrame:
-        answered = in_time(self._deadline_us)
-        return paired.select(
-            "partition",
-            "request_offset",
-            "request_id",
-            F.when(answered, ANSWERED).otherwise(TIMED_OUT).alias("status"),
-            F.when(answered, F.col("reply.error_type")).alias("error_type"),
-            F.when(answered, F.col("reply.fix")).alias("fix"),
-            F.when(answered, F.col("wait_us")).alias("wait_us"),
-        )
+    def _buckets_of_message(self) -> Column:
+        """A request goes by its id and time slot, which spreads a much repeated id over all buckets.
 
-    def _still_needed(self, messages: DataFrame, waiting: DataFrame, latest: _Latest) -> DataFrame:
-        """Waiting requests, responses that may yet answer one, and how far each topic has come."""
-        useful = ~F.col("is_request") & (F.col("time_us") >= min(self._clocks(latest)))
-        responses = messages.where(useful & F.col("request_id").isNotNull())
-        marks = small_table(
-            messages.sparkSession, list(latest.items()), "is_request boolean, time_us bigint"
-        )
-        kept = waiting.select(*messages.columns).unionByName(responses)
-        return kept.unionByName(marks, allowMissingColumns=True)
+        A slot is as long as the deadline, so a response only has to go to its own and the one before.
+        """
+        slot = floor_divide(F.col("time_us"), max(self._deadline_us, SECOND))
+        name = F.coalesce("request_id", F.col("offset").cast("string"))
+        own, before = (F.pmod(F.xxhash64(name, slot - n), F.lit(self._buckets)) for n in (0, 1))
+        return F.array_distinct(F.array(own, F.when(~F.col("is_request"), before).otherwise(own)))
+
+
+def _lane() -> Column:
+    """The partition. Those of a folder topic are negative and appear together, so they are one."""
+    return F.greatest("partition", F.lit(-1))
+
+
+@dataclass(frozen=True)
+class _Bucket:
+    """What a task does with one bucket's new messages and saved state in a micro-batch."""
+
+    deadline_us: int
+    disorder_us: int
+    max_lag_us: int
+    request_lanes: Sequence[int]
+
+    def advance(
+        self, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        saved = state.get if state.exists else ((), (), ())
+        waits, replies = list(map(_Wait._make, saved[0])), list(map(_Reply._make, saved[1]))
+        progress = dict.fromkeys(self.request_lanes, 0) | dict(map(tuple, saved[2]))
+        for row in (row for batch in batches for row in batch.itertuples()):
+            if row.is_request:
+                progress[row.lane] = max(progress.get(row.lane, 0), row.time_us)
+            if row.request_id is None:
+                continue
+            if row.is_request:
+                identity = (row.partition, row.offset, row.request_id)
+                waits.append(_Wait(*identity, TIMED_OUT, None, None, None, row.time_us))
+            else:
+                replies.append(_Reply._make(getattr(row, name) for name in _Reply._fields))
+
+        watermark = state.getCurrentWatermarkMs()
+        waits = self._answered(waits, replies)
+        still_open = [wait for wait in waits if self._end(wait) >= watermark]
+        # A reply stays for as long as a request from before it may be open or still to be read.
+        read_up_to = min(progress.values(), default=0) - self.disorder_us
+        horizon = min(watermark, max(read_up_to, watermark - self.max_lag_us))
+        useful = [reply for reply in replies if reply.time_us >= horizon]
+        state.update(tuple(list(map(tuple, part)) for part in (still_open, useful, progress.items())))
+        if still_open:
+            state.setTimeoutTimestamp(max(1, min(map(self._end, still_open))))
+        if settled := [wait[:-1] for wait in waits if self._end(wait) < watermark]:
+            yield pd.DataFrame(settled, columns=_Wait._fields[:-1], dtype=object)
+
+    def _answered(self, waits: list[_Wait], replies: list[_Reply]) -> list[_Wait]:
+        timelines = defaultdict(list)
+        for reply in sorted(replies, key=lambda reply: (reply.time_us, reply.offset)):
+            timelines[reply.request_id].append(reply)
+
+        def answered(wait: _Wait) -> _Wait:
+            timeline = timelines[wait.request_id]
+            place = bisect_left(timeline, wait.time_us, key=lambda reply: reply.time_us)
+            if place == len(timeline) or timeline[place].time_us > wait.time_us + self.deadline_us:
+                return wait
+            time_us, _, _, error_type, fix = timeline[place]
+            delay = time_us - wait.time_us
+            return wait._replace(status=ANSWERED, error_type=error_type, fix=fix, wait_us=delay)
 
-    def _carried_now(self) -> DataFrame:
-        return self._carried_after(max(map(int, self._carried.names()), default=-1))
+        return list(map(answered, waits))
 
-    def _carried_after(self, batch_id: int) -> DataFrame:
-        spark = self.checkpoint.spark
-        if batch_id < 0:
-            return small_table(spark, [], _MESSAGE_SCHEMA)
-        return spark.read.schema(_MESSAGE_SCHEMA).parquet(f"{self._carried.path}/{batch_id}")
+    def _end(self, wait: _Wait) -> int:
+        return wait.time_us + (self.deadline_us if wait.wait_us is None else wait.wait_us)

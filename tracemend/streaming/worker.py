@@ -37,6 +37,8 @@ def log_batch(report: BatchReport) -> None:
 class Worker(StreamJob):
     """Answers each request message, a broken one too, with exactly one response.
 
+    With a fallback, a batch's rule hits are published first, so that they never wait for a model.
+
     Args:
         requests: where the requests come from.
         responses: where the responses go.
@@ -83,6 +85,8 @@ class Worker(StreamJob):
         self._release = (check_rules(self.checkpoint.spark, rules), version)
 
     def stream(self) -> DataFrame:
+        tier = "no fallback" if self._fallback is None else type(self._fallback).__name__
+        log.info("answering with %d rule(s) and %s", len(self._release[0]), tier)
         messages = self.requests.follow(self.checkpoint, self._start_at)
         requests = with_request_defaults(decode_requests(messages), self._default_id)
         return requests.select("partition", "request_offset", "request_id", "error")
@@ -93,16 +97,21 @@ class Worker(StreamJob):
             {"rule_version": F.lit(version), "preview": preview("error")}
         )
         if self._fallback is None:
-            return self._respond(diagnoses.drop("error"), batch)
+            return self._report(batch, self._respond(diagnoses.drop("error"), batch.name))
         with cached(with_open_excerpt(diagnoses).drop("error")) as first_tier:
-            answers = self._fallback.answers(open_excerpts(first_tier))
-            return self._respond(apply_answers(first_tier, answers), batch)
-
-    def _respond(self, answers: DataFrame, batch: Batch) -> bool:
+            is_hit, no_error = F.isnull("excerpt"), F.lit(None).cast("string")
+            hits = first_tier.where(is_hit).withColumn("model_error", no_error)
+            quick = self._respond(hits, f"{batch.name}-rules")
+            misses = first_tier.where(~is_hit)
+            answered = apply_answers(misses, self._fallback.answers(open_excerpts(misses)))
+            return self._report(batch, quick, self._respond(answered, f"{batch.name}-fallback"))
+
+    def _respond(self, answers: DataFrame, name: str) -> dict:
+        """Publish the answers, and return their tally. It is empty if they were published before."""
         if self.journal is not None:
             # Publishing from the journal computes each answer once and keeps the two in step.
-            self.journal.append(answers, batch.name)
-            answers = self.journal.read(batch.name)
+            self.journal.append(answers, name)
+            answers = self.journal.read(name)
         model_error = F.lit(None).cast("string") if self._fallback is None else F.col("model_error")
         tally = Observation()
         counted = answers.observe(
@@ -112,12 +121,16 @@ class Worker(StreamJob):
             F.count("*").alias("messages"),
             F.max(model_error).alias("model_error"),
         )
-        published = self.responses.publish(encode_responses(counted), batch.name)
-        if published and tally.get.get("messages"):
-            self._report(batch.batch_id, **tally.get)
-        return published
-
-    def _report(self, batch_id: int, model_error: str | None, **counts: int) -> None:
-        if model_error is not None:
-            log.warning("batch %d: the model failed on some messages: %s", batch_id, model_error)
-        self._on_batch(BatchReport(batch_id, **counts))
+        return tally.get if self.responses.publish(encode_responses(counted), name) else {}
+
+    def _report(self, batch: Batch, *tallies: dict) -> bool:
+        sent = [tally for tally in tallies if tally.get("messages")]
+        if not sent:
+            return False
+        if fault := sent[-1]["model_error"]:
+            log.warning("batch %d: the model failed on some messages: %s", batch.batch_id, fault)
+        first = min(tally["first_offset"] for tally in sent)
+        last = max(tally["last_offset"] for tally in sent)
+        messages = sum(tally["messages"] for tally in sent)
+        self._on_batch(BatchReport(batch.batch_id, first, last, messages))
+        return True
