@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, documents, odd_rows
-from tracemend.llm import jobs
+from tracemend.llm import char_ngrams, jobs
 from tracemend.llm.char_ngrams import count_ngrams
 from tracemend.llm.ftrl import Ftrl, fit_temperature, softmax
 from tracemend.llm.language_id import keep_identified, train_classifier, with_language
@@ -39,6 +40,18 @@ def test_the_n_grams_of_a_text_do_not_depend_on_its_neighbours():
         assert np.array_equal(together.columns[together.rows == row], alone.columns)
 
 
+def test_counting_in_stretches_loses_no_n_gram(monkeypatch):
+    texts = ["Abab" * 9, "", "größe 😀 " * 5]
+    whole = count_ngrams(texts)
+    monkeypatch.setattr(char_ngrams, "_STRETCH_CHARACTERS", 7)
+    assert np.array_equal(astuple(count_ngrams(texts)), astuple(whole))
+
+
+def test_a_tie_goes_to_the_first_language(classifier):
+    undecided = replace(classifier, weights=np.zeros_like(classifier.weights))
+    assert undecided.predict(["or"]) == [("ka", 0.5)]
+
+
 def test_the_l1_penalty_zeroes_the_weights_of_noise():
     chance, learner = np.random.default_rng(1), Ftrl(l1=1.0)
     state = np.zeros((2, 203, 3))
@@ -96,3 +109,5 @@ def test_a_classifier_without_examples_determines_nothing(spark):
     found = with_language(documents(spark, [(1, "text")]), blank)
     assert bag(found, "lang_pred", "score") == Counter([("und", 0)])
     assert with_language(documents(spark, []), blank).collect() == []
+    kept = keep_identified(documents(spark, [(1, "text"), (2, "42"), (3, None)]), blank)
+    assert bag(kept, "doc_id") == Counter([(1,)])

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.llm.arrays import slices
+from tracemend.llm.arrays import bounds_of, slices
 from tracemend.llm.documents import text_or_empty
 
 LONGEST_NGRAM = 3
@@ -16,6 +17,7 @@ HASH_BITS = 18
 
 # Small enough for the processor's cache, and for a text's number to share 32 bits with a hash.
 _SLICE_BYTES = 64 << 10
+_STRETCH_CHARACTERS = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PADDING = " " * (LONGEST_NGRAM - 1)
 
@@ -68,18 +70,38 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str]]:
 
 
 def count_ngrams(texts: Sequence[str]) -> SparseRows:
-    """How often each hash occurs among the 1- to 3-grams of each text, in lower case and padded."""
+    """How often each hash occurs among the 1- to 3-grams of each text, in lower case and padded.
+
+    A very long text is counted stretch by stretch, so it needs little memory beyond its own.
+    """
     padded = [_PADDING + text.lower() for text in texts]
-    points = np.frombuffer(("".join(padded) + _PADDING).encode("utf-32-le"), "<u4")
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << HASH_BITS, list(map(len, padded)))
+    joined, bounds = "".join([*padded, _PADDING]), bounds_of(list(map(len, padded)))
+    stretches = (
+        _count_stretch(joined, np.clip(bounds, start, start + _STRETCH_CHARACTERS))
+        for start in range(0, bounds[-1], _STRETCH_CHARACTERS)
+    )
+    keys, counts = reduce(_add_counts, stretches)
+    keys = keys.astype(np.int64)
+    return SparseRows(keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1), counts)
+
+
+def _count_stretch(joined: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start within the bounds, by the number of their text and their hash."""
+    stretch = joined[bounds[0] : bounds[-1] + len(_PADDING)]
+    points = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+    owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32) << HASH_BITS, np.diff(bounds))
     keys = np.empty((LONGEST_NGRAM, len(owners)), np.uint32)
     state = np.ones(len(owners), np.uint32)
     for offset in range(LONGEST_NGRAM):
         state = ((state ^ (state >> 15)) + points[offset : offset + len(owners)]) * _MULTIPLIER
         keys[offset] = owners | (state >> (32 - HASH_BITS))
-    keys, counts = np.unique(keys, return_counts=True)
-    keys = keys.astype(np.int64)
-    return SparseRows(keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1), counts)
+    return np.unique(keys, return_counts=True)
+
+
+def _add_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,7 @@ def train_classifier(
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(doc_id(), text_or_empty(), F.col("lang").cast("string")).where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+        F.isnotnull("lang") & _has_letter()
     )
     sizes = dict(labelled.groupBy("lang").count().collect())
     features = TfIdf.fit(labelled, sum(sizes.values()))
@@ -83,7 +83,9 @@ def train_classifier(
 def with_language(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     """Add lang_pred and its probability, score, replacing columns of those names.
 
-    Only the text decides. One that is null or has no letter is ``und`` with a score of 0.
+    Only the text decides, and all of it, so repeated rows agree and a null elsewhere is harmless.
+    A text that is null or has no letter is ``und`` with a score of 0. Of equally likely languages
+    the first by name wins. An empty table stays empty.
     """
     row = F.struct("*").alias("row")
     judged = docs.drop("lang_pred", "score").select(row, _verdict(docs.sparkSession, classifier))
@@ -93,12 +95,22 @@ def with_language(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
 def keep_identified(
     docs: DataFrame, classifier: LanguageClassifier, min_score: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows whose text is in one language with at least that probability."""
+    """The unchanged rows whose text is in one language with at least that probability.
+
+    A text that is null or has no letter always goes. A classifier that knows no language has no
+    ground to reject any other.
+    """
+    if not classifier.languages:
+        return docs.where(_has_letter())
     judged = docs.select(F.struct("*").alias("row"), _verdict(docs.sparkSession, classifier))
     known = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return judged.where(known).select("row.*")
 
 
+def _has_letter() -> Column:
+    return text_or_empty().rlike(r"\p{L}")
+
+
 def _verdict(spark: SparkSession, classifier: LanguageClassifier) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(classifier)
