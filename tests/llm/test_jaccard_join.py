@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 from tracemend.llm import jaccard_join, jobs
-from tracemend.llm.jaccard_join import drop_near_copies, find_near_copies
+from tracemend.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
 from tracemend.llm.prefix_signatures import PrefixScheme
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
@@ -78,6 +79,22 @@ def test_a_corpus_in_which_every_shingle_is_frequent(spark, threshold, arity):
     assert bag(found, *COLUMNS) == Counter(expected)
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    chance = random.Random(4)
+    originals = [prose(chance, 120) for _ in range(3)]
+    texts = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(150)]
+    rows = list(enumerate([*texts, None, "", "alone"]))
+    sets = [frozenset(brute_force.shingles(text, 5)) for _, text in rows]
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    scores = {
+        (a, b, len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1))
+        for a, b in combinations(sorted(set(classes)), 2)
+    }
+    members, links = similar_pairs(documents(spark, rows))
+    assert bag(members) == Counter(zip(range(len(rows)), map(len, sets), classes))
+    assert bag(links) == Counter(pair for pair in scores if pair[2] >= 0.75)
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons_per_member(spark, monkeypatch):
     chance, compared = random.Random(2), []
     verify = jaccard_join._Linker._verify

@@ -1,17 +1,18 @@
-"""Group near copies by an exact Jaccard self-join of word shingles, with token-combination prefixes.
+"""An exact Jaccard self-join of word shingles with token-combination prefixes, and its components.
 
 1. All shingles of the corpus are counted. A document with too many that no other has cannot link,
    which settles most documents. Of the others, those with equal sets become one node.
 2. Each node is indexed under its ``prefix_signatures``, and only nodes that share one are compared.
-3. A pair that is already connected needs no comparison. So nodes are first verified against a hub of
-   each signature, which joins a large group with one comparison per member. What is then left to
-   verify is the pairs that still lie in different components. No candidate is ever dropped.
+3. For components, a pair that is already connected needs no comparison. So nodes are first verified
+   against a hub of each signature, which joins a large group with one comparison per member. What is
+   then left to verify is the pairs that still lie in different components. No candidate is dropped.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _PROFILE = (
     "doc_id bigint, digest bigint, size bigint, set_hash binary, tokens binary, levels binary"
 )
 _POSTING = "signature bigint, node bigint, size bigint, room bigint"
-_LINK = "source bigint, target bigint"
+_LINK = "source bigint, target bigint, similarity double"
 
 _USES = np.dtype([("key", "u8"), ("documents", "u2")])
 _LEVEL = np.dtype([("key", "u8"), ("level", "u1")])
@@ -47,6 +48,17 @@ _CHEAP_PAIRS_PER_POSTING = 4
 _POSTINGS_PER_LANE = 256
 
 
+class SimilarPairs(NamedTuple):
+    """A join result in which documents with equal sets form a class, named by its lowest doc_id.
+
+    ``members`` has doc_id, n_shingles and class_id for each document, and ``links`` has class_id,
+    other_class_id and similarity for each pair of similar classes, the lower id first.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def find_near_copies(
     docs: DataFrame,
     threshold: float = 0.75,
@@ -57,30 +69,44 @@ def find_near_copies(
 ) -> DataFrame:
     """Link the documents whose shingle sets are at least ``threshold`` similar, and group them.
 
-    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by a
-    64-bit hash. A text of fewer words has them as its one shingle. A null or blank text has none and
-    links with nothing, not even a repeat of its row.
+    Words are split at ASCII white space, with A-Z in lower case, and the shingles of the whole text
+    are compared by a 64-bit hash. A text of fewer words has them as its one shingle. A null or blank
+    text has none and links with nothing, not even a repeat of its row. Other repeated rows link.
 
     Each row gives doc_id, n_shingles, component_id (the lowest id that links reach, null if there
     is none), component_size, kept (whether it is that first document) and the digest of its text.
+    Other columns are ignored, and an empty table gives an empty result.
     """
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(10_000), rare_documents, arity)
-    blocks = Blocks(docs, block_bytes)
-    uses = blocks.ask(partial(_report_uses, shingle_words), _USES, blocks.count)
-    levels = uses.answer(_frequency_levels, _LEVEL)
+    scheme = PrefixScheme(_fraction(threshold), rare_documents, arity)
     with Steps() as steps:
-        profile = partial(_profile, shingle_words, scheme)
-        profiles = steps.keep(blocks.visit(profile, _PROFILE, levels))
-        sets = steps.keep(
-            profiles.where(F.isnotnull("tokens"))
-            .select("set_hash", "size", "tokens", "levels")
-            .dropDuplicates(["set_hash"])
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        profiles, sets = _shingle_sets(Blocks(docs, block_bytes), shingle_words, scheme, steps)
         parts = _Linker(sets, scheme, steps).connect()
         return _label(profiles, _with_part(sets.select("set_hash", "node"), parts), steps)
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> SimilarPairs:
+    """Every link of ``find_near_copies`` between different sets, with its exact similarity.
+
+    Copies are not expanded into pairs. A group of different texts that are all alike does have
+    quadratically many links, though, so use ``find_near_copies`` where the groups are enough.
+    """
+    scheme = PrefixScheme(_fraction(threshold))
+    with Steps() as steps:
+        profiles, sets = _shingle_sets(Blocks(docs), shingle_words, scheme, steps)
+        members = _label(profiles, sets.select("set_hash", F.col("node").alias("part")), steps)
+        first_ids = profiles.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
+        classes = sets.join(first_ids, "set_hash").select("node", "first_id")
+        named = links = _Linker(sets, scheme, steps).all_links()
+        for end in ("source", "target"):
+            named = look_up(named, classes.toDF(end, f"{end}_id"), end, hot=hot_keys(links, end))
+        ids = F.array_sort(F.array("source_id", "target_id"))
+        ordered = named.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "similarity")
+        return SimilarPairs(
+            members.select("doc_id", "n_shingles", F.col("component_id").alias("class_id")),
+            materialize(ordered),
+        )
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The first document of each group of ``find_near_copies``, with all its columns unchanged.
 
@@ -89,18 +115,42 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: in
     return keep_only(docs, find_near_copies(docs, threshold, shingle_words))
 
 
+def _fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _shingle_sets(
+    blocks: Blocks, length: int, scheme: PrefixScheme, steps: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_profile`` of each document, and a numbered node for each distinct set that may link."""
+    uses = blocks.ask(partial(_report_uses, length), _USES, blocks.count)
+    levels = uses.answer(_frequency_levels, _LEVEL)
+    profiles = steps.keep(blocks.visit(partial(_profile, length, scheme), _PROFILE, levels))
+    sets = steps.keep(
+        profiles.where(F.isnotnull("tokens"))
+        .select("set_hash", "size", "tokens", "levels")
+        .dropDuplicates(["set_hash"])
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return profiles, sets
+
+
 class _Linker:
-    """Verifies candidate pairs of ``sets`` until their connected components are certain."""
+    """Indexes ``sets`` under their signatures, and verifies the pairs that share one."""
 
     def __init__(self, sets: DataFrame, scheme: PrefixScheme, steps: Steps):
         self._sets, self._scheme, self._steps = sets, scheme, steps
         self._links = small_table(sets.sparkSession, [], _LINK)
-        self._parts = self._links.toDF("node", "component")
+        self._parts = small_table(sets.sparkSession, [], "node bigint, component bigint")
+
+    def all_links(self) -> DataFrame:
+        """source, target and similarity of every pair of similar nodes."""
+        postings = self._still_open(self._postings(), attempt=0)
+        return self._similar(self._steps.keep(_pairs_across_parts(postings)))
 
     def connect(self) -> DataFrame:
         """node and component of each node that has a link."""
-        index = partial(_index, self._scheme)
-        postings = self._steps.keep(self._sets.drop("set_hash").mapInArrow(index, _POSTING))
+        postings = self._postings()
         pairs_before = float("inf")
         for attempt in count():
             postings = self._still_open(postings, attempt)
@@ -115,6 +165,10 @@ class _Linker:
             pairs_before = pairs
         return self._parts
 
+    def _postings(self) -> DataFrame:
+        index = partial(_index, self._scheme)
+        return self._steps.keep(self._sets.drop("set_hash").mapInArrow(index, _POSTING))
+
     def _still_open(self, postings: DataFrame, attempt: int) -> DataFrame:
         """The postings that might meet a node of another part, with facts about their signature.
 
@@ -154,18 +208,19 @@ class _Linker:
         return remaining
 
     def _verify(self, pairs: DataFrame) -> None:
-        """Compare the sets of the pairs in full, and merge the parts of those that link."""
+        """Merge the parts of the pairs that link."""
         pairs = self._steps.keep(pairs)
-        if pairs.isEmpty():
-            return
+        if not pairs.isEmpty() and not (links := self._similar(pairs)).isEmpty():
+            self._links = self._links.union(links)
+            self._parts = self._steps.keep(connected_components(self._links))
+
+    def _similar(self, pairs: DataFrame) -> DataFrame:
+        """Those of the stored pairs whose sets, compared in full, are similar enough."""
         joined = pairs
         for end in ("source", "target"):
             own = self._sets.select("node", "size", "tokens").toDF(end, f"{end}_size", f"{end}_set")
             joined = look_up(joined, own, end, how="inner", hot=hot_keys(pairs, end))
-        links = self._steps.keep(joined.mapInArrow(partial(_keep_similar, self._scheme), _LINK))
-        if not links.isEmpty():
-            self._links = self._links.union(links)
-            self._parts = self._steps.keep(connected_components(self._links))
+        return self._steps.keep(joined.mapInArrow(partial(_keep_similar, self._scheme), _LINK))
 
 
 def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -303,7 +358,8 @@ def _keep_similar(
         pairs = zip(_arrays(batch["source_set"], np.uint64), _arrays(batch["target_set"], np.uint64))
         overlaps = np.array([np.count_nonzero(find(ours, theirs)[0]) for ours, theirs in pairs])
         unions = batch["source_size"].to_numpy() + batch["target_size"].to_numpy() - overlaps
-        yield batch.select(["source", "target"]).filter(scheme.similar(overlaps, unions))
+        scored = batch.select(["source", "target"]).append_column("similarity", overlaps / unions)
+        yield scored.filter(scheme.similar(overlaps, unions))
 
 
 def _arrays(values: pa.Array, kind: type) -> Iterator[np.ndarray]:
