@@ -13,7 +13,7 @@ the search then costs about as much as brute force, but it keeps its recall.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +42,11 @@ class CurveSearch:
 
     The curves are fitted on at most ``sample_vectors`` vectors, and the window is set on at most
     ``sample_queries`` queries. A task compares up to ``page_rows`` vectors with 256 queries at once.
+    Each curve needs its own shuffle of the vectors, so only ``curves_at_once`` are on disk together.
     """
 
     curves: int = 16
+    curves_at_once: int = 4
     axes: int = 12
     recall: float = 0.95
     sample_vectors: int = 4_096
@@ -60,7 +62,7 @@ def nearest_neighbours(
 
     Both tables have vec_id and embedding. The score is the Euclidean distance in double precision,
     ties go to the lower vec_id, and a query never finds its own id. ``usable_vectors`` says which
-    rows take part. If either side has none, the result is empty.
+    rows take part. If either side has none, the result is empty. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -75,8 +77,12 @@ def nearest_neighbours(
         truth = exact_neighbours(rows, _sample(asked, search.sample_queries), k)
         reach = max(2 * k, _reach_for(truth, places, search.recall))
         _log.info("windows reach %d positions each way on %d curves", reach, len(curves))
-        found = _search_windows(rows, asked, places, reach, k, search.page_rows)
-        return materialize(_best(found.distinct(), k))
+        found = []
+        for first in range(0, len(curves), search.curves_at_once):
+            some = places.where(F.col("curve").between(first, first + search.curves_at_once - 1))
+            candidates = _search_windows(rows, asked, some, reach, k, search.page_rows)
+            found.append(steps.keep(candidates))
+        return materialize(_best(reduce(DataFrame.union, found).distinct(), k))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
