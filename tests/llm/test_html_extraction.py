@@ -55,6 +55,12 @@ CASES = {
 }
 
 
+def article(html: str) -> str:
+    blocks = re.search("<article>(.*)</article>", html, re.DOTALL)[1].split("<p>")
+    texts = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
+
 def extract(spark, htmls, weights) -> Counter:
     pages = small_table(spark, [(html, 5) for html in htmls], "html string, text int")
     return bag(with_main_text(pages, weights))
@@ -68,16 +74,26 @@ def test_the_scan_finds_the_run_with_the_highest_sum(scores):
 
 
 def test_the_job_returns_the_article_of_every_sample_page(spark, medium_archive):
-    def article(html: str) -> str:
-        blocks = re.search("<article>(.*)</article>", html, re.DOTALL)[1].split("<p>")
-        texts = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
-
     pages = bag(jobs.read_corpus(spark, medium_archive, "pages"), "page_id", "url", "html")
     expected = Counter((n, url, article(html), len(article(html))) for n, url, html in pages)
     assert bag(jobs.main_texts(spark, medium_archive)) == expected
 
 
+def test_the_scores_alone_find_the_articles_of_held_out_pages_without_hints(spark, medium_archive):
+    def disguised(html: str) -> str:
+        return re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", html)
+
+    htmls = [row.html for row in jobs.read_corpus(spark, medium_archive, "pages").collect()]
+    examples = [(disguised(html), article(html)) for html in htmls]
+    weights = fit_weights(small_table(spark, examples[::2], "html string, text string"))
+    held_out, right, found, wanted = dict(examples[1::2]), 0, 0, 0
+    for html, text in extract(spark, held_out, weights):
+        ours, theirs = Counter(text.split()), Counter(held_out[html].split())
+        right += (ours & theirs).total()
+        found, wanted = found + ours.total(), wanted + theirs.total()
+    assert right / wanted > 0.99 and right / found > 0.93
+
+
 def test_other_layouts_work_with_learnt_and_with_prior_weights(spark, medium_archive):
     sample = sample_pages(jobs.read_corpus(spark, medium_archive, "pages"), 100)
     assert 50 < sample.count() <= 100
