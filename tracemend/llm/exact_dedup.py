@@ -51,7 +51,8 @@ def find_exact_copies(
 
     Each row gives doc_id, keep_id, group_size, kept, text_sha256 of the text in that form, and the
     digest of the original. Null and empty texts are equal. Exactly one row of a group is kept, even
-    if several have its lowest id, and keep_id is null only if no row of the group has an id.
+    if several have its lowest id, and keep_id is null only if no row of the group has an id. Texts
+    are compared whole, other columns are ignored, and an empty table gives an empty result.
 
     ``hashed`` gives the bigint key of a text's bytes. It spreads the work and decides nothing.
     """

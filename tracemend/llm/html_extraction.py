@@ -85,7 +85,8 @@ def with_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     References are decoded, white space within a block becomes one space, and blocks are joined by a
     blank line. A block that the best run touches is taken whole. Furniture inside the run, such as
     an advert between paragraphs, is left out. The text is empty if the html is null or has no words
-    outside furniture. Of runs with equal scores the first wins.
+    outside furniture. Of runs with equal scores the first wins. Each row is read whole and by
+    itself, so repeated rows agree, other columns pass unchanged and an empty table stays empty.
     """
     ship_package(pages.sparkSession)
 

@@ -5,7 +5,8 @@ all of them for each whole epoch, and some for the last. A binary tree over the
 quotas with a multivariate hypergeometric draw at each node, so every shard gets equally many blocks
 in the composition that a global shuffle would give it. A leaf then holds a range of draws per
 source, which it takes from a random permutation of that source's blocks. Ranges are disjoint, so no
-block is drawn twice. The rows move once, to their shard, and are shuffled there.
+block is drawn twice. All this is planned on sizes alone. Only then do the rows meet the plan of their
+block and move to their shard, where they are shuffled.
 """
 
 import math
@@ -77,7 +78,8 @@ def mix_sources(
 
     ``size`` defaults to the words of the text and ``digest`` to its hash; give both if the rows have
     no text. A null source is a source of its own, and one whose size or weight is 0 or null gives
-    nothing. Rows equal in doc_id and digest are taken or left together.
+    nothing. A null or empty text has size 0, and no text is cut. Rows equal in doc_id and digest are
+    taken or left together. All columns are passed on unchanged, and an empty table gives an empty mix.
     """
     size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
     keyed = docs.select(

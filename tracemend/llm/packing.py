@@ -42,7 +42,8 @@ def cut_into_pieces(
 
     Each piece gives doc_id, its number, start and length in tokens, and its ids as little-endian
     unsigned 32-bit numbers. A null or empty text gives one piece that holds only the end id, and
-    repeated rows give their pieces as often as they occur.
+    rows with a repeated or null id each give their pieces. Other columns are ignored, and an empty
+    table gives no piece.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     cut = partial(_cut_batches, shared, end_id, capacity)

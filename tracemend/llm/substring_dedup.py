@@ -65,7 +65,8 @@ def remove_repeated_passages(
     and the removed spans in words. A word goes together with the white space after it.
 
     Repeats within one document stay, and so do those between rows with the same id. A row without
-    an id loses to all rows that have one. A null or short text has no window and loses nothing.
+    an id loses to all rows that have one. A null or short text has no window and loses nothing, and
+    a long one is searched whole. Other columns are ignored, and an empty table stays empty.
     """
     if window < cover.period:
         raise ValueError(f"a window of {window} words needs a cover of at most that period")

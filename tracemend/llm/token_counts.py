@@ -35,7 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, broadcast_rows: int = 1 << 18)
 
     The count is that of the ``tokenizers`` library with nothing added, cut off or padded. Special
     strings in a text count as their tokens. A null or empty text has 0 bytes and 0 tokens, and
-    repeated rows are reported as often as they occur.
+    rows with a repeated or null id are each reported. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     rows = docs.select(doc_id(), text_digest(), text_or_empty())
