@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: all that the stage before it kept, and the folder of the
 corpus. Its result is written as Parquet and read back for the next, so a lost executor never costs
-more than one stage's work. All stages but the last return the columns of the documents.
+more than one stage's work. All stages but the last return the columns of the documents, whatever
+further ones they have. Texts are used whole, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared corpus_pipeline.py CORPUS OUTPUT
 """
@@ -21,28 +22,44 @@ from tracemend.sources.folders import output_folder
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject the documents that have no letter, or no language more likely than all others together.
 
-    The classifier learns from the documents' own labels. Without any, every document is rejected.
+    The classifier learns from the documents' own labels. Without any, all texts with a letter stay.
+    Null and empty texts go, and repeated rows stay or go together.
     """
     return keep_identified(docs, train_classifier(docs.where(~held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ in white space at most."""
+    """Keep the first of the documents whose texts differ in white space at most.
+
+    The first has the lowest doc_id, with null last. Null and empty texts are equal, and a repeated
+    row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that 75% of 5-word shingles in common tie together."""
+    """Keep the first of each group that 75% of 5-word shingles in common tie together.
+
+    The first has the lowest doc_id, with null last. A null or blank text is like no other and
+    stays, and a repeated row stays once.
+    """
     return drop_near_copies(docs, threshold=0.75, shingle_words=5)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mix, in one shuffled file per shard. A document taken twice has two rows."""
+    """Draw the standard mix, in one shuffled file per shard.
+
+    A document taken twice has two rows. A null source is a source of its own, a null text has no
+    words, and repeated rows are taken or left together.
+    """
     return standard_mix(docs).documents
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row of the mix its place in a sequence of 4,096 tokens."""
+    """Give each piece of each row of the mix its place in a sequence of 4,096 tokens.
+
+    A null or empty text is just the end token, and a repeated row is packed as often as it occurs.
+    """
     return packing_list(docs)
 
 
