@@ -3,23 +3,23 @@
 Documents are dealt into blocks of a few megabytes. A block asks about each of its keys once, in one
 parcel per shard of the key range. The task of a shard answers all its parcels, and the block is
 then visited again together with the replies. A key that a third of all documents have thus costs
-its shard one record per block, and keys with nothing to report cost no reply at all.
+its shard one record per block, and keys with nothing to report cost no reply at all. Parcels get
+smaller as a corpus gets more shards, but there are never more of them than keys.
 
 Every visit in one query reads the same shuffle of the texts.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemend.llm.arrays import ROW_BYTES, bounds_of
+from tracemend.llm.arrays import ROW_BYTES, binary_runs, bounds_of, ranges, raw_bytes
 from tracemend.llm.documents import doc_id, text_digest, text_or_empty
 from tracemend.shipping import ship_package
 
@@ -91,15 +91,17 @@ class Blocks:
         kind = replies.kind
 
         def with_replies(key, docs, parcels):
-            received, _ = _unpack(parcels, kind)
-            return work(key[0].as_py(), docs, received[np.argsort(received["key"], kind="stable")])
+            return work(key[0].as_py(), docs, _by_key(_unpack(parcels, kind)[0]))
 
         return blocks.cogroup(replies.rows.groupBy("recipient")).applyInArrow(with_replies, schema)
 
 
+def _by_key(content: np.ndarray) -> np.ndarray:
+    return content.take(np.argsort(content["key"], kind="stable"))
+
+
 def _ask_shards(questions: Callable, shards: int, block: int, *content) -> pa.Table:
-    asked = questions(*content)
-    asked = asked[np.argsort(asked["key"], kind="stable")]
+    asked = _by_key(questions(*content))
     recipients, sizes = np.unique(shard_of(asked["key"], shards), return_counts=True)
     return _pack(asked, bounds_of(sizes), recipients, block)
 
@@ -113,30 +115,36 @@ def _answer_shard(
 
 
 def _pack(content: np.ndarray, bounds: np.ndarray, recipients: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each run of records that is not empty.
-
-    A parcel holds all first bytes, then all second bytes and so on. The leading bytes of sorted keys
-    and small numbers then form runs, which the shuffle's compression removes.
-    """
-    octets = content.view(np.uint8).reshape(len(content), content.itemsize)
-    parcels = [octets[start:end].T.tobytes() for start, end in pairwise(bounds) if end > start]
+    """One parcel for each run of records that is not empty."""
+    width, filled = content.itemsize, np.diff(bounds) > 0
+    packed = np.empty(content.nbytes, np.uint8)
+    for plane, places in zip(content.view(np.uint8).reshape(-1, width).T, _planes(bounds, width)):
+        packed[places] = plane
     return pa.table(
         {
-            "recipient": recipients[np.diff(bounds) > 0],
-            "sender": np.full(len(parcels), sender, np.int32),
-            "records": pa.array(parcels, pa.binary()),
+            "recipient": recipients[filled],
+            "sender": np.full(np.count_nonzero(filled), sender, np.int32),
+            "records": binary_runs(packed, bounds * width).filter(filled),
         }
     )
 
 
 def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of the parcels, and the bounds of each parcel among them."""
-    planes = [
-        np.frombuffer(parcel.as_buffer(), np.uint8).reshape(kind.itemsize, -1)
-        for parcel in parcels["records"]
-    ]
-    bounds = bounds_of([plane.shape[1] for plane in planes])
-    octets = np.empty((bounds[-1], kind.itemsize), np.uint8)
-    for plane, (start, end) in zip(planes, pairwise(bounds)):
-        octets[start:end] = plane.T
+    packed, byte_bounds = raw_bytes(parcels["records"])
+    bounds = byte_bounds // kind.itemsize
+    octets = np.column_stack([packed[places] for places in _planes(bounds, kind.itemsize)])
     return octets.view(kind).ravel(), bounds
+
+
+def _planes(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first byte of each record lies in its parcel, then where the second does, and so on.
+
+    A parcel holds all first bytes, then all second ones. The leading bytes of sorted keys and small
+    numbers then form runs, which the shuffle's compression removes.
+    """
+    sizes = np.diff(bounds)
+    places, steps = ranges(bounds[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += steps

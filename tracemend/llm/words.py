@@ -2,9 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from tracemend.llm.arrays import binary_runs, bounds_of, combine, ranges, raw_bytes
+from tracemend.llm.arrays import bounds_of, combine, ranges, raw_bytes
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -28,10 +27,18 @@ class Words:
         self.starts = np.flatnonzero(solid & ~joined[:-1])
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         lengths = np.flatnonzero(solid & ~joined[1:]) + 1 - self.starts
-        coded = binary_runs(self.data[solid], bounds_of(lengths)).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
-        self.hashes = hashes[coded.indices.to_numpy()]
+        self.hashes = _hash_runs(self.data, self.starts, lengths)
+
+
+def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes: a sum over its 8-byte chunks, each mixed with its place."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    chunk_at = np.ndarray(len(data), "<u8", padded, strides=1)
+    counts = (lengths + 7) // 8
+    offsets = 8 * ranges(0, counts)
+    bytes_left = (np.repeat(lengths, counts) - offsets).view(np.uint64)
+    chunks = chunk_at[np.repeat(starts, counts) + offsets] << 8 * (8 - np.minimum(bytes_left, 8))
+    return np.add.reduceat(combine(bytes_left, chunks), bounds_of(counts)[:-1])
 
 
 def window_starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
