@@ -4,6 +4,7 @@ import contextlib
 import io
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tracemend.operators.messages import decode_requests
 from tracemend.operators.neighbours import with_neighbours
 from tracemend.operators.skew import BLOCK_ROWS_SETTING, hot_keys, look_up, with_salt
 from tracemend.plans import diagnosis, rule_upkeep, service
+from tracemend.reports.delivery import offset_gaps
+from tracemend.reports.sketches import frequent_errors
 from tracemend.sources.archive import read_table
 from tracemend.sources.topics import ArchivedTopic
 from tracemend.streaming.replay import split_evenly
@@ -103,6 +106,20 @@ def test_the_sample_is_thinned_before_its_shuffle(spark, small_archive, monkeypa
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
+def test_gaps_are_found_within_and_between_bitmaps(spark):
+    chance = random.Random(1)
+    offsets = [n for n in range(-300, 900) if 100 < n < 400 or chance.random() < 0.8] + [2**63 - 1]
+    log = small_table(spark, [(0, n) for n in offsets * 2], "partition int, offset bigint")
+    expected = [(a + 1, b - 1) for a, b in pairwise(offsets) if b - a > 1]
+    assert rows_of(offset_gaps({"log": log}), "first_missing", "last_missing") == expected
+
+
+def test_frequent_errors_stand_out_among_more_texts_than_the_sketch_tracks(spark):
+    text = F.when(F.col("id") % 500 < 3, F.col("id") % 500).otherwise(F.col("id"))
+    requests = spark.range(0, 400_000, 1, 5).select(text.cast("string").alias("error"))
+    assert rows_of(frequent_errors(requests)) == [("0", 800), ("1", 800), ("2", 800)]
+
+
 def test_a_lookup_splits_a_frequent_key_between_aggregations_on_it(spark, configure):
     configure(
         {

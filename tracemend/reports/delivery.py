@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemend.functions.text import digest, is_blank
 from tracemend.operators.neighbours import with_neighbours
 from tracemend.reports.measures import request_count
+from tracemend.sources.folders import materialize
 
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
@@ -51,20 +52,37 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
             for name, messages in topics.items()
         ),
     )
-    offset, following = F.col("offset"), F.col("next")
+    last, following = F.col("last"), F.col("next")
     return (
-        with_neighbours(offsets, ["topic", "partition"], ["offset"], offset)
-        .where(following - 1 > offset)
+        with_neighbours(_unbroken_runs(offsets), ["topic", "partition"], ["first"], F.col("first"))
+        .where(following - 1 > last)
         .select(
             "topic",
             "partition",
-            (offset + 1).alias("first_missing"),
+            (last + 1).alias("first_missing"),
             (following - 1).alias("last_missing"),
-            (following - 1 - offset).alias("missing"),
+            (following - 1 - last).alias("missing"),
         )
     )
 
 
+def _unbroken_runs(offsets: DataFrame) -> DataFrame:
+    """first and last of each run of offsets. Tasks fold 64 of them into a bitmap before the shuffle."""
+    word = F.shiftright("offset", 6).alias("word")
+    bit = F.expr("shiftleft(1L, cast(offset & 63 AS int))")
+    bitmaps = offsets.groupBy("topic", "partition", word).agg(F.bit_or(bit).alias("bits"))
+
+    def set_but_not_in(neighbours: Column) -> Column:
+        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(edges, place) == 1)
+        return F.transform(places, lambda place: F.shiftleft("word", 6) + place)
+
+    firsts = set_but_not_in(F.shiftleft("bits", 1))
+    lasts = set_but_not_in(F.shiftrightunsigned("bits", 1))
+    runs = F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last")
+    return materialize(bitmaps.select("topic", "partition", runs))
+
+
 def request_quality(requests: DataFrame) -> DataFrame:
     """Per host, how many of its requests have each fault that a sound client never makes.
 
