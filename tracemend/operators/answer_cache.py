@@ -12,7 +12,7 @@ from tracemend.operators.frames import cached, keep_first, keep_last
 from tracemend.operators.inference import ModelFallback
 from tracemend.operators.skew import hot_keys, look_up
 from tracemend.rules import DEFAULT_FIX
-from tracemend.sources.folders import Folder
+from tracemend.sources.folders import Folder, Steps
 from tracemend.sources.tables import AppendTable, KeyedTable, MergeRule
 
 _CACHE_SCHEMA = "excerpt string, started_at timestamp, call_id bigint, answer string, model string"
@@ -94,16 +94,20 @@ class CachingFallback:
 
     Each outcome of the model is logged in ``calls``, and its usable answers join the cache under its
     name. An error that comes back in a later batch or run therefore costs no second call.
+
+    The cache is searched once per call of ``answers``, whose result can be read until the next.
     """
 
     def __init__(self, cache: AnswerCache, model: ModelFallback):
         self.cache = cache
         self.calls = AppendTable(cache.folder / "calls")
         self._model = model
+        self._found = Steps()
 
     def answers(self, excerpts: DataFrame) -> DataFrame:
         name, part = str(self._model.model), uuid.uuid4().hex
-        known = self.cache.answers(excerpts, name)
+        self._found.release_all()
+        known = self._found.keep(self.cache.answers(excerpts, name))
         with cached(excerpts.join(known, "excerpt", "left_anti")) as unknown:
             if unknown.isEmpty():
                 return known

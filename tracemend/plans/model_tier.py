@@ -5,7 +5,7 @@ A job that takes a ``model`` and is given none rehearses with the stand-in, and
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracemend.functions.text import strip
@@ -189,9 +189,10 @@ def _backfill(archive: str, folder: Folder, fallback: Fallback) -> DataFrame:
 
 
 def _store(diagnoses: DataFrame, folder: Folder) -> DataFrame:
-    """Store the results of the cascade, and report the model's most frequent fault."""
-    stored = VersionedTable(folder).replace(diagnoses)
-    faults = stored.where(F.col("model_error").isNotNull()).groupBy("model_error").count()
-    if (fault := faults.orderBy(F.desc("count")).first()) is not None:
-        log.warning("the model failed for %d request(s): %s", fault["count"], fault["model_error"])
+    """Store the results of the cascade, and report the model's faults, counted along the way."""
+    tally = Observation()
+    faults = (F.count("model_error").alias("count"), F.max("model_error").alias("example"))
+    stored = VersionedTable(folder).replace(diagnoses.observe(tally, *faults))
+    if (seen := tally.get).get("count"):
+        log.warning("the model failed for %(count)d request(s), such as: %(example)s", seen)
     return stored

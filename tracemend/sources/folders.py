@@ -145,7 +145,7 @@ class Steps:
         return self
 
     def __exit__(self, *failure) -> None:
-        self.release(*self._folders)
+        self.release_all()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, but only until the block ends or the result is released."""
@@ -160,6 +160,9 @@ class Steps:
             if (folder := self._folders.pop(rows, None)) is not None:
                 folder._file_system.delete(folder._location, True)
 
+    def release_all(self) -> None:
+        self.release(*self._folders)
+
 
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write the rows and read them back. The shuffle files of the write are freed at once."""
