@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
+import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -11,54 +11,65 @@ from pyspark.sql import functions as F
 
 from tracemend.operators.skew import SALT, hot_keys, look_up, with_salt
 from tracemend.shipping import ship_package
-from tracemend.sources.folders import materialize
+from tracemend.sources.folders import Steps, materialize
+
+_PART = "node bigint, part bigint, rank bigint"
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
     """node and component for every node of a table of edges between bigint source and target.
 
     In each pass, tasks merge what is connected within chunks of at most ``chunk_edges`` edges.
-    Parts that share a node become the edges of the next, much smaller graph. Which node names a
-    part is drawn afresh in each pass, so even a long chain shrinks by a steady factor, and a node
-    with a great many edges is never gathered in one task. A component is named by one of its nodes.
+    Parts that share a node become the edges of the next, much smaller graph, until that is one
+    chunk. Which node names a part is drawn afresh in each pass, so even a long chain shrinks by a
+    steady factor, and a node with a great many edges is never gathered in one task. A component is
+    named by one of its nodes.
     """
     ship_package(edges.sparkSession)
-    edges = materialize(edges.select("source", "target"))
-    labels = None
-    for number in count():
-        # Neighbouring edges are brought together, except for those of a very large hub.
-        salted = with_salt(edges, hot_keys(edges, "target"), "target")
-        nearby = salted.hint("rebalance", "target", SALT).drop(SALT)
-        merge = partial(_merge_chunks, chunk_edges, number)
-        parts = materialize(nearby.mapInArrow(merge, "node bigint, part bigint, rank bigint"))
-        chosen = parts.groupBy("node").agg(F.min_by("part", "rank").alias("component"))
-        labels = chosen if labels is None else materialize(_relabel(labels, chosen))
-        edges = materialize(
-            look_up(parts, chosen, "node")
-            .where(F.col("part") != F.col("component"))
-            .select(F.col("part").alias("source"), F.col("component").alias("target"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            return labels
-
-
-def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    with Steps() as steps:
+        edges, labels = steps.keep(edges.select("source", "target")), None
+        for number in count():
+            size = edges.count()
+            parts = _merge_locally(edges, size, chunk_edges, seed=number)
+            if size <= chunk_edges:
+                return materialize(_relabel(labels, parts.select("node", "part")))
+            parts = steps.keep(parts)
+            chosen = parts.groupBy("node").agg(F.min_by("part", "rank").alias("component"))
+            contracted = (
+                look_up(parts, chosen, "node")
+                .where(F.col("part") != F.col("component"))
+                .select(F.col("part").alias("source"), F.col("component").alias("target"))
+                .distinct()
+            )
+            spent = (edges, parts, labels)
+            edges, labels = steps.keep(contracted), steps.keep(_relabel(labels, chosen))
+            steps.release(*spent)
+
+
+def _relabel(labels: DataFrame | None, merged: DataFrame) -> DataFrame:
+    if labels is None:
+        return merged.toDF("node", "component")
     renames = merged.toDF("component", "renamed")
     return look_up(labels, renames, "component", hot=hot_keys(labels, "component")).select(
         "node", F.coalesce("renamed", "component").alias("component")
     )
 
 
-def _merge_chunks(
-    chunk_edges: int, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, chunk_edges):
-        ends = np.concatenate([chunk["source"].to_numpy(), chunk["target"].to_numpy()])
-        ranks, seen_at, indexes = np.unique(_shuffled(ends, seed), True, True)
-        nodes = ends[seen_at]
-        roots = _lowest_connected(len(nodes), *indexes.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "part": nodes[roots], "rank": ranks[roots]})
+def _merge_locally(edges: DataFrame, size: int, chunk_edges: int, seed: int) -> DataFrame:
+    """For each node of each chunk, the part that it is in there and that part's rank."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_edges):
+            ends = np.concatenate([chunk["source"].to_numpy(), chunk["target"].to_numpy()])
+            ranks, seen_at, indexes = np.unique(_shuffled(ends, seed), True, True)
+            nodes = ends[seen_at]
+            roots = _lowest_connected(len(nodes), *indexes.reshape(2, -1))
+            yield pa.record_batch({"node": nodes, "part": nodes[roots], "rank": ranks[roots]})
+
+    # Neighbouring edges are brought together, except for those of a very large hub.
+    salted = with_salt(edges, hot_keys(edges, "target", count=size), "target")
+    area = F.pmod(F.xxhash64("target", SALT), F.lit(max(1, math.ceil(size / chunk_edges))))
+    return salted.withColumn("area", area).groupBy("area").applyInArrow(merge, _PART)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

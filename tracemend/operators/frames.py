@@ -1,5 +1,6 @@
 """General DataFrame steps that several operators share."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 20_000, 2_000_000
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, even if a later step filters on it.
@@ -36,6 +39,17 @@ def _keep(rows: DataFrame, key: str, order: Sequence[str], extreme) -> DataFrame
     return chosen.select(key, "_row.*").select(*rows.columns)
 
 
+def compacted(rows: DataFrame, count: int) -> DataFrame:
+    """About ``count`` narrow rows in even partitions that are each worth a file.
+
+    A loop that stores its shrinking state would otherwise write and read a file per shuffle
+    partition in every pass, however little is left.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, count // _FEWEST_ROWS_PER_FILE + 1)
+    return rows.repartition(max(busy_cores, math.ceil(count / _MOST_ROWS_PER_FILE)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""

@@ -36,12 +36,15 @@ def key_hash(*key: Column | str) -> Column:
     return F.xxhash64(F.lit(0), *key)
 
 
-def hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
+def hot_keys(rows: DataFrame, *key: str, count: int | None = None) -> HotKeys | None:
     """All keys that fill more than a block, however many, or None if there is none.
 
-    This runs a job that reads the key columns and counts a small sample.
+    This runs a job that reads the key columns and counts a small sample. Give the ``count`` of the
+    rows if it is known: when all of them fit one block, there is nothing to find.
     """
     block = block_rows(rows.sparkSession)
+    if count is not None and count <= block:
+        return None
     share = min(1.0, _PROBES_PER_BLOCK / block)
     probes = rows.select(key_hash(*key).alias("_hash")).sample(share, seed=1)
     hot = probes.groupBy("_hash").count().where(F.col("count") > block * share)
