@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tracemend.llm.documents import doc_id, text_digest, with_totals_before, word_count
 from tracemend.llm.hypergeometric import array_total, multivariate_hypergeometric, uniform
+from tracemend.operators.frames import compacted
 from tracemend.operators.skew import hot_keys, look_up
 from tracemend.sources.folders import Steps, materialize
 
@@ -91,9 +92,10 @@ def mix_sources(
     with Steps() as steps:
         measured = steps.keep(keyed.drop("row"))
         sources = materialize(_targets(measured, weight, share, max_epochs, block_documents))
-        hot = hot_keys(measured, "origin")
+        totals = sources.agg(F.sum("target"), F.sum("blocks")).first()
+        total, blocks = (value or 0 for value in totals)
+        hot = hot_keys(measured, "origin", count=blocks * block_documents)
         if shards is None:
-            total = sources.agg(F.sum("target")).first()[0] or 0
             cores = docs.sparkSession.sparkContext.defaultParallelism
             shards = max(4 * cores, math.ceil(total / _SHARD_SIZE))
 
@@ -101,8 +103,8 @@ def mix_sources(
             found = look_up(rows, sources, "origin", how="inner", hot=hot)
             return found.withColumn("block", F.pmod("lot", "blocks"))
 
-        chosen = steps.keep(_choose_blocks(with_block(measured), seed))
-        plan = materialize(_assign_shards(chosen, shards, seed))
+        chosen = steps.keep(compacted(_choose_blocks(with_block(measured), seed), blocks))
+        plan = materialize(compacted(_assign_shards(chosen, shards, seed), blocks))
     draws = _draw(with_block(keyed.drop("size")), plan, shards)
     return Mix(draws, sources.select("source", "source_size", "target"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tracemend.llm.arrays import binary_runs, bounds_of, ranges, raw_bytes, slices
 from tracemend.llm.documents import doc_id, text_or_empty, with_totals_before
 from tracemend.llm.tokenizer import PreTokenizer, load, share_tokenizer
+from tracemend.operators.frames import compacted
 from tracemend.sources.folders import Steps, materialize
 
 CAPACITY = 4096
@@ -64,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         lengths = numbered.select("item", F.col("row.length").cast("bigint").alias("length"))
         in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "item")
         offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
-        places = materialize(_place(lengths, capacity, steps).select("item", "sequence_id", offset))
+        places = _place(lengths, capacity, steps).select("item", "sequence_id", offset)
+        places = materialize(compacted(places, numbered.count()))
     return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
 
 
@@ -97,6 +99,10 @@ class _Census:
             raise ValueError(f"{self.pieces[0]} pieces have no length from 1 to {capacity}")
         self.lengths = np.flatnonzero(self.pieces).tolist()
 
+    @property
+    def rows(self) -> int:
+        return int(self.pieces.sum() + self.gaps[self.lengths[0] :].sum())
+
     def sequences_lacking(self) -> int:
         """A lower bound: pieces from any size up need that much room in gaps from that size up."""
         surplus = (self.pieces - self.gaps)[::-1]
@@ -131,7 +137,8 @@ def _place(lengths: DataFrame, capacity: int, steps: Steps) -> DataFrame:
         opened += lacking
         census.gaps[capacity] += lacking
         usable = states[-1].union(fresh).where(F.col("size") >= census.lengths[0])
-        states.append(steps.keep(_update_gaps(_match(_entries(usable, census)))))
+        updated = _update_gaps(_match(_entries(usable, census)))
+        states.append(steps.keep(compacted(updated, census.rows)))
     return reduce(DataFrame.union, states).select(
         F.col("id").alias("sequence_id"), F.inline("placed")
     )
