@@ -27,12 +27,12 @@ from tracemend.llm.documents import keep_only, seniority
 from tracemend.llm.prefix_signatures import PrefixScheme
 from tracemend.llm.words import Words, window_hashes, window_starts
 from tracemend.mining.components import connected_components
-from tracemend.operators.frames import small_table
-from tracemend.operators.skew import hot_keys, look_up
+from tracemend.operators.frames import compacted, small_table, with_costly_column
+from tracemend.operators.skew import HotKeys, hot_keys, look_up
 from tracemend.sources.folders import Steps, materialize
 
 _PROFILE = (
-    "doc_id bigint, digest bigint, size bigint, set_hash binary, tokens binary, levels binary"
+    "doc_id bigint, digest bigint, size bigint, set_hash binary, tokens array<bigint>, levels binary"
 )
 _POSTING = "signature bigint, node bigint, size bigint, room bigint"
 _LINK = "source bigint, target bigint, similarity double"
@@ -80,8 +80,7 @@ def find_near_copies(
     scheme = PrefixScheme(_fraction(threshold), rare_documents, arity)
     with Steps() as steps:
         profiles, sets = _shingle_sets(Blocks(docs, block_bytes), shingle_words, scheme, steps)
-        parts = _Linker(sets, scheme, steps).connect()
-        return _label(profiles, _with_part(sets.select("set_hash", "node"), parts), steps)
+        return _label(profiles, _merge_sets(sets, _Linker(sets, scheme, steps).connect()))
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> SimilarPairs:
@@ -93,12 +92,11 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     scheme = PrefixScheme(_fraction(threshold))
     with Steps() as steps:
         profiles, sets = _shingle_sets(Blocks(docs), shingle_words, scheme, steps)
-        members = _label(profiles, sets.select("set_hash", F.col("node").alias("part")), steps)
-        first_ids = profiles.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-        classes = sets.join(first_ids, "set_hash").select("node", "first_id")
+        members = _label(profiles, sets)
         named = links = _Linker(sets, scheme, steps).all_links()
         for end in ("source", "target"):
-            named = look_up(named, classes.toDF(end, f"{end}_id"), end, hot=hot_keys(links, end))
+            classes = sets.select("node", "keeper.doc_id").toDF(end, f"{end}_id")
+            named = look_up(named, classes, end, hot=hot_keys(links, end))
         ids = F.array_sort(F.array("source_id", "target_id"))
         ordered = named.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "similarity")
         return SimilarPairs(
@@ -122,14 +120,18 @@ def _fraction(threshold: float) -> Fraction:
 def _shingle_sets(
     blocks: Blocks, length: int, scheme: PrefixScheme, steps: Steps
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``_profile`` of each document, and a numbered node for each distinct set that may link."""
+    """The ``_profile`` of each document, and a numbered node for each distinct set that may link.
+
+    A set comes with the number of its documents and with the first of them, its keeper.
+    """
     uses = blocks.ask(partial(_report_uses, length), _USES, blocks.count)
     levels = uses.answer(_frequency_levels, _LEVEL)
     profiles = steps.keep(blocks.visit(partial(_profile, length, scheme), _PROFILE, levels))
+    content = (F.first(name, ignorenulls=True).alias(name) for name in ("size", "tokens", "levels"))
     sets = steps.keep(
-        profiles.where(F.isnotnull("tokens"))
-        .select("set_hash", "size", "tokens", "levels")
-        .dropDuplicates(["set_hash"])
+        profiles.where(F.isnotnull("set_hash"))
+        .groupBy("set_hash")
+        .agg(F.min(seniority()).alias("keeper"), F.count("*").alias("documents"), *content)
         .withColumn("node", F.monotonically_increasing_id())
     )
     return profiles, sets
@@ -142,85 +144,96 @@ class _Linker:
         self._sets, self._scheme, self._steps = sets, scheme, steps
         self._links = small_table(sets.sparkSession, [], _LINK)
         self._parts = small_table(sets.sparkSession, [], "node bigint, component bigint")
+        content = sets.select("node", "size", "tokens", "levels")
+        self._postings = steps.keep(content.mapInArrow(partial(_index, scheme), _POSTING))
+        self._size = self._postings.count()
+        self._hot = hot_keys(self._postings, "signature", count=self._size)
 
     def all_links(self) -> DataFrame:
         """source, target and similarity of every pair of similar nodes."""
-        postings = self._still_open(self._postings(), attempt=0)
-        return self._similar(self._steps.keep(_pairs_across_parts(postings)))
+        self._narrow(attempt=0)
+        return self._similar(_pairs_across_parts(self._postings))
 
     def connect(self) -> DataFrame:
         """node and component of each node that has a link."""
-        postings = self._postings()
         pairs_before = float("inf")
         for attempt in count():
-            postings = self._still_open(postings, attempt)
-            size, pairs = postings.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
-            if size == 0:
+            if not (pairs := self._narrow(attempt)):
                 break
-            cheap = pairs <= _CHEAP_PAIRS_PER_POSTING * size
+            cheap = pairs <= _CHEAP_PAIRS_PER_POSTING * self._size
             if attempt > 0 and (cheap or pairs > 0.8 * pairs_before):
-                self._verify(_pairs_across_parts(postings))
+                self._verify(_pairs_across_parts(self._postings))
                 break
-            self._verify(_pairs_with_hubs(postings))
+            self._verify(_pairs_with_hubs(self._postings))
             pairs_before = pairs
         return self._parts
 
-    def _postings(self) -> DataFrame:
-        index = partial(_index, self._scheme)
-        return self._steps.keep(self._sets.drop("set_hash").mapInArrow(index, _POSTING))
-
-    def _still_open(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """The postings that might meet a node of another part, with facts about their signature.
-
-        The first hub of a signature is its most central node, the one with the most room to spare.
-        Later ones are drawn at random from the nodes that could link with their like.
-        """
-        labelled = _with_part(postings.select("signature", "node", "size", "room"), self._parts)
-        spare = F.col("room") / F.col("size")
-        merit = F.struct(
-            (spare if attempt == 0 else F.least(spare, F.lit(1.0))).alias("spare"),
-            F.xxhash64(F.lit(attempt), "node").alias("luck"),
-            "node",
-        )
-        by_part = labelled.groupBy("signature", "part").agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("least_size"),
-            F.max("room").alias("most_room"),
-            F.max(merit).alias("hub"),
-        )
-        facts = by_part.groupBy("signature").agg(
-            F.sum("members").alias("members"),
-            (F.sum("members") - F.max("members")).alias("outsiders"),
-            F.max(F.struct("members", "part"))["part"].alias("main_part"),
-            F.min("least_size").alias("least_size"),
-            F.max("most_room").alias("most_room"),
-            F.max(F.col("hub").withField("part", F.col("part"))).alias("hub"),
-        )
-        divided = facts.where(F.col("outsiders") > 0)
-        hot = hot_keys(postings, "signature")
-        remaining = self._steps.keep(
-            look_up(labelled, divided, "signature", how="inner", hot=hot)
-            .where((F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room")))
-            .withColumn("hub", F.col("hub").dropFields("spare", "luck"))
-            .drop("least_size", "most_room")
-        )
-        self._steps.release(postings)
-        return remaining
+    def _narrow(self, attempt: int) -> float:
+        """Drop the postings that are settled, and estimate how many pairs the others give."""
+        remaining = _open_postings(_with_part(self._postings, self._parts), self._hot, attempt)
+        spent, self._postings = self._postings, self._steps.keep(compacted(remaining, self._size))
+        self._steps.release(spent)
+        pairs = F.sum(F.col("outsiders").cast("double"))
+        self._size, estimate = self._postings.agg(F.count("*"), pairs).first()
+        return estimate or 0
 
     def _verify(self, pairs: DataFrame) -> None:
         """Merge the parts of the pairs that link."""
-        pairs = self._steps.keep(pairs)
-        if not pairs.isEmpty() and not (links := self._similar(pairs)).isEmpty():
+        if not (links := self._similar(pairs)).isEmpty():
             self._links = self._links.union(links)
-            self._parts = self._steps.keep(connected_components(self._links))
+            self._parts = connected_components(self._links)
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
-        """Those of the stored pairs whose sets, compared in full, are similar enough."""
-        joined = pairs
+        """The pairs whose sets, compared in full, are similar enough."""
+        joined = pairs = self._steps.keep(compacted(pairs, self._size))
+        size = pairs.count()
         for end in ("source", "target"):
             own = self._sets.select("node", "size", "tokens").toDF(end, f"{end}_size", f"{end}_set")
-            joined = look_up(joined, own, end, how="inner", hot=hot_keys(pairs, end))
-        return self._steps.keep(joined.mapInArrow(partial(_keep_similar, self._scheme), _LINK))
+            joined = look_up(joined, own, end, how="inner", hot=hot_keys(pairs, end, count=size))
+        shared = F.size(F.array_intersect("source_set", "target_set")).cast("bigint")
+        overlap = F.col("overlap")
+        union = F.col("source_size") + F.col("target_size") - overlap
+        links = (
+            with_costly_column(joined, "overlap", shared)
+            .where(self._scheme.similar(overlap, union))
+            .select("source", "target", (overlap / union).alias("similarity"))
+        )
+        return self._steps.keep(compacted(links, size))
+
+
+def _open_postings(postings: DataFrame, hot: HotKeys | None, attempt: int) -> DataFrame:
+    """The postings that might meet a node of another part, with facts about their signature.
+
+    The first hub of a signature is its most central node, the one with the most room to spare.
+    Later ones are drawn at random from the nodes that could link with their like.
+    """
+    postings = postings.select("signature", "node", "part", "size", "room")
+    spare = F.col("room") / F.col("size")
+    merit = F.struct(
+        (spare if attempt == 0 else F.least(spare, F.lit(1.0))).alias("spare"),
+        F.xxhash64(F.lit(attempt), "node").alias("luck"),
+        "node",
+    )
+    by_part = postings.groupBy("signature", "part").agg(
+        F.count("*").alias("members"),
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        F.max(merit).alias("hub"),
+    )
+    facts = by_part.groupBy("signature").agg(
+        F.sum("members").alias("members"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.max(F.struct("members", "part"))["part"].alias("main_part"),
+        F.min("least_size").alias("least_size"),
+        F.max("most_room").alias("most_room"),
+        F.max(F.col("hub").withField("part", F.col("part"))).alias("hub"),
+    )
+    return (
+        look_up(postings, facts.where(F.col("outsiders") > 0), "signature", how="inner", hot=hot)
+        .where((F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room")))
+        .withColumn("hub", F.col("hub").dropFields("spare", "luck"))
+        .drop("least_size", "most_room")
+    )
 
 
 def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -232,7 +245,8 @@ def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
 def _pairs_with_hubs(postings: DataFrame) -> DataFrame:
     """Each node with the hubs of other parts that it shares the most signatures with."""
     foreign = postings.where(F.col("part") != F.col("hub.part"))
-    votes = foreign.groupBy(F.col("node").alias("source"), F.col("hub.node").alias("target")).count()
+    offers = foreign.select("node", "hub.node").toDF("source", "target").repartition("source")
+    votes = offers.groupBy("source", "target").count()
     place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("count"), "target"))
     best = votes.withColumn("place", place).where(F.col("place") <= _HUBS_PER_NODE)
     return best.select("source", "target")
@@ -263,24 +277,31 @@ def _pairs_across_parts(postings: DataFrame) -> DataFrame:
     )
 
 
-def _label(profiles: DataFrame, set_parts: DataFrame, steps: Steps) -> DataFrame:
+def _merge_sets(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give each set the keeper and the number of documents of its whole component."""
+    members = _with_part(sets, parts)
+    components = members.groupBy("part").agg(
+        F.min("keeper").alias("keeper"), F.sum("documents").alias("documents")
+    )
+    hot = hot_keys(parts, "component", count=parts.count())
+    return look_up(members.select("set_hash", "part"), components, "part", hot=hot)
+
+
+def _label(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document with the keeper of its set. One that cannot link is its own."""
     rows = profiles.select("doc_id", "digest", "size", "set_hash")
     candidates = rows.where(F.isnotnull("set_hash"))
-    hot = hot_keys(candidates, "set_hash")
-    members = steps.keep(look_up(candidates, set_parts, "set_hash", hot=hot))
-    groups = members.groupBy("part").agg(
-        F.min(seniority()).alias("keeper"), F.count("*").alias("component_size")
-    )
-    grouped = look_up(members, groups, "part", hot=hot_keys(members, "part"))
+    groups = sets.select("set_hash", "keeper", "documents")
+    grouped = look_up(candidates, groups, "set_hash", hot=hot_keys(candidates, "set_hash"))
     loners = rows.where(F.isnull("set_hash")).withColumns(
-        {"keeper": seniority(), "component_size": F.lit(1).cast("bigint")}
+        {"keeper": seniority(), "documents": F.lit(1).cast("bigint")}
     )
     return materialize(
-        loners.unionByName(grouped.drop("node", "part")).select(
+        loners.unionByName(grouped).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.col("keeper.doc_id").alias("component_id"),
-            "component_size",
+            F.col("documents").alias("component_size"),
             (F.col("keeper") == seniority()).alias("kept"),
             "digest",
         )
@@ -322,24 +343,31 @@ def _profile(length: int, scheme: PrefixScheme, docs: pa.Table, replies: np.ndar
     sizes = np.bincount(texts, minlength=len(docs))
     shared_sizes = np.bincount(texts[is_shared[codes]], minlength=len(docs))
     bounds, seen = bounds_of(sizes), set()
-    details = {name: [None] * len(docs) for name in ("set_hash", "tokens", "levels")}
+    set_hashes, contents, frequencies = ([None] * len(docs) for _ in range(3))
     for row in np.flatnonzero((sizes > 0) & scheme.similar(shared_sizes, sizes)):
         own = codes[bounds[row] : bounds[row + 1]]
-        details["set_hash"][row] = set_hash = xxhash.xxh3_128_digest(tokens[own])
-        if set_hash not in seen:
-            seen.add(set_hash)
+        set_hashes[row] = xxhash.xxh3_128_digest(tokens[own])
+        if set_hashes[row] not in seen:
+            seen.add(set_hashes[row])
             shared = own[is_shared[own]]
-            details["tokens"][row] = tokens[shared].tobytes()
-            details["levels"][row] = levels[shared].tobytes()
-    columns = {name: pa.array(values, pa.binary()) for name, values in details.items()}
-    return pa.table({"doc_id": docs["doc_id"], "digest": docs["digest"], "size": sizes, **columns})
+            contents[row], frequencies[row] = tokens[shared].view(np.int64), levels[shared].tobytes()
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "digest": docs["digest"],
+            "size": sizes,
+            "set_hash": pa.array(set_hashes, pa.binary()),
+            "tokens": pa.array(contents, pa.list_(pa.int64())),
+            "levels": pa.array(frequencies, pa.binary()),
+        }
+    )
 
 
 def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = zip(_arrays(batch["tokens"], np.uint64), _arrays(batch["levels"], np.uint8))
-        sizes = batch["size"].to_pylist()
-        signatures, rooms = zip(*(scheme.signatures(*own, size) for own, size in zip(sets, sizes)))
+        tokens = (own.values.to_numpy().view(np.uint64) for own in batch["tokens"])
+        levels = (np.frombuffer(own.as_py(), np.uint8) for own in batch["levels"])
+        signatures, rooms = zip(*map(scheme.signatures, tokens, levels, batch["size"].to_pylist()))
         rows = np.repeat(np.arange(len(batch)), list(map(len, rooms)))
         yield pa.record_batch(
             {
@@ -349,18 +377,3 @@ def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "room": np.concatenate(rooms),
             }
         )
-
-
-def _keep_similar(
-    scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(_arrays(batch["source_set"], np.uint64), _arrays(batch["target_set"], np.uint64))
-        overlaps = np.array([np.count_nonzero(find(ours, theirs)[0]) for ours, theirs in pairs])
-        unions = batch["source_size"].to_numpy() + batch["target_size"].to_numpy() - overlaps
-        scored = batch.select(["source", "target"]).append_column("similarity", overlaps / unions)
-        yield scored.filter(scheme.similar(overlaps, unions))
-
-
-def _arrays(values: pa.Array, kind: type) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_py(), kind) for value in values)

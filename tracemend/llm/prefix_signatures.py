@@ -54,7 +54,8 @@ class PrefixScheme:
         unions = overlaps * self.threshold.denominator // self.threshold.numerator
         return signatures, unions + overlaps - size
 
-    def similar(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def similar(self, overlap, union):
+        """Whether sizes reach the threshold, exactly. They may be arrays or Spark columns."""
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
     def _combinations(
