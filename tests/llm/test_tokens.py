@@ -42,7 +42,7 @@ def expected_counts(rows) -> Counter:
 def test_the_ids_of_the_pre_tokens_are_those_of_the_text(name, texts):
     library, ours = both(name)
     pre_tokens, bounds = ours.cut(pa.array(texts, pa.string()))
-    encoded = ours.encode_all(pre_tokens.dictionary_decode())
+    encoded = ours.encode_all(pre_tokens.dictionary_decode()).to_pylist()
     for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
         ids = np.frombuffer(b"".join(encoded[start:end]), np.uint32).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids

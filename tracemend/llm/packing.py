@@ -201,7 +201,7 @@ def _cut_batches(
 def _encode(tokenizer: PreTokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and the bounds of each text among them."""
     pre_tokens, bounds = tokenizer.cut(texts)
-    encoded = pa.array(tokenizer.encode_all(pre_tokens.dictionary), pa.large_binary())
+    encoded = tokenizer.encode_all(pre_tokens.dictionary).cast(pa.large_binary())
     octets, octet_bounds = raw_bytes(encoded.take(pre_tokens.indices))
     ids = octets.view(np.uint32)
     return ids, octet_bounds[bounds] // ids.itemsize

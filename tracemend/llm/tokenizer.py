@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,8 +24,7 @@ from tracemend.shipping import ship_package
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_CACHED_PRE_TOKENS = 1 << 19
-_LONGEST_CACHED = 64
+_REMEMBERED_BYTES = 6 << 20
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -58,7 +58,7 @@ class PreTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
-        self._remembered = lru_cache(_CACHED_PRE_TOKENS)(self.encode)
+        self._recent = pa.record_batch([pa.array([], pa.binary())] * 2, ["pre_token", "ids"])
         self._drops_space = not self._whole(" \n")
         specials = [token.content for token in self._library.get_added_tokens_decoder().values()]
         trial = "x".join([_TRIAL_TEXT, *specials])
@@ -91,12 +91,17 @@ class PreTokenizer:
         pieces = self._library.model.tokenize(text.translate(self._spelling))
         return array("I", [piece.id for piece in pieces]).tobytes()
 
-    def encode_all(self, pre_tokens: pa.Array) -> list[bytes]:
-        """``encode`` for each pre-token, remembering the short ones that were met lately."""
-        return [
-            self._remembered(value) if len(value) <= _LONGEST_CACHED else self.encode(value)
-            for value in pre_tokens.to_numpy(zero_copy_only=False)
-        ]
+    def encode_all(self, pre_tokens: pa.Array) -> pa.Array:
+        """``encode`` for each pre-token, remembering a few megabytes of those that were met last."""
+        places = pc.index_in(pre_tokens, self._recent["pre_token"])
+        unknown = pre_tokens.filter(places.is_null()).to_numpy(zero_copy_only=False)
+        fresh = pa.array(map(self.encode, unknown), pa.binary())
+        ids = pc.replace_with_mask(self._recent["ids"].take(places), places.is_null(), fresh)
+        unused = np.bincount(places.drop_null(), minlength=len(self._recent)) == 0
+        latest = pa.record_batch([pre_tokens, ids], schema=self._recent.schema)
+        recent = pa.concat_batches([latest, self._recent.filter(unused)])
+        self._recent = recent[: np.searchsorted(raw_bytes(recent["pre_token"])[1], _REMEMBERED_BYTES)]
+        return ids
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
