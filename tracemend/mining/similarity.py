@@ -149,7 +149,7 @@ def _tree_neighbours(word_lists: DataFrame, known_tails: DataFrame, crowded: Dat
     a new one lies right before or after it.
     """
     rivals = known_tails.join(crowded.select(*_CLASS).distinct(), _CLASS, "left_semi")
-    involved = word_lists.join(rivals.select("node").union(crowded.select("node")), "node", "semi")
+    involved = word_lists.join(crowded.select("node").union(rivals.select("other")), "node", "semi")
     hashes = F.sort_array(F.transform("words", lambda word: F.hash("tree", word)))
     path = {f"turn_{n}": F.coalesce(F.get("hashes", n), F.lit(0)) for n in range(_TREE_DEPTH)}
     root, *turns = path

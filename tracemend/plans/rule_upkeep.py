@@ -151,8 +151,8 @@ def mine_error_templates(spark: SparkSession, archive: str) -> DataFrame:
 def propose_rules(spark: SparkSession, archive: str) -> DataFrame:
     """Write first drafts of new rules, for a person to edit.
 
-    A frequent template gives the pattern, and what the model usually said about it gives the fix.
-    The rows have the columns of a rule table, followed by the evidence for each draft.
+    Each template that the model has answered gives a pattern, and its usual answer gives the fix.
+    The rows have the columns of a rule table, then the evidence and flags for doubtful drafts.
     """
     calls = read_table(spark, archive, "model_calls")
     return templates.propose_rules(archived_requests(spark, archive), calls, site_rules(spark, archive))
@@ -162,7 +162,7 @@ def similar_triaged_errors(spark: SparkSession, archive: str) -> DataFrame:
     """Point support staff from an unfamiliar message to a labelled one that resembles it.
 
     A signature without any labelled request gets a neighbour that has one, if they share at least
-    60% of their words. The stated similarity is exact and at most 0.09 below the best.
+    60% of their words. The stated similarity is exact, and nearly always within 0.09 of the best.
     """
     labels = read_table(spark, archive, "triage_labels")
     signatures = similarity.triaged_signatures(archived_requests(spark, archive), labels)
