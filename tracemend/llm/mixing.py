@@ -202,7 +202,7 @@ def _assign_shards(chosen: DataFrame, shards: int, seed: int) -> DataFrame:
     permuted = with_totals_before(
         chosen, {"draw": F.lit(1)}, ["source_no"], ["stretch"], ["order", "block", "epoch"]
     )
-    turns = F.collect_list(F.struct("epoch", "shard", "picks")).alias("turns")
+    turns = F.sort_array(F.collect_list(F.struct("epoch", "shard", "picks"))).alias("turns")
     return permuted.join(draws, ["source_no", "draw"]).groupBy(*_BLOCK).agg(turns)
 
 

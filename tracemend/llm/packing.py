@@ -174,7 +174,7 @@ def _match(entries: DataFrame) -> DataFrame:
 
 def _update_gaps(matched: DataFrame) -> DataFrame:
     left = F.max("size") - F.coalesce(F.sum("takes.length"), F.lit(0))
-    placed = F.collect_list("takes")
+    placed = F.sort_array(F.collect_list("takes"))
     return matched.groupBy("is_piece", "id").agg(left.alias("size"), placed.alias("placed"))
 
 
