@@ -43,7 +43,8 @@ def compacted(rows: DataFrame, count: int) -> DataFrame:
     """About ``count`` narrow rows in even partitions that are each worth a file.
 
     A loop that stores its shrinking state would otherwise write and read a file per shuffle
-    partition in every pass, however little is left.
+    partition in every pass, however little is left. A task that is run again must give the very
+    same rows, so sort any list that was collected.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, count // _FEWEST_ROWS_PER_FILE + 1)
