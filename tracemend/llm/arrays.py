@@ -91,3 +91,10 @@ def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Hand back what the allocators keep in reserve, as Spark keeps an idle Python process alive."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -23,7 +23,7 @@ from tracemend.llm.arrays import ROW_BYTES, binary_runs, bounds_of, ranges, raw_
 from tracemend.llm.documents import doc_id, text_digest, text_or_empty
 from tracemend.shipping import ship_package
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _PARCELS = "recipient int, sender int, records binary"
 

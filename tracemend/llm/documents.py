@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tracemend.operators.bloom import with_may_match
 from tracemend.sources.folders import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which is the commonest and needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
@@ -27,8 +26,10 @@ def text_digest() -> Column:
 
 
 def word_count() -> Column:
-    """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
+    """The number of runs of characters other than ASCII white space, found without listing them."""
+    words = F.trim(single_spaced(text_or_empty()))
+    spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" ")))
+    return spaces + (words != "").cast("bigint")
 
 
 def single_spaced(text: Column) -> Column:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemend.llm.arrays import bounds_of, count_pairs, find, records
+from tracemend.llm.arrays import bounds_of, count_pairs, find, records, release_free_memory
 from tracemend.llm.blocks import BLOCK_BYTES, Blocks
 from tracemend.llm.documents import keep_only, seniority
 from tracemend.llm.prefix_signatures import PrefixScheme
@@ -377,3 +377,4 @@ def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "room": np.concatenate(rooms),
             }
         )
+    release_free_memory()
