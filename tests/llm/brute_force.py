@@ -108,7 +108,7 @@ def mix_targets(sizes, weights, share, max_epochs):
     remaining = {source for source in sizes if weights[source] > 0}
     while remaining:
         level = left / sum(weights[source] for source in remaining)
-        full = {source for source in remaining if level * weights[source] > max_epochs * sizes[source]}
+        full = {name for name in remaining if level * weights[name] > max_epochs * sizes[name]}
         for source in full or set(remaining):
             targets[source] = min(level * weights[source], max_epochs * sizes[source])
             left -= targets[source]

@@ -10,7 +10,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose, run_statement
 from tests.support import assert_same_rows
 from tracemend.llm import jobs
-from tracemend.llm.exact_dedup import MAX_DEPTH, drop_exact_copies, find_exact_copies, grow_directory
+from tracemend.llm.exact_dedup import (
+    MAX_DEPTH,
+    drop_exact_copies,
+    find_exact_copies,
+    grow_directory,
+)
 from tracemend.sources.folders import Steps
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -19,7 +24,8 @@ COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 def skewed_rows():
     chance = random.Random(1)
     texts = [prose(chance, 30) for _ in range(150)]
-    spaced = [chance.choice(texts).replace(" ", chance.choice([" ", " \n", "\t"])) for _ in range(400)]
+    spaces = [" ", " \n", "\t"]
+    spaced = [chance.choice(texts).replace(" ", chance.choice(spaces)) for _ in range(400)]
     return odd_rows() + list(enumerate(spaced + [texts[0]] * 200, 100))
 
 
@@ -41,7 +47,8 @@ def test_groups_are_exact_however_small_the_buckets_and_poor_the_hash(spark, key
 
 def test_the_directory_splits_overfull_buckets_and_pages_a_hot_key(spark):
     copies = F.when(F.col("id") == 0, 5_000).otherwise(1).alias("copies")
-    keys = spark.range(10_000).select(F.xxhash64("id").alias("key"), F.lit(10).alias("size"), copies)
+    keys = spark.range(10_000).select(F.xxhash64("id"), F.lit(10), copies)
+    keys = keys.toDF("key", "size", "copies")
     with Steps() as steps:
         directory = grow_directory(keys, 800, steps)
         slots = {row.slot: row for row in directory.slots.collect()}

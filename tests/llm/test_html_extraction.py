@@ -43,7 +43,8 @@ CASES = {
         f"Flood\n\n{LONG}\n\nLocal {MORE}\n\nThe end."
     ),
     """<ARTICLE><P title="a > b">Fish &amp; ch<b>ip</b>s&nbsp;&#8364;3 &lt;p&gt;\n\t1 < 2<br>x
-    <!-- <p>no --><p hidden>no<p style="display: none">no</p><ul><li>one<li><a href=/a/>two</a></ul>""": (
+    <!-- <p>no --><p hidden>no<p style="display: none">no</p>
+    <ul><li>one<li><a href=/a/>two</a></ul>""": (
         "Fish & chips €3 <p> 1 < 2 x\n\none\n\ntwo"
     ),
     f'<form><div class="sidebar-layout"><main><p>{LONG}</main></div></form>': LONG,
@@ -106,7 +107,8 @@ def test_labelled_pages_teach_which_tags_belong_to_articles(spark):
         cells = [f"row{number}-{row}" for row in range(8)]
         table = "".join(f"<tr><td>{cell} value</td></tr>" for cell in cells)
         text = "\n\n".join([LONG, *(f"{cell} value" for cell in cells)])
-        return f"<div>{MENU}</div><div><p>{LONG}</p><table>{table}</table></div><div>Bye</div>", text
+        html = f"<div>{MENU}</div><div><p>{LONG}</p><table>{table}</table></div><div>Bye</div>"
+        return html, text
 
     labelled = small_table(spark, [*map(page, range(50)), (None, None)], "html string, text string")
     held_out = page(99)

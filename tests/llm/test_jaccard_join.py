@@ -27,7 +27,9 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
     lowest_level=st.sampled_from([1, 5, 6]),
     seed=st.integers(0, 10**6),
 )
-def test_sets_right_at_the_threshold_share_a_signature(threshold, overlap, arity, lowest_level, seed):
+def test_sets_right_at_the_threshold_share_a_signature(
+    threshold, overlap, arity, lowest_level, seed
+):
     chance = np.random.default_rng(seed)
     union = int(overlap / threshold)
     tokens = np.sort(chance.integers(2**64, size=union, dtype=np.uint64))

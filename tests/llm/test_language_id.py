@@ -68,7 +68,7 @@ def test_the_temperature_undoes_overconfidence():
     assert fit_temperature(4 * logits, labels) == pytest.approx(4, rel=0.1)
 
 
-def test_held_out_documents_are_right_and_their_labels_have_no_effect(spark, medium_archive, tmp_path):
+def test_held_out_documents_are_right_whatever_their_labels(spark, medium_archive, tmp_path):
     docs = jobs.read_corpus(spark, medium_archive)
     found = jobs.document_languages(spark, medium_archive).collect()
     truth = dict(docs.select("doc_id", "lang").collect())
@@ -82,7 +82,7 @@ def test_held_out_documents_are_right_and_their_labels_have_no_effect(spark, med
     assert sorted(jobs.document_languages(spark, str(tmp_path)).collect()) == sorted(found)
 
 
-def test_texts_without_a_letter_are_undetermined_and_the_end_of_a_long_one_counts(spark, classifier):
+def test_texts_without_a_letter_are_undetermined_and_long_ones_count_whole(spark, classifier):
     chance = random.Random(3)
     long_text = f"{sentence(chance, 'ka', 2)} {'. ' * 100_000} {sentence(chance, 'or', 5_000)}"
     rows = [*odd_rows(), (20, long_text), (21, "12 + 3 = ½ 😀")]

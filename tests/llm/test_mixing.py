@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import plan_of
 from tracemend.llm import jobs
 from tracemend.llm.hypergeometric import multivariate_hypergeometric
@@ -22,7 +22,8 @@ def urn(*counts):
 
 def test_draws_follow_the_multivariate_hypergeometric_distribution(spark):
     counts, draws, trials = (5, 0, 3, 8), 6, 40_000
-    drawn = spark.range(trials).select(multivariate_hypergeometric(urn(*counts), F.lit(6), F.col("id")))
+    draw = multivariate_hypergeometric(urn(*counts), F.lit(draws), F.col("id"))
+    drawn = spark.range(trials).select(draw)
     seen = Counter(tuple(row[0]) for row in drawn.collect())
     for outcome, times in seen.items():
         expected = trials * prod(map(comb, counts, outcome)) / comb(sum(counts), draws)
@@ -64,7 +65,8 @@ def test_the_job_meets_every_target_with_whole_documents(spark, medium_archive,
     targets = brute_force.mix_targets(sizes, dict(zip(names, (3, 1, 2) * 9)), 1.5, 2)
     for name, rows in by_source.items():
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
-        assert all((r.source_size, r.target) == (sizes[name], pytest.approx(targets[name])) for r in rows)
+        expected = (sizes[name], pytest.approx(targets[name]))
+        assert all((row.source_size, row.target) == expected for row in rows)
         shortfall = targets[name] - sum(row.taken for row in rows)
         assert -0.5 <= shortfall <= (0.01 * targets[name] if len(rows) >= 50 else sizes[name])
 

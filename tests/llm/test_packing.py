@@ -78,7 +78,8 @@ def test_it_needs_hardly_more_sequences_than_best_fit_decreasing(spark, lengths)
     pieces = small_table(spark, rows, "length int, item string, sequence_id string, offset string")
     packed = pack_pieces(pieces, 1000).collect()
     assert Counter(row[:2] for row in packed) == Counter(row[:2] for row in rows)
-    assert count_sound_sequences(packed, 1000) <= 1.01 * brute_force.best_fit_decreasing(lengths, 1000)
+    fewest = brute_force.best_fit_decreasing(lengths, 1000)
+    assert count_sound_sequences(packed, 1000) <= 1.01 * fewest
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

@@ -41,5 +41,6 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_archive, tmp_pa
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    documents(spark, [], "lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    empty = documents(spark, [], "lang string, source string")
+    empty.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -14,7 +14,10 @@ from tracemend.llm.substring_dedup import DifferenceCover, remove_repeated_passa
 
 def check(spark, rows, window=50, **settings):
     found = remove_repeated_passages(documents(spark, rows), window, **settings).collect()
-    results = [(r.doc_id, " ".join(brute_force.words(r.text)), r.n_words, r.n_removed) for r in found]
+    results = [
+        (row.doc_id, " ".join(brute_force.words(row.text)), row.n_words, row.n_removed)
+        for row in found
+    ]
     assert Counter(results) == Counter(brute_force.without_repeated_passages(rows, window))
     return found
 

@@ -1,4 +1,4 @@
-"""Run a ready-made corpus job and store its report: ``python -m tracemend.llm JOB CORPUS RESULT``."""
+"""Run a corpus job and store its report: ``python -m tracemend.llm JOB CORPUS RESULT``."""
 
 import argparse
 from collections.abc import Sequence

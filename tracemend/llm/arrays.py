@@ -58,7 +58,7 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of two columns of small whole numbers, sorted, and how often each occurs."""
+    """The sorted distinct pairs of two columns of small numbers, and how often each occurs."""
     pairs, counts = np.unique(major.astype(np.int64) << 32 | minor, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
@@ -95,6 +95,6 @@ def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 
 def release_free_memory() -> None:
-    """Hand back what the allocators keep in reserve, as Spark keeps an idle Python process alive."""
+    """Hand back the allocators' reserves, since Spark keeps an idle Python process alive."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

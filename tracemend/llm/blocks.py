@@ -74,8 +74,9 @@ class Blocks:
     def ask(
         self, questions: Callable, kind: np.dtype, shards: int, replies: Parcels | None = None
     ) -> Parcels:
-        """Send the records that ``questions(docs[, replies])`` makes of each block to the shards."""
-        return Parcels(self._apply(partial(_ask_shards, questions, shards), _PARCELS, replies), kind)
+        """Send the shards the records that ``questions(docs[, replies])`` makes of each block."""
+        send = partial(_ask_shards, questions, shards)
+        return Parcels(self._apply(send, _PARCELS, replies), kind)
 
     def visit(self, work: Callable, schema: str, replies: Parcels) -> DataFrame:
         """The Arrow tables that ``work(docs, replies)`` makes of the blocks.
@@ -138,7 +139,7 @@ def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _planes(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Where the first byte of each record lies in its parcel, then where the second does, and so on.
+    """Where the first byte of each record lies in its parcel, then the second, and so on.
 
     A parcel holds all first bytes, then all second ones. The leading bytes of sorted keys and small
     numbers then form runs, which the shuffle's compression removes.

@@ -33,14 +33,14 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """``columns`` maps a hash to its place in ``idf``. The last place stands for all unseen ones."""
+    """``columns`` maps a hash to its place in ``idf``. The last place is for all unseen ones."""
 
     columns: np.ndarray
     idf: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, count: int) -> "TfIdf":
-        """Count each n-gram's documents among all ``count`` rows. There are 2**18 hashes at most."""
+        """Count the documents of each of the at most 2**18 hashes, among all ``count`` rows."""
         seen = (
             docs.select(text_or_empty())
             .mapInArrow(_count_documents, "hash bigint, documents bigint")
@@ -86,7 +86,7 @@ def count_ngrams(texts: Sequence[str]) -> SparseRows:
 
 
 def _count_stretch(joined: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count the n-grams that start within the bounds, by the number of their text and their hash."""
+    """Count the n-grams that start within the bounds, by text number and hash."""
     stretch = joined[bounds[0] : bounds[-1] + len(_PADDING)]
     points = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
     owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32) << HASH_BITS, np.diff(bounds))

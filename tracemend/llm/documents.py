@@ -1,4 +1,4 @@
-"""Column expressions and DataFrame steps that the corpus operators share. All of them are native."""
+"""Native column expressions and DataFrame steps that the corpus operators share."""
 
 from collections.abc import Mapping, Sequence
 

@@ -38,7 +38,7 @@ _PAGE = ("bucket", "page")
 
 @dataclass(frozen=True)
 class Directory:
-    """slot, bucket, its local depth and its pages, for each value of a key's ``depth`` first bits."""
+    """slot, bucket, its local depth and pages, for each value of a key's first ``depth`` bits."""
 
     slots: DataFrame
     depth: int

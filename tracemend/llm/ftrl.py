@@ -14,7 +14,7 @@ _TEMPERATURES = np.geomspace(0.02, 50, 241)
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Each weight learns at rate / (damping + root of its squared gradients), under an elastic net."""
+    """A weight learns at rate / (damping + root of its squared gradients), under an elastic net."""
 
     rate: float = 1.0
     damping: float = 0.05

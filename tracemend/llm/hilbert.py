@@ -43,7 +43,7 @@ class Curves:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int, axes: int, seed: int) -> "Curves":
-        """Random orthogonal axes that lean towards where the sample varies, scaled to its spread."""
+        """Random orthogonal axes that lean to where the sample varies, scaled to its spread."""
         random = np.random.default_rng(seed)
         axes = min(axes, sample.shape[1], _KEY_BITS)
         centre = np.median(sample, axis=0)
@@ -60,7 +60,7 @@ class Curves:
         return len(self.shifts)
 
     def keys(self, vectors: np.ndarray, curve: int) -> np.ndarray:
-        """The place of each vector along one curve. The grid is finest where vectors are densest."""
+        """The place of each vector along one curve. The grid is finest where most vectors are."""
         bits = min(_KEY_BITS // self.shifts.shape[1], _MAX_AXIS_BITS)
         projected = (vectors - self.centre) @ self.projections[curve] + self.shifts[curve]
         shares = (1 + np.tanh(_SLOPE / 2 * projected)) / 2

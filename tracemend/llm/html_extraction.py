@@ -1,13 +1,13 @@
 """Extract the main text of web pages as the maximum-scoring subsequence of their tokens.
 
 Words score above zero and tags below, so an article, which has many words for each tag, is the run
-of tokens with the highest sum. One scan finds it (Pasternack and Roth, "Extracting article text from
-the web with maximum subsequence segmentation", 2009).
+of tokens with the highest sum. One scan finds it (Pasternack and Roth, "Extracting article text
+from the web with maximum subsequence segmentation", 2009).
 
-The weights are log odds of being inside the article, counted on labelled pages. A token gets one for
-its kind and one for its zone: whether it lies inside the page's own <article> or <main>, if it has
-one. Where nobody has labelled pages, ``label_by_landmarks`` takes those elements as labels, and the
-weights of the kinds then carry over to the pages that lack them.
+The weights are log odds of being inside the article, counted on labelled pages. A token gets one
+for its kind and one for its zone: whether it lies inside the page's own <article> or <main>, if it
+has one. Where nobody has labelled pages, ``label_by_landmarks`` takes those elements as labels, and
+the weights of the kinds then carry over to the pages that lack them.
 """
 
 import math
@@ -64,11 +64,12 @@ def sample_pages(pages: DataFrame, size: int = 5_000) -> DataFrame:
 def label_by_landmarks(pages: DataFrame) -> DataFrame:
     """html and text of the pages that mark their own content, with that content as the text."""
     ship_package(pages.sparkSession)
-    return pages.select(text_or_empty("html")).mapInArrow(_landmark_texts, "html string, text string")
+    htmls = pages.select(text_or_empty("html"))
+    return htmls.mapInArrow(_landmark_texts, "html string, text string")
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Count the tokens of pages with ``html`` and the right ``text``, in blocks between blank lines.
+    """Count the tokens of pages with ``html`` and the ``text`` that should be extracted.
 
     Rows without a text are ignored. With none left, the weights are the prior ones.
     """

@@ -52,7 +52,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Token(NamedTuple):
-    """A tag, or a run of ``count`` words. ``block`` numbers the block of a run and is -1 for a tag."""
+    """A tag, or a run of ``count`` words. ``block`` numbers a run's block and is -1 for a tag."""
 
     kind: str
     landmark: int

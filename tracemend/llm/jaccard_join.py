@@ -4,8 +4,8 @@
    which settles most documents. Of the others, those with equal sets become one node.
 2. Each node is indexed under its ``prefix_signatures``, and only nodes that share one are compared.
 3. For components, a pair that is already connected needs no comparison. So nodes are first verified
-   against a hub of each signature, which joins a large group with one comparison per member. What is
-   then left to verify is the pairs that still lie in different components. No candidate is dropped.
+   against a hub of each signature, which joins a large group with one comparison per member. That
+   leaves only the pairs that still lie in different components. No candidate is ever dropped.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,8 @@ from tracemend.operators.skew import HotKeys, hot_keys, look_up
 from tracemend.sources.folders import Steps, materialize
 
 _PROFILE = (
-    "doc_id bigint, digest bigint, size bigint, set_hash binary, tokens array<bigint>, levels binary"
+    "doc_id bigint, digest bigint, size bigint, "
+    "set_hash binary, tokens array<bigint>, levels binary"
 )
 _POSTING = "signature bigint, node bigint, size bigint, room bigint"
 _LINK = "source bigint, target bigint, similarity double"
@@ -70,8 +71,9 @@ def find_near_copies(
     """Link the documents whose shingle sets are at least ``threshold`` similar, and group them.
 
     Words are split at ASCII white space, with A-Z in lower case, and the shingles of the whole text
-    are compared by a 64-bit hash. A text of fewer words has them as its one shingle. A null or blank
-    text has none and links with nothing, not even a repeat of its row. Other repeated rows link.
+    are compared by a 64-bit hash. A text of fewer words has them as its one shingle. A null or
+    blank text has none and links with nothing, not even a repeat of its row. Other repeated rows
+    link.
 
     Each row gives doc_id, n_shingles, component_id (the lowest id that links reach, null if there
     is none), component_size, kept (whether it is that first document) and the digest of its text.
@@ -98,7 +100,8 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
             classes = sets.select("node", "keeper.doc_id").toDF(end, f"{end}_id")
             named = look_up(named, classes, end, hot=hot_keys(links, end))
         ids = F.array_sort(F.array("source_id", "target_id"))
-        ordered = named.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "similarity")
+        lower, higher = ids[0].alias("class_id"), ids[1].alias("other_class_id")
+        ordered = named.select(lower, higher, "similarity")
         return SimilarPairs(
             members.select("doc_id", "n_shingles", F.col("component_id").alias("class_id")),
             materialize(ordered),
@@ -350,7 +353,8 @@ def _profile(length: int, scheme: PrefixScheme, docs: pa.Table, replies: np.ndar
         if set_hashes[row] not in seen:
             seen.add(set_hashes[row])
             shared = own[is_shared[own]]
-            contents[row], frequencies[row] = tokens[shared].view(np.int64), levels[shared].tobytes()
+            contents[row] = tokens[shared].view(np.int64)
+            frequencies[row] = levels[shared].tobytes()
     return pa.table(
         {
             "doc_id": docs["doc_id"],

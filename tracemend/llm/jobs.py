@@ -40,18 +40,18 @@ def standard_mix(docs: DataFrame, **settings) -> Mix:
 
 
 def packing_list(docs: DataFrame) -> DataFrame:
-    """Where each piece goes among sequences of 4,096 tokens, with a checksum in place of its ids."""
+    """Where each piece goes among sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(), END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def held_out() -> Column:
-    """A fifth of the documents, chosen by id, that classifiers never learn from. So is a null id."""
+    """What classifiers never learn from: a fifth of the ids, and all documents without one."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
-    """How many words the standard mix takes of each document, beside its source's size and target."""
+    """How many words the standard mix takes of each document, and its source's size and target."""
     docs = read_corpus(spark, corpus)
     origin = F.struct("source").alias("origin")
     sized = materialize(
@@ -70,7 +70,7 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
-    """How many words each document loses to runs of 50 that an earlier one has, and what is left."""
+    """How many words each document loses to runs of 50 that an earlier one has, and what stays."""
     cleaned = remove_repeated_passages(read_corpus(spark, corpus), window=50)
     kept_words = F.trim(single_spaced(F.col("text")))
     return cleaned.select(
@@ -114,7 +114,8 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
 def common_lines(spark: SparkSession, corpus: str) -> DataFrame:
     """How many lines each document loses because 10 or more have them, and what is left."""
     cleaned = drop_common_lines(read_corpus(spark, corpus), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    checksum = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", checksum)
 
 
 def exact_copies(spark: SparkSession, corpus: str) -> DataFrame:

@@ -5,7 +5,6 @@ sample of them: in each epoch, tasks run FTRL over their share from a common sta
 are averaged. A fifth of the sample is set aside to calibrate the scores with a temperature.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -164,7 +163,8 @@ def _run_epoch(learner: Ftrl, start: Broadcast, share: pa.Table) -> pa.Table:
     for texts in text_slices(share.to_batches()):
         vectors = features.transform(texts)
         for first, end in pairwise(np.searchsorted(vectors.rows, np.arange(len(texts) + 1))):
-            learner.learn(state, vectors.columns[first:end], vectors.values[first:end], next(labels))
+            own = slice(first, end)
+            learner.learn(state, vectors.columns[own], vectors.values[own], next(labels))
     return pa.table({"state": [state.tobytes()]})
 
 

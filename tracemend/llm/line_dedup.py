@@ -73,8 +73,8 @@ def drop_common_lines(
 
     Each row gives doc_id, the remaining text, n_lines and n_dropped. Only a line feed ends a line,
     a null or empty text is one empty line, and blank lines always stay. A line counts once per row,
-    so repeated rows count as often as they occur. Ids decide nothing and may be null. Texts are read
-    whole, other columns are ignored, and an empty table stays empty.
+    so repeated rows count as often as they occur. Ids decide nothing and may be null. Texts are
+    read whole, other columns are ignored, and an empty table stays empty.
 
     Pass the ``index`` of another corpus to judge lines by their counts there.
     """

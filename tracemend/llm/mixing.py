@@ -1,12 +1,12 @@
-"""Mix sources to target weights and deal the mix into shuffled shards, in DataFrame operations only.
+"""Mix sources to target weights and deal them into shuffled shards, in DataFrame operations only.
 
 The documents of a source are hashed into small blocks. Its target fixes an exact quota of blocks:
 all of them for each whole epoch, and some for the last. A binary tree over the shards splits these
 quotas with a multivariate hypergeometric draw at each node, so every shard gets equally many blocks
 in the composition that a global shuffle would give it. A leaf then holds a range of draws per
 source, which it takes from a random permutation of that source's blocks. Ranges are disjoint, so no
-block is drawn twice. All this is planned on sizes alone. Only then do the rows meet the plan of their
-block and move to their shard, where they are shuffled.
+block is drawn twice. All this is planned on sizes alone. Only then do the rows meet the plan of
+their block and move to their shard, where they are shuffled.
 """
 
 import math
@@ -32,7 +32,7 @@ _BLOCK = ("source_no", "block")
 
 @dataclass(frozen=True)
 class Mix:
-    """``draws`` has shard, epoch and the input ``row`` as a struct, in a shuffled partition per shard.
+    """``draws`` has shard, epoch and the input ``row``, in one shuffled partition per shard.
 
     ``targets`` has source, source_size and target.
     """
@@ -74,13 +74,15 @@ def mix_sources(
 
     ``weight`` is an expression over source, source_no and source_size, such as ``weights_by_name``
     or ``F.pow("source_size", 0.7)``. No source gives more than ``max_epochs`` times its size, and
-    the others make up for it by weight. A source falls short of its target by less than one document,
-    and its documents are all taken equally often, give or take one. The same seed gives the same mix.
-
-    ``size`` defaults to the words of the text and ``digest`` to its hash; give both if the rows have
-    no text. A null source is a source of its own, and one whose size or weight is 0 or null gives
-    nothing. A null or empty text has size 0, and no text is cut. Rows equal in doc_id and digest are
-    taken or left together. All columns are passed on unchanged, and an empty table gives an empty mix.
+    the others make up for it by weight. A source falls short of its target by less than one
+    document, and its documents are all taken equally often, give or take one. The same seed gives
+    the same mix.
+
+    ``size`` defaults to the words of the text and ``digest`` to its hash; give both if the rows
+    have no text. A null source is a source of its own, and one whose size or weight is 0 or null
+    gives nothing. A null or empty text has size 0, and no text is cut. Rows equal in doc_id and
+    digest are taken or left together. All columns are passed on unchanged, and an empty table gives
+    an empty mix.
     """
     size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
     keyed = docs.select(
@@ -120,9 +122,10 @@ def _targets(
     sources = measured.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_documents).alias("blocks")
     )
+    by_name = Window.orderBy(F.asc_nulls_last("source"))
     weighted = (
         sources.withColumn("source", F.col("origin.source"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     )
     limit = F.col("source_size") * float(max_epochs)

@@ -41,8 +41,9 @@ class CurveSearch:
     """The settings of a search.
 
     The curves are fitted on at most ``sample_vectors`` vectors, and the window is set on at most
-    ``sample_queries`` queries. A task compares up to ``page_rows`` vectors with 256 queries at once.
-    Each curve needs its own shuffle of the vectors, so only ``curves_at_once`` are on disk together.
+    ``sample_queries`` queries. A task compares up to ``page_rows`` vectors with 256 queries at
+    once. Each curve needs its own shuffle of the vectors, so only ``curves_at_once`` are on disk
+    together.
     """
 
     curves: int = 16
@@ -220,5 +221,9 @@ def _compare(queries: pa.Table, rows: pa.Table, k: int, reach: int | None = None
     order = np.lexsort((ids[candidates], scores, askers))
     best = order[ranges(0, allowed.sum(axis=1)) < k]
     return pa.table(
-        {"query_id": query_ids[askers[best]], "vec_id": ids[candidates[best]], "score": scores[best]}
+        {
+            "query_id": query_ids[askers[best]],
+            "vec_id": ids[candidates[best]],
+            "score": scores[best],
+        }
     )

@@ -145,7 +145,7 @@ def _place(lengths: DataFrame, capacity: int, steps: Steps) -> DataFrame:
 
 
 def _entries(state: DataFrame, census: _Census) -> DataFrame:
-    """Each piece, and each gap as slots for the longest piece, of which the first has the excess."""
+    """Each piece, and each gap as slots for the longest piece. The first slot has the excess."""
     longest = census.lengths[-1]
     more_slots = F.greatest(F.expr(f"size div {longest} - 1"), F.lit(0))
     room = F.when(F.col("slot") == 0, F.col("size") - more_slots * longest).otherwise(longest)

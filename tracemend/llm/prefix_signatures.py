@@ -24,7 +24,7 @@ _TOKENS_PER_CLASS = 6
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """A token in at most ``rare_documents`` documents is rare; others combine ``arity`` at a time."""
+    """A token in up to ``rare_documents`` documents is rare; others combine ``arity`` at a time."""
 
     threshold: Fraction
     rare_documents: int = 32

@@ -39,7 +39,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Check a JSON file of the ``tokenizers`` library and send it to the executors, for ``load``."""
+    """Check a JSON file of the ``tokenizers`` library and send it to the executors to ``load``."""
     definition = Path(path).read_text(encoding="utf-8")
     load(definition)
     ship_package(spark)
@@ -67,7 +67,7 @@ class PreTokenizer:
             raise ValueError("this tokenizer does not encode words independently of each other")
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pre-tokens of all texts in a row, as bytes, and the bounds of each text among them."""
+        """The bytes of all texts' pre-tokens in a row, and the bounds of each text among them."""
         data, text_bounds = raw_bytes(texts)
         space = is_space(data)
         begins = np.zeros(len(data) + 1, bool)
@@ -92,7 +92,7 @@ class PreTokenizer:
         return array("I", [piece.id for piece in pieces]).tobytes()
 
     def encode_all(self, pre_tokens: pa.Array) -> pa.Array:
-        """``encode`` for each pre-token, remembering a few megabytes of those that were met last."""
+        """``encode`` for each pre-token, remembering a few megabytes of the latest ones."""
         places = pc.index_in(pre_tokens, self._recent["pre_token"])
         unknown = pre_tokens.filter(places.is_null()).to_numpy(zero_copy_only=False)
         fresh = pa.array(map(self.encode, unknown), pa.binary())
@@ -100,7 +100,8 @@ class PreTokenizer:
         unused = np.bincount(places.drop_null(), minlength=len(self._recent)) == 0
         latest = pa.record_batch([pre_tokens, ids], schema=self._recent.schema)
         recent = pa.concat_batches([latest, self._recent.filter(unused)])
-        self._recent = recent[: np.searchsorted(raw_bytes(recent["pre_token"])[1], _REMEMBERED_BYTES)]
+        _, bytes_before = raw_bytes(recent["pre_token"])
+        self._recent = recent[: np.searchsorted(bytes_before, _REMEMBERED_BYTES)]
         return ids
 
     def _whole(self, text: str) -> bytes:

@@ -31,7 +31,7 @@ class Words:
 
 
 def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of bytes: a sum over its 8-byte chunks, each mixed with its place."""
+    """A 64-bit hash of each run of bytes: the sum of its 8-byte chunks, mixed with their places."""
     padded = np.append(data, np.zeros(8, np.uint8))
     chunk_at = np.ndarray(len(data), "<u8", padded, strides=1)
     counts = (lengths + 7) // 8
