@@ -20,7 +20,7 @@ from tracemend.sources.folders import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject the documents that have no letter, or no language more likely than all others together.
+    """Keep the documents that have one language more likely than all others together.
 
     The classifier learns from the documents' own labels. Without any, all texts with a letter stay.
     Null and empty texts go, and repeated rows stay or go together.
