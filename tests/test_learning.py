@@ -119,7 +119,8 @@ def test_the_forecast_ignores_an_incident_and_wrong_clocks(spark):
 def test_one_huge_day_does_not_outweigh_the_normal_ones(spark, busy_day, factor):
     thursday = int(at(days=3).timestamp()) // 3600
     rows = [(thursday + n, 100 * (factor if n // 24 == busy_day else 1)) for n in range(-240, 0)]
-    forecast = forecast_requests(small_table(spark, rows, "hour bigint, requests bigint"), at(days=3), 96)
+    hourly = small_table(spark, rows, "hour bigint, requests bigint")
+    forecast = forecast_requests(hourly, at(days=3), 96)
     assert set(rows_of(forecast, "forecast")) == {(100,)}
 
 

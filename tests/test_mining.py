@@ -180,9 +180,12 @@ def test_drafts_are_sound_rules_with_exact_matches_and_flags(spark, archive):
 
 def test_every_answered_template_is_drafted_and_doubtful_ones_are_flagged(spark):
     texts = [f"job stopped {'!' * count} early" for count in range(1, 61)] + ["job"] * 3
-    requests = table(spark, "requests", ({"request_id": f"r{n}", "error": t} for n, t in enumerate(texts)))
+    sent = ({"request_id": f"r{n}", "error": text} for n, text in enumerate(texts))
+    requests = table(spark, "requests", sent)
     calls = table(
-        spark, "model_calls", ({"request_id": f"r{n}", "choices": [{"text": f"{n}"}]} for n in range(63))
+        spark,
+        "model_calls",
+        ({"request_id": f"r{n}", "choices": [{"text": f"{n}"}]} for n in range(63)),
     )
     drafts = propose_rules(requests, calls, BUILTIN_RULES)
     flags = rows_of(drafts, "matches", "low_agreement", "too_wide", "too_short")

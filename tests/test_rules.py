@@ -130,7 +130,8 @@ def test_edits_are_judged_as_perl_would_and_none_overflows_the_stack(spark):
 
 
 def test_a_rule_that_runs_in_python_is_explained_like_any_other(spark):
-    rules = [Rule("dotted", 1, r"at ((?:\w+\.)+)(x)?run", "{1:root}"), Rule("any", 2, "a(t)", "{1}")]
+    dotted = Rule("dotted", 1, r"at ((?:\w+\.)+)(x)?run", "{1:root}")
+    rules = [dotted, Rule("any", 2, "a(t)", "{1}")]
     explained = diagnose(explain_matches(errors(spark, "😀 AT a.b.Run", "at", None), rules), rules)
     assert rows_of(explained, "match_start", "matched_text", "captures", "fix") == [
         (1, "at", ["t"], "t"),

@@ -155,7 +155,7 @@ def test_the_steps_of_a_computation_go_when_it_ends(spark):
     assert rows_of(result) == [("a", 1)]
 
 
-def test_upserts_equal_a_fresh_run_however_the_loads_fall(spark, small_archive, folder, monkeypatch):
+def test_upserts_equal_a_fresh_run_however_loads_fall(spark, small_archive, folder, monkeypatch):
     requests = read_table(spark, small_archive, "requests")
     requests.where("request_offset % 10 > 1").write.parquet(f"{folder.path}/requests.parquet")
     output = folder / "out"

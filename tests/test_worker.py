@@ -168,7 +168,10 @@ def test_a_late_file_is_answered_however_old_it_is(spark, tmp_path):
 
 
 def test_a_worker_survives_rules_that_loop_over_a_long_message(spark, service):
-    rules = [Rule("words", 1, r"^(?:\w+ )*oom", "words"), Rule("any", 2, r"^(?:.|\n)*Killed", "any")]
+    rules = [
+        Rule("words", 1, r"^(?:\w+ )*oom", "words"),
+        Rule("any", 2, r"^(?:.|\n)*Killed", "any"),
+    ]
     service.requests.restore(messages(spark, (1, 0, wire(error="ok " * 100_000 + "- oom\nKilled"))))
     service.worker(rules=rules).drain()
     assert [body["fix"] for body in service.bodies()] == ["any"]

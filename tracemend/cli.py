@@ -84,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_seconds(wait, "--disorder", SECOND, "how far a partition may be out of time order")
     _add_seconds(wait, "--max-lag", None, "give up on a partition that trails by more than this")
     wait.add_argument("--live", action="store_true", help="measure that lag by the wall clock too")
-    wait.add_argument("--partitions", type=int, help="of each Kafka topic; saves a scan at the start")
+    wait.add_argument("--partitions", type=int, help="of each Kafka topic; saves an initial scan")
 
     collect = command("collect", _collect, "responses")
     collect.add_argument("--first-only", action="store_true", help="leave redeliveries out")

@@ -25,7 +25,7 @@ Completer = Callable[[str, Generation], str | None]
 
 
 class LanguageModel(Protocol):
-    """Its ``str`` names it in logs and in the answer cache, so it must differ from other models'."""
+    """Its ``str`` names it in logs and in the answer cache, so no other model may share it."""
 
     def load(self) -> Completer:
         """Make the model ready, or raise an error that says why it is not available."""

@@ -34,9 +34,9 @@ def similar_known_signatures(
 ) -> DataFrame:
     """signature, neighbour and similarity for the new ones among the ``triaged_signatures``.
 
-    Similarity is the share of the words in either signature that are in both, and is stated exactly.
-    Nearly every new signature that has a known one of ``min_similarity`` gets a neighbour within
-    ``tolerance`` of its best.
+    Similarity is the share of the words in either signature that are in both, and is stated
+    exactly. Nearly every new signature that has a known one of ``min_similarity`` gets a neighbour
+    within ``tolerance`` of its best.
 
     Messages of one template are all alike, so listing the similar pairs would be quadratic. They
     differ in their rarest words, though. Leaving those out finds a good neighbour with a plain
@@ -50,7 +50,9 @@ def similar_known_signatures(
     new_tails = tails.where(~F.col("known")).select("node", "word", "tail", "kept", "size")
     known_tails = materialize(_shortest_per_tail(tails.where("known")))
     guesses = materialize(_same_tail_neighbours(new_tails, known_tails))
-    classes = materialize(_rival_classes(new_tails, known_tails, guesses, min_similarity, tolerance))
+    classes = materialize(
+        _rival_classes(new_tails, known_tails, guesses, min_similarity, tolerance)
+    )
     is_small = F.col("count") <= _SMALL_CLASS
     members = look_up(classes.where(is_small), known_tails, *_CLASS, how="inner")
     rivals = members.select("node", "other").union(
@@ -141,12 +143,14 @@ def _rival_classes(
     return offered.where(_similarity(at_most) >= needed).select("node", *_CLASS, "count")
 
 
-def _tree_neighbours(word_lists: DataFrame, known_tails: DataFrame, crowded: DataFrame) -> DataFrame:
+def _tree_neighbours(
+    word_lists: DataFrame, known_tails: DataFrame, crowded: DataFrame
+) -> DataFrame:
     """node and other: two known candidates per tree for each new node with a ``crowded`` class.
 
-    A tree sorts signatures by their words in the order of a hash of its own. The more words two have
-    in common, the longer their lists tend to agree, and the known signature that agrees longest with
-    a new one lies right before or after it.
+    A tree sorts signatures by their words in the order of a hash of its own. The more words two
+    have in common, the longer their lists tend to agree, and the known signature that agrees
+    longest with a new one lies right before or after it.
     """
     rivals = known_tails.join(crowded.select(*_CLASS).distinct(), _CLASS, "left_semi")
     involved = word_lists.join(crowded.select("node").union(rivals.select("other")), "node", "semi")

@@ -80,9 +80,9 @@ def propose_rules(requests: DataFrame, calls: DataFrame, rules: Rules) -> DataFr
     """Draft a trial rule for every unanswered template that the model has answered.
 
     The first five columns are those of a rule table, ranked by requests behind the present rules. A
-    draft's fix is the model's most common answer to its template, with quoted slot values turned into
-    captures. agreement is that answer's share of the answers, and matches counts the unanswered
-    requests that the pattern is found in.
+    draft's fix is the model's most common answer to its template, with quoted slot values turned
+    into captures. agreement is that answer's share of the answers, and matches counts the
+    unanswered requests that the pattern is found in.
 
     A draft is for a person to edit and approve, and three flags say where to look. low_agreement:
     most answers were different ones. too_wide: it matches over 1.5 times the requests that it was
@@ -143,13 +143,14 @@ def template_pattern(template: Column) -> Column:
 def _count_matches(drafts: DataFrame, misses: DataFrame) -> DataFrame:
     """rule_id and matches. A draft is only tried on the distinct texts that have its rarest clue.
 
-    A clue is a whole run of letters or the first three of one, and every text has the empty clue. At
-    the ends of a template a run may go on in the text, so only what is certain counts there.
+    A clue is a whole run of letters or the first three of one, and every text has the empty clue.
+    At the ends of a template a run may go on in the text, so only what is certain counts there.
     """
     texts = numbered(misses.groupBy("error").agg(request_count()))
     padded = F.concat(F.lit(" "), "error", F.lit(" "))
     found = texts.select("node", F.explode(_clues(padded)).alias("clue"))
-    offered = drafts.select("rule_id", "pattern", F.explode(_clues(F.col("template"))).alias("clue"))
+    clue = F.explode(_clues(F.col("template"))).alias("clue")
+    offered = drafts.select("rule_id", "pattern", clue)
     counted = look_up(offered, found.groupBy("clue").count(), "clue", hot=hot_keys(offered, "clue"))
     rarest = counted.groupBy("rule_id", "pattern").agg(F.min_by("clue", "count").alias("clue"))
     candidates = (

@@ -92,8 +92,8 @@ class AnswerCache(KeyedTable):
 class CachingFallback:
     """Answers from the cache, and asks ``model`` only about what the cache has never seen.
 
-    Each outcome of the model is logged in ``calls``, and its usable answers join the cache under its
-    name. An error that comes back in a later batch or run therefore costs no second call.
+    Each outcome of the model is logged in ``calls``, and its usable answers join the cache under
+    its name. An error that comes back in a later batch or run therefore costs no second call.
 
     The cache is searched once per call of ``answers``, whose result can be read until the next.
     """

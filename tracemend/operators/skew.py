@@ -16,7 +16,7 @@ _PROBES_PER_BLOCK = 16
 
 
 class HotKeys(NamedTuple):
-    """A stored table with the ``_hash`` of each hot key, and about how many rows they hold in all."""
+    """A stored table with the ``_hash`` of each hot key, and about how many rows they all hold."""
 
     hashes: DataFrame
     rows: int

@@ -21,8 +21,8 @@ class CurrentDiagnoses:
     """The diagnosis of the latest request of each id, and how often the id was delivered.
 
     ``table`` holds the diagnoses and ``unidentified`` the requests that came without an id. Each
-    load is first logged in ``applied``, without the offsets that are there already, and the table is
-    then brought up to date with that log. All three are plain Parquet.
+    load is first logged in ``applied``, without the offsets that are there already, and the table
+    is then brought up to date with that log. All three are plain Parquet.
     """
 
     def __init__(self, folder: Folder, rules: Rules = BUILTIN_RULES):
@@ -34,7 +34,8 @@ class CurrentDiagnoses:
     def merge(self, requests: DataFrame) -> bool:
         """Apply a load of requests. False if it changed no diagnosis.
 
-        A request is known by its offset, so loads may be cut anywhere, overlap and come in any order.
+        A request is known by its offset, so loads may be cut anywhere, overlap and come in any
+        order.
         """
         offset = F.col("request_offset")
         in_range = offset.between(*requests.agg(F.min(offset), F.max(offset)).first())
@@ -42,7 +43,8 @@ class CurrentDiagnoses:
         def unseen(rows: DataFrame, log: AppendTable) -> DataFrame:
             if not log.parts():
                 return rows
-            return rows.join(log.read().where(in_range).select(offset), "request_offset", "left_anti")
+            seen = log.read().where(in_range).select(offset)
+            return rows.join(seen, "request_offset", "left_anti")
 
         has_id = F.col("request_id").isNotNull()
         self.unidentified.append(unseen(requests.where(~has_id), self.unidentified))

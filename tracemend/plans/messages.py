@@ -19,8 +19,8 @@ def decode_requests(spark: SparkSession, archive: str, output: str | None = None
     """Make the bytes of the request topic fit for querying, without losing the broken ones.
 
     ``<output>/version=current`` gets a typed table, ``kind=requests``, and ``kind=quarantine`` with
-    the raw bytes of whatever is not a JSON object. Both are plain Parquet, and a rerun replaces them.
-    The result has a row for every message, and readable says where it went.
+    the raw bytes of whatever is not a JSON object. Both are plain Parquet, and a rerun replaces
+    them. The result has a row for every message, and readable says where it went.
     """
     loader = RequestLoader(output_folder(spark, output))
     loader.load(ArchivedTopic(spark, archive, "request_topic").read())

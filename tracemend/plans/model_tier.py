@@ -184,7 +184,8 @@ def model_usage_daily(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _backfill(archive: str, folder: Folder, fallback: Fallback) -> DataFrame:
-    requests = archived_requests(folder.spark, archive).select("request_offset", "request_id", "error")
+    columns = ("request_offset", "request_id", "error")
+    requests = archived_requests(folder.spark, archive).select(*columns)
     return _store(diagnose_with_fallback(requests, fallback), folder)
 
 

@@ -155,7 +155,8 @@ def propose_rules(spark: SparkSession, archive: str) -> DataFrame:
     The rows have the columns of a rule table, then the evidence and flags for doubtful drafts.
     """
     calls = read_table(spark, archive, "model_calls")
-    return templates.propose_rules(archived_requests(spark, archive), calls, site_rules(spark, archive))
+    requests = archived_requests(spark, archive)
+    return templates.propose_rules(requests, calls, site_rules(spark, archive))
 
 
 def similar_triaged_errors(spark: SparkSession, archive: str) -> DataFrame:

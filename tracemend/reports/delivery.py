@@ -67,14 +67,14 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _unbroken_runs(offsets: DataFrame) -> DataFrame:
-    """first and last of each run of offsets. Tasks fold 64 of them into a bitmap before the shuffle."""
+    """first and last of each run of offsets. Tasks fold 64 into a bitmap before the shuffle."""
     word = F.shiftright("offset", 6).alias("word")
     bit = F.expr("shiftleft(1L, cast(offset & 63 AS int))")
     bitmaps = offsets.groupBy("topic", "partition", word).agg(F.bit_or(bit).alias("bits"))
 
     def set_but_not_in(neighbours: Column) -> Column:
         edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(edges, place) == 1)
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda n: F.bit_get(edges, n) == 1)
         return F.transform(places, lambda place: F.shiftleft("word", 6) + place)
 
     firsts = set_but_not_in(F.shiftleft("bits", 1))

@@ -102,7 +102,8 @@ def _in_blocks(types: DataFrame, block_types: int) -> DataFrame:
     up_to = F.sum("count").over(Window.orderBy(F.desc("grade")))
     grades = graded.groupBy("grade").count().withColumn("before", up_to - F.col("count"))
     place = F.col("before") + F.pmod(F.xxhash64("name"), F.col("count"))
-    return graded.join(F.broadcast(grades), "grade").withColumn("block", F.floor(place / block_types))
+    block = F.floor(place / block_types)
+    return graded.join(F.broadcast(grades), "grade").withColumn("block", block)
 
 
 def _timed_errors(requests: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def requirements(pattern: str) -> list[tuple[str, ...]]:
 
 
 def _jvm_tokens(pattern: str) -> list[str]:
-    """The respelt tokens. Alternatives of one character each become a class, which needs no stack."""
+    """The respelt tokens. One-character alternatives become a class, which needs no stack."""
     tokens = _TOKEN.findall(pattern)
     spelt = list(map(_jvm_spelling, tokens))
     if _FLAG_CHANGE.search(pattern):
@@ -189,7 +189,7 @@ def _group_keywords(tokens: deque[str]) -> tuple[str, ...]:
 
 
 def _alternative_keywords(tokens: deque[str]) -> list[tuple[str, ...]]:
-    """Consume one alternative, and list the literal runs and groups that it requires, longest first."""
+    """Consume one alternative, and list its required literal runs and groups, longest first."""
     choices = []
     run = ""
     while tokens and tokens[0] not in ("|", ")"):

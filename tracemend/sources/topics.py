@@ -111,7 +111,7 @@ class FolderTopic:
         return stream.where(F.unix_micros("_metadata.file_modification_time") > int(position))
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Append the messages. Each task is a partition, numbered from -1 down unlike a broker's."""
+        """Append the messages. Each task is a partition, numbered from -1 downwards."""
         # No task writes a row per nanosecond, so offsets that start from the clock keep rising.
         first_offset = time.time_ns()
         row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)

@@ -61,7 +61,8 @@ class StreamJob(ABC):
         spark = self.checkpoint.spark
         if not (self.checkpoint / "commits").names():
             return small_table(spark, [], schema)
-        return spark.read.format("statestore").load(self.checkpoint.path).select("value.groupState.*")
+        saved = spark.read.format("statestore").load(self.checkpoint.path)
+        return saved.select("value.groupState.*")
 
     def _start(self, **trigger) -> StreamingQuery:
         log.info("%s starts with its progress in %s", type(self).__name__, self.checkpoint.path)

@@ -85,8 +85,9 @@ class MissAlerts(_Summary):
     """Tracks the share of messages that no rule answers, which is the load on the slow model tier.
 
     Windows last an hour and start every quarter hour. One raises an alert if it has at least
-    ``min_messages`` and more than ``max_miss_share`` of them are misses. Each batch adds to the counts
-    in the table and nothing is kept in stream state, so a message counts however late it is read.
+    ``min_messages`` and more than ``max_miss_share`` of them are misses. Each batch adds to the
+    counts in the table and nothing is kept in stream state, so a message counts however late it is
+    read.
     """
 
     merge_rule = MergeRule(["window_start"], highest=["messages", "misses", "alert"])

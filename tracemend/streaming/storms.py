@@ -25,10 +25,10 @@ _STATE_SCHEMA = f"runs array<struct<{_RUN_SCHEMA}>>"
 class RetryStorms(StreamJob):
     """Finds accounts that send one error at least ``min_requests`` times in quick succession.
 
-    A run ends after a pause of more than ``gap_us``. Send times come from the senders' clocks, so no
-    run is ended by the clock of another. One is appended to ``finished`` and dropped from the state
-    when the same account has sent the same error over ``lateness_us`` after that pause, or when
-    nothing has arrived for it for ``idle``. No row is too late: at worst it starts a new run.
+    A run ends after a pause of more than ``gap_us``. Send times come from the senders' clocks, so
+    no run is ended by the clock of another. One is appended to ``finished`` and dropped from the
+    state when the same account has sent the same error over ``lateness_us`` after that pause, or
+    when nothing has arrived for it for ``idle``. No row is too late: at worst it starts a new run.
 
     Open runs are kept in ``buckets`` groups, a number that must stay the same across restarts.
     """
@@ -62,7 +62,7 @@ class RetryStorms(StreamJob):
         requests = self._requests.dropna(subset=["account_id", "sent_at", "error"]).select(
             "account_id", F.xxhash64("error"), time, time, "request_offset", one, arrival
         )
-        # Each task folds its share of a storm into runs, so the storm's bucket gets only a few rows.
+        # Each task folds its share of a storm into runs, so the storm's bucket gets few rows.
         folded = requests.toDF(*_FIELDS).mapInPandas(self._runs.fold, _RUN_SCHEMA)
         bucket = F.pmod(F.xxhash64("account_id", "error_hash"), F.lit(self._buckets))
         return self._storms(
@@ -97,7 +97,7 @@ class RetryStorms(StreamJob):
 
 @dataclass(frozen=True)
 class _Runs:
-    """The work inside tasks, on matrices with a row per run and a column for each of ``_FIELDS``."""
+    """The work inside tasks, on matrices with a row per run and the columns ``_FIELDS``."""
 
     gap_us: int
     lateness_us: int
@@ -138,4 +138,5 @@ class _Runs:
         opens[1:] = (runs[1:, :_START] != runs[:-1, :_START]).any(axis=1)
         opens[1:] |= runs[1:, _START] - ends[:-1] > self.gap_us
         firsts = np.flatnonzero(opens)
-        return np.column_stack([merge.reduceat(part, firsts) for merge, part in zip(_MERGES, runs.T)])
+        merged = [merge.reduceat(part, firsts) for merge, part in zip(_MERGES, runs.T)]
+        return np.column_stack(merged)

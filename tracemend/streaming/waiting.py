@@ -60,8 +60,8 @@ class ResponseAwaiter(StreamJob):
 
     Waiting requests live in Spark's state store. The watermark is the time that the slowest
     partition of the response topic has reached, and an outcome is written once it has passed the
-    answer or the deadline. A stream-stream join would pair every request of a repeated id with every
-    response to it. Here a request only looks up the first response from its own time on.
+    answer or the deadline. A stream-stream join would pair every request of a repeated id with
+    every response to it. Here a request only looks up the first response from its own time on.
 
     Args:
         requests, responses: the two topics.
@@ -190,9 +190,10 @@ class ResponseAwaiter(StreamJob):
         return messages.drop("clock").select("*", blank)
 
     def _buckets_of_message(self) -> Column:
-        """A request goes by its id and time slot, which spreads a much repeated id over all buckets.
+        """A request goes by its id and time slot, which spreads a repeated id over all buckets.
 
-        A slot is as long as the deadline, so a response only has to go to its own and the one before.
+        A slot is as long as the deadline, so a response only has to go to its own and the one
+        before.
         """
         slot = floor_divide(F.col("time_us"), max(self._deadline_us, SECOND))
         name = F.coalesce("request_id", F.col("offset").cast("string"))
@@ -238,7 +239,8 @@ class _Bucket:
         read_up_to = min(progress.values(), default=0) - self.disorder_us
         horizon = min(watermark, max(read_up_to, watermark - self.max_lag_us))
         useful = [reply for reply in replies if reply.time_us >= horizon]
-        state.update(tuple(list(map(tuple, part)) for part in (still_open, useful, progress.items())))
+        kept = (still_open, useful, progress.items())
+        state.update(tuple(list(map(tuple, part)) for part in kept))
         if still_open:
             state.setTimeoutTimestamp(max(1, min(map(self._end, still_open))))
         if settled := [wait[:-1] for wait in waits if self._end(wait) < watermark]:

@@ -107,7 +107,7 @@ class Worker(StreamJob):
             return self._report(batch, quick, self._respond(answered, f"{batch.name}-fallback"))
 
     def _respond(self, answers: DataFrame, name: str) -> dict:
-        """Publish the answers, and return their tally. It is empty if they were published before."""
+        """Publish the answers and return their tally, which is empty if they went out before."""
         if self.journal is not None:
             # Publishing from the journal computes each answer once and keeps the two in step.
             self.journal.append(answers, name)
