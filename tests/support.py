@@ -60,10 +60,9 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(statement: str, archive: str) -> pa.Table:
     """Run DuckDB SQL with the tables of the archive as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(archive, f"{name}.parquet")
+        for path in Path(archive).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
