@@ -114,7 +114,8 @@ def test_gaps_are_found_within_and_between_bitmaps(spark):
     assert rows_of(offset_gaps({"log": log}), "first_missing", "last_missing") == expected
 
 
-def test_frequent_errors_stand_out_among_more_texts_than_the_sketch_tracks(spark):
+def test_frequent_errors_stand_out_among_more_texts_than_the_sketch_tracks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
     text = F.when(F.col("id") % 500 < 3, F.col("id") % 500).otherwise(F.col("id"))
     requests = spark.range(0, 400_000, 1, 5).select(text.cast("string").alias("error"))
     assert rows_of(frequent_errors(requests)) == [("0", 800), ("1", 800), ("2", 800)]
