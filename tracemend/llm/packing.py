@@ -30,7 +30,7 @@ from tracemend.sources.folders import Steps, materialize
 CAPACITY = 4096
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _MIN_RANGE_ROWS = 256
 _RANGES = 8192
 _PLACED = "array<struct<item bigint, length bigint>>"

@@ -24,7 +24,7 @@ from tracemend.shipping import ship_package
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 2 << 20
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
