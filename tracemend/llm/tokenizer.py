@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tracemend.llm.arrays import binary_runs, raw_bytes
+from tracemend.llm.arrays import binary_runs, raw_bytes, release_free_memory
 from tracemend.llm.words import is_space
 from tracemend.shipping import ship_package
 
@@ -41,7 +41,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Check a JSON file of the ``tokenizers`` library and send it to the executors to ``load``."""
     definition = Path(path).read_text(encoding="utf-8")
-    load(definition)
+    PreTokenizer(definition)
+    release_free_memory()
     ship_package(spark)
     return spark.sparkContext.broadcast(definition)
 
