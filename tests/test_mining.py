@@ -190,3 +190,38 @@ def test_every_answered_template_is_drafted_and_doubtful_ones_are_flagged(spark)
     drafts = propose_rules(requests, calls, BUILTIN_RULES)
     flags = rows_of(drafts, "matches", "low_agreement", "too_wide", "too_short")
     assert flags == [(1, False, False, False)] * 60 + [(63, True, True, True)]
+
+
+def drafts_for(spark, answered, unanswered=()):
+    """The drafts when the model has answered the first texts, and none of the others."""
+    sent = ({"request_id": f"r{n}", "error": t} for n, t in enumerate([*answered, *unanswered]))
+    calls = ({"request_id": f"r{n}", "choices": [{"text": "Retry"}]} for n in range(len(answered)))
+    requests, calls = table(spark, "requests", sent), table(spark, "model_calls", calls)
+    return propose_rules(requests, calls, BUILTIN_RULES).collect()
+
+
+def test_a_draft_without_an_inner_word_is_not_tried_on_every_text(spark, monkeypatch):
+    # These errors are made up for the test.
+    names = ["".join(letters) for letters in product("bdfg", "aeiu", "lrst")]
+    texts = [text for name in names for text in (f"{name}{name}Exception", f"{name}'")]
+    tries, rlike = spark.sparkContext.accumulator(0), F.rlike
+
+    @F.udf("string")
+    def counted(text, pattern):
+        tries.add(1)
+        return pattern
+
+    monkeypatch.setattr(F, "rlike", lambda text, pattern: rlike(text, counted(text, pattern)))
+    assert [draft.matches for draft in drafts_for(spark, texts)] == [1] * len(texts)
+    assert len(texts) <= tries.value <= 2 * len(texts)
+
+
+def test_matches_count_inside_words_in_any_case_and_with_any_number(spark):
+    # These errors are made up for the test.
+    answered = ["GlimmerException", "ΟΔΟΣ", "größe'", "x7", "!", "<*>", "ab12cd#3ef", "데이터"]
+    others = ["a.MyGLİMMERExceptionZ", "οδοσα", "ZUGRÖẞE'", "0X123!", "9ab0CD45ef6\nend", "새데이터"]
+    drafts = drafts_for(spark, answered, others)
+    assert len(drafts) == len(answered)
+    for draft in drafts:
+        search = re.compile(draft.pattern, re.IGNORECASE).search
+        assert draft.matches == sum(map(bool, map(search, answered + others))) > 1

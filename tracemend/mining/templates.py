@@ -1,17 +1,21 @@
 """Learn message templates with variable slots, and draft rules from them."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.functions.search import folded_bytes
 from tracemend.mining.families import numbered
 from tracemend.operators.answer_cache import usable_calls, with_request_details
+from tracemend.operators.bloom import that_may_match
 from tracemend.operators.diagnosis import rule_misses, with_signature
+from tracemend.operators.frames import with_costly_column
 from tracemend.operators.skew import hot_keys, look_up
 from tracemend.reports.measures import example_offset, request_count
 from tracemend.rules import TRIAL, Rules
 from tracemend.rules.patterns import spark_regex
-from tracemend.sources.folders import materialize
+from tracemend.sources.folders import Steps, materialize
 
 SLOT = "<*>"
 
@@ -29,6 +33,10 @@ _PRIORITY_STEP = 10
 _MIN_AGREEMENT = 0.5
 _MAX_MATCHES_PER_REQUEST = 1.5
 
+# In bytes, largest first. Each size in use costs a look at every place of every text.
+_CLUE_SIZES = (12, 6, 3, 2, 1, 0)
+_TELLING_CLUE_SIZE = 3
+
 
 def with_template(signatures: DataFrame) -> DataFrame:
     """Add template and slot_values to a table of distinct signatures.
@@ -110,7 +118,7 @@ def propose_rules(requests: DataFrame, calls: DataFrame, rules: Rules) -> DataFr
     letters = F.length(F.regexp_replace("template", r"\P{L}", ""))
     return (
         look_up(drafts, priorities, "requests", hot=hot_keys(drafts, "requests"))
-        .join(_count_matches(drafts, misses), "rule_id", "left")
+        .join(_count_matches(drafts, misses), "pattern", "left")
         .fillna(0, ["matches"])
         .select(
             "rule_id",
@@ -141,37 +149,79 @@ def template_pattern(template: Column) -> Column:
 
 
 def _count_matches(drafts: DataFrame, misses: DataFrame) -> DataFrame:
-    """rule_id and matches. A draft is only tried on the distinct texts that have its rarest clue.
+    """pattern and matches. A draft is only tried on the distinct texts that have its rarest clue.
 
-    A clue is a whole run of letters or the first three of one, and every text has the empty clue.
-    At the ends of a template a run may go on in the text, so only what is certain counts there.
+    A clue is a few bytes in a row of a template's fixed text. It is sought at every place of a
+    text, because a pattern may begin or end inside a word. The rarest is sought among all texts,
+    so the pairs to try follow the matches, and not the number of drafts times that of the texts.
     """
-    texts = numbered(misses.groupBy("error").agg(request_count()))
-    padded = F.concat(F.lit(" "), "error", F.lit(" "))
-    found = texts.select("node", F.explode(_clues(padded)).alias("clue"))
-    clue = F.explode(_clues(F.col("template"))).alias("clue")
-    offered = drafts.select("rule_id", "pattern", clue)
-    counted = look_up(offered, found.groupBy("clue").count(), "clue", hot=hot_keys(offered, "clue"))
-    rarest = counted.groupBy("rule_id", "pattern").agg(F.min_by("clue", "count").alias("clue"))
-    candidates = (
-        look_up(found, materialize(rarest), "clue", how="inner", hot=hot_keys(found, "clue"))
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("rule_id", "pattern")).alias("drafts"))
-    )
-    return (
-        texts.join(candidates, "node")
-        .select("error", "requests", F.inline("drafts"))
-        .where(F.rlike("error", F.concat(F.lit(spark_regex("")), "pattern")))
-        .groupBy("rule_id")
-        .agg(F.sum("requests").alias("matches"))
+    with Steps() as steps:
+        distinct = misses.groupBy("error").agg(request_count())
+        texts = steps.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
+        offered = steps.keep(_offered_clues(drafts))
+        uses = steps.keep(_find_clues(texts, offered).groupBy("clue").count())
+        rarest = steps.keep(
+            look_up(offered, uses, "clue", hot=hot_keys(offered, "clue"))
+            .groupBy("pattern")
+            .agg(F.min(F.struct("count", "clue"))["clue"].alias("clue"))
+        )
+        found = steps.keep(_find_clues(texts, rarest).distinct())
+        candidates = (
+            look_up(found, rarest, "clue", how="inner", hot=hot_keys(found, "clue"))
+            .groupBy("node")
+            .agg(F.collect_list("pattern").alias("patterns"))
+        )
+        return materialize(
+            texts.join(candidates, "node")
+            .select("error", "requests", F.explode("patterns").alias("pattern"))
+            .where(F.rlike("error", F.concat(F.lit(spark_regex("")), "pattern")))
+            .groupBy("pattern")
+            .agg(F.sum("requests").alias("matches"))
+        )
+
+
+def _offered_clues(drafts: DataFrame) -> DataFrame:
+    """pattern and clue, for the clues of the largest size that fits each stretch between slots.
+
+    Tiny stretches, such as a space, only count in a template that has no longer one.
+    """
+
+    def clue_size(stretch: Column) -> Column:
+        return F.coalesce(*(F.when(F.length(stretch) >= size, size) for size in _CLUE_SIZES))
+
+    stretches = F.transform(F.split("template", re.escape(SLOT)), _comparable_bytes)
+    least_size = F.least(F.array_max(F.transform(stretches, clue_size)), F.lit(_TELLING_CLUE_SIZE))
+    sized = (
+        drafts.select("pattern", least_size.alias("least_size"), stretches.alias("stretches"))
+        .withColumn("text", F.explode("stretches"))
+        .withColumn("size", clue_size(F.col("text")))
+        .where(F.col("size") >= F.col("least_size"))
     )
+    return _cut_clues(sized, "pattern").distinct()
+
 
+def _find_clues(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """node and clue for each place where a text has a ``wanted`` clue, and for a few others."""
+    sizes = [size for (size,) in wanted.select(F.length("clue")).distinct().collect()]
+    comparable = with_costly_column(texts, "text", _comparable_bytes(F.col("error")))
+    sized = comparable.withColumn("size", F.explode(F.lit(sorted(sizes)).cast("array<int>")))
+    return that_may_match(_cut_clues(sized, "node"), wanted, "clue")
 
-def _clues(text: Column) -> Column:
-    folded = folded_bytes(text).cast("string")
-    runs = F.regexp_extract_all(folded, F.lit(r"(?<=\P{L})\p{L}++(?=\P{L})"), 0)
-    starts = F.regexp_extract_all(folded, F.lit(r"(?<=\P{L})\p{L}{3}"), 0)
-    return F.array_append(F.array_union(runs, starts), "")
+
+def _cut_clues(rows: DataFrame, key: str) -> DataFrame:
+    """``key`` and clue for every run of ``size`` bytes in ``text``."""
+    last_start = F.greatest(F.length("text") - F.col("size") + 1, F.lit(1))
+    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+    return starts.select(key, F.substr("text", "start", "size").alias("clue"))
+
+
+def _comparable_bytes(text: Column) -> Column:
+    """The text without the differences that a draft's pattern ignores: case and numbers.
+
+    It ends up in upper case, as the lower case of a sigma depends on its place in the word.
+    """
+    one_case = F.upper(folded_bytes(text).cast("string"))
+    return F.regexp_replace(one_case, "[0-9#]+", "#").cast("binary")
 
 
 def _usual_answers(answers: DataFrame, templated: DataFrame) -> DataFrame:
