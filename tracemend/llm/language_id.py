@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemend.llm.char_ngrams import TfIdf, text_slices
-from tracemend.llm.documents import doc_id, text_or_empty
+from tracemend.llm.documents import doc_id, text_or_empty, use_small_batches
 from tracemend.llm.ftrl import Ftrl, fit_temperature, softmax
 from tracemend.shipping import ship_package
 from tracemend.sources.folders import Steps
@@ -63,6 +63,7 @@ def train_classifier(
     language and calls every text undetermined.
     """
     ship_package(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(doc_id(), text_or_empty(), F.col("lang").cast("string")).where(
         F.isnotnull("lang") & _has_letter()
     )
@@ -112,6 +113,7 @@ def _has_letter() -> Column:
 
 def _verdict(spark: SparkSession, classifier: LanguageClassifier) -> Column:
     ship_package(spark)
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(classifier)
     kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 

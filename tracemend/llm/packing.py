@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemend.llm.arrays import binary_runs, bounds_of, ranges, raw_bytes, slices
-from tracemend.llm.documents import doc_id, text_or_empty, with_totals_before
+from tracemend.llm.documents import doc_id, text_or_empty, use_small_batches, with_totals_before
 from tracemend.llm.tokenizer import PreTokenizer, load, share_tokenizer
 from tracemend.operators.frames import compacted
 from tracemend.sources.folders import Steps, materialize
@@ -46,6 +46,7 @@ def cut_into_pieces(
     rows with a repeated or null id each give their pieces. Other columns are ignored, and an empty
     table gives no piece.
     """
+    use_small_batches(docs.sparkSession)
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     cut = partial(_cut_batches, shared, end_id, capacity)
     return docs.select(doc_id(), text_or_empty()).mapInArrow(cut, _PIECES)
